@@ -72,12 +72,12 @@ def ranked_running_total(
     # Each partition holds a contiguous range of groups, so this table has at
     # most partitions + groups rows.
     offsets = part_groups.select(
-        _PID,
+        F.col(_PID).alias("_opid"),
         *[F.col(g).alias(f"_g_{g}") for g in group],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         F.sum("_s").over(before).alias("_off_s"),
     )
-    cond = [ranked[_PID] == offsets[_PID]] + [ranked[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
+    cond = [ranked[_PID] == offsets["_opid"]] + [ranked[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
     local = Window.partitionBy(_PID, *group).orderBy(_POS)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
@@ -90,6 +90,4 @@ def ranked_running_total(
             ),
         )
     )
-    return out.drop(offsets[_PID]).drop(
-        _PID, _POS, "_off_n", "_off_s", *[f"_g_{g}" for g in group]
-    )
+    return out.drop(_PID, "_opid", _POS, "_off_n", "_off_s", *[f"_g_{g}" for g in group])

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, derive
-from ledgerline.plans import enrich, marts, views
+from ledgerline.operators import approx, cleaning, derive, quality
+from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
+from ledgerline.plans.forecast import ForecastSpec
 from ledgerline.plans.star import Star
-from ledgerline.sources.tables import read_drop_table
-from ledgerline.sources.warehouse import publish_table
+from ledgerline.sources.csv_drop import export_csv_snapshot
+from ledgerline.sources.jdbc import jdbc_sink, jdbc_source
+from ledgerline.sources.schemas import TABLES, drop_schema
+from ledgerline.sources.tables import Drop, read_drop_table
+from ledgerline.sources.warehouse import publish_table, read_table, table_location
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -221,3 +225,402 @@ def inventory_stock_age(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(build_inventory_turnover(_star(spark, root)), "inventory_turnover")
+
+
+# Feature tables ----------------------------------------------------------------
+
+SALES = ForecastSpec(
+    target="y_shipped_qty_1m", entity=["region_id"], run_name="sales_linear_regression_baseline",
+    output_name="sales_linear_regression_baseline", holdout_table="ml_pred_sales_1m_holdout",
+    score_table="ml_pred_sales_1m",
+)
+INVENTORY = ForecastSpec(
+    target="y_avg_inventory_value_1m", entity=["country_name", "region_name"],
+    run_name="inventory_linear_regression_baseline", output_name="linear_regression_baseline",
+    holdout_table="ml_pred_inventory_1m_holdout", score_table="ml_pred_inventory_1m",
+)
+PROFIT = ForecastSpec(
+    target="y_operating_profit_1m", entity=["region_id"], run_name="profit_linear_regression_baseline",
+    output_name="linear_regression_baseline", holdout_table="ml_pred_profit_1m_holdout",
+    score_table="ml_pred_profit_1m",
+)
+PROFIT_MARGIN = ForecastSpec(
+    target="y_operating_margin_pct_1m", entity=["region_id"], run_name="profit_margin_linear_regression_baseline",
+    output_name="linear_regression_baseline", holdout_table="ml_pred_profit_margin_1m",
+)
+
+
+def _sales_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
+    daily = sales_daily_revenue(spark, root)
+    return features.ml_train_sales_monthly(daily, keep_unlabelled)
+
+
+def _inventory_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
+    return features.ml_train_inventory_monthly(inventory_turnover(spark, root), keep_unlabelled)
+
+
+def _profit_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
+    return features.ml_train_profit_monthly(
+        finance_pl_by_period(spark, root), sales_daily_revenue(spark, root), inventory_turnover(spark, root),
+        keep_unlabelled,
+    )
+
+
+def ml_train_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return publish_table(_sales_features(spark, root), "ml_train_sales_monthly")
+
+
+def ml_train_inventory_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return publish_table(_inventory_features(spark, root), "ml_train_inventory_monthly")
+
+
+def ml_train_profit_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return publish_table(_profit_features(spark, root), "ml_train_profit_monthly")
+
+
+# Forecasts ---------------------------------------------------------------------
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    """Usable sales feature rows labelled train (earliest 80 percent) or test."""
+    frame, _ = forecast.training_frame(ml_train_sales_monthly(spark, root), SALES.target)
+    return forecast.chronological_split(frame, SALES.order_keys, 0.8).select("ds", "region_id", "split")
+
+
+def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the naive forecast 'next month ships what this month shipped'."""
+    f = ml_train_sales_monthly(spark, root)
+    return forecast.forecast_errors(
+        f.select(F.col("y_shipped_qty_1m").alias("actual"), F.col("shipped_qty").alias("predicted")),
+        "actual", "predicted",
+    )
+
+
+def train_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.train_forecast(ml_train_sales_monthly(spark, root), SALES, forecast.ModelRegistry(spark))
+
+
+def train_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.train_forecast(ml_train_inventory_monthly(spark, root), INVENTORY, forecast.ModelRegistry(spark))
+
+
+def train_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.train_forecast(ml_train_profit_monthly(spark, root), PROFIT, forecast.ModelRegistry(spark))
+
+
+def train_profit_margin_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout predictions of the operating-margin model; the model itself is not kept."""
+    return forecast.train_forecast(ml_train_profit_monthly(spark, root), PROFIT_MARGIN, None)
+
+
+def _exports(spark: SparkSession) -> str:
+    return table_location(spark, "exports")
+
+
+def score_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train on these tables, then score every feature-complete month with the newest model."""
+    train_sales_forecast(spark, root)
+    feats = _sales_features(spark, root, keep_unlabelled=True)
+    return forecast.score_forecast(feats, SALES, forecast.ModelRegistry(spark), export_root=_exports(spark))
+
+
+def score_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
+    train_inventory_forecast(spark, root)
+    feats = _inventory_features(spark, root, keep_unlabelled=True)
+    return forecast.score_forecast(feats, INVENTORY, forecast.ModelRegistry(spark), export_root=_exports(spark))
+
+
+def score_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    train_profit_forecast(spark, root)
+    feats = _profit_features(spark, root, keep_unlabelled=True)
+    return forecast.score_forecast(feats, PROFIT, forecast.ModelRegistry(spark), export_root=_exports(spark))
+
+
+def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    preds = score_sales_forecast(spark, root)
+    monthly = features.monthly_sales(read_table(spark, "sales_daily_revenue"))
+    return kpis.forecast_vs_actual(preds, monthly)
+
+
+# KPIs ----------------------------------------------------------------------------
+
+
+def gross_margin_by(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return kpis.gross_margin_by(star.raw("factsales"), star.customers)
+
+
+def operating_cash_flow_ratio(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return kpis.operating_cash_flow_ratio(star.ledger, star.accounts, star.dimdate)
+
+
+def top_customer_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.top_customer_revenue_share(read_drop_table(spark, root, "factsales"), 10)
+
+
+def customer_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.customer_pareto(read_drop_table(spark, root, "factsales"), "0.8")
+
+
+def discount_margin_impact(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.discount_margin_impact(read_drop_table(spark, root, "factsales"))
+
+
+def sales_target_achievement(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.sales_target_achievement(
+        read_drop_table(spark, root, "factsales"), read_drop_table(spark, root, "factsalestarget")
+    )
+
+
+def inventory_turnover_by(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return kpis.inventory_turnover_by(star.raw("factsales"), star.inventory)
+
+
+def slow_moving_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.slow_moving_inventory(_star(spark, root).inventory, 90)
+
+
+def otif_by(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.otif_by(read_drop_table(spark, root, "factorders"))
+
+
+def net_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.net_inventory(_star(spark, root).inventory)
+
+
+def production_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.production_efficiency(read_drop_table(spark, root, "factproduction"))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(read_drop_table(spark, root, "factsales"))
+
+
+def approx_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_ship_delay_quantiles(read_drop_table(spark, root, "factorders"))
+
+
+# Data quality ------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(
+        _star(spark, root).stg_sales, ["sales_id", "order_date", "customer_id", "product_id", "region_id"]
+    )
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(read_drop_table(spark, root, "dimcustomer"), "customercode")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    parts = [
+        quality.check_accepted_values(star.stg_customer, "customer_segment", ["Gold", "Silver", "Bronze"], "stg_customer"),
+        quality.check_accepted_values(star.stg_customer, "customer_type", ["Retail", "Distributor", "Online"],
+                                      "stg_customer"),
+        quality.check_accepted_values(star.stg_gl_account, "statement_type", ["PL", "BS", "CF"], "stg_gl_account"),
+        quality.check_accepted_values(star.stg_sales, "currency", ["EUR"], "stg_sales"),
+        quality.check_accepted_values(star.stg_finance_pl, "currency", ["EUR"], "stg_finance_pl"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    s = star.stg_sales
+    checks = [
+        ("customer_id", star.stg_customer, "customer_id"),
+        ("product_id", star.stg_product, "product_id"),
+        ("region_id", star.stg_region, "region_id"),
+        ("salesrep_id", star.stg_sales_rep, "sales_rep_id"),
+        ("warehouse_id", star.stg_warehouse, "warehouse_id"),
+    ]
+    out = None
+    for col, parent, key in checks:
+        part = quality.check_relationships(s, col, parent, key)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_combination(
+        read_drop_table(spark, root, "factsales"), ["invoicenumber", "invoicelineno"]
+    )
+
+
+def _drop_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_drop_table(spark, root, t) for t in TABLES}
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts(_drop_tables(spark, root))
+
+
+def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_natural_keys(
+        cleaning.clean_customer(read_drop_table(spark, root, "dimcustomer")),
+        cleaning.clean_product(read_drop_table(spark, root, "dimproduct")),
+        cleaning.clean_region(read_drop_table(spark, root, "dimregion")),
+    )
+
+
+def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_table_constraints(_drop_tables(spark, root))
+
+
+def _parents(star: Star) -> dict[str, DataFrame]:
+    return {
+        "calendar": star.dimdate,
+        "dimregion": star.regions,
+        "dimglaccount": star.accounts,
+        "dimwarehouse": star.warehouses,
+        "dimsalesrep": star.reps,
+        "dimcustomer": star.customers,
+        "dimproduct": star.products,
+    }
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    children = {t: star.raw(t) for t in TABLES if t != "factfinancepl"}
+    children["factfinancepl"] = star.ledger
+    return quality.check_foreign_keys(children, _parents(star))
+
+
+def _build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Build and publish every mart and feature table of a drop."""
+    built = {
+        "finance_pl_by_period": finance_pl_by_period(spark, root),
+        "finance_margin_summary": finance_margin_summary(spark, root),
+        "finance_cost_breakdown": finance_cost_breakdown(spark, root),
+        "sales_daily_revenue": sales_daily_revenue(spark, root),
+        "sales_customer_kpis": sales_customer_kpis(spark, root),
+        "sales_product_performance": sales_product_performance(spark, root),
+        "ops_fulfillment_rate": ops_fulfillment_rate(spark, root),
+        "inventory_stock_age": inventory_stock_age(spark, root),
+        "inventory_turnover": inventory_turnover(spark, root),
+    }
+    built["ml_train_sales_monthly"] = publish_table(
+        features.ml_train_sales_monthly(built["sales_daily_revenue"]), "ml_train_sales_monthly"
+    )
+    built["ml_train_inventory_monthly"] = publish_table(
+        features.ml_train_inventory_monthly(built["inventory_turnover"]), "ml_train_inventory_monthly"
+    )
+    built["ml_train_profit_monthly"] = publish_table(
+        features.ml_train_profit_monthly(
+            built["finance_pl_by_period"], built["sales_daily_revenue"], built["inventory_turnover"]
+        ),
+        "ml_train_profit_monthly",
+    )
+    return built
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts of all declared tests over staging, marts and feature tables."""
+    return refresh.quality_report(_star(spark, root), _build_models(spark, root))
+
+
+def transform_and_test(spark: SparkSession, root: str) -> DataFrame:
+    """Build every staging view, mart and feature table, then run every declared test."""
+    built = _build_models(spark, root)
+    return publish_table(refresh.quality_report(_star(spark, root), built), "quality_report")
+
+
+# Loads, exports and connectors -----------------------------------------------
+
+
+def _loaded_root(spark: SparkSession) -> str:
+    return table_location(spark, "loaded")
+
+
+def daily_load_sales(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_domain(spark, Drop(spark, root), "sales", _loaded_root(spark))
+
+
+def daily_load_operations(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_domain(spark, Drop(spark, root), "operations", _loaded_root(spark))
+
+
+def daily_load_finance(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_domain(spark, Drop(spark, root), "finance", _loaded_root(spark))
+
+
+def clean_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned, deduplicated dimensions and count what changed."""
+    specs = [
+        ("dimcustomer", "customerkey", lambda d: cleaning.dedup_customer(cleaning.clean_customer(d))),
+        ("dimproduct", "productkey", lambda d: cleaning.dedup_product(cleaning.clean_product(d))),
+        ("dimregion", "regionkey", lambda d: cleaning.dedup_region(cleaning.clean_region(d))),
+        ("dimglaccount", "glaccountkey", cleaning.clean_gl_account),
+    ]
+    rows = []
+    for table, key, rewrite in specs:
+        raw = read_drop_table(spark, root, table)
+        kept = publish_table(rewrite(raw), f"clean/{table}", as_view=False)
+        before = raw.select(*[F.col(c).alias(f"_b_{c}") for c in raw.columns])
+        j = kept.join(before, kept[key] == before[f"_b_{key}"], "left")
+        changed = F.lit(False)
+        for c in raw.columns:
+            changed = changed | ~j[c].eqNullSafe(j[f"_b_{c}"])
+        stats = j.agg(F.count(F.lit(1)).alias("after"), F.count_if(changed).alias("changed")).first()
+        rows.append((table, raw.count(), stats["after"], stats["changed"]))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint"
+    )
+
+
+def export_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Export every table as a CSV drop for 2025-12-31 under the warehouse."""
+    target = table_location(spark, "exports/daily_drop")
+    rows = []
+    for t in TABLES:
+        df = read_drop_table(spark, root, t)
+        rel = export_csv_snapshot(df, target, t, "20251231")
+        rows.append((t, rel, df.count()))
+    return spark.createDataFrame(rows, "table_name string, relative_path string, rows_written bigint")
+
+
+# An embedded database private to this process; no server is started.
+EMBEDDED_DB_URL = "jdbc:derby:memory:ledgerline;create=true"
+
+
+def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a database table with the customer dimension and read it all back."""
+    jdbc_sink(read_drop_table(spark, root, "dimcustomer"), EMBEDDED_DB_URL, "dimcustomer")
+    back = jdbc_source(spark, EMBEDDED_DB_URL, "dimcustomer", partition_column="customerkey")
+    schema = drop_schema("dimcustomer")
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the three domains, clean dimensions, build and test, train and score.
+
+    Returns one row per step with its row count and status.
+    """
+    steps = []
+
+    def record(step: str, df: DataFrame, status_col: str | None = None) -> None:
+        rows = df.collect()
+        ok = all(r[status_col] for r in rows) if status_col else True
+        steps.append((step, len(rows), "ok" if ok else "rejected"))
+
+    record("daily_load_sales", daily_load_sales(spark, root), "written")
+    record("daily_load_operations", daily_load_operations(spark, root), "written")
+    record("daily_load_finance", daily_load_finance(spark, root), "written")
+    record("clean_dimensions", clean_dimensions(spark, root))
+    report = transform_and_test(spark, root)
+    failing = report.where(F.col("failures") > 0).count()
+    steps.append(("transform_and_test", report.count(), "ok" if failing == 0 else f"{failing} tests failing"))
+    for name, job in (
+        ("score_sales_forecast", score_sales_forecast),
+        ("score_inventory_forecast", score_inventory_forecast),
+        ("score_profit_forecast", score_profit_forecast),
+    ):
+        record(name, job(spark, root))
+    return spark.createDataFrame(steps, "step string, rows bigint, status string")
