@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import calendar_dimension as calendar_dimension_between
+from ledgerline.functions.dates import date_from_key
 from ledgerline.operators import approx, cleaning, derive, quality
 from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
@@ -624,3 +626,74 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     ):
         record(name, job(spark, root))
     return spark.createDataFrame(steps, "step string, rows bigint, status string")
+
+
+# Remaining staging models --------------------------------------------------
+
+
+def stg_date(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed calendar under model names, spanning the facts' dates."""
+    star = _star(spark, root)
+    keys = calendar_span(spark, root).first()
+    return star.stg_date.where(F.col("date_id").between(keys["first_key"], keys["last_key"]))
+
+
+def calendar_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last date key found in any fact of the drop."""
+    parts = [
+        read_drop_table(spark, root, t).select(F.col(c).alias("k"))
+        for t, c in (("factsales", "datekey"), ("factorders", "orderdatekey"), ("factinventory", "datekey"),
+                     ("factproduction", "datekey"), ("factsalestarget", "datekey"), ("factfinancepl", "datekey"))
+    ]
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    return keys.agg(F.min("k").alias("first_key"), F.max("k").alias("last_key"))
+
+
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rows from the first to the last date found in the facts."""
+    span = calendar_span(spark, root).first()
+    dates = spark.createDataFrame([(span["first_key"], span["last_key"])], "a int, b int")
+    first, last = dates.select(date_from_key("a"), date_from_key("b")).first()
+    return calendar_dimension_between(spark, first, last)
+
+
+def stg_region(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_region
+
+
+def stg_product(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_product
+
+
+def stg_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_warehouse
+
+
+def stg_sales_rep(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_sales_rep
+
+
+def stg_gl_account(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_gl_account
+
+
+def stg_sales_target(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_sales_target
+
+
+def stg_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_inventory
+
+
+def stg_production(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_production
+
+
+def stg_finance_bs(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_finance_bs
+
+
+def stg_finance_cf(spark: SparkSession, root: str) -> DataFrame:
+    return _star(spark, root).stg_finance_cf
