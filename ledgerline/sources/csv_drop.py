@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from ledgerline.sources.schemas import DIMENSIONS, drop_schema
 
 _DATE = re.compile(r"^\d{8}$")
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Header row, doubled quotes inside quoted fields, and blanks kept as data
+# (Spark's writer trims them unless told otherwise).
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _fs(spark: SparkSession, path: str):
