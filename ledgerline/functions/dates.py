@@ -33,6 +33,15 @@ def month_start(key: Column | str) -> Column:
     return F.trunc(date_from_key(key), "month")
 
 
+def month_key(key: Column | str) -> Column:
+    """Integer key of the first day of the month of an integer date key.
+
+    A date key and its month key find the same year and month in the
+    calendar, so facts can be summed per month before the calendar join.
+    """
+    return date_key(month_start(key))
+
+
 def date_key(d: Column | str) -> Column:
     """Date to its integer ``YYYYMMDD`` key."""
     d = _col(d)

@@ -217,7 +217,8 @@ def sales_product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def ops_fulfillment_rate(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
-    return publish_table(marts.ops_fulfillment_rate(enrich.int_orders_lines(star)), "ops_fulfillment_rate")
+    mart = marts.ops_fulfillment_rate(star.stg_orders, star.stg_date, star.stg_warehouse, star.stg_region)
+    return publish_table(mart, "ops_fulfillment_rate")
 
 
 def inventory_stock_age(spark: SparkSession, root: str) -> DataFrame:

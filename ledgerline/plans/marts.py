@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import month_start
+from ledgerline.functions.dates import date_from_key, month_key, month_start
 from ledgerline.functions.numeric import count_true, ratio, ratio_or_zero
 from ledgerline.plans.enrich import left_lookup
 
@@ -92,12 +92,29 @@ def finance_cost_breakdown(pl_lines: DataFrame) -> DataFrame:
     )
 
 
-def _service_counts(lines_col: Column) -> list[Column]:
+def _service_partials(orders: DataFrame, keys: list) -> DataFrame:
+    """Line counts, quantity sums and service counts per ``keys``; they add up across groups."""
     on_time, in_full = F.col("is_on_time"), F.col("is_in_full")
+    return orders.groupBy(*keys).agg(
+        F.count("order_id").alias("_lines"),
+        F.sum("ordered_qty").alias("_ordered"),
+        F.sum("shipped_qty").alias("_shipped"),
+        F.sum("cancelled_qty").alias("_cancelled"),
+        count_true(on_time).alias("_on_time"),
+        count_true(in_full).alias("_in_full"),
+        count_true(on_time & in_full).alias("_otif"),
+    )
+
+
+def _service_totals() -> list[Column]:
     return [
-        count_true(on_time).alias("on_time_orders"),
-        count_true(in_full).alias("in_full_orders"),
-        count_true(on_time & in_full).alias("otif_orders"),
+        F.sum("_lines").cast("bigint").alias("order_count"),
+        F.sum("_ordered").cast(M28).alias("ordered_qty"),
+        F.sum("_shipped").cast(M28).alias("shipped_qty"),
+        F.sum("_cancelled").cast(M28).alias("cancelled_qty"),
+        F.sum("_on_time").cast("bigint").alias("on_time_orders"),
+        F.sum("_in_full").cast("bigint").alias("in_full_orders"),
+        F.sum("_otif").cast("bigint").alias("otif_orders"),
     ]
 
 
@@ -107,21 +124,14 @@ def sales_daily_revenue(stg_orders: DataFrame, stg_date: DataFrame, stg_region:
     Date and region columns come from the dimensions, so lines with an
     unknown region share one group with NULL region columns.
     """
-    f = stg_orders.select("order_id", "order_date_id", F.col("region_id").alias("_fact_region"),
-                          "ordered_qty", "shipped_qty", "cancelled_qty", "is_on_time", "is_in_full")
-    f = left_lookup(f, stg_date, "order_date_id", "date_id",
+    pre = _service_partials(stg_orders, ["order_date_id", F.col("region_id").alias("_fact_region")])
+    f = left_lookup(pre, stg_date, "order_date_id", "date_id",
                     ["date_id", "full_date", "year", "month", "month_name"], "d")
     f = left_lookup(f, stg_region, "_fact_region", "region_id",
                     ["region_id", "country_code", "country_name", "region_name", "city_name"], "r")
     keys = ["date_id", "full_date", "year", "month", "month_name",
             "region_id", "country_code", "country_name", "region_name", "city_name"]
-    agg = f.groupBy(*keys).agg(
-        F.count("order_id").alias("order_count"),
-        F.sum("ordered_qty").cast(M28).alias("ordered_qty"),
-        F.sum("shipped_qty").cast(M28).alias("shipped_qty"),
-        F.sum("cancelled_qty").cast(M28).alias("cancelled_qty"),
-        *_service_counts(F.col("order_id")),
-    )
+    agg = f.groupBy(*keys).agg(*_service_totals())
     return agg.select(
         *keys,
         "order_count", "ordered_qty", "shipped_qty", "cancelled_qty",
@@ -135,28 +145,27 @@ def sales_daily_revenue(stg_orders: DataFrame, stg_date: DataFrame, stg_region:
 def sales_customer_kpis(
     stg_orders: DataFrame, stg_customer: DataFrame, stg_region: DataFrame, stg_date: DataFrame
 ) -> DataFrame:
-    """Monthly service and cancellation KPIs per customer, located by the customer's region."""
-    f = stg_orders.select("order_id", "order_date_id", F.col("customer_id").alias("_fact_customer"),
-                          "ordered_qty", "shipped_qty", "cancelled_qty", "is_on_time", "is_in_full")
-    f = left_lookup(f, stg_customer, "_fact_customer", "customer_id",
+    """Monthly service and cancellation KPIs per customer, located by the customer's region.
+
+    Lines are summed per customer and month first, so the join to the
+    (growing) customer dimension sees one row per customer and month.
+    """
+    pre = _service_partials(
+        stg_orders, [F.col("customer_id").alias("_fact_customer"), month_key("order_date_id").alias("_mk")]
+    )
+    f = left_lookup(pre, stg_customer, "_fact_customer", "customer_id",
                     ["customer_id", "customer_code", "customer_name", "is_active", "region_key"], "c")
     f = left_lookup(f, stg_region, "region_key", "region_id",
                     ["region_id", "country_code", "country_name", "region_name", "city_name"], "r")
-    f = left_lookup(f, stg_date, "order_date_id", "date_id", ["year", "month", "month_name"], "d")
+    f = left_lookup(f, stg_date, "_mk", "date_id", ["year", "month", "month_name"], "d")
     keys = ["customer_id", "customer_code", "customer_name", "is_active", "region_id", "country_code",
             "country_name", "region_name", "city_name", "year", "month", "month_name"]
-    agg = f.groupBy(*keys).agg(
-        F.count("order_id").alias("order_count"),
-        F.sum("shipped_qty").cast(M28).alias("shipped_qty"),
-        F.sum("cancelled_qty").cast(M28).alias("cancelled_qty"),
-        F.sum("ordered_qty").alias("_ordered"),
-        *_service_counts(F.col("order_id")),
-    )
+    agg = f.groupBy(*keys).agg(*_service_totals())
     return agg.select(
         *keys,
         "order_count", "shipped_qty", "cancelled_qty", "on_time_orders", "in_full_orders", "otif_orders",
         ratio_or_zero("otif_orders", "order_count").alias("otif_rate"),
-        ratio_or_zero("cancelled_qty", "_ordered").alias("cancel_rate"),
+        ratio_or_zero("cancelled_qty", "ordered_qty").alias("cancel_rate"),
     )
 
 
@@ -214,26 +223,32 @@ def sales_product_performance(
     )
 
 
-def ops_fulfillment_rate(order_lines: DataFrame) -> DataFrame:
-    """Monthly fulfilment by region and warehouse: counts, quantities, service, fill and cancel rates."""
-    lines = order_lines.withColumn("period_month", month_start("order_date_id"))
+def ops_fulfillment_rate(
+    stg_orders: DataFrame, stg_date: DataFrame, stg_warehouse: DataFrame, stg_region: DataFrame
+) -> DataFrame:
+    """Monthly fulfilment by region and warehouse: counts, quantities, service, fill and cancel rates.
+
+    Equivalent to grouping the enriched order lines, but only the calendar,
+    warehouse and region attributes it reports are looked up, and only
+    after the lines are summed per month, region and warehouse.
+    """
+    pre = _service_partials(stg_orders, [month_key("order_date_id").alias("_mk"), "region_id", "warehouse_id"])
+    f = left_lookup(pre, stg_date, "_mk", "date_id", ["year", "month"], "d")
+    f = left_lookup(f, stg_warehouse, "warehouse_id", "warehouse_id", ["warehouse_code", "warehouse_name"], "w")
+    f = left_lookup(f, stg_region, "region_id", "region_id",
+                    ["country_code", "country_name", "region_name"], "r")
+    f = f.withColumn("period_month", date_from_key("_mk"))
     keys = ["period_month", "year", "month", "region_id", "country_code", "country_name", "region_name",
             "warehouse_code", "warehouse_name"]
-    agg = lines.groupBy(*keys).agg(
-        F.count("order_id").alias("order_cnt"),
-        F.sum("ordered_qty").cast(M28).alias("ordered_qty"),
-        F.sum("shipped_qty").cast(M28).alias("shipped_qty"),
-        F.sum("cancelled_qty").cast(M28).alias("cancelled_qty"),
-        *_service_counts(F.col("order_id")),
-    )
+    agg = f.groupBy(*keys).agg(*_service_totals())
     return agg.select(
         *keys,
-        "order_cnt",
-        F.col("order_cnt").alias("order_line_cnt"),
+        F.col("order_count").alias("order_cnt"),
+        F.col("order_count").alias("order_line_cnt"),
         "ordered_qty", "shipped_qty", "cancelled_qty",
-        ratio("on_time_orders", "order_cnt").alias("on_time_rate"),
-        ratio("in_full_orders", "order_cnt").alias("in_full_rate"),
-        ratio("otif_orders", "order_cnt").alias("otif_rate"),
+        ratio("on_time_orders", "order_count").alias("on_time_rate"),
+        ratio("in_full_orders", "order_count").alias("in_full_rate"),
+        ratio("otif_orders", "order_count").alias("otif_rate"),
         ratio("shipped_qty", "ordered_qty").alias("ship_fill_rate"),
         ratio("cancelled_qty", "ordered_qty").alias("cancel_rate"),
     )

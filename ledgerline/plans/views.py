@@ -21,7 +21,14 @@ def _dim(df: DataFrame, key: str, alias: str, cols: list[str]) -> DataFrame:
 
 def vw_sales_daily(star: Star) -> DataFrame:
     """Daily invoice revenue, margin and quantity by coarse region, country and category."""
-    f = star.raw("factsales").select("datekey", "productkey", "regionkey", "netsales", "grossmargin", "quantity")
+    # Lines are summed per day, product and region before the joins, so the
+    # (growing) product dimension meets one row per day and product.
+    f = (
+        star.raw("factsales")
+        .groupBy("datekey", "productkey", "regionkey")
+        .agg(F.sum("netsales").alias("netsales"), F.sum("grossmargin").alias("grossmargin"),
+             F.sum("quantity").alias("quantity"))
+    )
     cal = _dim(star.dimdate, "datekey", "_dk", ["fulldate", "year", "month", "monthname"])
     prod = _dim(star.products, "productkey", "_pk", ["category", "subcategory"])
     reg = _dim(star.regions, "regionkey", "_rk", ["regionname", "countryname"])

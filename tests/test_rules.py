@@ -62,7 +62,7 @@ def test_order_count_counts_lines_and_null_flag_is_not_on_time(spark):
 def test_zero_ordered_cancel_rate_zero_in_customer_kpis_null_in_fulfilment(spark):
     s = star(spark, factorders=[_order(orderedqty=D("0"), shippedqty=D("0"), cancelledqty=D("0"))])
     kpi = marts.sales_customer_kpis(s.stg_orders, s.stg_customer, s.stg_region, s.stg_date).first()
-    ful = marts.ops_fulfillment_rate(enrich.int_orders_lines(s)).first()
+    ful = marts.ops_fulfillment_rate(s.stg_orders, s.stg_date, s.stg_warehouse, s.stg_region).first()
     assert kpi.cancel_rate == 0.0 and ful.cancel_rate is None
 
 
