@@ -174,23 +174,49 @@ def check_foreign_keys(children: Mapping[str, DataFrame], parents: Mapping[str,
     """Orphan rows for every declared relationship (NULL passes; repeats counted).
 
     ``parents`` maps a parent table name (``calendar`` for dates) to its
-    table; a relationship whose child table is absent is skipped.
+    table; a relationship whose child table is absent is skipped. Each child
+    table is scanned once: its foreign-key columns are unpivoted and counted
+    per distinct key, and all relationships meet the parents' keys in one
+    anti-join, so only distinct keys are shuffled.
     """
-    parts = []
-    for child, col, parent, key in schemas.FOREIGN_KEYS:
-        if child not in children:
-            continue
-        orphans = missing_keys(children[child], col, parents[parent], key)
-        parts.append(
-            orphans.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
-                F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-                F.lit(parent).alias("parent_table"), "orphan_rows",
-            )
+    rels = [r for r in schemas.FOREIGN_KEYS if r[0] in children]
+    by_child: dict[str, list[tuple]] = {}
+    for rel in rels:
+        by_child.setdefault(rel[0], []).append(rel)
+    keyed = None
+    for child, rs in by_child.items():
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
+                     F.col(col).cast("bigint").alias("key"))
+            for _, col, parent, _ in rs
+        ])).alias("_fk")
+        counted = (
+            children[child].select(pairs)
+            .select("_fk.*")
+            .where(F.col("key").isNotNull())
+            .groupBy("child_column", "parent_table", "key")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("child_table", F.lit(child))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keyed = counted if keyed is None else keyed.unionByName(counted)
+    parent_keys = None
+    for name in sorted({r[2] for r in rels}):
+        key = next(r[3] for r in rels if r[2] == name)
+        p = parents[name].select(F.lit(name).alias("parent_table"), F.col(key).cast("bigint").alias("key"))
+        parent_keys = p if parent_keys is None else parent_keys.unionByName(p)
+    orphans = (
+        keyed.join(parent_keys, ["parent_table", "key"], "left_anti")
+        .groupBy("child_table", "child_column")
+        .agg(F.sum("rows").alias("_orphans"))
+    )
+    spark = next(iter(children.values())).sparkSession
+    listed = spark.createDataFrame(
+        [(c, col, p) for c, col, p, _ in rels], "child_table string, child_column string, parent_table string"
+    )
+    return listed.join(orphans, ["child_table", "child_column"], "left").select(
+        "child_table", "child_column", "parent_table",
+        F.coalesce(F.col("_orphans"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
 
 
 def flag_violations(
