@@ -496,6 +496,194 @@ APPROX_DISTINCT_CUSTOMERS_MONTHLY_EXACT = f"""SELECT {_month('datekey')} AS mont
 FROM factsales GROUP BY ALL"""
 
 
+def _roll(c: str) -> str:
+    return f"CASE WHEN count({c}) OVER r > 0 THEN CAST(sum({c}) OVER r AS DOUBLE) / count({c}) OVER r END"
+
+
+def _growth(c: str, lag: str) -> str:
+    return f"CASE WHEN {lag} <> 0 THEN CAST({c} - {lag} AS DOUBLE) / CAST({lag} AS DOUBLE) END"
+
+
+SALES_MONTHLY_UNFILTERED = f"""WITH daily AS ({SALES_DAILY_REVENUE}),
+m AS (
+  SELECT {_month('date_id')} AS ds, year, month, month_name, region_id, country_name, region_name, city_name,
+         sum(order_count) AS order_count, sum(ordered_qty) AS ordered_qty, sum(shipped_qty) AS shipped_qty,
+         sum(cancelled_qty) AS cancelled_qty, sum(on_time_orders) AS ot, sum(in_full_orders) AS inf,
+         sum(otif_orders) AS otif
+  FROM daily GROUP BY ALL),
+l AS (
+  SELECT *, lag(shipped_qty, 1) OVER w AS shipped_qty_lag_1, lag(shipped_qty, 3) OVER w AS shipped_qty_lag_3,
+         lag(shipped_qty, 12) OVER w AS shipped_qty_lag_12, lag(order_count, 1) OVER w AS order_count_lag_1,
+         lag(order_count, 12) OVER w AS order_count_lag_12,
+         {_roll('shipped_qty')} AS shipped_qty_roll_mean_3, {_roll('order_count')} AS order_count_roll_mean_3,
+         lead(shipped_qty, 1) OVER w AS y_shipped_qty_1m, lead(order_count, 1) OVER w AS y_order_count_1m
+  FROM m
+  WINDOW w AS (PARTITION BY region_id ORDER BY ds),
+         r AS (PARTITION BY region_id ORDER BY ds ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+SELECT ds, year, month, month_name, region_id, country_name, region_name, city_name, order_count, ordered_qty,
+  shipped_qty, cancelled_qty, {_ratio('ot', 'order_count')} AS on_time_rate,
+  {_ratio('inf', 'order_count')} AS in_full_rate, {_ratio('otif', 'order_count')} AS otif_rate,
+  shipped_qty_lag_1, shipped_qty_lag_3, shipped_qty_lag_12, order_count_lag_1, order_count_lag_12,
+  shipped_qty_roll_mean_3, order_count_roll_mean_3, {_growth('shipped_qty', 'shipped_qty_lag_1')} AS shipped_qty_mom,
+  {_growth('shipped_qty', 'shipped_qty_lag_12')} AS shipped_qty_yoy, y_shipped_qty_1m, y_order_count_1m
+FROM l"""
+
+ML_TRAIN_SALES_MONTHLY = f"""SELECT * FROM ({SALES_MONTHLY_UNFILTERED}) WHERE y_shipped_qty_1m IS NOT NULL"""
+
+_SALES_FEATURES = (
+    "year", "month", "region_id", "order_count", "ordered_qty", "shipped_qty", "cancelled_qty", "on_time_rate",
+    "in_full_rate", "otif_rate", "shipped_qty_lag_1", "shipped_qty_lag_3", "shipped_qty_lag_12",
+    "order_count_lag_1", "order_count_lag_12", "shipped_qty_roll_mean_3", "order_count_roll_mean_3",
+    "shipped_qty_mom", "shipped_qty_yoy",
+)
+
+CHRONOLOGICAL_SPLIT = f"""WITH f AS ({ML_TRAIN_SALES_MONTHLY}),
+usable AS (
+  SELECT * FROM f WHERE y_shipped_qty_1m IS NOT NULL AND {" AND ".join(
+      f"({c} IS NOT NULL OR (SELECT count({c}) FROM f) = 0)" for c in _SALES_FEATURES)}),
+n AS (SELECT *, row_number() OVER (ORDER BY ds, region_id) AS rn, count(*) OVER () AS total FROM usable)
+SELECT ds, region_id, CASE WHEN rn <= floor(0.8 * total) THEN 'train' ELSE 'test' END AS split FROM n"""
+
+FORECAST_ERRORS = f"""WITH f AS ({ML_TRAIN_SALES_MONTHLY}),
+u AS (SELECT CAST(y_shipped_qty_1m AS DOUBLE) AS a, CAST(shipped_qty AS DOUBLE) AS p FROM f
+      WHERE y_shipped_qty_1m IS NOT NULL AND shipped_qty IS NOT NULL)
+SELECT count(*) AS n_rows, avg(abs(p - a)) AS mae, avg(CASE WHEN a <> 0 THEN abs((p - a) / a) END) AS mape,
+  sqrt(avg((p - a) * (p - a))) AS rmse
+FROM u"""
+
+ML_TRAIN_INVENTORY_MONTHLY = f"""WITH t AS ({INVENTORY_TURNOVER}),
+l AS (
+  SELECT period_month AS ds, year, month, country_name, region_name, avg_inventory_value, cogs_amount,
+         inventory_turnover_ratio, days_on_hand_approx,
+         lag(avg_inventory_value, 1) OVER w AS avg_inv_lag_1, lag(avg_inventory_value, 3) OVER w AS avg_inv_lag_3,
+         lag(avg_inventory_value, 12) OVER w AS avg_inv_lag_12, lag(days_on_hand_approx, 1) OVER w AS doh_lag_1,
+         lag(inventory_turnover_ratio, 1) OVER w AS turnover_lag_1,
+         {_roll('avg_inventory_value')} AS avg_inv_roll_mean_3,
+         lead(avg_inventory_value, 1) OVER w AS y_avg_inventory_value_1m,
+         lead(days_on_hand_approx, 1) OVER w AS y_days_on_hand_1m
+  FROM t
+  WINDOW w AS (PARTITION BY country_name, region_name ORDER BY period_month),
+         r AS (PARTITION BY country_name, region_name ORDER BY period_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+SELECT * FROM l WHERE y_avg_inventory_value_1m IS NOT NULL"""
+
+ML_TRAIN_PROFIT_MONTHLY = f"""WITH base AS ({FINANCE_PL_BY_PERIOD}),
+daily AS ({SALES_DAILY_REVENUE}),
+s AS (
+  SELECT {_month('date_id')} AS ds, region_id, sum(order_count) AS order_count, sum(shipped_qty) AS shipped_qty,
+         sum(cancelled_qty) AS cancelled_qty,
+         {_ratio('sum(otif_orders)', 'sum(order_count)')} AS otif_rate
+  FROM daily GROUP BY ALL),
+t AS ({INVENTORY_TURNOVER}),
+j AS (
+  SELECT b.period_month AS ds, b.year, b.month, b.month_name, b.region_id, b.country_name, b.region_name,
+         b.city_name, b.revenue_amount, b.cogs_amount, b.opex_amount, b.gross_profit_amount, b.gross_margin_pct,
+         b.operating_profit_amount, b.operating_margin_pct, s.order_count, s.shipped_qty, s.cancelled_qty,
+         s.otif_rate, t.avg_inventory_value, t.inventory_turnover_ratio, t.days_on_hand_approx
+  FROM base b
+  LEFT JOIN s ON s.ds = b.period_month AND s.region_id = b.region_id
+  LEFT JOIN t ON t.period_month = b.period_month AND t.country_name = b.country_name
+             AND t.region_name = b.region_name),
+l AS (
+  SELECT *, lag(operating_profit_amount, 1) OVER w AS op_profit_lag_1,
+         lag(operating_margin_pct, 1) OVER w AS op_margin_lag_1, lag(gross_margin_pct, 1) OVER w AS gross_margin_lag_1,
+         {_roll('operating_profit_amount')} AS op_profit_roll_mean_3,
+         lead(operating_profit_amount, 1) OVER w AS y_operating_profit_1m,
+         lead(operating_margin_pct, 1) OVER w AS y_operating_margin_pct_1m
+  FROM j
+  WINDOW w AS (PARTITION BY region_id ORDER BY ds),
+         r AS (PARTITION BY region_id ORDER BY ds ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+SELECT * FROM l WHERE y_operating_profit_1m IS NOT NULL"""
+
+
+# Enriched lines. Their row ids are open values, so these state every other
+# column; the id is left out of the comparison.
+INT_SALES_ORDER_LINES = f"""WITH {CAL}, {REGIONS}
+SELECT s.datekey AS order_date, s.customerkey AS customer_id, s.productkey AS product_id, s.regionkey AS region_id,
+  s.salesrepkey AS salesrep_id, s.warehousekey AS warehouse_id, s.quantity, s.listprice AS list_price,
+  s.discountamount AS discount_amount, s.netsales AS net_sales, s.cogs, s.grossmargin AS gross_margin, s.currency,
+  c.year, c.quarter, c.month, c.month_name, r.countrycode AS country_code, r.countryname AS country_name,
+  r.regionname AS region_name, r.cityname AS city_name, w.warehousename AS warehouse_name, p.fullname AS full_name
+FROM factsales s
+LEFT JOIN cal c ON c.date_id = s.datekey
+LEFT JOIN regions r ON r.regionkey = s.regionkey
+LEFT JOIN dimwarehouse w ON w.warehousekey = s.warehousekey
+LEFT JOIN dimsalesrep p ON p.salesrepkey = s.salesrepkey"""
+
+INT_ORDERS_LINES = f"""WITH {CAL}, {REGIONS}, {CUSTOMERS}, {PRODUCTS}
+SELECT o.ordernumber AS order_number, o.orderlineno AS order_line_number, o.orderdatekey AS order_date_id,
+  o.customerkey AS customer_id, o.productkey AS product_id, o.regionkey AS region_id, o.warehousekey AS warehouse_id,
+  o.orderedqty AS ordered_qty, o.requesteddeliverydate AS requested_delivery_date,
+  o.promiseddeliverydate AS promised_delivery_date, o.actualshipdate AS actual_ship_date, o.shippedqty AS shipped_qty,
+  o.cancelledqty AS cancelled_qty, o.isontime AS is_on_time, o.isinfull AS is_in_full,
+  c.full_date, c.year, c.quarter, c.month, c.month_name, cu.customercode AS customer_code,
+  cu.customername AS customer_name, cu.customertype AS customer_type, p.productcode AS product_code,
+  p.productname AS product_name, p.category, p.subcategory, w.warehousecode AS warehouse_code,
+  w.warehousename AS warehouse_name, r.countrycode AS country_code, r.countryname AS country_name,
+  r.regionname AS region_name, r.cityname AS city_name
+FROM factorders o
+LEFT JOIN cal c ON c.date_id = o.orderdatekey
+LEFT JOIN customers cu ON cu.customerkey = o.customerkey
+LEFT JOIN products p ON p.productkey = o.productkey
+LEFT JOIN dimwarehouse w ON w.warehousekey = o.warehousekey
+LEFT JOIN regions r ON r.regionkey = o.regionkey"""
+
+INT_INVENTORY_SNAPSHOT = f"""WITH {SNAPSHOTS}
+SELECT datekey AS date_id, productkey AS product_id, warehousekey AS warehouse_id, openingqty AS opening_qty,
+  inboundqty AS inbound_qty, outboundqty AS outbound_qty, closingqty AS closing_qty, inventoryvalue AS inventory_value,
+  averageagedays AS average_age_days, provisionamount AS provision_amount, year, month,
+  (SELECT month_name FROM cal WHERE cal.date_id = snap.datekey) AS month_name, warehouse_name, country_name,
+  region_name, (SELECT r.cityname FROM dimwarehouse w JOIN regions r ON r.regionkey = w.regionkey
+                WHERE w.warehousekey = snap.warehousekey) AS city_name
+FROM snap"""
+
+INT_PRODUCTION_LINES = f"""WITH {CAL}, {REGIONS}, {PRODUCTS}
+SELECT f.datekey AS date_id, f.productkey AS product_id, f.warehousekey AS warehouse_id, f.producedqty AS produced_qty,
+  f.scrapqty AS scrap_qty, f.machinehours AS machine_hours, f.downtimehours AS downtime_hours, c.full_date, c.year,
+  c.quarter, c.month, c.month_name, p.productcode AS product_code, p.productname AS product_name, p.category,
+  p.subcategory, w.warehousecode AS warehouse_code, w.warehousename AS warehouse_name,
+  r.countrycode AS country_code, r.countryname AS country_name, r.regionname AS region_name, r.cityname AS city_name
+FROM factproduction f
+LEFT JOIN cal c ON c.date_id = f.datekey
+LEFT JOIN products p ON p.productkey = f.productkey
+LEFT JOIN dimwarehouse w ON w.warehousekey = f.warehousekey
+LEFT JOIN regions r ON r.regionkey = w.regionkey"""
+
+INT_SALES_TARGET = f"""WITH {CAL}, {REGIONS}, {PRODUCTS}
+SELECT t.datekey AS date_id, t.regionkey AS region_id, t.salesrepkey AS sales_rep_id, t.productkey AS product_id,
+  t.targetrevenue AS target_revenue, t.targetquantity AS target_quantity, c.full_date, c.year, c.quarter, c.month,
+  c.month_name, r.countrycode AS country_code, r.countryname AS country_name, r.regionname AS region_name,
+  r.cityname AS city_name, s.employeecode AS employee_code, s.fullname AS full_name, s.email AS sales_rep_email,
+  p.productcode AS product_code, p.productname AS product_name, p.category, p.subcategory
+FROM factsalestarget t
+LEFT JOIN cal c ON c.date_id = t.datekey
+LEFT JOIN regions r ON r.regionkey = t.regionkey
+LEFT JOIN dimsalesrep s ON s.salesrepkey = t.salesrepkey
+LEFT JOIN products p ON p.productkey = t.productkey"""
+
+INT_FINANCE_PL_LINES = f"""WITH {CAL}, {REGIONS}, {ACC}, {LEDGER}
+SELECT l.datekey AS date_id, l.glaccountkey AS gl_account_id, l.regionkey AS region_id, l.amount, l.currency,
+  c.year, c.quarter, c.month, c.month_name, r.countryname AS country_name, r.regionname AS region_name,
+  r.cityname AS city_name, a.glaccountcode AS gl_account_code, a.glaccountname AS gl_account_name,
+  a.statementtype AS statement_type, a.category, a.subcategory
+FROM ledger l
+LEFT JOIN cal c ON c.date_id = l.datekey
+LEFT JOIN regions r ON r.regionkey = l.regionkey
+LEFT JOIN acc a ON a.glaccountkey = l.glaccountkey
+WHERE l.regionkey IS NOT NULL"""
+
+
+def enriched_sql() -> dict[str, tuple[str, str]]:
+    """Reference SQL of the enrichment jobs with the id column each leaves open."""
+    return {
+        "int_sales_order_lines": (INT_SALES_ORDER_LINES, "sales_id"),
+        "int_orders_lines": (INT_ORDERS_LINES, "order_id"),
+        "int_inventory_snapshot": (INT_INVENTORY_SNAPSHOT, "inventory_id"),
+        "int_production_lines": (INT_PRODUCTION_LINES, "production_id"),
+        "int_sales_target": (INT_SALES_TARGET, "sales_target_id"),
+        "int_finance_pl_lines": (INT_FINANCE_PL_LINES, "finance_pl_id"),
+    }
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name, for every job whose result plain SQL states exactly."""
     return {
@@ -543,4 +731,9 @@ def reference_sql() -> dict[str, str]:
         "check_relationships": CHECK_RELATIONSHIPS,
         "table_row_counts": TABLE_ROW_COUNTS,
         "duplicate_natural_keys": DUPLICATE_NATURAL_KEYS,
+        "ml_train_sales_monthly": ML_TRAIN_SALES_MONTHLY,
+        "ml_train_inventory_monthly": ML_TRAIN_INVENTORY_MONTHLY,
+        "ml_train_profit_monthly": ML_TRAIN_PROFIT_MONTHLY,
+        "chronological_split": CHRONOLOGICAL_SPLIT,
+        "forecast_errors": FORECAST_ERRORS,
     }

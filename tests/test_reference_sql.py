@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import jobs
-from ledgerline.plans.reference_sql import reference_sql
+from ledgerline.plans.reference_sql import enriched_sql, reference_sql
 from oracle import duck_connection, mismatches
 
 NAMES = sorted(reference_sql())
@@ -32,3 +32,11 @@ def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
         pytest.skip("no odd tables next to the test data")
     result = getattr(jobs, name)(spark, odd)
     assert mismatches(result, duck_connection(odd), reference_sql()[name]) == []
+
+
+@pytest.mark.parametrize("name", sorted(enriched_sql()))
+def test_enriched_lines_match_reference_sql(spark, sf001, duck, name):
+    sql, open_id = enriched_sql()[name]
+    result = getattr(jobs, name)(spark, sf001)
+    assert result.select(open_id).distinct().count() == result.count()
+    assert mismatches(result.drop(open_id), duck, sql) == []
