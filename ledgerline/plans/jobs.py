@@ -16,7 +16,7 @@ from ledgerline.operators import approx, cleaning, derive, quality
 from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
 from ledgerline.plans.star import Star
-from ledgerline.sources.csv_drop import export_csv_snapshot
+from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
 from ledgerline.sources.jdbc import jdbc_sink, jdbc_source
 from ledgerline.sources.schemas import TABLES, drop_schema
 from ledgerline.sources.tables import Drop, read_drop_table
@@ -698,3 +698,29 @@ def stg_finance_bs(spark: SparkSession, root: str) -> DataFrame:
 
 def stg_finance_cf(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).stg_finance_cf
+
+
+def csv_drop_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the drop as a dated CSV snapshot and read it back as the loaders do.
+
+    The snapshot folder is found as the newest dated folder, every table is
+    read with its declared schema (bad values fail the read), and each row
+    reports the rows read back and how many of the original rows found no
+    identical row after the trip (empty text may come back as NULL).
+    """
+    target = table_location(spark, "exports/csv_round_trip")
+    for t in TABLES:
+        export_csv_snapshot(read_drop_table(spark, root, t), target, t, "20251231")
+    back = CsvDrop(spark, target)
+    rows = []
+    for t in TABLES:
+        original, read = read_drop_table(spark, root, t), back[t]
+        blank = [
+            F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if dtype == "string" else F.col(c)
+            for c, dtype in original.dtypes
+        ]
+        lost = original.select(blank).exceptAll(read.select(blank)).count()
+        rows.append((t, back.path(t)[len(target) + 1:], read.count(), lost))
+    return spark.createDataFrame(
+        rows, "table_name string, relative_path string, rows_read bigint, rows_not_matched bigint"
+    )
