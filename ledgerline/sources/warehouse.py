@@ -24,11 +24,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none, a folder inside the warehouse is used,
     which is shared storage as well.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session: the server reads spark.checkpoint.dir itself
+    root = (context.getCheckpointDir() if context else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = f"{warehouse_root(spark)}/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if context is None:
+            spark.conf.set("spark.checkpoint.dir", root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
