@@ -376,6 +376,35 @@ def sales_target_achievement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_target_achievement_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoice revenue per sales rep against rep-level revenue targets."""
+    return kpis.sales_target_achievement(
+        read_drop_table(spark, root, "factsales"), read_drop_table(spark, root, "factsalestarget"), "rep"
+    )
+
+
+def sales_target_achievement_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoice revenue per product category against product-level revenue targets."""
+    star = _star(spark, root)
+    return kpis.sales_target_achievement(star.raw("factsales"), star.raw("factsalestarget"), "category", star.products)
+
+
+def inventory_turnover_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per warehouse: invoice COGS shipped from it over its mean stock value."""
+    star = _star(spark, root)
+    return kpis.inventory_turnover_by(star.raw("factsales"), star.inventory, "warehouse")
+
+
+def otif_by_customer_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly on-time-in-full rate of order lines per stored customer key."""
+    return kpis.otif_by(read_drop_table(spark, root, "factorders"), "month", "customer")
+
+
+def otif_by_product_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly on-time-in-full rate of order lines per stored product key."""
+    return kpis.otif_by(read_drop_table(spark, root, "factorders"), "month", "product")
+
+
 def inventory_turnover_by(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     return kpis.inventory_turnover_by(star.raw("factsales"), star.inventory)

@@ -147,44 +147,86 @@ def discount_margin_impact(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_target_achievement(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """Monthly revenue against region-level revenue targets; both unmatched sides kept."""
-    actual = (
-        lines.where(F.col("regionkey").isNotNull())
-        .groupBy(month_start("datekey").alias("_am"), F.col("regionkey").alias("_ar"))
-        .agg(F.sum("netsales").alias("actual_revenue"))
-    )
-    target = (
-        targets.where(
-            F.col("salesrepkey").isNull() & F.col("productkey").isNull() & F.col("regionkey").isNotNull()
-        )
-        .groupBy(month_start("datekey").alias("_tm"), F.col("regionkey").alias("_tr"))
-        .agg(F.sum("targetrevenue").alias("target_revenue"))
-    )
-    j = actual.join(target, (actual["_am"] == target["_tm"]) & (actual["_ar"] == target["_tr"]), "full")
+# Which target rows state a target for each dimension, and the key they are
+# stated on: region-level targets carry neither rep nor product, rep targets
+# carry a rep but no product, product targets a product but no rep.
+_TARGET_LEVELS = {
+    "region": ("regionkey", lambda: F.col("salesrepkey").isNull() & F.col("productkey").isNull()),
+    "rep": ("salesrepkey", lambda: F.col("salesrepkey").isNotNull() & F.col("productkey").isNull()),
+    "product": ("productkey", lambda: F.col("productkey").isNotNull() & F.col("salesrepkey").isNull()),
+}
+
+
+def sales_target_achievement(
+    lines: DataFrame, targets: DataFrame, by: str = "region", products: DataFrame | None = None
+) -> DataFrame:
+    """Monthly revenue against revenue targets by region, rep or product category.
+
+    Both sides are summed per month and key before a full outer match, so
+    targets without sales and sales without targets are both kept. For
+    ``by="category"`` product-level targets and invoice lines are rolled up
+    to the cleaned product category (``products`` is required); lines and
+    targets of unknown products then share the NULL category.
+    """
+    level = "product" if by == "category" else by
+    if level not in _TARGET_LEVELS:
+        raise ValueError(f"unknown target dimension {by!r}; expected region, rep or category")
+    key, stated = _TARGET_LEVELS[level]
+    actual = lines.where(F.col(key).isNotNull()).select(month_start("datekey").alias("month"),
+                                                        F.col(key).alias("k"), "netsales")
+    target = targets.where(stated() & F.col(key).isNotNull()).select(
+        month_start("datekey").alias("month"), F.col(key).alias("k"), "targetrevenue")
+    if by == "category":
+        if products is None:
+            raise ValueError("targets by category need the product dimension")
+        cat = products.select(F.col("productkey").alias("_pk"), "category")
+
+        def to_category(df: DataFrame) -> DataFrame:
+            reduced = df.groupBy("month", "k").agg(*[F.sum(c).alias(c) for c in df.columns if c not in ("month", "k")])
+            j = reduced.join(cat, reduced["k"] == cat["_pk"], "left")
+            return j.drop("k", "_pk").withColumnRenamed("category", "k")
+
+        actual, target = to_category(actual), to_category(target)
+    a = actual.groupBy(F.col("month").alias("_am"), F.col("k").alias("_ak")).agg(
+        F.sum("netsales").alias("actual_revenue"))
+    t = target.groupBy(F.col("month").alias("_tm"), F.col("k").alias("_tk")).agg(
+        F.sum("targetrevenue").alias("target_revenue"))
+    match = (a["_am"] == t["_tm"]) & (a["_ak"].eqNullSafe(t["_tk"]) if by == "category" else a["_ak"] == t["_tk"])
+    j = a.join(t, match, "full")
+    name = {"region": "region_id", "rep": "sales_rep_id", "category": "category"}[by]
+    key_col = F.when(F.col("_am").isNotNull(), F.col("_ak")).otherwise(F.col("_tk"))
     return j.select(
         F.coalesce("_am", "_tm").alias("month"),
-        F.coalesce("_ar", "_tr").alias("region_id"),
+        key_col.alias(name),
         F.col("actual_revenue").cast(M28).alias("actual_revenue"),
         F.col("target_revenue").cast(M28).alias("target_revenue"),
         ratio("actual_revenue", "target_revenue").alias("achievement_pct"),
     )
 
 
-def inventory_turnover_by(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Monthly turnover per product: invoice COGS over the mean of per-date stock totals."""
-    per_date = inventory.groupBy("productkey", "datekey").agg(F.sum("inventoryvalue").alias("_total"))
-    stock = per_date.groupBy(month_start("datekey").alias("month"), F.col("productkey").alias("product_id")).agg(
+def inventory_turnover_by(lines: DataFrame, inventory: DataFrame, by: str = "product") -> DataFrame:
+    """Monthly turnover per product or warehouse: invoice COGS over the mean of per-date stock totals.
+
+    Stock is totalled per key and snapshot date first (over the other
+    dimension), then averaged over the month's snapshot dates. COGS comes
+    from invoice lines of the same key and month, 0 when there are none.
+    """
+    keys = {"product": ("productkey", "product_id"), "warehouse": ("warehousekey", "warehouse_id")}
+    if by not in keys:
+        raise ValueError(f"unknown turnover dimension {by!r}; expected product or warehouse")
+    key, name = keys[by]
+    per_date = inventory.groupBy(key, "datekey").agg(F.sum("inventoryvalue").alias("_total"))
+    stock = per_date.groupBy(month_start("datekey").alias("month"), F.col(key).alias(name)).agg(
         (F.sum("_total").cast("double") / F.count("_total")).alias("avg_inventory_value")
     )
     cogs = (
-        lines.groupBy(month_start("datekey").alias("_m"), F.col("productkey").alias("_p"))
+        lines.groupBy(month_start("datekey").alias("_m"), F.col(key).alias("_k"))
         .agg(F.sum("cogs").alias("_cogs"), F.count(F.lit(1)).alias("_lines"))
     )
-    j = stock.join(cogs, (stock["month"] == cogs["_m"]) & (stock["product_id"] == cogs["_p"]), "left")
+    j = stock.join(cogs, (stock["month"] == cogs["_m"]) & (stock[name] == cogs["_k"]), "left")
     cogs_amount = F.when(F.col("_lines").isNull(), F.lit(0)).otherwise(F.col("_cogs")).cast(M28)
     return j.select(
-        "month", "product_id", "avg_inventory_value",
+        "month", name, "avg_inventory_value",
         cogs_amount.alias("cogs_amount"),
         ratio(cogs_amount, "avg_inventory_value").alias("turnover"),
     )
@@ -201,11 +243,20 @@ def slow_moving_inventory(inventory: DataFrame, days: int = 90) -> DataFrame:
     return agg.withColumn("slow_share", ratio("slow_value", "total_value"))
 
 
-def otif_by(orders: DataFrame) -> DataFrame:
-    """Weekly on-time-in-full rate of order lines by stored region."""
-    agg = orders.groupBy(
-        week_start(date_from_key("orderdatekey")).alias("week_start"), F.col("regionkey").alias("region_id")
-    ).agg(
+def otif_by(orders: DataFrame, grain: str = "week", by: str = "region") -> DataFrame:
+    """On-time-in-full rate of order lines per week or month and stored region, customer or product.
+
+    A week starts on the Monday on or before the order date. A NULL key is
+    its own group; a NULL flag counts as not on time or not in full.
+    """
+    periods = {"week": ("week_start", lambda d: week_start(d)), "month": ("month", lambda d: F.trunc(d, "month"))}
+    keys = {"region": ("regionkey", "region_id"), "customer": ("customerkey", "customer_id"),
+            "product": ("productkey", "product_id")}
+    if grain not in periods or by not in keys:
+        raise ValueError(f"unknown OTIF grain {grain!r} or dimension {by!r}")
+    period_name, period = periods[grain]
+    key, name = keys[by]
+    agg = orders.groupBy(period(date_from_key("orderdatekey")).alias(period_name), F.col(key).alias(name)).agg(
         F.count(F.lit(1)).alias("lines"),
         count_true(F.col("isontime") & F.col("isinfull")).alias("otif_lines"),
     )

@@ -595,6 +595,55 @@ l AS (
 SELECT * FROM l WHERE y_operating_profit_1m IS NOT NULL"""
 
 
+SALES_TARGET_ACHIEVEMENT_BY_REP = f"""WITH a AS (
+  SELECT {_month('datekey')} AS month, salesrepkey, sum(netsales) AS actual_revenue
+  FROM factsales WHERE salesrepkey IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT {_month('datekey')} AS month, salesrepkey, sum(targetrevenue) AS target_revenue
+  FROM factsalestarget WHERE salesrepkey IS NOT NULL AND productkey IS NULL GROUP BY ALL)
+SELECT coalesce(a.month, t.month) AS month, coalesce(a.salesrepkey, t.salesrepkey) AS sales_rep_id,
+  a.actual_revenue, t.target_revenue, {_ratio('a.actual_revenue', 't.target_revenue')} AS achievement_pct
+FROM a FULL OUTER JOIN t ON a.month = t.month AND a.salesrepkey = t.salesrepkey"""
+
+SALES_TARGET_ACHIEVEMENT_BY_CATEGORY = f"""WITH {PRODUCTS},
+a AS (
+  SELECT {_month('s.datekey')} AS month, p.category, sum(s.netsales) AS actual_revenue
+  FROM factsales s LEFT JOIN products p ON p.productkey = s.productkey
+  WHERE s.productkey IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT {_month('t.datekey')} AS month, p.category, sum(t.targetrevenue) AS target_revenue
+  FROM factsalestarget t LEFT JOIN products p ON p.productkey = t.productkey
+  WHERE t.productkey IS NOT NULL AND t.salesrepkey IS NULL GROUP BY ALL)
+SELECT coalesce(a.month, t.month) AS month, CASE WHEN a.month IS NOT NULL THEN a.category ELSE t.category END
+  AS category, a.actual_revenue, t.target_revenue,
+  {_ratio('a.actual_revenue', 't.target_revenue')} AS achievement_pct
+FROM a FULL OUTER JOIN t ON a.month = t.month AND a.category IS NOT DISTINCT FROM t.category"""
+
+INVENTORY_TURNOVER_BY_WAREHOUSE = f"""WITH {INV},
+per_date AS (SELECT warehousekey, datekey, sum(inventoryvalue) AS total FROM inv GROUP BY ALL),
+stock AS (
+  SELECT {_month('datekey')} AS month, warehousekey AS warehouse_id,
+         CAST(sum(total) AS DOUBLE) / count(total) AS avg_inventory_value
+  FROM per_date GROUP BY ALL),
+cg AS (SELECT {_month('datekey')} AS month, warehousekey, sum(cogs) AS cogs FROM factsales GROUP BY ALL)
+SELECT s.month, s.warehouse_id, s.avg_inventory_value,
+  CASE WHEN c.warehousekey IS NULL THEN 0 ELSE c.cogs END AS cogs_amount,
+  {_ratio('CASE WHEN c.warehousekey IS NULL THEN 0 ELSE c.cogs END', 's.avg_inventory_value')} AS turnover
+FROM stock s LEFT JOIN cg c ON c.month = s.month AND c.warehousekey = s.warehouse_id"""
+
+
+def _otif_monthly(key: str, name: str) -> str:
+    return f"""WITH a AS (
+  SELECT {_month('orderdatekey')} AS month, {key} AS {name}, count(*) AS lines,
+         count(*) FILTER (WHERE isontime AND isinfull) AS otif_lines
+  FROM factorders GROUP BY ALL)
+SELECT *, CAST(otif_lines AS DOUBLE) / lines AS otif_rate FROM a"""
+
+
+OTIF_BY_CUSTOMER_MONTHLY = _otif_monthly("customerkey", "customer_id")
+OTIF_BY_PRODUCT_MONTHLY = _otif_monthly("productkey", "product_id")
+
+
 # Enriched lines. Their row ids are open values, so these state every other
 # column; the id is left out of the comparison.
 INT_SALES_ORDER_LINES = f"""WITH {CAL}, {REGIONS}
@@ -736,4 +785,9 @@ def reference_sql() -> dict[str, str]:
         "ml_train_profit_monthly": ML_TRAIN_PROFIT_MONTHLY,
         "chronological_split": CHRONOLOGICAL_SPLIT,
         "forecast_errors": FORECAST_ERRORS,
+        "sales_target_achievement_by_rep": SALES_TARGET_ACHIEVEMENT_BY_REP,
+        "sales_target_achievement_by_category": SALES_TARGET_ACHIEVEMENT_BY_CATEGORY,
+        "inventory_turnover_by_warehouse": INVENTORY_TURNOVER_BY_WAREHOUSE,
+        "otif_by_customer_monthly": OTIF_BY_CUSTOMER_MONTHLY,
+        "otif_by_product_monthly": OTIF_BY_PRODUCT_MONTHLY,
     }
