@@ -638,9 +638,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     steps = []
 
     def record(step: str, df: DataFrame, status_col: str | None = None) -> None:
-        rows = df.collect()
-        ok = all(r[status_col] for r in rows) if status_col else True
-        steps.append((step, len(rows), "ok" if ok else "rejected"))
+        stats = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~F.col(status_col)).alias("bad") if status_col else F.lit(0).alias("bad"),
+        ).first()
+        steps.append((step, stats["rows"], "ok" if stats["bad"] == 0 else "rejected"))
 
     record("daily_load_sales", daily_load_sales(spark, root), "written")
     record("daily_load_operations", daily_load_operations(spark, root), "written")
