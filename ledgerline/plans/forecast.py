@@ -47,25 +47,42 @@ def numeric_features(df: DataFrame, target: str) -> list[str]:
 def training_frame(df: DataFrame, target: str, features: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Rows usable for training and the ordered feature list.
 
-    Columns NULL in every row are ignored (one counting pass); then rows
-    with a NULL feature or target are dropped.
+    Columns NULL in every row are ignored; then rows with a NULL feature or
+    target are dropped.
     """
+    frame, feats, _ = _usable_rows(df, target, features)
+    return frame, feats
+
+
+def _usable_rows(df: DataFrame, target: str, features: list[str] | None) -> tuple[DataFrame, list[str], int]:
+    """Usable rows, kept features and the usable row count, in one pass when no column is all NULL."""
     feats = list(features) if features is not None else numeric_features(df, target)
-    if feats:
-        counts = df.agg(*[F.count(c).alias(c) for c in feats]).first()
-        feats = [c for c in feats if counts[c] > 0]
-    return df.dropna(subset=[*feats, target]), feats
+    complete = F.lit(True)
+    for c in (*feats, target):
+        complete = complete & F.col(c).isNotNull()
+    stats = df.agg(*[F.count(c).alias(c) for c in feats], F.count_if(complete).alias("_usable")).first()
+    kept = [c for c in feats if stats[c] > 0]
+    frame = df.dropna(subset=[*kept, target])
+    n = stats["_usable"] if len(kept) == len(feats) else frame.count()
+    return frame, kept, n
+
 
+def chronological_split(df: DataFrame, order_keys: list[str], ratio: float = 0.8, n: int | None = None) -> DataFrame:
+    """Label the first ``floor(ratio * n)`` rows in time order 'train', the rest 'test'.
 
-def chronological_split(df: DataFrame, order_keys: list[str], ratio: float = 0.8) -> DataFrame:
-    """Label the first ``floor(ratio * n)`` rows in time order 'train', the rest 'test'."""
-    n = df.count()
-    n_train = math.floor(Fraction(str(ratio)) * n)
+    ``n`` is the row count of ``df`` when the caller already knows it.
+    """
+    n = df.count() if n is None else n
     numbered = global_row_number(df, [F.col(k).asc_nulls_last() for k in order_keys], "_row")
-    split = F.when(F.col("_row") <= F.lit(n_train), F.lit("train")).otherwise(F.lit("test"))
+    split = F.when(F.col("_row") <= F.lit(train_rows(n, ratio)), F.lit("train")).otherwise(F.lit("test"))
     return numbered.withColumn("split", split).drop("_row")
 
 
+def train_rows(n: int, ratio: float) -> int:
+    """``floor(ratio * n)``, computed exactly for a decimal ratio."""
+    return math.floor(Fraction(str(ratio)) * n)
+
+
 @dataclass
 class LinearModel:
     target: str
@@ -228,8 +245,8 @@ def train_forecast(
     """
     start = _now()
     run_id = run_id or f"{spec.run_name}-{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    frame, feats = training_frame(features, spec.target, feature_list)
-    split = chronological_split(frame, spec.order_keys, ratio)
+    frame, feats, n = _usable_rows(features, spec.target, feature_list)
+    split = chronological_split(frame, spec.order_keys, ratio, n)
     model = fit_least_squares(split.where(F.col("split") == "train"), feats, spec.target)
     preds = split.where(F.col("split") == "test").select(
         "ds",
@@ -242,15 +259,13 @@ def train_forecast(
     if spec.holdout_table:
         preds = publish_table(preds, spec.holdout_table)
     if registry is not None:
-        counts = split.groupBy().agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("train")
-        ).first()
+        n_train = train_rows(n, ratio)
         errs = forecast_errors(preds).first()
         registry.save_model(model, run_id, spec.run_name)
         registry.append_run(
             run_id=run_id, model_name=spec.run_name, kind="train", start_time=start, target=spec.target,
-            features=feats, split_ratio=float(ratio), n_rows=counts["n"], n_train=counts["train"],
-            n_test=counts["n"] - counts["train"], mae=errs["mae"], mape=errs["mape"], rmse=errs["rmse"],
+            features=feats, split_ratio=float(ratio), n_rows=n, n_train=n_train,
+            n_test=n - n_train, mae=errs["mae"], mape=errs["mape"], rmse=errs["rmse"],
         )
     return preds
 
