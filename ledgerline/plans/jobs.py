@@ -376,6 +376,31 @@ def sales_target_achievement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def discount_margin_impact_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin lost to discounts per stored product key."""
+    return kpis.discount_margin_impact(read_drop_table(spark, root, "factsales"), "product")
+
+
+def discount_margin_impact_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin lost to discounts per stored customer key."""
+    return kpis.discount_margin_impact(read_drop_table(spark, root, "factsales"), "customer")
+
+
+def top_customer_revenue_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of each region's invoice revenue from its ten largest customers."""
+    return kpis.top_customer_revenue_share(read_drop_table(spark, root, "factsales"), 10, by_region=True)
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly operating margin, target achievement, inventory turnover and OTIF in one row per month."""
+    star = _star(spark, root)
+    pl_lines = enrich.int_finance_pl_lines(star)
+    return kpis.executive_kpis(
+        marts.finance_pl_by_period(pl_lines), star.raw("factsales"), star.raw("factsalestarget"),
+        star.inventory, pl_lines, star.raw("factorders"),
+    )
+
+
 def sales_target_achievement_by_rep(spark: SparkSession, root: str) -> DataFrame:
     """Monthly invoice revenue per sales rep against rep-level revenue targets."""
     return kpis.sales_target_achievement(

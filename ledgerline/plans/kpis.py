@@ -65,28 +65,34 @@ def gross_margin_by(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _customer_month_revenue(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(month_start("datekey").alias("month"), "customerkey").agg(
+def _customer_month_revenue(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return lines.groupBy(month_start("datekey").alias("month"), *extra, "customerkey").agg(
         F.sum("netsales").alias("revenue")
     )
 
 
-def top_customer_revenue_share(lines: DataFrame, n: int = 10) -> DataFrame:
-    """Monthly share of invoice revenue from the ``n`` largest customers (ties to the lower key)."""
-    per_customer = _customer_month_revenue(lines)
-    w = Window.partitionBy("month").orderBy(F.col("revenue").desc_nulls_last(), F.col("customerkey").asc())
+def top_customer_revenue_share(lines: DataFrame, n: int = 10, by_region: bool = False) -> DataFrame:
+    """Monthly share of invoice revenue from the ``n`` largest customers (ties to the lower key).
+
+    With ``by_region`` the ranking and the shares are per month and stored
+    region key (a NULL region is its own group).
+    """
+    groups = ("month", "regionkey") if by_region else ("month",)
+    per_customer = _customer_month_revenue(lines, groups[1:])
+    w = Window.partitionBy(*groups).orderBy(F.col("revenue").desc_nulls_last(), F.col("customerkey").asc())
     top = (
         per_customer.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") <= n)
-        .groupBy(F.col("month").alias("_m"))
+        .groupBy(*[F.col(g).alias(f"_{g}") for g in groups])
         .agg(F.sum("revenue").alias("top_n_revenue"))
     )
-    totals = per_customer.groupBy("month").agg(
+    totals = per_customer.groupBy(*groups).agg(
         F.count("customerkey").alias("customers"), F.sum("revenue").alias("total_revenue")
     )
-    j = totals.join(top, totals["month"] == top["_m"], "left")
+    cond = [totals[g].eqNullSafe(top[f"_{g}"]) for g in groups]
+    j = totals.join(top, cond, "left")
     return j.select(
-        "month",
+        *groups,
         F.col("customers").cast("bigint").alias("customers"),
         F.col("top_n_revenue").cast(M28).alias("top_n_revenue"),
         F.col("total_revenue").cast(M28).alias("total_revenue"),
@@ -120,11 +126,20 @@ def customer_pareto(lines: DataFrame, share: float | str = "0.8") -> DataFrame:
     )
 
 
-def discount_margin_impact(lines: DataFrame) -> DataFrame:
-    """Monthly gross margin lost to discounts by region: amount and ratio difference."""
+def discount_margin_impact(lines: DataFrame, by: str = "region") -> DataFrame:
+    """Monthly gross margin lost to discounts per stored region, product or customer key.
+
+    Margin at list price minus margin at the actual price, as an amount and
+    as a difference of margin ratios. Lines without a cost are left out; a
+    NULL key is its own group.
+    """
+    keys = {"region": "regionkey", "product": "productkey", "customer": "customerkey"}
+    if by not in keys:
+        raise ValueError(f"unknown discount dimension {by!r}; expected region, product or customer")
+    key = keys[by]
     agg = (
         lines.where(F.col("cogs").isNotNull())
-        .groupBy(month_start("datekey").alias("month"), "regionkey")
+        .groupBy(month_start("datekey").alias("month"), key)
         .agg(
             F.sum((F.col("listprice") * F.col("quantity")).cast("decimal(30,6)")).alias("_list"),
             F.sum("netsales").cast(M28).alias("actual_revenue"),
@@ -132,7 +147,7 @@ def discount_margin_impact(lines: DataFrame) -> DataFrame:
         )
     )
     list_rev = F.round(F.col("_list"), 2).cast(M38)
-    out = agg.select("month", "regionkey", list_rev.alias("list_revenue"), "actual_revenue", "cogs")
+    out = agg.select("month", key, list_rev.alias("list_revenue"), "actual_revenue", "cogs")
     list_margin = (F.col("list_revenue") - F.col("cogs")).cast(M38)
     actual_margin = (F.col("actual_revenue") - F.col("cogs")).cast(M38)
     out = out.withColumn("list_margin", list_margin).withColumn("actual_margin", actual_margin)
@@ -141,7 +156,7 @@ def discount_margin_impact(lines: DataFrame) -> DataFrame:
         ratio("list_margin", "list_revenue") - ratio("actual_margin", "actual_revenue"),
     )
     return out.select(
-        "month", "regionkey", "list_revenue", "actual_revenue", "cogs", "list_margin", "actual_margin",
+        "month", key, "list_revenue", "actual_revenue", "cogs", "list_margin", "actual_margin",
         (F.col("list_margin") - F.col("actual_margin")).cast(M38).alias("impact_amount"),
         points.alias("impact_ratio_points"),
     )
@@ -346,3 +361,48 @@ def forecast_vs_actual(predictions: DataFrame, monthly: DataFrame) -> DataFrame:
         "region_id", "target_month", "forecast", "actual",
         ratio(F.col("forecast") - F.col("actual"), "actual").alias("variance_pct"),
     )
+
+
+def executive_kpis(
+    pl_by_period: DataFrame,
+    lines: DataFrame,
+    targets: DataFrame,
+    inventory: DataFrame,
+    pl_lines: DataFrame,
+    orders: DataFrame,
+) -> DataFrame:
+    """The monthly north-star KPIs in one row per month.
+
+    operating_margin_pct: operating profit over revenue of all regional
+    ledger postings. target_achievement_pct: invoice revenue of lines with a
+    region over region-level revenue targets. inventory_turnover: absolute
+    ledger cost of goods over the mean of the month's per-date total stock
+    value. otif_rate: order lines on time and in full over all lines. Each
+    measure is aggregated to the month on its own before the months are
+    matched, and each is NULL when its divisor is 0 or missing.
+    """
+    finance = pl_by_period.groupBy(F.col("period_month").alias("month")).agg(
+        F.sum("revenue_amount").alias("_rev"), F.sum("operating_profit_amount").alias("_op"))
+    actual = (lines.where(F.col("regionkey").isNotNull())
+              .groupBy(month_start("datekey").alias("month")).agg(F.sum("netsales").alias("_actual")))
+    target = (targets.where(_TARGET_LEVELS["region"][1]() & F.col("regionkey").isNotNull())
+              .groupBy(month_start("datekey").alias("month")).agg(F.sum("targetrevenue").alias("_target")))
+    per_date = inventory.groupBy("datekey").agg(F.sum("inventoryvalue").alias("_total"))
+    stock = per_date.groupBy(month_start("datekey").alias("month")).agg(
+        (F.sum("_total").cast("double") / F.count("_total")).alias("_avg_stock"))
+    cogs = (pl_lines.where(F.col("category") == "Cogs")
+            .groupBy(month_start("date_id").alias("month")).agg(F.sum("amount").alias("_cogs")))
+    service = orders.groupBy(month_start("orderdatekey").alias("month")).agg(
+        F.count(F.lit(1)).alias("_lines"), count_true(F.col("isontime") & F.col("isinfull")).alias("_otif"))
+    months = finance
+    for part in (actual, target, stock, cogs, service):
+        months = months.join(part, "month", "full")
+    months = months.where(F.col("month").isNotNull())
+    turnover = ratio(F.abs(F.col("_cogs")), "_avg_stock")
+    return months.select(
+        "month",
+        ratio("_op", "_rev").alias("operating_margin_pct"),
+        ratio("_actual", "_target").alias("target_achievement_pct"),
+        turnover.alias("inventory_turnover"),
+        ratio("_otif", "_lines").alias("otif_rate"),
+    )

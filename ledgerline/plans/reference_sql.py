@@ -379,8 +379,9 @@ SELECT month, customerkey AS customer_id, revenue, rank, CAST(running AS DOUBLE)
   AS cumulative_share
 FROM r WHERE total > 0 AND running - revenue < 0.8 * total"""
 
-DISCOUNT_MARGIN_IMPACT = f"""WITH a AS (
-  SELECT {_month('datekey')} AS month, regionkey,
+def _discount(key: str) -> str:
+    return f"""WITH a AS (
+  SELECT {_month('datekey')} AS month, {key},
          round(sum(CAST(listprice * quantity AS DECIMAL(30,6))), 2) AS list_revenue,
          sum(netsales) AS actual_revenue, sum(cogs) AS cogs
   FROM factsales WHERE cogs IS NOT NULL GROUP BY ALL)
@@ -391,6 +392,11 @@ SELECT *, list_revenue - cogs AS list_margin, actual_revenue - cogs AS actual_ma
     - CAST(actual_revenue - cogs AS DOUBLE) / CAST(actual_revenue AS DOUBLE) END AS impact_ratio_points
 FROM a"""
 
+
+DISCOUNT_MARGIN_IMPACT = _discount("regionkey")
+DISCOUNT_MARGIN_IMPACT_BY_PRODUCT = _discount("productkey")
+DISCOUNT_MARGIN_IMPACT_BY_CUSTOMER = _discount("customerkey")
+
 SALES_TARGET_ACHIEVEMENT = f"""WITH a AS (
   SELECT {_month('datekey')} AS month, regionkey, sum(netsales) AS actual_revenue
   FROM factsales WHERE regionkey IS NOT NULL GROUP BY ALL),
@@ -644,6 +650,43 @@ OTIF_BY_CUSTOMER_MONTHLY = _otif_monthly("customerkey", "customer_id")
 OTIF_BY_PRODUCT_MONTHLY = _otif_monthly("productkey", "product_id")
 
 
+TOP_CUSTOMER_REVENUE_SHARE_BY_REGION = f"""WITH c AS (
+  SELECT {_month('datekey')} AS month, regionkey, customerkey, sum(netsales) AS revenue FROM factsales GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY month, regionkey ORDER BY revenue DESC NULLS LAST, customerkey) AS rk
+  FROM c)
+SELECT month, regionkey, count(customerkey) AS customers, sum(revenue) FILTER (WHERE rk <= 10) AS top_n_revenue,
+  sum(revenue) AS total_revenue,
+  {_ratio('sum(revenue) FILTER (WHERE rk <= 10)', 'sum(revenue)')} AS top_n_share
+FROM r GROUP BY month, regionkey"""
+
+EXECUTIVE_KPIS = f"""WITH {PL_LINES}, {INV},
+fin AS (
+  SELECT period_month AS month, sum(revenue_amount) AS rev, sum(operating_profit_amount) AS op
+  FROM ({FINANCE_PL_BY_PERIOD}) GROUP BY 1),
+act AS (SELECT {_month('datekey')} AS month, sum(netsales) AS actual FROM factsales
+        WHERE regionkey IS NOT NULL GROUP BY 1),
+tgt AS (SELECT {_month('datekey')} AS month, sum(targetrevenue) AS target FROM factsalestarget
+        WHERE salesrepkey IS NULL AND productkey IS NULL AND regionkey IS NOT NULL GROUP BY 1),
+per_date AS (SELECT datekey, sum(inventoryvalue) AS total FROM inv GROUP BY 1),
+stock AS (SELECT {_month('datekey')} AS month, CAST(sum(total) AS DOUBLE) / count(total) AS avg_stock
+          FROM per_date GROUP BY 1),
+cg AS (SELECT period_month AS month, sum(amount) AS cogs FROM pl WHERE category = 'Cogs' GROUP BY 1),
+svc AS (SELECT {_month('orderdatekey')} AS month, count(*) AS lines,
+               count(*) FILTER (WHERE isontime AND isinfull) AS otif FROM factorders GROUP BY 1),
+months AS (
+  SELECT month FROM fin UNION SELECT month FROM act UNION SELECT month FROM tgt UNION SELECT month FROM stock
+  UNION SELECT month FROM cg UNION SELECT month FROM svc)
+SELECT m.month, {_ratio('fin.op', 'fin.rev')} AS operating_margin_pct,
+  {_ratio('act.actual', 'tgt.target')} AS target_achievement_pct,
+  CASE WHEN stock.avg_stock <> 0 THEN CAST(abs(cg.cogs) AS DOUBLE) / stock.avg_stock END AS inventory_turnover,
+  {_ratio('svc.otif', 'svc.lines')} AS otif_rate
+FROM months m
+LEFT JOIN fin ON fin.month = m.month LEFT JOIN act ON act.month = m.month LEFT JOIN tgt ON tgt.month = m.month
+LEFT JOIN stock ON stock.month = m.month LEFT JOIN cg ON cg.month = m.month LEFT JOIN svc ON svc.month = m.month
+WHERE m.month IS NOT NULL"""
+
+
 # Enriched lines. Their row ids are open values, so these state every other
 # column; the id is left out of the comparison.
 INT_SALES_ORDER_LINES = f"""WITH {CAL}, {REGIONS}
@@ -790,4 +833,8 @@ def reference_sql() -> dict[str, str]:
         "inventory_turnover_by_warehouse": INVENTORY_TURNOVER_BY_WAREHOUSE,
         "otif_by_customer_monthly": OTIF_BY_CUSTOMER_MONTHLY,
         "otif_by_product_monthly": OTIF_BY_PRODUCT_MONTHLY,
+        "discount_margin_impact_by_product": DISCOUNT_MARGIN_IMPACT_BY_PRODUCT,
+        "discount_margin_impact_by_customer": DISCOUNT_MARGIN_IMPACT_BY_CUSTOMER,
+        "top_customer_revenue_share_by_region": TOP_CUSTOMER_REVENUE_SHARE_BY_REGION,
+        "executive_kpis": EXECUTIVE_KPIS,
     }
