@@ -48,7 +48,7 @@ def publish_table(df: DataFrame, name: str, as_view: bool = True) -> DataFrame:
     spark = df.sparkSession
     path = table_location(spark, name)
     df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     if as_view:
         out.createOrReplaceTempView(name)
     return out
