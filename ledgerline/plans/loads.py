@@ -20,7 +20,15 @@ from ledgerline.functions.dates import calendar_dimension
 from ledgerline.operators import cleaning
 from ledgerline.operators.derive import conform_schema, load_fact
 from ledgerline.operators.quality import flag_violations
-from ledgerline.sources.schemas import FACT_IDS
+from ledgerline.sources.schemas import FACT_IDS, FACT_ORDER, loaded_schema
+
+PERIOD = "period"
+
+
+def period_of(table: str):
+    """Month partition (``YYYYMM``) of a fact row, from the fact's date key."""
+    return (F.col(FACT_ORDER[table][0]) / 100).cast("int")
+
 
 DOMAINS = {
     "sales": ("dimcustomer", "dimproduct", "dimsalesrep", "factsales", "factsalestarget", "factorders"),
@@ -71,7 +79,13 @@ def load_domain(
     written = all(v == 0 for _, _, _, v in stats)
     if written:
         for t in tables:
-            out[t].write.mode("overwrite").parquet(f"{target_root.rstrip('/')}/{t}")
+            path = f"{target_root.rstrip('/')}/{t}"
+            if t in FACT_IDS:
+                # Rows come out of the id assignment range-sorted by date, so
+                # each task writes few files per month and no extra shuffle runs.
+                out[t].withColumn(PERIOD, period_of(t)).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+            else:
+                out[t].write.mode("overwrite").parquet(path)
     rows = [(t, r, o, v, written) for t, r, o, v in stats]
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_out bigint, violations bigint, written boolean"
@@ -79,11 +93,25 @@ def load_domain(
 
 
 class LoadedTables:
-    """Tables written by earlier loads under ``root``, read by name."""
+    """Tables written by earlier loads under ``root``, read by name in declared column order.
+
+    Facts are stored in month folders; ``months`` reads only the folders of
+    a month range, so Spark prunes the rest before listing their files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def __getitem__(self, table: str) -> DataFrame:
+    def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}")
+
+    def _declared(self, df: DataFrame, table: str) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in loaded_schema(table).fields])
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._declared(self._read(table), table)
+
+    def months(self, table: str, first: int, last: int) -> DataFrame:
+        """Rows of a fact whose month (``YYYYMM``) lies between ``first`` and ``last``."""
+        return self._declared(self._read(table).where(F.col(PERIOD).between(first, last)), table)

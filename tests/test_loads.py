@@ -58,3 +58,15 @@ def test_rerun_writes_identical_ids(spark, sf0001):
         a = LoadedTables(spark, target_a)[t]
         b = LoadedTables(spark, target_b)[t]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loaded_facts_are_pruned_by_month(spark, sf0001):
+    target = _scratch(spark, "months")
+    load_domain(spark, Drop(spark, sf0001), "operations", target)
+    loaded = LoadedTables(spark, target)
+    one = loaded.months("factproduction", 202402, 202402)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "period" in plan
+    raw = Drop(spark, sf0001)["factproduction"].where("datekey BETWEEN 20240201 AND 20240229")
+    assert one.count() == raw.count() > 0
+    assert loaded["factproduction"].columns[0] == "productionid"
