@@ -211,7 +211,8 @@ class ModelRegistry:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware, so Spark stores the right UTC moment."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 @dataclass
