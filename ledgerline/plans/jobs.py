@@ -7,11 +7,12 @@ return the table as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_dimension as calendar_dimension_between
-from ledgerline.functions.dates import date_from_key
 from ledgerline.operators import approx, cleaning, derive, quality
 from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
@@ -711,8 +712,7 @@ def calendar_span(spark: SparkSession, root: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Calendar rows from the first to the last date found in the facts."""
     span = calendar_span(spark, root).first()
-    dates = spark.createDataFrame([(span["first_key"], span["last_key"])], "a int, b int")
-    first, last = dates.select(date_from_key("a"), date_from_key("b")).first()
+    first, last = (dt.datetime.strptime(str(span[k]), "%Y%m%d").date() for k in ("first_key", "last_key"))
     return calendar_dimension_between(spark, first, last)
 
 

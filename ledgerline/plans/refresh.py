@@ -1,8 +1,9 @@
 """The nightly run: build the models, test them, train and score forecasts.
 
 ``quality_report`` runs the declared data tests of the staging, mart and
-feature tables; each test is one small aggregate, and the failures of all
-of them come back as one table.
+feature tables and returns every test's failure count in one table. Tests
+of one table share their work: all row-level tests are one aggregate over
+one scan, all relationship tests one anti-join of distinct keys.
 """
 
 from __future__ import annotations
@@ -97,48 +98,88 @@ MART_TESTS: tuple = (
     ("ml_train_profit_monthly", "not_null", ("ds", "region_id", "y_operating_profit_1m"), None),
 )
 
-_SCHEMA = "table_name string, test string, columns string, failures bigint"
 
-
-def _failures(df: DataFrame, test: str, cols: Sequence[str], arg, tables: Mapping[str, DataFrame]) -> list:
-    """One ``(columns, failure count)`` aggregate per column of a test."""
-    out = []
-    if test == "not_null":
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            out.append((c, counts.select(F.col(c).cast("bigint").alias("failures"))))
-    elif test == "unique":
-        for c in cols:
-            dups = quality.check_unique(df, c)
-            out.append((c, dups.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures"))))
-    elif test == "accepted_values":
-        for c in cols:
-            bad = df.where(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(arg)))
-            out.append((c, bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))))
-    elif test == "relationships":
-        parent, key = arg
+def _row_level(table: str, df: DataFrame, tests: list[tuple]) -> DataFrame | None:
+    """Not-null and accepted-values tests of one table, counted in one aggregate over one scan."""
+    terms = []
+    for test, cols, arg in tests:
         for c in cols:
-            miss = quality.missing_keys(df, c, tables[parent], key)
-            out.append((c, miss.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("failures"))))
-    elif test == "unique_combination":
-        dups = quality.check_unique_combination(df, list(cols))
-        out.append((",".join(cols), dups.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures"))))
-    else:
-        raise ValueError(f"unknown test {test!r}")
-    return out
+            if test == "not_null":
+                terms.append((test, c, F.col(c).isNull()))
+            elif test == "accepted_values":
+                terms.append((test, c, F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(arg))))
+    if not terms:
+        return None
+    counts = df.agg(*[F.count_if(pred).alias(f"_c{i}") for i, (_, _, pred) in enumerate(terms)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(t).alias("test"), F.lit(c).alias("columns"),
+                 F.col(f"_c{i}").cast("bigint").alias("failures"))
+        for i, (t, c, _) in enumerate(terms)
+    ]))
+    return counts.select(rows.alias("_r")).select("_r.*")
+
+
+def _relationships(table: str, df: DataFrame, tests: list[tuple], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All relationship tests of one table: one unpivot, counted per distinct key, one anti-join."""
+    rels = [(c, parent, key) for _, cols, (parent, key) in tests for c in cols]
+    keys = (
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("columns"), F.lit(f"{parent}.{key}").alias("_parent"),
+                     F.col(c).cast("bigint").alias("_k"))
+            for c, parent, key in rels
+        ])).alias("_r"))
+        .select("_r.*")
+        .where(F.col("_k").isNotNull())
+        .groupBy("columns", "_parent", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    parents = None
+    for name in sorted({f"{p}.{k}" for _, p, k in rels}):
+        parent, key = name.split(".")
+        part = tables[parent].select(F.lit(name).alias("_parent"), F.col(key).cast("bigint").alias("_k"))
+        parents = part if parents is None else parents.unionByName(part)
+    missing = keys.join(parents, ["_parent", "_k"], "left_anti").groupBy("columns").agg(F.sum("_n").alias("_m"))
+    listed = df.sparkSession.createDataFrame([(c,) for c, _, _ in rels], "columns string")
+    return listed.join(missing, "columns", "left").select(
+        F.lit(table).alias("table_name"), F.lit("relationships").alias("test"), "columns",
+        F.coalesce(F.col("_m"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
+def _uniqueness(table: str, df: DataFrame, test: str, cols: Sequence[str]) -> DataFrame:
+    """Rows sharing a value (``unique``, NULL passes) or a combination (``unique_combination``)."""
+    grouped = df.where(F.col(cols[0]).isNotNull()) if test == "unique" else df
+    dups = quality.check_unique_combination(grouped, list(cols))
+    return dups.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(test).alias("test"), F.lit(",".join(cols)).alias("columns"),
+        "failures",
+    )
 
 
 def run_tests(tests: Sequence[tuple], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run declared tests over named tables; tests of absent tables are skipped."""
-    parts = []
+    """Run declared tests over named tables; tests of absent tables are skipped.
+
+    Per table, every row-level test shares one scan and every relationship
+    test shares one anti-join; each uniqueness test is one aggregation.
+    """
+    by_table: dict[str, list[tuple]] = {}
     for table, test, cols, arg in tests:
-        if table not in tables:
-            continue
-        for columns, counted in _failures(tables[table], test, cols, arg, tables):
-            parts.append(
-                counted.select(F.lit(table).alias("table_name"), F.lit(test).alias("test"),
-                               F.lit(columns).alias("columns"), "failures")
-            )
+        if table in tables:
+            by_table.setdefault(table, []).append((test, cols, arg))
+    parts = []
+    for table, ts in by_table.items():
+        df = tables[table]
+        row_level = _row_level(table, df, [t for t in ts if t[0] in ("not_null", "accepted_values")])
+        if row_level is not None:
+            parts.append(row_level)
+        rels = [t for t in ts if t[0] == "relationships"]
+        if rels:
+            parts.append(_relationships(table, df, rels, tables))
+        for test, cols, _ in ts:
+            if test in ("unique", "unique_combination"):
+                parts.append(_uniqueness(table, df, test, cols))
+            elif test not in ("not_null", "accepted_values", "relationships"):
+                raise ValueError(f"unknown test {test!r}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -67,3 +67,28 @@ def test_relationship_check_reports_each_missing_key(spark):
     ])
     out = quality.check_relationships(s.stg_sales, "customer_id", s.stg_customer, "customer_id").collect()
     assert [(r.missing_key, r.row_count) for r in out] == [(5, 2)]
+
+
+def test_fused_quality_report_matches_one_query_per_test(spark, sf001):
+    from ledgerline.plans import refresh
+
+    s = jobs._star(spark, sf001)
+    tables = refresh.staging_tables(s)
+    got = {(r.table_name, r.test, r.columns): r.failures
+           for r in refresh.run_tests(refresh.STAGING_TESTS, tables).collect()}
+    want = {}
+    for table, test, cols, arg in refresh.STAGING_TESTS:
+        df = tables[table]
+        for c in cols:
+            if test == "not_null":
+                want[(table, test, c)] = df.where(F.col(c).isNull()).count()
+            elif test == "accepted_values":
+                want[(table, test, c)] = df.where(F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(arg))).count()
+            elif test == "relationships":
+                parent, key = arg
+                p = tables[parent].select(F.col(key).alias("_k"))
+                want[(table, test, c)] = df.where(F.col(c).isNotNull()).join(p, F.col(c) == p["_k"], "left_anti").count()
+            elif test == "unique":
+                dup = df.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
+                want[(table, test, c)] = dup.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    assert got == want
