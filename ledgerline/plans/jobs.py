@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_dimension as calendar_dimension_between
+from ledgerline.functions.dates import date_from_key
 from ledgerline.operators import approx, cleaning, derive, quality
 from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
@@ -697,9 +698,9 @@ def stg_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_span(spark: SparkSession, root: str) -> DataFrame:
-    """First and last date key found in any fact of the drop."""
+    """First and last valid date key found in any fact of the drop."""
     parts = [
-        read_drop_table(spark, root, t).select(F.col(c).alias("k"))
+        read_drop_table(spark, root, t).select(F.col(c).alias("k")).where(date_from_key("k").isNotNull())
         for t, c in (("factsales", "datekey"), ("factorders", "orderdatekey"), ("factinventory", "datekey"),
                      ("factproduction", "datekey"), ("factsalestarget", "datekey"), ("factfinancepl", "datekey"))
     ]
