@@ -173,63 +173,40 @@ def vw_inventory_monthend(spark: SparkSession, root: str) -> DataFrame:
 # Marts (each is published as a table) ---------------------------------------
 
 
-def build_finance_pl_by_period(star: Star) -> DataFrame:
-    return marts.finance_pl_by_period(enrich.int_finance_pl_lines(star))
-
-
-def build_sales_daily_revenue(star: Star) -> DataFrame:
-    return marts.sales_daily_revenue(star.stg_orders, star.stg_date, star.stg_region)
-
-
-def build_inventory_turnover(star: Star) -> DataFrame:
-    return marts.inventory_turnover(enrich.int_inventory_snapshot(star), enrich.int_finance_pl_lines(star))
-
-
 def finance_pl_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return publish_table(build_finance_pl_by_period(_star(spark, root)), "finance_pl_by_period")
+    return publish_table(MARTS["finance_pl_by_period"](_star(spark, root)), "finance_pl_by_period")
 
 
 def finance_margin_summary(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    return publish_table(marts.finance_margin_summary(enrich.int_finance_pl_lines(star)), "finance_margin_summary")
+    return publish_table(MARTS["finance_margin_summary"](_star(spark, root)), "finance_margin_summary")
 
 
 def finance_cost_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    return publish_table(marts.finance_cost_breakdown(enrich.int_finance_pl_lines(star)), "finance_cost_breakdown")
+    return publish_table(MARTS["finance_cost_breakdown"](_star(spark, root)), "finance_cost_breakdown")
 
 
 def sales_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return publish_table(build_sales_daily_revenue(_star(spark, root)), "sales_daily_revenue")
+    return publish_table(MARTS["sales_daily_revenue"](_star(spark, root)), "sales_daily_revenue")
 
 
 def sales_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    mart = marts.sales_customer_kpis(star.stg_orders, star.stg_customer, star.stg_region, star.stg_date)
-    return publish_table(mart, "sales_customer_kpis")
+    return publish_table(MARTS["sales_customer_kpis"](_star(spark, root)), "sales_customer_kpis")
 
 
 def sales_product_performance(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    mart = marts.sales_product_performance(
-        star.stg_orders, star.stg_sales_target, star.stg_date, star.stg_region, star.stg_product
-    )
-    return publish_table(mart, "sales_product_performance")
+    return publish_table(MARTS["sales_product_performance"](_star(spark, root)), "sales_product_performance")
 
 
 def ops_fulfillment_rate(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    mart = marts.ops_fulfillment_rate(star.stg_orders, star.stg_date, star.stg_warehouse, star.stg_region)
-    return publish_table(mart, "ops_fulfillment_rate")
+    return publish_table(MARTS["ops_fulfillment_rate"](_star(spark, root)), "ops_fulfillment_rate")
 
 
 def inventory_stock_age(spark: SparkSession, root: str) -> DataFrame:
-    star = _star(spark, root)
-    return publish_table(marts.inventory_stock_age(enrich.int_inventory_snapshot(star)), "inventory_stock_age")
+    return publish_table(MARTS["inventory_stock_age"](_star(spark, root)), "inventory_stock_age")
 
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return publish_table(build_inventory_turnover(_star(spark, root)), "inventory_turnover")
+    return publish_table(MARTS["inventory_turnover"](_star(spark, root)), "inventory_turnover")
 
 
 # Feature tables ----------------------------------------------------------------
@@ -552,19 +529,27 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_keys(children, _parents(star))
 
 
-def _build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Build and publish every mart and feature table of a drop."""
-    built = {
-        "finance_pl_by_period": finance_pl_by_period(spark, root),
-        "finance_margin_summary": finance_margin_summary(spark, root),
-        "finance_cost_breakdown": finance_cost_breakdown(spark, root),
-        "sales_daily_revenue": sales_daily_revenue(spark, root),
-        "sales_customer_kpis": sales_customer_kpis(spark, root),
-        "sales_product_performance": sales_product_performance(spark, root),
-        "ops_fulfillment_rate": ops_fulfillment_rate(spark, root),
-        "inventory_stock_age": inventory_stock_age(spark, root),
-        "inventory_turnover": inventory_turnover(spark, root),
-    }
+# Every mart, built from a star; the named jobs above publish the same plans.
+MARTS = {
+    "finance_pl_by_period": lambda star: marts.finance_pl_by_period(enrich.int_finance_pl_lines(star)),
+    "finance_margin_summary": lambda star: marts.finance_margin_summary(enrich.int_finance_pl_lines(star)),
+    "finance_cost_breakdown": lambda star: marts.finance_cost_breakdown(enrich.int_finance_pl_lines(star)),
+    "sales_daily_revenue": lambda star: marts.sales_daily_revenue(star.stg_orders, star.stg_date, star.stg_region),
+    "sales_customer_kpis": lambda star: marts.sales_customer_kpis(
+        star.stg_orders, star.stg_customer, star.stg_region, star.stg_date),
+    "sales_product_performance": lambda star: marts.sales_product_performance(
+        star.stg_orders, star.stg_sales_target, star.stg_date, star.stg_region, star.stg_product),
+    "ops_fulfillment_rate": lambda star: marts.ops_fulfillment_rate(
+        star.stg_orders, star.stg_date, star.stg_warehouse, star.stg_region),
+    "inventory_stock_age": lambda star: marts.inventory_stock_age(enrich.int_inventory_snapshot(star)),
+    "inventory_turnover": lambda star: marts.inventory_turnover(
+        enrich.int_inventory_snapshot(star), enrich.int_finance_pl_lines(star)),
+}
+
+
+def build_models(star: Star) -> dict[str, DataFrame]:
+    """Build and publish every mart and feature table of a star; returns the stored tables."""
+    built = {name: publish_table(build(star), name) for name, build in MARTS.items()}
     built["ml_train_sales_monthly"] = publish_table(
         features.ml_train_sales_monthly(built["sales_daily_revenue"]), "ml_train_sales_monthly"
     )
@@ -580,15 +565,21 @@ def _build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return built
 
 
+def transform_and_test_star(star: Star) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Build every mart and feature table of a star, then run and publish every declared test."""
+    built = build_models(star)
+    return built, publish_table(refresh.quality_report(star, built), "quality_report")
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Failure counts of all declared tests over staging, marts and feature tables."""
-    return refresh.quality_report(_star(spark, root), _build_models(spark, root))
+    star = _star(spark, root)
+    return refresh.quality_report(star, build_models(star))
 
 
 def transform_and_test(spark: SparkSession, root: str) -> DataFrame:
     """Build every staging view, mart and feature table, then run every declared test."""
-    built = _build_models(spark, root)
-    return publish_table(refresh.quality_report(_star(spark, root), built), "quality_report")
+    return transform_and_test_star(_star(spark, root))[1]
 
 
 # Loads, exports and connectors -----------------------------------------------
@@ -660,30 +651,52 @@ def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load the three domains, clean dimensions, build and test, train and score.
 
-    Returns one row per step with its row count and status.
+    The models are built from the loaded tables of every domain that passed
+    validation; a rejected domain's tables are taken from the validated drop
+    as they are, and its row says so. Returns one row per step with its row
+    count and status.
     """
     steps = []
 
-    def record(step: str, df: DataFrame, status_col: str | None = None) -> None:
+    def record(step: str, df: DataFrame, status_col: str | None = None) -> bool:
         stats = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col(status_col)).alias("bad") if status_col else F.lit(0).alias("bad"),
         ).first()
         steps.append((step, stats["rows"], "ok" if stats["bad"] == 0 else "rejected"))
-
-    record("daily_load_sales", daily_load_sales(spark, root), "written")
-    record("daily_load_operations", daily_load_operations(spark, root), "written")
-    record("daily_load_finance", daily_load_finance(spark, root), "written")
+        return stats["bad"] == 0
+
+    drop = Drop(spark, root)
+    loaded = loads.LoadedTables(spark, _loaded_root(spark))
+    tables: dict[str, DataFrame] = {}
+    for domain, job in (("sales", daily_load_sales), ("operations", daily_load_operations),
+                        ("finance", daily_load_finance)):
+        written = record(f"daily_load_{domain}", job(spark, root), "written")
+        for t in loads.DOMAINS[domain]:
+            tables[t] = loaded[t] if written else drop[t]
+    for t in TABLES:
+        tables.setdefault(t, drop[t])
     record("clean_dimensions", clean_dimensions(spark, root))
-    report = transform_and_test(spark, root)
+
+    star = Star(spark, tables)
+    built, report = transform_and_test_star(star)
     failing = report.where(F.col("failures") > 0).count()
     steps.append(("transform_and_test", report.count(), "ok" if failing == 0 else f"{failing} tests failing"))
-    for name, job in (
-        ("score_sales_forecast", score_sales_forecast),
-        ("score_inventory_forecast", score_inventory_forecast),
-        ("score_profit_forecast", score_profit_forecast),
-    ):
-        record(name, job(spark, root))
+
+    registry = forecast.ModelRegistry(spark)
+    scoring = (
+        (SALES, built["ml_train_sales_monthly"],
+         features.ml_train_sales_monthly(built["sales_daily_revenue"], keep_unlabelled=True)),
+        (INVENTORY, built["ml_train_inventory_monthly"],
+         features.ml_train_inventory_monthly(built["inventory_turnover"], keep_unlabelled=True)),
+        (PROFIT, built["ml_train_profit_monthly"],
+         features.ml_train_profit_monthly(built["finance_pl_by_period"], built["sales_daily_revenue"],
+                                          built["inventory_turnover"], keep_unlabelled=True)),
+    )
+    for spec, train_rows, score_rows in scoring:
+        record(f"train_{spec.run_name}", forecast.train_forecast(train_rows, spec, registry))
+        record(f"score_{spec.run_name}",
+               forecast.score_forecast(score_rows, spec, registry, export_root=_exports(spark)))
     return spark.createDataFrame(steps, "step string, rows bigint, status string")
 
 
