@@ -39,4 +39,7 @@ def session_conf(
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        # Checkpoints cut lineage for exact row numbering; Spark removes them
+        # once their data is no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
