@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerline.plans import jobs
@@ -25,9 +27,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 @pytest.mark.parametrize("name", ["finance_pl_by_period", "sales_daily_revenue", "dedup_region",
                                   "customer_pareto", "gross_margin_by", "check_relationships"])
 def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
-    odd = f"{data_dir}/../odd" if not data_dir.endswith("testdata") else f"{data_dir}/odd"
-    import os
-
+    odd = f"{data_dir}/odd"
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the test data")
     result = getattr(jobs, name)(spark, odd)
