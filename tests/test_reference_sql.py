@@ -24,14 +24,18 @@ def test_matches_reference_sql(spark, sf001, duck, name):
     assert mismatches(result, duck, reference_sql()[name]) == []
 
 
-@pytest.mark.parametrize("name", ["finance_pl_by_period", "sales_daily_revenue", "dedup_region",
-                                  "customer_pareto", "gross_margin_by", "check_relationships"])
-def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
-    odd = f"{data_dir}/odd"
-    if not os.path.isdir(odd):
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    path = f"{data_dir}/odd"
+    if not os.path.isdir(path):
         pytest.skip("no odd tables next to the test data")
-    result = getattr(jobs, name)(spark, odd)
-    assert mismatches(result, duck_connection(odd), reference_sql()[name]) == []
+    return path, duck_connection(path)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+    root, con = odd
+    assert mismatches(getattr(jobs, name)(spark, root), con, reference_sql()[name]) == []
 
 
 @pytest.mark.parametrize("name", sorted(enriched_sql()))
