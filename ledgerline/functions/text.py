@@ -27,17 +27,26 @@ def title_case(c: Column | str) -> Column:
     """Strip leading and trailing spaces, then capitalise every word.
 
     A word is a maximal run of letters and digits in any script; its first
-    character is upper-cased and the rest lower-cased. Every other character
+    character is upper-cased (kept as it is when its upper case is several
+    letters, as for ß, so cleaning stays idempotent) and the rest
+    lower-cased. Every other character
     stays as it is, so ``o'brien-lee`` becomes ``O'Brien-Lee``. Spark's own
     ``initcap`` only splits on white space, which is why this exists.
     NULL stays NULL and an empty string stays empty.
     """
     parts = F.regexp_extract_all(F.trim(_col(c)), F.lit(_RUNS), 0)
+
+    def first_upper(p: Column) -> Column:
+        # A first letter whose upper case is several letters (such as ß) is
+        # kept, so that cleaning twice gives the same text as cleaning once.
+        up = F.upper(p.substr(1, 1))
+        return F.when(F.length(up) == 1, up).otherwise(p.substr(1, 1))
+
     capped = F.transform(
         parts,
         lambda p: F.when(
             p.rlike(_STARTS_ALNUM),
-            F.concat(F.upper(p.substr(1, 1)), F.lower(p.substr(2, 1 << 30))),
+            F.concat(first_upper(p), F.lower(p.substr(2, 1 << 30))),
         ).otherwise(p),
     )
     return F.array_join(capped, "")

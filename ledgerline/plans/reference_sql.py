@@ -11,9 +11,12 @@ from __future__ import annotations
 
 
 def _title(x: str) -> str:
+    # ß upper-cases to SS in Spark and Python and to the capital sharp s here;
+    # a word's first letter is kept when it would not stay one letter, so ß stays.
     return (
         f"array_to_string(list_transform(regexp_extract_all(trim({x}), '[\\pL\\pN]+|[^\\pL\\pN]+'), "
-        f"lambda p: CASE WHEN regexp_matches(p, '^[\\pL\\pN]') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '')"
+        f"lambda p: CASE WHEN regexp_matches(p, '^[\\pL\\pN]') THEN "
+        f"(CASE WHEN p[1] = 'ß' THEN p[1] ELSE upper(p[1]) END) || lower(p[2:]) ELSE p END), '')"
     )
 
 
