@@ -651,19 +651,20 @@ def database_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load the three domains, clean dimensions, build and test, train and score.
 
-    The models are built from the loaded tables of every domain that passed
-    validation; a rejected domain's tables are taken from the validated drop
-    as they are, and its row says so. Returns one row per step with its row
-    count and status.
+    The models are built from the loaded tables. A rejected domain keeps
+    its previously loaded tables, as a load that fails validation changes
+    nothing; only when there are none yet are its tables taken from the
+    drop as they are. The step's status says which. Returns one row per
+    step with its row count and status.
     """
     steps = []
 
-    def record(step: str, df: DataFrame, status_col: str | None = None) -> bool:
+    def record(step: str, df: DataFrame, status_col: str | None = None, rejected: str = "rejected") -> bool:
         stats = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col(status_col)).alias("bad") if status_col else F.lit(0).alias("bad"),
         ).first()
-        steps.append((step, stats["rows"], "ok" if stats["bad"] == 0 else "rejected"))
+        steps.append((step, stats["rows"], "ok" if stats["bad"] == 0 else rejected))
         return stats["bad"] == 0
 
     drop = Drop(spark, root)
@@ -671,9 +672,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables: dict[str, DataFrame] = {}
     for domain, job in (("sales", daily_load_sales), ("operations", daily_load_operations),
                         ("finance", daily_load_finance)):
-        written = record(f"daily_load_{domain}", job(spark, root), "written")
+        kept = all(loaded.exists(t) for t in loads.DOMAINS[domain])
+        fallback = "rejected; previous tables kept" if kept else "rejected; models built from the drop"
+        written = record(f"daily_load_{domain}", job(spark, root), "written", fallback)
         for t in loads.DOMAINS[domain]:
-            tables[t] = loaded[t] if written else drop[t]
+            tables[t] = loaded[t] if written or kept else drop[t]
     for t in TABLES:
         tables.setdefault(t, drop[t])
     record("clean_dimensions", clean_dimensions(spark, root))

@@ -103,6 +103,13 @@ class LoadedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def exists(self, table: str) -> bool:
+        """Whether an earlier load wrote this table."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}")
 
