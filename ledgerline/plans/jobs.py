@@ -33,30 +33,37 @@ def _star(spark: SparkSession, root: str) -> Star:
 
 
 def clean_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with codes and channel upper-case, names and categories title case, NULL active flags true."""
     return cleaning.clean_customer(read_drop_table(spark, root, "dimcustomer"))
 
 
 def clean_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with code and unit upper-case, names and categories title case, NULL active flags true."""
     return cleaning.clean_product(read_drop_table(spark, root, "dimproduct"))
 
 
 def clean_region(spark: SparkSession, root: str) -> DataFrame:
+    """Region dimension with country code upper-case and country, region and city names title case."""
     return cleaning.clean_region(read_drop_table(spark, root, "dimregion"))
 
 
 def clean_gl_account(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger accounts with statement type upper-case and category title case (COGS becomes Cogs)."""
     return cleaning.clean_gl_account(read_drop_table(spark, root, "dimglaccount"))
 
 
 def dedup_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned customers, one per code: the lowest key wins; a NULL code is kept."""
     return _star(spark, root).customers
 
 
 def dedup_product(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned products, one per code: the lowest key wins; a NULL code is kept."""
     return _star(spark, root).products
 
 
 def dedup_region(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned regions, one per country code, region and city (NULL equals ''): the lowest key wins."""
     return _star(spark, root).regions
 
 
@@ -69,14 +76,17 @@ def calendar_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_line_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line discount, net sales, cost of goods and margin from price, quantity and stand-in rates."""
     return derive.sales_line_measures(read_drop_table(spark, root, "factsales"))
 
 
 def order_service_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled quantity and on-time and in-full flags of each order line (98 percent in full)."""
     return derive.order_service_flags(read_drop_table(spark, root, "factorders"))
 
 
 def inventory_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Closing stock, stock value and provision of each conformed stock snapshot."""
     return derive.inventory_roll_forward(_star(spark, root).inventory)
 
 
@@ -105,18 +115,22 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, deduplicated customers under staging names."""
     return _star(spark, root).stg_customer
 
 
 def stg_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines under staging names, each with a distinct row id."""
     return _star(spark, root).stg_sales
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines under staging names; the row id identifies a line, which every order count counts."""
     return _star(spark, root).stg_orders
 
 
 def stg_finance_pl(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger postings with repaired region keys under staging names; postings without a region are dropped."""
     return _star(spark, root).stg_finance_pl
 
 
@@ -124,34 +138,42 @@ def stg_finance_pl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def int_sales_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines with calendar, geography, warehouse name and sales rep name; one row per line."""
     return enrich.int_sales_order_lines(_star(spark, root))
 
 
 def int_orders_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with calendar, customer, product, warehouse and the order's geography; one row per line."""
     return enrich.int_orders_lines(_star(spark, root))
 
 
 def int_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed stock snapshots with calendar, warehouse name and the warehouse's geography."""
     return enrich.int_inventory_snapshot(_star(spark, root))
 
 
 def int_production_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Production records with calendar, product, warehouse and the warehouse's geography."""
     return enrich.int_production_lines(_star(spark, root))
 
 
 def int_sales_target(spark: SparkSession, root: str) -> DataFrame:
+    """Sales targets with calendar, geography, rep and product attributes; missing rep or product allowed."""
     return enrich.int_sales_target(_star(spark, root))
 
 
 def int_finance_pl_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Regional ledger postings with calendar, geography and cleaned account attributes."""
     return enrich.int_finance_pl_lines(_star(spark, root))
 
 
 def int_finance_bs_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Regional balance-sheet postings with calendar, account and geography attributes."""
     return enrich.int_finance_bs_lines(_star(spark, root))
 
 
 def int_finance_cf_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Regional cash-flow postings with calendar, account and geography attributes."""
     return enrich.int_finance_cf_lines(_star(spark, root))
 
 
@@ -159,14 +181,17 @@ def int_finance_cf_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vw_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily invoice revenue, margin and quantity by coarse region, country and product category."""
     return views.vw_sales_daily(_star(spark, root))
 
 
 def vw_finance_pl_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ledger amounts by coarse region and account, postings without a region included."""
     return views.vw_finance_pl_monthly(_star(spark, root))
 
 
 def vw_inventory_monthend(spark: SparkSession, root: str) -> DataFrame:
+    """Stock snapshots with period, warehouse, product category and name; no aggregation."""
     return views.vw_inventory_monthend(_star(spark, root))
 
 
@@ -174,38 +199,47 @@ def vw_inventory_monthend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finance_pl_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly revenue, costs, gross and operating profit and margins by city-level region."""
     return publish_table(MARTS["finance_pl_by_period"](_star(spark, root)), "finance_pl_by_period")
 
 
 def finance_margin_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Publish yearly revenue, costs, gross and net profit and margins by city-level region."""
     return publish_table(MARTS["finance_margin_summary"](_star(spark, root)), "finance_margin_summary")
 
 
 def finance_cost_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly Cogs and Opex by subcategory with each cost's share of revenue."""
     return publish_table(MARTS["finance_cost_breakdown"](_star(spark, root)), "finance_cost_breakdown")
 
 
 def sales_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Publish daily order-line counts, quantities and service rates by region."""
     return publish_table(MARTS["sales_daily_revenue"](_star(spark, root)), "sales_daily_revenue")
 
 
 def sales_customer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly service and cancellation KPIs per customer, located by its own region."""
     return publish_table(MARTS["sales_customer_kpis"](_star(spark, root)), "sales_customer_kpis")
 
 
 def sales_product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly shipped quantity per region and product against summed targets."""
     return publish_table(MARTS["sales_product_performance"](_star(spark, root)), "sales_product_performance")
 
 
 def ops_fulfillment_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly fulfilment, fill and cancellation rates by region and warehouse."""
     return publish_table(MARTS["ops_fulfillment_rate"](_star(spark, root)), "ops_fulfillment_rate")
 
 
 def inventory_stock_age(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly stock, value and quantity-weighted stock age per warehouse and product."""
     return publish_table(MARTS["inventory_stock_age"](_star(spark, root)), "inventory_stock_age")
 
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Publish monthly turnover and days on hand by country and coarse region."""
     return publish_table(MARTS["inventory_turnover"](_star(spark, root)), "inventory_turnover")
 
 
@@ -249,14 +283,17 @@ def _profit_features(spark: SparkSession, root: str, keep_unlabelled: bool = Fal
 
 
 def ml_train_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly sales feature table with next-month shipped-quantity labels."""
     return publish_table(_sales_features(spark, root), "ml_train_sales_monthly")
 
 
 def ml_train_inventory_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly inventory feature table with next-month stock value labels."""
     return publish_table(_inventory_features(spark, root), "ml_train_inventory_monthly")
 
 
 def ml_train_profit_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly profit feature table with next-month operating profit labels."""
     return publish_table(_profit_features(spark, root), "ml_train_profit_monthly")
 
 
@@ -279,14 +316,17 @@ def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train the shipped-quantity model, register it, and return its holdout predictions."""
     return forecast.train_forecast(ml_train_sales_monthly(spark, root), SALES, forecast.ModelRegistry(spark))
 
 
 def train_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train the average stock value model, register it, and return its holdout predictions."""
     return forecast.train_forecast(ml_train_inventory_monthly(spark, root), INVENTORY, forecast.ModelRegistry(spark))
 
 
 def train_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train the operating profit model, register it, and return its holdout predictions."""
     return forecast.train_forecast(ml_train_profit_monthly(spark, root), PROFIT, forecast.ModelRegistry(spark))
 
 
@@ -307,18 +347,21 @@ def score_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train on these tables, then score every feature-complete month with the newest inventory model."""
     train_inventory_forecast(spark, root)
     feats = _inventory_features(spark, root, keep_unlabelled=True)
     return forecast.score_forecast(feats, INVENTORY, forecast.ModelRegistry(spark), export_root=_exports(spark))
 
 
 def score_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Train on these tables, then score every feature-complete month with the newest profit model."""
     train_profit_forecast(spark, root)
     feats = _profit_features(spark, root, keep_unlabelled=True)
     return forecast.score_forecast(feats, PROFIT, forecast.ModelRegistry(spark), export_root=_exports(spark))
 
 
 def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's scored forecast against the actual shipped quantity of the month it forecasts."""
     preds = score_sales_forecast(spark, root)
     monthly = features.monthly_sales(read_table(spark, "sales_daily_revenue"))
     return kpis.forecast_vs_actual(preds, monthly)
@@ -328,28 +371,34 @@ def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gross_margin_by(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoice gross margin percent by region, by product and by customer segment."""
     star = _star(spark, root)
     return kpis.gross_margin_by(star.raw("factsales"), star.customers)
 
 
 def operating_cash_flow_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly operating cash flow over short-term liabilities by region, from ledger postings."""
     star = _star(spark, root)
     return kpis.operating_cash_flow_ratio(star.ledger, star.accounts, star.dimdate)
 
 
 def top_customer_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of invoice revenue from the ten largest customers."""
     return kpis.top_customer_revenue_share(read_drop_table(spark, root, "factsales"), 10)
 
 
 def customer_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the largest customers that together first reach 80 percent of invoice revenue."""
     return kpis.customer_pareto(read_drop_table(spark, root, "factsales"), "0.8")
 
 
 def discount_margin_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gross margin lost to discounts by stored region key."""
     return kpis.discount_margin_impact(read_drop_table(spark, root, "factsales"))
 
 
 def sales_target_achievement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoice revenue against region-level revenue targets; both unmatched sides kept."""
     return kpis.sales_target_achievement(
         read_drop_table(spark, root, "factsales"), read_drop_table(spark, root, "factsalestarget")
     )
@@ -410,31 +459,38 @@ def otif_by_product_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_turnover_by(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per product: invoice COGS over the mean of per-date stock totals."""
     star = _star(spark, root)
     return kpis.inventory_turnover_by(star.raw("factsales"), star.inventory)
 
 
 def slow_moving_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Share of stock value older than 90 days by month, product and warehouse."""
     return kpis.slow_moving_inventory(_star(spark, root).inventory, 90)
 
 
 def otif_by(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly on-time-in-full rate of order lines by stored region key."""
     return kpis.otif_by(read_drop_table(spark, root, "factorders"))
 
 
 def net_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Stock value net of provision for every conformed stock snapshot."""
     return kpis.net_inventory(_star(spark, root).inventory)
 
 
 def production_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly production output, scrap rate and machine utilisation by warehouse."""
     return kpis.production_efficiency(read_drop_table(spark, root, "factproduction"))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Exact line counts and sketched distinct customers per month and region (within 5 percent)."""
     return approx.approx_distinct_customers_monthly(read_drop_table(spark, root, "factsales"))
 
 
 def approx_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile of shipping delay per order month."""
     return approx.approx_ship_delay_quantiles(read_drop_table(spark, root, "factorders"))
 
 
@@ -442,19 +498,23 @@ def approx_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the invoice-line columns staging declares required."""
     return quality.check_not_null(
         _star(spark, root).stg_sales, ["sales_id", "order_date", "customer_id", "product_id", "region_id"]
     )
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Customer codes stored more than once, exactly as stored."""
     return quality.check_unique(read_drop_table(spark, root, "dimcustomer"), "customercode")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the accepted lists for segment, type, statement type and currency."""
     star = _star(spark, root)
     parts = [
-        quality.check_accepted_values(star.stg_customer, "customer_segment", ["Gold", "Silver", "Bronze"], "stg_customer"),
+        quality.check_accepted_values(star.stg_customer, "customer_segment", ["Gold", "Silver", "Bronze"],
+                                      "stg_customer"),
         quality.check_accepted_values(star.stg_customer, "customer_type", ["Retail", "Distributor", "Online"],
                                       "stg_customer"),
         quality.check_accepted_values(star.stg_gl_account, "statement_type", ["PL", "BS", "CF"], "stg_gl_account"),
@@ -468,6 +528,7 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line keys that point to no customer, product, region, rep or warehouse."""
     star = _star(spark, root)
     s = star.stg_sales
     checks = [
@@ -485,6 +546,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice number and line number pairs found on more than one line."""
     return quality.check_unique_combination(
         read_drop_table(spark, root, "factsales"), ["invoicenumber", "invoicelineno"]
     )
@@ -495,10 +557,12 @@ def _drop_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every table of the drop."""
     return quality.table_row_counts(_drop_tables(spark, root))
 
 
 def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated customer codes, product codes and region triples after cleaning, before dedup."""
     return quality.duplicate_natural_keys(
         cleaning.clean_customer(read_drop_table(spark, root, "dimcustomer")),
         cleaning.clean_product(read_drop_table(spark, root, "dimproduct")),
@@ -507,6 +571,7 @@ def duplicate_natural_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking each declared primary key, required column, length or precision rule."""
     return quality.check_table_constraints(_drop_tables(spark, root))
 
 
@@ -523,6 +588,7 @@ def _parents(star: Star) -> dict[str, DataFrame]:
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows for every fact-to-dimension and dimension-to-region relationship."""
     star = _star(spark, root)
     children = {t: star.raw(t) for t in TABLES if t != "factfinancepl"}
     children["factfinancepl"] = star.ledger
@@ -590,14 +656,17 @@ def _loaded_root(spark: SparkSession) -> str:
 
 
 def daily_load_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the sales domain of the drop and, when it passes, replace its loaded tables."""
     return loads.load_domain(spark, Drop(spark, root), "sales", _loaded_root(spark))
 
 
 def daily_load_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the operations domain of the drop and, when it passes, replace its loaded tables."""
     return loads.load_domain(spark, Drop(spark, root), "operations", _loaded_root(spark))
 
 
 def daily_load_finance(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the finance domain of the drop and, when it passes, replace its loaded tables."""
     return loads.load_domain(spark, Drop(spark, root), "finance", _loaded_root(spark))
 
 
@@ -734,42 +803,52 @@ def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_region(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated regions under staging names."""
     return _star(spark, root).stg_region
 
 
 def stg_product(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated products under staging names."""
     return _star(spark, root).stg_product
 
 
 def stg_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouses under staging names."""
     return _star(spark, root).stg_warehouse
 
 
 def stg_sales_rep(spark: SparkSession, root: str) -> DataFrame:
+    """Sales reps under staging names."""
     return _star(spark, root).stg_sales_rep
 
 
 def stg_gl_account(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ledger accounts under staging names."""
     return _star(spark, root).stg_gl_account
 
 
 def stg_sales_target(spark: SparkSession, root: str) -> DataFrame:
+    """Sales targets under staging names, each with a distinct row id."""
     return _star(spark, root).stg_sales_target
 
 
 def stg_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed stock snapshots under staging names, each with a distinct row id."""
     return _star(spark, root).stg_inventory
 
 
 def stg_production(spark: SparkSession, root: str) -> DataFrame:
+    """Production records under staging names, each with a distinct row id."""
     return _star(spark, root).stg_production
 
 
 def stg_finance_bs(spark: SparkSession, root: str) -> DataFrame:
+    """Regional postings to balance-sheet accounts under staging names."""
     return _star(spark, root).stg_finance_bs
 
 
 def stg_finance_cf(spark: SparkSession, root: str) -> DataFrame:
+    """Regional postings to cash-flow accounts under staging names."""
     return _star(spark, root).stg_finance_cf
 
 
