@@ -19,6 +19,7 @@ from ledgerline.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of every job taking (spark, root)."""
     return sorted(
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -34,6 +35,7 @@ def _input_bytes(spark: SparkSession, root: str) -> int:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, size the session and run the job."""
     parser = argparse.ArgumentParser(prog="python -m ledgerline", description="Run one ledgerline job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("root", help="folder holding one <table>.parquet per table")

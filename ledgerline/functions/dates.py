@@ -88,14 +88,17 @@ def calendar_dimension(
 
 
 def is_month_end(d: Column | str) -> Column:
+    """The date is the last day of its month."""
     d = _col(d)
     return d == F.last_day(d)
 
 
 def is_month_start(d: Column | str) -> Column:
+    """The date is the first day of its month."""
     d = _col(d)
     return F.dayofmonth(d) == 1
 
 
 def is_weekday(d: Column | str) -> Column:
+    """The date falls Monday to Friday."""
     return F.weekday(_col(d)) < 5

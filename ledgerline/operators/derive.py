@@ -84,7 +84,9 @@ def order_service_flags(orders: DataFrame, in_full_threshold: float | str | Deci
         "shippedqty",
         "promiseddeliverydate",
         "actualshipdate",
-        F.when(known, F.greatest(F.lit(Decimal("0.00")), ordered - shipped)).cast("decimal(18,2)").alias("cancelled_qty"),
+        F.when(known, F.greatest(F.lit(Decimal("0.00")), ordered - shipped))
+        .cast("decimal(18,2)")
+        .alias("cancelled_qty"),
         (F.col("actualshipdate") <= F.col("promiseddeliverydate")).alias("is_on_time"),
         (shipped >= threshold * ordered).alias("is_in_full"),
     )

@@ -156,7 +156,8 @@ def check_table_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         if terms:
             counts = df.agg(*[F.count_if(pred).alias(f"_c{i}") for i, (_, _, pred) in enumerate(terms)])
             parts.append(
-                _stack(counts, [(table, c, r) for c, r, _ in terms], ["table_name", "column_name", "rule"], "violations")
+                _stack(counts, [(table, c, r) for c, r, _ in terms], ["table_name", "column_name", "rule"],
+                       "violations")
             )
         if table in schemas.PRIMARY_KEYS:
             key = schemas.PRIMARY_KEYS[table]

@@ -61,6 +61,7 @@ def _warehouse_region(star: Star, fact: DataFrame, geo: Sequence[str]) -> DataFr
 
 
 def int_sales_order_lines(star: Star) -> DataFrame:
+    """Invoice lines (invoice number and line dropped) with calendar, geography, warehouse and rep name."""
     f = star.stg_sales.drop("invoice_number", "invoice_line_number")
     f = left_lookup(f, star.stg_date, "order_date", "date_id", _DATE_YMQ, "d")
     f = left_lookup(f, star.stg_region, "region_id", "region_id", _GEO_CODE, "r")
@@ -69,6 +70,7 @@ def int_sales_order_lines(star: Star) -> DataFrame:
 
 
 def int_orders_lines(star: Star) -> DataFrame:
+    """Order lines with calendar, customer, product, warehouse and the order's own geography."""
     f = star.stg_orders
     f = left_lookup(f, star.stg_date, "order_date_id", "date_id", _DATE_FULL, "d")
     f = left_lookup(f, star.stg_customer, "customer_id", "customer_id",
@@ -80,6 +82,7 @@ def int_orders_lines(star: Star) -> DataFrame:
 
 
 def int_inventory_snapshot(star: Star) -> DataFrame:
+    """Stock snapshots with calendar, warehouse name and the warehouse's geography; no region id."""
     f = star.stg_inventory
     f = left_lookup(f, star.stg_date, "date_id", "date_id", ("year", "month", "month_name"), "d")
     f = left_lookup(f, star.stg_warehouse, "warehouse_id", "warehouse_id", ["warehouse_name"], "w")
@@ -87,6 +90,7 @@ def int_inventory_snapshot(star: Star) -> DataFrame:
 
 
 def int_production_lines(star: Star) -> DataFrame:
+    """Production records with calendar, product, warehouse and the warehouse's geography."""
     f = star.stg_production
     f = left_lookup(f, star.stg_date, "date_id", "date_id", _DATE_FULL, "d")
     f = left_lookup(f, star.stg_product, "product_id", "product_id", _PROD, "p")
@@ -96,6 +100,7 @@ def int_production_lines(star: Star) -> DataFrame:
 
 
 def int_sales_target(star: Star) -> DataFrame:
+    """Targets with calendar, geography, rep (code, name, email) and product attributes."""
     f = star.stg_sales_target
     f = left_lookup(f, star.stg_date, "date_id", "date_id", _DATE_FULL, "d")
     f = left_lookup(f, star.stg_region, "region_id", "region_id", _GEO_CODE, "r")
@@ -105,6 +110,7 @@ def int_sales_target(star: Star) -> DataFrame:
 
 
 def int_finance_pl_lines(star: Star) -> DataFrame:
+    """Regional ledger postings with calendar, geography and cleaned account attributes."""
     f = star.stg_finance_pl
     f = left_lookup(f, star.stg_date, "date_id", "date_id", _DATE_YMQ, "d")
     f = left_lookup(f, star.stg_region, "region_id", "region_id", _GEO, "r")

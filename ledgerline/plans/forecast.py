@@ -85,6 +85,7 @@ def train_rows(n: int, ratio: float) -> int:
 
 @dataclass
 class LinearModel:
+    """A fitted linear model: target, ordered features, coefficients and intercept."""
     target: str
     features: list[str]
     coefficients: list[float]

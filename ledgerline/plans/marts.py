@@ -47,7 +47,9 @@ def _pl_measures(keys: list[str], lines: DataFrame, operating: str) -> DataFrame
     )
 
 
-_PL_MONTH_KEYS = ["period_month", "year", "month", "month_name", "region_id", "country_name", "region_name", "city_name"]
+_PL_MONTH_KEYS = [
+    "period_month", "year", "month", "month_name", "region_id", "country_name", "region_name", "city_name",
+]
 
 
 def finance_pl_by_period(pl_lines: DataFrame) -> DataFrame:

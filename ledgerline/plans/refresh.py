@@ -187,6 +187,7 @@ def run_tests(tests: Sequence[tuple], tables: Mapping[str, DataFrame]) -> DataFr
 
 
 def staging_tables(star: Star) -> dict[str, DataFrame]:
+    """Every staging model of a star, by name."""
     names = ("stg_date", "stg_region", "stg_customer", "stg_product", "stg_warehouse", "stg_sales_rep",
              "stg_gl_account", "stg_sales", "stg_orders", "stg_sales_target", "stg_inventory",
              "stg_production", "stg_finance_pl")

@@ -23,6 +23,7 @@ def _rename(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def stg_date(dimdate: DataFrame) -> DataFrame:
+    """Calendar under model names."""
     return _rename(
         dimdate,
         [
@@ -41,6 +42,7 @@ def stg_date(dimdate: DataFrame) -> DataFrame:
 
 
 def stg_region(dimregion: DataFrame) -> DataFrame:
+    """Regions under model names."""
     return _rename(
         dimregion,
         [
@@ -54,6 +56,7 @@ def stg_region(dimregion: DataFrame) -> DataFrame:
 
 
 def stg_customer(dimcustomer: DataFrame) -> DataFrame:
+    """Customers under model names; the region key keeps the name region_key."""
     return _rename(
         dimcustomer,
         [
@@ -70,6 +73,7 @@ def stg_customer(dimcustomer: DataFrame) -> DataFrame:
 
 
 def stg_product(dimproduct: DataFrame) -> DataFrame:
+    """Products under model names."""
     return _rename(
         dimproduct,
         [
@@ -86,6 +90,7 @@ def stg_product(dimproduct: DataFrame) -> DataFrame:
 
 
 def stg_warehouse(dimwarehouse: DataFrame) -> DataFrame:
+    """Warehouses under model names."""
     return _rename(
         dimwarehouse,
         [
@@ -99,6 +104,7 @@ def stg_warehouse(dimwarehouse: DataFrame) -> DataFrame:
 
 
 def stg_sales_rep(dimsalesrep: DataFrame) -> DataFrame:
+    """Sales reps under model names."""
     return _rename(
         dimsalesrep,
         [
@@ -113,6 +119,7 @@ def stg_sales_rep(dimsalesrep: DataFrame) -> DataFrame:
 
 
 def stg_gl_account(dimglaccount: DataFrame) -> DataFrame:
+    """Ledger accounts under model names."""
     return _rename(
         dimglaccount,
         [
@@ -127,6 +134,7 @@ def stg_gl_account(dimglaccount: DataFrame) -> DataFrame:
 
 
 def stg_sales(factsales: DataFrame) -> DataFrame:
+    """Invoice lines under model names; the date key becomes order_date."""
     return factsales.select(
         _row_id(factsales, "salesid").alias("sales_id"),
         F.col("datekey").alias("order_date"),
@@ -148,6 +156,7 @@ def stg_sales(factsales: DataFrame) -> DataFrame:
 
 
 def stg_sales_target(factsalestarget: DataFrame) -> DataFrame:
+    """Sales targets under model names."""
     return factsalestarget.select(
         _row_id(factsalestarget, "salestargetid").alias("sales_target_id"),
         F.col("datekey").alias("date_id"),
@@ -160,6 +169,7 @@ def stg_sales_target(factsalestarget: DataFrame) -> DataFrame:
 
 
 def stg_orders(factorders: DataFrame) -> DataFrame:
+    """Order lines under model names; order_id identifies a line."""
     return factorders.select(
         _row_id(factorders, "orderid").alias("order_id"),
         F.col("ordernumber").alias("order_number"),
@@ -198,6 +208,7 @@ def stg_inventory(factinventory: DataFrame) -> DataFrame:
 
 
 def stg_production(factproduction: DataFrame) -> DataFrame:
+    """Production records under model names."""
     return factproduction.select(
         _row_id(factproduction, "productionid").alias("production_id"),
         F.col("datekey").alias("date_id"),

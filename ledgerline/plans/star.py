@@ -22,6 +22,7 @@ from ledgerline.sources.tables import Drop
 
 
 class Star:
+    """Cleaned dimensions, conformed facts and staging models over one set of base tables."""
     def __init__(
         self,
         spark: SparkSession,

@@ -149,11 +149,13 @@ DEFAULT_TEXT_LIMIT = 100
 
 
 def text_limit(column: str) -> int:
+    """Declared maximum length in characters of a text column."""
     return _TEXT_LIMITS.get(column, DEFAULT_TEXT_LIMIT)
 
 
 # Declared (precision, scale) of every numeric column that must fit.
 def numeric_limits(table: str) -> dict[str, tuple[int, int]]:
+    """Declared (precision, scale) of every decimal column of a loaded table."""
     out: dict[str, tuple[int, int]] = {}
     for f in loaded_schema(table).fields:
         t = f.dataType.simpleString()

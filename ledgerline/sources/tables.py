@@ -13,6 +13,7 @@ from ledgerline.sources.schemas import drop_schema
 
 
 def table_path(root: str, table: str) -> str:
+    """Path of a table in a Parquet drop."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

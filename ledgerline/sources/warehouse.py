@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """The session's warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """Where the named table lives in the warehouse."""
     return f"{warehouse_root(spark)}/{name}"
 
 
@@ -60,6 +62,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, name: str) -> None:
+    """Append rows to a named warehouse table."""
     df.write.mode("append").parquet(table_location(df.sparkSession, name))
 
 
