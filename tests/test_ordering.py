@@ -38,3 +38,15 @@ def test_ranked_running_total_matches_brute_force(spark):
             want[r[1]] = (i, running)
         got = {r.c: (r.rank, r.run) for r in out if r.g == g}
         assert got == want
+
+
+def test_surrogate_ids_do_not_depend_on_input_partitioning(spark, sf001):
+    from ledgerline.operators.derive import load_fact
+    from ledgerline.sources.tables import read_drop_table
+
+    raw = read_drop_table(spark, sf001, "factsales")
+    a = load_fact(raw, "factsales")
+    b = load_fact(raw.repartition(13), "factsales")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    n = raw.count()
+    assert a.agg(F.min("salesid"), F.max("salesid"), F.countDistinct("salesid")).first() == (1, n, n)
