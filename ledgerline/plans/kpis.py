@@ -25,31 +25,30 @@ M38 = "decimal(38,2)"
 def gross_margin_by(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly gross margin % by region, by product and by customer segment, in one result.
 
-    One scan of the lines feeds all three groupings: each line is emitted
-    once per grouping and the groups are partially aggregated before the
-    shuffle. Customer sums are joined to the segment only after they are
-    reduced to one row per month and customer.
+    The region and product groupings share one scan: each line is emitted
+    once per grouping and partially aggregated before the shuffle. The
+    segment grouping sums lines per month and customer first, so the join
+    to the (growing) customer dimension sees one row per customer and month.
     """
-    base = lines.where(F.col("cogs").isNotNull()).select(
+    costed = lines.where(F.col("cogs").isNotNull())
+    keyed = costed.select(
         month_start("datekey").alias("month"),
         F.explode(
             F.array(
                 F.struct(F.lit("region").alias("dimension"), F.col("regionkey").alias("k")),
                 F.struct(F.lit("product").alias("dimension"), F.col("productkey").alias("k")),
-                F.struct(F.lit("customer").alias("dimension"), F.col("customerkey").alias("k")),
             )
         ).alias("g"),
         "netsales",
         "cogs",
     )
-    partial = base.groupBy("month", F.col("g.dimension").alias("dimension"), F.col("g.k").alias("k")).agg(
+    direct = keyed.groupBy(
+        "month", F.col("g.dimension").alias("dimension"), F.col("g.k").cast("string").alias("dim_value")
+    ).agg(F.sum("netsales").alias("revenue"), F.sum("cogs").alias("cogs"))
+    by_customer = costed.groupBy(month_start("datekey").alias("month"), F.col("customerkey").alias("k")).agg(
         F.sum("netsales").alias("revenue"), F.sum("cogs").alias("cogs")
     )
-    direct = partial.where(F.col("dimension") != "customer").select(
-        "month", "dimension", F.col("k").cast("string").alias("dim_value"), "revenue", "cogs"
-    )
     seg = customers.select(F.col("customerkey").alias("_ck"), "customersegment")
-    by_customer = partial.where(F.col("dimension") == "customer")
     segments = (
         by_customer.join(seg, by_customer["k"] == seg["_ck"], "left")
         .groupBy("month", F.col("customersegment").alias("dim_value"))

@@ -30,3 +30,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_n_is_cut_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top_customer_revenue_share(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name,scans", [
+    ("gross_margin_by", {"factsales": 2}),
+    ("check_foreign_keys", {"factsales": 1, "factorders": 1, "factinventory": 1, "factproduction": 1,
+                            "factsalestarget": 1}),
+    ("check_table_constraints", {"factsales": 1, "factorders": 1, "factinventory": 1, "factproduction": 1}),
+])
+def test_facts_are_scanned_as_designed(spark, sf001, name, scans):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    for fact, n in scans.items():
+        assert plan.count(f"{fact}.parquet") == n, f"{name} scans {fact} {plan.count(fact)} times"
