@@ -108,11 +108,13 @@ def customer_pareto(lines: DataFrame, share: float | str = "0.8") -> DataFrame:
     less give no rows.
     """
     per_customer = _customer_month_revenue(lines).where(F.col("revenue").isNotNull())
-    totals = per_customer.groupBy(F.col("month").alias("_m")).agg(F.sum("revenue").alias("_total"))
     ranked = ranked_running_total(
         per_customer, ["month"], [F.col("revenue").desc(), F.col("customerkey").asc()],
         "revenue", "rank", "_running",
     )
+    # Month totals come from the ranked rows, which start from a checkpoint,
+    # so the invoice lines are not scanned a second time.
+    totals = ranked.groupBy(F.col("month").alias("_m")).agg(F.sum("revenue").alias("_total"))
     j = ranked.join(totals, ranked["month"] == totals["_m"])
     before = F.col("_running") - F.col("revenue")
     keep = (F.col("_total") > 0) & (before < F.lit(Decimal(str(share))) * F.col("_total"))
