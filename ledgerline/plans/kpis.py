@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_start, week_start, date_from_key
 from ledgerline.functions.numeric import count_true, ratio
 from ledgerline.operators.ordering import ranked_running_total
+from ledgerline.sources.warehouse import cut_lineage
 
 M28 = "decimal(28,2)"
 M38 = "decimal(38,2)"
@@ -77,7 +78,9 @@ def top_customer_revenue_share(lines: DataFrame, n: int = 10, by_region: bool =
     region key (a NULL region is its own group).
     """
     groups = ("month", "regionkey") if by_region else ("month",)
-    per_customer = _customer_month_revenue(lines, groups[1:])
+    # Both the totals and the top-n read the per-customer sums; they are
+    # checkpointed once (far fewer rows than lines) so the lines are scanned once.
+    per_customer = cut_lineage(_customer_month_revenue(lines, groups[1:]))
     w = Window.partitionBy(*groups).orderBy(F.col("revenue").desc_nulls_last(), F.col("customerkey").asc())
     top = (
         per_customer.withColumn("_rank", F.row_number().over(w))
