@@ -63,9 +63,30 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame, key: str) ->
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child values with no parent, per value: ``(column_name, missing_key, row_count)``."""
-    return missing_keys(child, column, parent, key).select(
-        F.lit(column).alias("column_name"), "missing_key", "row_count"
+    return check_relationships_of(child, [(column, parent, key)])
+
+
+def check_relationships_of(child: DataFrame, rels: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Missing parents of several key columns of one child, with one scan of the child.
+
+    The key columns are unpivoted and counted per distinct value, then meet
+    every parent's keys (labelled by column) in one anti-join.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("missing_key"))
+        for col, _, _ in rels
+    ])).alias("_r")
+    keys = (
+        child.select(pairs).select("_r.*")
+        .where(F.col("missing_key").isNotNull())
+        .groupBy("column_name", "missing_key")
+        .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    parents = None
+    for col, parent, key in rels:
+        p = parent.select(F.lit(col).alias("column_name"), F.col(key).cast("bigint").alias("missing_key"))
+        parents = p if parents is None else parents.unionByName(p)
+    return keys.join(parents, ["column_name", "missing_key"], "left_anti")
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -422,10 +422,9 @@ def top_customer_revenue_share_by_region(spark: SparkSession, root: str) -> Data
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Monthly operating margin, target achievement, inventory turnover and OTIF in one row per month."""
     star = _star(spark, root)
-    pl_lines = enrich.int_finance_pl_lines(star)
     return kpis.executive_kpis(
-        marts.finance_pl_by_period(pl_lines), star.raw("factsales"), star.raw("factsalestarget"),
-        star.inventory, pl_lines, star.raw("factorders"),
+        enrich.int_finance_pl_lines(star), star.raw("factsales"), star.raw("factsalestarget"),
+        star.inventory, star.raw("factorders"),
     )
 
 
@@ -538,11 +537,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
         ("salesrep_id", star.stg_sales_rep, "sales_rep_id"),
         ("warehouse_id", star.stg_warehouse, "warehouse_id"),
     ]
-    out = None
-    for col, parent, key in checks:
-        part = quality.check_relationships(s, col, parent, key)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return quality.check_relationships_of(s, checks)
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:

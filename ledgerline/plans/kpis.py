@@ -315,33 +315,29 @@ def operating_cash_flow_ratio(ledger: DataFrame, accounts: DataFrame, calendar:
     Operating cash flow is the quarter's sum of postings to cash-flow
     accounts of category Operating. Short-term liabilities are the absolute
     balance of Liabilities postings on the quarter's last date with such a
-    posting. Postings without a region form their own group, matched
-    NULL-safely.
+    posting. Postings without a region form their own group. The ledger is
+    scanned once: postings are summed per day and kind, then per quarter.
     """
     acc = accounts.select(F.col("glaccountkey").alias("_gk"), "statementtype", "category")
     cal = calendar.select(F.col("datekey").alias("_dk"), "year", "quarter")
     posts = ledger.join(acc, ledger["glaccountkey"] == acc["_gk"]).join(cal, ledger["datekey"] == cal["_dk"])
-    ocf = (
-        posts.where((F.col("statementtype") == "CF") & (F.col("category") == "Operating"))
-        .groupBy("year", "quarter", "regionkey")
-        .agg(F.sum("amount").alias("operating_cash_flow"))
-    )
-    liab_by_date = (
-        posts.where((F.col("statementtype") == "BS") & (F.col("category") == "Liabilities"))
+    is_ocf = (F.col("statementtype") == "CF") & (F.col("category") == "Operating")
+    is_liab = (F.col("statementtype") == "BS") & (F.col("category") == "Liabilities")
+    per_day = (
+        posts.where(is_ocf | is_liab)
         .groupBy("year", "quarter", "regionkey", "datekey")
-        .agg(F.sum("amount").alias("_bal"))
+        .agg(F.sum(F.when(is_ocf, F.col("amount"))).alias("_ocf"),
+             F.sum(F.when(is_liab, F.col("amount"))).alias("_liab"))
+    )
+    liab_date = F.when(F.col("_liab").isNotNull(), F.col("datekey"))
+    quarters = per_day.groupBy("year", "quarter", F.col("regionkey").alias("region_id")).agg(
+        F.sum("_ocf").cast(M28).alias("operating_cash_flow"),
+        F.max_by("_liab", liab_date).alias("_last"),
+        F.max(liab_date).alias("balance_datekey"),
     )
-    liab = liab_by_date.groupBy(
-        F.col("year").alias("_y"), F.col("quarter").alias("_q"), F.col("regionkey").alias("_r")
-    ).agg(F.max_by("_bal", "datekey").alias("_last"), F.max("datekey").alias("balance_datekey"))
-    cond = (ocf["year"] == liab["_y"]) & (ocf["quarter"] == liab["_q"]) & ocf["regionkey"].eqNullSafe(liab["_r"])
-    j = ocf.join(liab, cond, "full")
     liabilities = F.abs(F.col("_last")).cast(M28)
-    return j.select(
-        F.coalesce("year", "_y").alias("year"),
-        F.coalesce("quarter", "_q").alias("quarter"),
-        F.when(F.col("year").isNotNull(), F.col("regionkey")).otherwise(F.col("_r")).alias("region_id"),
-        F.col("operating_cash_flow").cast(M28).alias("operating_cash_flow"),
+    return quarters.select(
+        "year", "quarter", "region_id", "operating_cash_flow",
         liabilities.alias("short_term_liabilities"),
         "balance_datekey",
         ratio("operating_cash_flow", liabilities).alias("operating_cash_flow_ratio"),
@@ -368,11 +364,10 @@ def forecast_vs_actual(predictions: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def executive_kpis(
-    pl_by_period: DataFrame,
+    pl_lines: DataFrame,
     lines: DataFrame,
     targets: DataFrame,
     inventory: DataFrame,
-    pl_lines: DataFrame,
     orders: DataFrame,
 ) -> DataFrame:
     """The monthly north-star KPIs in one row per month.
@@ -382,11 +377,15 @@ def executive_kpis(
     region over region-level revenue targets. inventory_turnover: absolute
     ledger cost of goods over the mean of the month's per-date total stock
     value. otif_rate: order lines on time and in full over all lines. Each
-    measure is aggregated to the month on its own before the months are
-    matched, and each is NULL when its divisor is 0 or missing.
+    fact is aggregated to the month once, on its own, before the months are
+    matched; each measure is NULL when its divisor is 0 or missing.
     """
-    finance = pl_by_period.groupBy(F.col("period_month").alias("month")).agg(
-        F.sum("revenue_amount").alias("_rev"), F.sum("operating_profit_amount").alias("_op"))
+    category = F.col("category")
+    finance = pl_lines.groupBy(month_start("date_id").alias("month")).agg(
+        F.sum(F.when(category == "Revenue", F.col("amount")).otherwise(F.lit(0))).alias("_rev"),
+        F.sum(F.when(category.isin("Revenue", "Cogs", "Opex"), F.col("amount")).otherwise(F.lit(0))).alias("_op"),
+        F.sum(F.when(category == "Cogs", F.col("amount"))).alias("_cogs"),
+    )
     actual = (lines.where(F.col("regionkey").isNotNull())
               .groupBy(month_start("datekey").alias("month")).agg(F.sum("netsales").alias("_actual")))
     target = (targets.where(_TARGET_LEVELS["region"][1]() & F.col("regionkey").isNotNull())
@@ -394,19 +393,16 @@ def executive_kpis(
     per_date = inventory.groupBy("datekey").agg(F.sum("inventoryvalue").alias("_total"))
     stock = per_date.groupBy(month_start("datekey").alias("month")).agg(
         (F.sum("_total").cast("double") / F.count("_total")).alias("_avg_stock"))
-    cogs = (pl_lines.where(F.col("category") == "Cogs")
-            .groupBy(month_start("date_id").alias("month")).agg(F.sum("amount").alias("_cogs")))
     service = orders.groupBy(month_start("orderdatekey").alias("month")).agg(
         F.count(F.lit(1)).alias("_lines"), count_true(F.col("isontime") & F.col("isinfull")).alias("_otif"))
     months = finance
-    for part in (actual, target, stock, cogs, service):
+    for part in (actual, target, stock, service):
         months = months.join(part, "month", "full")
     months = months.where(F.col("month").isNotNull())
-    turnover = ratio(F.abs(F.col("_cogs")), "_avg_stock")
     return months.select(
         "month",
         ratio("_op", "_rev").alias("operating_margin_pct"),
         ratio("_actual", "_target").alias("target_achievement_pct"),
-        turnover.alias("inventory_turnover"),
+        ratio(F.abs(F.col("_cogs")), "_avg_stock").alias("inventory_turnover"),
         ratio("_otif", "_lines").alias("otif_rate"),
     )
