@@ -42,3 +42,15 @@ def test_facts_are_scanned_as_designed(spark, sf001, name, scans):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     for fact, n in scans.items():
         assert plan.count(f"{fact}.parquet") == n, f"{name} scans {fact} {plan.count(fact)} times"
+
+
+SINGLE_SCAN = ["check_relationships", "executive_kpis", "operating_cash_flow_ratio", "customer_pareto",
+               "top_customer_revenue_share", "discount_margin_impact", "sales_target_achievement",
+               "inventory_turnover_by", "vw_sales_daily", "int_orders_lines", "approx_ship_delay_quantiles"]
+FACTS = ["factsales", "factorders", "factinventory", "factproduction", "factsalestarget", "factfinancepl"]
+
+
+@pytest.mark.parametrize("name", SINGLE_SCAN)
+def test_no_fact_is_read_twice(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert {f: plan.count(f"{f}.parquet") for f in FACTS if plan.count(f"{f}.parquet") > 1} == {}
