@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +44,35 @@ def training_rows(key: Column, folds: int, held_out: int) -> Column:
 def partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which its owner sizes to the input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def packed_text(text: str) -> Column:
+    """A text's UTF-8 bytes, compressed so that a shuffle moves less; NULL counts as empty."""
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for texts in batches:
+            yield pd.Series([compressor.compress((t or "").encode()) for t in texts])
+
+    return F.pandas_udf(pack, "binary")(text)
+
+
+def united_spans(spans: Column) -> Column:
+    """Join structs of ``begin`` and ``end`` that overlap or touch; the result is in order."""
+    empty = F.array().cast("array<struct<begin:int,end:int>>")
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last.begin.alias("begin"), F.greatest(last.end, span.end).alias("end"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when(F.coalesce(last.end >= span.begin, F.lit(False)), joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), empty, add)
+
+
+def valid_text(content: str) -> Column:
+    """Bytes as text, without what is left of characters that were cut."""
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([t.decode(errors="ignore") for t in texts], dtype=object)
+
+    return F.pandas_udf(decode, "string")(content)

@@ -8,9 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import read_table
+from ledgerline.llm import language, toxicity as toxic_texts
+from ledgerline.llm.corpus import read_table, training_rows
 from ledgerline.llm.decontamination import find_contamination
+from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.nearest import nearest_neighbours
+from ledgerline.llm.pieces import decode_pieces, encode_pieces
+from ledgerline.llm.substring_dedup import cut_earlier_passages
+from ledgerline.llm.suffix_dedup import cut_repeats
 from ledgerline.llm.token_store import read_tokens, write_tokens
 from ledgerline.llm.url_rules import HostRule, filter_urls
 from ledgerline.sources.warehouse import checkpoint_root
@@ -56,3 +61,51 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors for every vector whose id is divisible by 20."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    learn = training_rows(F.col("doc_id"), folds=5, held_out=0)
+    model = toxic_texts.fit(documents, read_table(spark, root, "labels"), "toxic", learn)
+    return toxic_texts.score_toxicity(documents, model).select(
+        "doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside the held-out fold."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    learn = training_rows(F.col("doc_id"), folds=3, held_out=1)
+    model = language.fit(documents, learn)
+    return language.identify(documents.select("doc_id", "text"), model).select(
+        "doc_id", (~learn).alias("held_out"), "lang_pred", "score")
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document into pieces, decode them again and report whether the text came back."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(documents, model), model, text="decoded")
+    return decoded.select(
+        "doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, root, "documents"), width=3, percent=90)
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur more than once."""
+    cut = cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"), length=200)
+    return cut.select(
+        "doc_id", F.col("n_bytes").cast("long"), (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the 13-word passages that earlier documents hold."""
+    cut = cut_earlier_passages(read_table(spark, root, "documents").select("doc_id", "text"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
