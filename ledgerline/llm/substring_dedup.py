@@ -130,8 +130,11 @@ def _contexts(window: int, targets: int, crowd_limit: int):
             distinct: dict[bytes, int] = {}
             number = [distinct.setdefault(e[2], len(distinct)) for e in part]
             grams = dict(zip(number, (e[1] for e in part), strict=True))
+            # Words repeat within a run, so their hashes are stored once and referred to by number.
+            vocabulary, places = np.unique(np.frombuffer(b"".join(distinct), "int64"), return_inverse=True)
             rows.append({
-                "target": part[0][0], "words": b"".join(distinct), "sizes": np.array([len(c) // 8 for c in distinct], "uint16").tobytes(),
+                "target": part[0][0], "vocabulary": vocabulary.tobytes(), "wide": len(vocabulary) > 1 << 16,
+                "words": places.astype("uint32" if len(vocabulary) > 1 << 16 else "uint16").tobytes(), "sizes": np.array([len(c) // 8 for c in distinct], "uint16").tobytes(),
                 "grams": np.array([grams[i] for i in range(len(distinct))], "int64").tobytes(),
                 "meta": np.array([(i, *e[3:]) for i, e in zip(number, part, strict=True)], "int64").tobytes()})
             begin = end
@@ -160,7 +163,9 @@ def _matched(window: int, shard_words: int):
         for batch in batches:
             for row in batch.itertuples():
                 cuts = np.cumsum(np.frombuffer(row.sizes, "uint16").astype("int64") * 8).tolist()
-                own = [number.setdefault((gram, row.words[a:b]), len(number))
+                places = np.frombuffer(row.words, "uint32" if row.wide else "uint16")
+                words = np.frombuffer(row.vocabulary, "int64")[places].tobytes()
+                own = [number.setdefault((gram, words[a:b]), len(number))
                        for gram, a, b in zip(np.frombuffer(row.grams, "int64").tolist(), [0, *cuts], cuts, strict=False)]
                 meta = np.frombuffer(row.meta, "int64").reshape(-1, 4).copy()
                 meta[:, 0] = np.array(own)[meta[:, 0]]
@@ -231,7 +236,7 @@ def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, sh
     joined = packed.join(chosen, "digest").select("id", "document", "packed", "at", "crowd")
     width = partitions(documents.sparkSession)
     contexts = joined.mapInPandas(_contexts(window, width, crowd),
-                                  "target int, words binary, sizes binary, grams binary, meta binary")
+                                  "target int, vocabulary binary, wide boolean, words binary, sizes binary, grams binary, meta binary")
     stretches = contexts.repartition(width, "target").mapInPandas(_matched(window, shard_words), "id bigint, begin int, end int")
     spans = stretches.groupBy("id").agg(united_spans(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     return distinct.select("id", "digest", "document").join(spans, "id", "left").drop("id")
