@@ -157,8 +157,9 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     matches = F.greatest(F.lit(1), F.least(F.floor(F.log2(cost / CHEAP_CANDIDATES + 1)).cast("int"), F.size("common") - room + 1))
     prefix = stored(
         rare.withColumn("m", matches)
-        .select("id", "n", "alone", "m", F.posexplode(F.slice("common", 1, F.col("lack") - F.col("alone") + F.col("m"))).alias("at", "x"))
-        .select("id", "n", "m", (F.col("at") + F.col("alone")).alias("at"), F.col("x.shingle").alias("shingle"))
+        .withColumn("most", F.col("n") - F.col("alone"))
+        .select("id", "n", "most", "alone", "m", F.posexplode(F.slice("common", 1, F.col("lack") - F.col("alone") + F.col("m"))).alias("at", "x"))
+        .select("id", "n", "most", "m", (F.col("at") + F.col("alone")).alias("at"), F.col("x.shingle").alias("shingle"))
     )
     side = lambda df, s: df.select("shingle", *[F.col(c).alias(f"{c}{s}") for c in df.columns if c != "shingle"])
     rest = F.least(F.col("n1") - F.col("at1"), F.col("n2") - F.col("at2"))
@@ -171,10 +172,11 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
             F.col("id1").alias("a"), F.col("id2").alias("b"))
 
     # 3a. Per shingle, the document with the fewest shingles of its own stands in the middle.
-    middle = prefix.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("c")).select(
-        "shingle", F.col("c.at").alias("at1"), F.col("c.n").alias("n1"), F.col("c.id").alias("id1"))
-    sizes_fit = F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent
-    spokes = side(prefix, 2).join(middle, "shingle").where((F.col("id1") != F.col("id2")) & sizes_fit)
+    middle = prefix.groupBy("shingle").agg(F.min(F.struct("at", "n", "id", "most")).alias("c")).select(
+        "shingle", F.col("c.most").alias("most1"), F.col("c.n").alias("n1"), F.col("c.id").alias("id1"))
+    # Two sets share no more than either has besides the shingles that are found nowhere else.
+    can_match = _overlap_reaches(F.least("most1", "most2"), F.col("n1"), F.col("n2"), percent)
+    spokes = side(prefix, 2).join(middle, "shingle").where((F.col("id1") != F.col("id2")) & can_match)
     first = stored(verified(spokes.select("id1", "id2").distinct()))
     component = connected_components(first).withColumnRenamed("node", "id")
 
@@ -183,7 +185,7 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     left, right = side(placed, 1), side(placed, 2)
     pairs = (
         left.join(right, "shingle")
-        .where((F.col("id1") < F.col("id2")) & (F.col("component1") != F.col("component2")) & sizes_fit)
+        .where((F.col("id1") < F.col("id2")) & (F.col("component1") != F.col("component2")) & can_match)
         .groupBy("id1", "id2").agg(F.count("*").alias("shared"), F.min(F.least("m1", "m2")).alias("need"),
                                    F.max(F.when(F.col("at1") >= 0, rest)).alias("rest"),
                                    F.first("n1").alias("n1"), F.first("n2").alias("n2"))
