@@ -28,7 +28,7 @@ from ledgerline.llm.corpus import stored
 from ledgerline.llm.hashing import RollingHash, text_groups, word_hashes
 
 #: Candidates that a document may expect before its prefix grows by one shingle; the growth is logarithmic.
-CHEAP_CANDIDATES = 16
+CHEAP_CANDIDATES = 1024
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -172,7 +172,7 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
             F.col("id1").alias("a"), F.col("id2").alias("b"))
 
     # 3a. Per shingle, the document with the fewest shingles of its own stands in the middle.
-    middle = prefix.groupBy("shingle").agg(F.min(F.struct("at", "n", "id", "most")).alias("c")).select(
+    middle = prefix.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("most"), "n", "id", "most")).alias("c")).select(
         "shingle", F.col("c.most").alias("most1"), F.col("c.n").alias("n1"), F.col("c.id").alias("id1"))
     # Two sets share no more than either has besides the shingles that are found nowhere else.
     can_match = _overlap_reaches(F.least("most1", "most2"), F.col("n1"), F.col("n2"), percent)
@@ -183,11 +183,13 @@ def _similar_pairs(sets: DataFrame, percent: int) -> DataFrame:
     # 3b. What is left: pairs between components that share enough of their prefixes.
     placed = prefix.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     left, right = side(placed, 1), side(placed, 2)
+    # Up to ``need - 1`` shared shingles come before one of the first ``need``; the others must come from there on.
+    need = F.least("m1", "m2")
+    in_reach = _overlap_reaches(rest + need - 1, F.col("n1"), F.col("n2"), percent)
     pairs = (
         left.join(right, "shingle")
-        .where((F.col("id1") < F.col("id2")) & (F.col("component1") != F.col("component2")) & can_match)
-        .groupBy("id1", "id2").agg(F.count("*").alias("shared"), F.min(F.least("m1", "m2")).alias("need"),
-                                   F.max(F.when(F.col("at1") >= 0, rest)).alias("rest"),
+        .where((F.col("id1") < F.col("id2")) & (F.col("component1") != F.col("component2")) & can_match & in_reach)
+        .groupBy("id1", "id2").agg(F.count("*").alias("shared"), F.min(need).alias("need"), F.max(rest).alias("rest"),
                                    F.first("n1").alias("n1"), F.first("n2").alias("n2"))
         # The first shared shingle leaves room for the most others.
         .where((F.col("shared") >= F.col("need")) & _overlap_reaches(F.col("rest"), F.col("n1"), F.col("n2"), percent))
