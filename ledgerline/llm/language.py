@@ -194,6 +194,7 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
             a, b = label(part, cache) if part else ([], [])
             yield pd.DataFrame({"lang_pred": (names + a)[: len(texts)], "score": (scores + b)[: len(texts)]})
 
-    found = F.pandas_udf(run, "lang_pred string, score double")(text)
+    # So marked, a later filter on the result doesn't make Spark label every text twice.
+    found = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()(text)
     return documents.withColumn("_found", found).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
