@@ -29,9 +29,35 @@ STORED = "doc_id bigint, part int, position bigint, n_tokens bigint, dictionary
 ENCODE_CHARS = 1_000_000
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[str], end_id: int) -> list[bytes]:
-    tail = np.array([end_id], "<u4").tobytes()
-    return [np.array(e.ids, "<u4").tobytes() + tail for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+CACHED_WORDS = 500_000
+
+
+class _Encoder:
+    """Little-endian ids of texts, each followed by ``end_id``.
+
+    With ``by_word``, what lies between spaces or line ends is encoded on its
+    own and remembered, as words repeat much more often than texts.
+    """
+
+    def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.end = np.array([end_id], "<u4").tobytes()
+        self.by_word = by_word
+        self.words: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if not self.by_word:
+            return [ids + self.end for ids in self._ids(texts)]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = list({w for words in split for w in words if w not in self.words})
+        self.words.update(zip(new, self._ids(new), strict=True))
+        known = self.words.__getitem__
+        return [b"".join(map(known, words)) + self.end for words in split]
 
 
 def _groups(texts: pd.Series) -> Iterator[slice]:
@@ -46,10 +72,10 @@ def _groups(texts: pd.Series) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
-def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int, sample: int, size: int) -> bytes:
+def train_dictionary(documents: DataFrame, encoder: _Encoder, sample: int, size: int) -> bytes:
     """A dictionary from the ids of at most ``sample`` non-empty texts under 50,000 characters; may be empty."""
     rows = documents.where(F.length("text").between(1, 50_000)).select("text").limit(sample).collect()
-    arrays = _encoded(Tokenizer.from_str(tokenizer_json), [r.text for r in rows], end_id)
+    arrays = encoder([r.text for r in rows])
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
     except zstandard.ZstdError:  # too few samples to train on: share their plain content
@@ -58,26 +84,27 @@ def train_dictionary(documents: DataFrame, tokenizer_json: str, end_id: int, sam
 
 def write_tokens(
     documents: DataFrame, tokenizer_json: str, path: str, end_id: int, dictionary_sample: int = 1000,
-    dictionary_bytes: int = 65_536,
+    dictionary_bytes: int = 65_536, by_word: bool = False,
 ) -> None:
     """Encode every text, append ``end_id`` and write a store at ``path``, which must not exist yet.
 
     A NULL or empty text holds ``end_id`` alone. Repeated rows are all kept;
     rows with equal ``doc_id`` are ordered by their text's hash, and a NULL
-    ``doc_id`` comes first. Other columns are not stored.
+    ``doc_id`` comes first. Other columns are not stored. ``by_word`` is faster
+    and right only for tokenizers that drop white space and never join words.
     """
     spark = documents.sparkSession
-    content = train_dictionary(documents, tokenizer_json, end_id, dictionary_sample, dictionary_bytes)
+    content = train_dictionary(documents, _Encoder(tokenizer_json, end_id, by_word), dictionary_sample, dictionary_bytes)
     name = hashlib.sha256(content).hexdigest()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        encoder = _Encoder(tokenizer_json, end_id, by_word)
         shared = zstandard.ZstdCompressionDict(content)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             for chunk in _groups(batch.text):
-                arrays = _encoded(tokenizer, batch.text.iloc[chunk].tolist(), end_id)
+                arrays = encoder(batch.text.iloc[chunk].tolist())
                 counts = np.array([len(a) // 4 for a in arrays], "int64")
                 before = position + np.cumsum(counts) - counts
                 position += int(counts.sum())
