@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # Default span of the conformed calendar. It is a parameter of the calendar
 # dimension, not a property of the data: every fact date inside it finds its
-# calendar row, and the table stays a few thousand rows however large the
+# calendar row, and the table stays about 110,000 rows however large the
 # facts grow.
-CALENDAR_START = dt.date(2000, 1, 1)
-CALENDAR_END = dt.date(2039, 12, 31)
+CALENDAR_START = dt.date(1900, 1, 1)
+CALENDAR_END = dt.date(2199, 12, 31)
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +25,9 @@ def _col(c: Column | str) -> Column:
 
 def date_from_key(key: Column | str) -> Column:
     """Integer ``YYYYMMDD`` key to a date; NULL for a key that is no date."""
-    return F.try_to_date(F.lpad(_col(key).cast("string"), 8, "0"), "yyyyMMdd")
+    key = _col(key)
+    padded = F.lpad(key.cast("string"), 8, "0")
+    return F.when(key.cast("bigint").between(1, 99_999_999), F.try_to_date(padded, "yyyyMMdd"))
 
 
 def month_start(key: Column | str) -> Column:

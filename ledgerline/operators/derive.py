@@ -131,7 +131,8 @@ def coerce_nullable_key(c: Column | str) -> Column:
     num = F.trim(c).try_cast("decimal(38,10)")
     return (
         F.when(num.isNull(), F.lit(None).cast("bigint"))
-        .when(num != F.floor(num), F.raise_error(F.concat(F.lit("key has a fraction: "), c)).cast("bigint"))
+        # The text is tested too, as the number is rounded to ten places.
+        .when((num != F.floor(num)) | F.trim(c).rlike(r"^[+-]?[0-9]*\.[0-9]*[1-9][0-9]*$"), F.raise_error(F.concat(F.lit("key has a fraction: "), c)).cast("bigint"))
         .otherwise(num.cast("bigint"))
     )
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.ordering import global_row_number
-from ledgerline.sources.warehouse import append_table, publish_table, read_table, table_location
+from ledgerline.sources.warehouse import append_table, publish_table, read_if_present, table_location
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 LABEL_PREFIX = "y_"
@@ -192,10 +192,9 @@ class ModelRegistry:
         append_table(self.spark.createDataFrame([row], T.StructType.fromDDL(_RUN_DDL)).coalesce(1), f"{self.name}/runs")
 
     def runs(self) -> DataFrame:
-        try:
-            return read_table(self.spark, f"{self.name}/runs")
-        except Exception:
-            return self.spark.createDataFrame([], T.StructType.fromDDL(_RUN_DDL))
+        schema = T.StructType.fromDDL(_RUN_DDL)
+        found = read_if_present(self.spark, table_location(self.spark, f"{self.name}/runs"), schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
     def latest_run(self, model_name: str, kind: str = "train"):
         """The newest run of that name by start time; an error if there is none."""
@@ -278,8 +277,9 @@ def score_forecast(
     registry: ModelRegistry,
     prediction_time: dt.datetime | None = None,
     export_root: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Score every feature-complete row with the newest trained model of ``spec.run_name``.
+    """Score every feature-complete row with the model of ``run_id``, or the newest trained one of ``spec.run_name``.
 
     The predictions replace ``spec.score_table`` and, with ``export_root``,
     are also written there as CSV. A scoring run summary records the source
@@ -287,15 +287,15 @@ def score_forecast(
     """
     start = _now()
     when = prediction_time or start
-    run = registry.latest_run(spec.run_name)
-    model = registry.load_model(run["run_id"])
+    source = run_id or registry.latest_run(spec.run_name)["run_id"]
+    model = registry.load_model(source)
     rows = features.dropna(subset=model.features)
     scored = rows.select(
         "ds",
         *spec.entity,
         model.predict().alias("y_pred"),
         F.lit(spec.run_name).alias("model_name"),
-        F.lit(run["run_id"]).alias("run_id"),
+        F.lit(source).alias("run_id"),
         F.lit(when).cast("timestamp").alias("prediction_time"),
         F.col(spec.target).cast("double").alias("_label"),
     )
@@ -309,9 +309,9 @@ def score_forecast(
         F.avg(F.abs(F.col("y_pred") - F.col("_label"))).alias("mae"),
     ).first()
     registry.append_run(
-        run_id=f"{run['run_id']}-score-{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}",
+        run_id=f"{source}-score-{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}",
         model_name=spec.run_name, kind="score", start_time=start, target=spec.target,
-        features=model.features, n_rows=summary["n"], mae=summary["mae"], source_run_id=run["run_id"],
+        features=model.features, n_rows=summary["n"], mae=summary["mae"], source_run_id=source,
         rows_scored=summary["n"],
     )
     return out

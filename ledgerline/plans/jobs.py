@@ -8,6 +8,7 @@ return the table as stored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
 from ledgerline.sources.jdbc import jdbc_sink, jdbc_source
 from ledgerline.sources.schemas import TABLES, drop_schema
 from ledgerline.sources.tables import Drop, read_drop_table
-from ledgerline.sources.warehouse import publish_table, read_table, table_location
+from ledgerline.sources.warehouse import publish_table, table_location
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -335,35 +336,42 @@ def train_profit_margin_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.train_forecast(ml_train_profit_monthly(spark, root), PROFIT_MARGIN, None)
 
 
+def _train(spark: SparkSession, rows: DataFrame, spec: forecast.ForecastSpec) -> str:
+    """Train a model and return its run id, so that later steps use this very model."""
+    run_id = f"{spec.run_name}-{uuid.uuid4().hex}"
+    forecast.train_forecast(rows, spec, forecast.ModelRegistry(spark), run_id=run_id)
+    return run_id
+
+
 def _exports(spark: SparkSession) -> str:
     return table_location(spark, "exports")
 
 
 def score_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Train on these tables, then score every feature-complete month with the newest model."""
-    train_sales_forecast(spark, root)
+    """Train on these tables, then score every feature-complete month with that model."""
+    run_id = _train(spark, ml_train_sales_monthly(spark, root), SALES)
     feats = _sales_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, SALES, forecast.ModelRegistry(spark), export_root=_exports(spark))
+    return forecast.score_forecast(feats, SALES, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
 
 
 def score_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Train on these tables, then score every feature-complete month with the newest inventory model."""
-    train_inventory_forecast(spark, root)
+    """Train on these tables, then score every feature-complete month with that model."""
+    run_id = _train(spark, ml_train_inventory_monthly(spark, root), INVENTORY)
     feats = _inventory_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, INVENTORY, forecast.ModelRegistry(spark), export_root=_exports(spark))
+    return forecast.score_forecast(feats, INVENTORY, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
 
 
 def score_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Train on these tables, then score every feature-complete month with the newest profit model."""
-    train_profit_forecast(spark, root)
+    """Train on these tables, then score every feature-complete month with that model."""
+    run_id = _train(spark, ml_train_profit_monthly(spark, root), PROFIT)
     feats = _profit_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, PROFIT, forecast.ModelRegistry(spark), export_root=_exports(spark))
+    return forecast.score_forecast(feats, PROFIT, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
 
 
 def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Each region's scored forecast against the actual shipped quantity of the month it forecasts."""
     preds = score_sales_forecast(spark, root)
-    monthly = features.monthly_sales(read_table(spark, "sales_daily_revenue"))
+    monthly = features.monthly_sales(sales_daily_revenue(spark, root))
     return kpis.forecast_vs_actual(preds, monthly)
 
 
@@ -652,17 +660,17 @@ def _loaded_root(spark: SparkSession) -> str:
 
 def daily_load_sales(spark: SparkSession, root: str) -> DataFrame:
     """Validate the sales domain of the drop and, when it passes, replace its loaded tables."""
-    return loads.load_domain(spark, Drop(spark, root), "sales", _loaded_root(spark))
+    return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "sales", _loaded_root(spark))
 
 
 def daily_load_operations(spark: SparkSession, root: str) -> DataFrame:
     """Validate the operations domain of the drop and, when it passes, replace its loaded tables."""
-    return loads.load_domain(spark, Drop(spark, root), "operations", _loaded_root(spark))
+    return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "operations", _loaded_root(spark))
 
 
 def daily_load_finance(spark: SparkSession, root: str) -> DataFrame:
     """Validate the finance domain of the drop and, when it passes, replace its loaded tables."""
-    return loads.load_domain(spark, Drop(spark, root), "finance", _loaded_root(spark))
+    return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "finance", _loaded_root(spark))
 
 
 def clean_dimensions(spark: SparkSession, root: str) -> DataFrame:

@@ -4,14 +4,15 @@ Each domain (sales, operations, finance) is read with declared schemas,
 cleaned and deduplicated where the model requires it, conformed to
 declared types and given reproducible surrogate ids. Every output row is
 then checked against the declared constraints and foreign keys. Only when
-no table of the domain has a violation are all of them written; otherwise
-nothing is written and the previous tables stay. Ids depend only on the
+no table of the domain has a violation are all of them written, as a new
+version that takes effect at once; otherwise, and when a load stops midway,
+the previous tables stay. Ids depend only on the
 data, so a rerun after a stop writes identical tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from ledgerline.functions.dates import calendar_dimension
 from ledgerline.operators import cleaning
 from ledgerline.operators.derive import conform_schema, load_fact
 from ledgerline.operators.quality import flag_violations
-from ledgerline.sources.schemas import FACT_IDS, FACT_ORDER, loaded_schema
+from ledgerline.sources.schemas import FACT_IDS, FACT_ORDER, FOREIGN_KEYS, loaded_schema
+from ledgerline.sources.warehouse import current_version, new_version, point_to
 
 PERIOD = "period"
 
@@ -53,14 +55,25 @@ def prepare_table(source: Mapping[str, DataFrame], table: str) -> DataFrame:
     return _CLEAN[table](out) if table in _CLEAN else out
 
 
-def parent_tables(spark: SparkSession, source: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame]) -> dict:
-    """Parents for the foreign-key checks: cleaned dimensions and the calendar."""
-    parents = {"calendar": calendar_dimension(spark)}
-    for t in ("dimregion", "dimglaccount", "dimwarehouse", "dimsalesrep", "dimcustomer", "dimproduct"):
-        parents[t] = loaded[t] if t in loaded else prepare_table(source, t)
+def parent_tables(
+    spark: SparkSession, source: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame], tables: Iterable[str]
+) -> dict[str, DataFrame]:
+    """The parents that the foreign keys of ``tables`` refer to: cleaned dimensions and the calendar."""
+    parents = {}
+    for child, _, parent, _ in FOREIGN_KEYS:
+        if child in tables and parent not in parents:
+            if parent == "calendar":
+                parents[parent] = calendar_dimension(spark)
+            else:
+                parents[parent] = loaded[parent] if parent in loaded else prepare_table(source, parent)
     return parents
 
 
+def domain_root(target_root: str, domain: str) -> str:
+    """Where the versions of a domain's tables lie."""
+    return f"{target_root.rstrip('/')}/{domain}"
+
+
 def load_domain(
     spark: SparkSession,
     source: Mapping[str, DataFrame],
@@ -70,7 +83,7 @@ def load_domain(
     """Load one domain; returns ``(table_name, rows_read, rows_out, violations, written)``."""
     tables = DOMAINS[domain]
     out = {t: prepare_table(source, t) for t in tables}
-    parents = parent_tables(spark, source, out)
+    parents = parent_tables(spark, source, out, tables)
     stats = []
     for t in tables:
         flagged = flag_violations(out[t], t, parents)
@@ -78,14 +91,18 @@ def load_domain(
         stats.append((t, source[t].count(), s["rows_out"], s["violations"]))
     written = all(v == 0 for _, _, _, v in stats)
     if written:
+        # Readers follow the domain's pointer, which moves once all tables are complete.
+        root = domain_root(target_root, domain)
+        version = new_version(root)
         for t in tables:
-            path = f"{target_root.rstrip('/')}/{t}"
+            path = f"{version}/{t}"
             if t in FACT_IDS:
                 # Rows come out of the id assignment range-sorted by date, so
                 # each task writes few files per month and no extra shuffle runs.
-                out[t].withColumn(PERIOD, period_of(t)).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+                out[t].withColumn(PERIOD, period_of(t)).write.partitionBy(PERIOD).parquet(path)
             else:
-                out[t].write.mode("overwrite").parquet(path)
+                out[t].write.parquet(path)
+        point_to(spark, root, version)
     rows = [(t, r, o, v, written) for t, r, o, v in stats]
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_out bigint, violations bigint, written boolean"
@@ -103,15 +120,19 @@ class LoadedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _version(self, table: str) -> str | None:
+        domain = next(d for d, tables in DOMAINS.items() if table in tables)
+        return current_version(self.spark, domain_root(self.root, domain))
+
     def exists(self, table: str) -> bool:
         """Whether an earlier load wrote this table."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return self._version(table) is not None
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        version = self._version(table)
+        if version is None:
+            raise LookupError(f"table {table!r} has not been loaded")
+        return self.spark.read.parquet(f"{version}/{table}")
 
     def _declared(self, df: DataFrame, table: str) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in loaded_schema(table).fields])

@@ -60,8 +60,8 @@ def select_daily_snapshot(spark: SparkSession, root: str, run_date: str | None =
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One CSV table bound by position to its declared drop schema; bad values fail."""
-    return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(drop_schema(table)).csv(path)
+    """One CSV table bound by position to its declared drop schema; bad values fail and text may hold line breaks."""
+    return spark.read.options(**CSV_OPTIONS, mode="FAILFAST", multiLine=True).schema(drop_schema(table)).csv(path)
 
 
 class CsvDrop:

@@ -17,9 +17,17 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_drop_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One table of a Parquet drop, with its declared drop schema."""
-    return spark.read.schema(drop_schema(table)).parquet(table_path(root, table))
+def read_drop_table(spark: SparkSession, root: str, table: str, omit_missing: bool = False) -> DataFrame:
+    """One table of a Parquet drop, with its declared drop schema.
+
+    Declared columns that the files lack are NULL, or left out with
+    ``omit_missing``, so that a load can give them their defaults.
+    """
+    declared = spark.read.schema(drop_schema(table)).parquet(table_path(root, table))
+    if not omit_missing:
+        return declared
+    present = set(spark.read.parquet(table_path(root, table)).columns)
+    return declared.select(*[c for c in declared.columns if c in present])
 
 
 class Drop:
@@ -29,12 +37,13 @@ class Drop:
     logical scan, so Catalyst can reuse exchanges between branches.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, omit_missing: bool = False):
         self.spark = spark
         self.root = root
+        self.omit_missing = omit_missing
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = read_drop_table(self.spark, self.root, table)
+            self._tables[table] = read_drop_table(self.spark, self.root, table, self.omit_missing)
         return self._tables[table]

@@ -7,7 +7,15 @@ never invents a machine-local folder of its own.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSIONS = "version string, published bigint"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -40,16 +48,51 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_version(root: str) -> str:
+    """A folder under ``root`` that no other run writes to."""
+    return f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
+
+
+def point_to(spark: SparkSession, root: str, version: str) -> None:
+    """Make a completely written version the current one under ``root``.
+
+    One row is appended to a small table of versions. Readers therefore see
+    the old version or the new one, and results that still read an older
+    version keep their files.
+    """
+    row = spark.createDataFrame([(version, time.time_ns())], VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_versions_of_table")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The version that ``root`` points to, or None if nothing was published there."""
+    versions = read_if_present(spark, f"{root.rstrip('/')}/_versions_of_table", VERSIONS)
+    newest = versions.orderBy(F.desc("published"), F.desc("version")).first() if versions is not None else None
+    return newest["version"] if newest else None
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """A Parquet table, or None if its path doesn't exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def publish_table(df: DataFrame, name: str, as_view: bool = True) -> DataFrame:
-    """Rebuild a named table from a DataFrame and return the table as read back.
+    """Write a new version of a named table, make it current and return it as read back.
 
-    The table is written whole (overwrite) as Parquet in the warehouse and
-    also exposed as a temporary view for SQL users. Reading it back cuts
-    the lineage, so later jobs start from the stored table.
+    Earlier versions stay, so results read from them remain valid and several
+    runs can publish the same table at once. The table is also exposed as a
+    temporary view for SQL users. Reading it back cuts the lineage.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    root = table_location(spark, name)
+    path = new_version(root)
+    df.write.parquet(path)
+    point_to(spark, root, path)
     out = spark.read.schema(df.schema).parquet(path)
     if as_view:
         out.createOrReplaceTempView(name)
@@ -57,8 +100,11 @@ def publish_table(df: DataFrame, name: str, as_view: bool = True) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table published earlier, by name."""
-    return spark.read.parquet(table_location(spark, name))
+    """The current version of a table published earlier, by name."""
+    path = current_version(spark, table_location(spark, name))
+    if path is None:
+        raise LookupError(f"no table {name!r} has been published")
+    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, name: str) -> None:

@@ -8,7 +8,7 @@ import uuid
 from builders import D, DEFAULT_DIMS, star, table
 from ledgerline.plans import jobs, kpis
 from ledgerline.sources.schemas import TABLES
-from ledgerline.sources.warehouse import table_location
+from ledgerline.sources.warehouse import read_table, table_location
 
 # Made-up ledger accounts for the cash-flow ratio.
 ACCOUNTS = DEFAULT_DIMS["dimglaccount"] + [
@@ -64,10 +64,10 @@ def test_clean_dimensions_counts_changes_and_is_idempotent(spark):
     out = {r.table_name: r for r in jobs.clean_dimensions(spark, root).collect()}
     c = out["dimcustomer"]
     assert (c.rows_before, c.rows_after, c.rows_changed) == (3, 2, 1)
-    cleaned = f"{table_location(spark, 'clean')}"
     again = f"{root}-again"
     for t in TABLES:
-        src = f"{cleaned}/{t}" if t in ("dimcustomer", "dimproduct", "dimregion", "dimglaccount") else f"{root}/{t}.parquet"
-        spark.read.parquet(src).write.parquet(f"{again}/{t}.parquet")
+        clean = t in ("dimcustomer", "dimproduct", "dimregion", "dimglaccount")
+        rows = read_table(spark, f"clean/{t}") if clean else spark.read.parquet(f"{root}/{t}.parquet")
+        rows.write.parquet(f"{again}/{t}.parquet")
     second = {r.table_name: r for r in jobs.clean_dimensions(spark, again).collect()}
     assert all(r.rows_changed == 0 and r.rows_before == r.rows_after for r in second.values())
