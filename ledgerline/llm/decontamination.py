@@ -108,14 +108,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
     result. Items without an id count as hits but are not listed. Columns
     named like the added ones are replaced.
     """
-    found = contaminated_words(documents.select("doc_id", "text"), benchmark, size).withColumnRenamed("doc_id", "_id")
+    found = contaminated_words(documents.select("doc_id", "text"), benchmark, size).withColumnsRenamed(
+        {"doc_id": "_id", "digest": "_found"})
     base = documents.drop("n_words", "hits", "items").withColumns(
         {"n_words": F.size(_words(F.lower("text"))), "_digest": F.md5("text")})
     return (
-        base.join(found, (F.col("_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        base.join(found, (F.col("_digest") == F.col("_found")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
         .withColumns({"hits": F.coalesce("hits", F.array().cast("array<int>")),
                       "items": F.coalesce("items", F.array().cast("array<string>"))})
-        .drop("_id", "digest", "_digest")
+        .drop("_id", "_found", "_digest")
     )
 
 

@@ -242,7 +242,7 @@ def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, sh
     return distinct.select("id", "digest", "document").join(spans, "id", "left").drop("id")
 
 
-def cut_earlier_passages(documents: DataFrame, window: int = 13) -> DataFrame:
+def cut_earlier_passages(documents: DataFrame, window: int = 13, crowd: int = CROWD) -> DataFrame:
     """Every document, without its text, with ``n_words``, ``n_removed`` and ``kept``: other words joined by a space.
 
     A word is removed if it lies in ``window`` consecutive words that also
@@ -251,8 +251,9 @@ def cut_earlier_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     not affect each other; a row without one loses nothing and affects none.
     Columns named like the added ones are replaced.
     """
-    spans = earlier_spans(documents.select("doc_id", "text"), window)
-    base = documents.drop("n_words", "n_removed", "kept").withColumns({"digest": F.md5("text"), "packed": packed_text("text")}).drop("text")
+    spans = earlier_spans(documents.select("doc_id", "text"), window, crowd).withColumnsRenamed(
+        {"digest": "_digest", "document": "_document", "spans": "_spans"})
+    base = documents.drop("n_words", "n_removed", "kept").withColumns({"_digest": F.md5("text"), "_packed": packed_text("text")}).drop("text")
 
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()
@@ -268,8 +269,8 @@ def cut_earlier_passages(documents: DataFrame, window: int = 13) -> DataFrame:
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    copy = F.coalesce(F.col("doc_id") > F.col("document"), F.lit(False))
-    some = F.when(F.col("doc_id").isNotNull(), F.col("spans"))
-    result = F.pandas_udf(cut, "n_words bigint, n_removed bigint, kept string")("packed", copy, some["begin"], some["end"])
-    return base.join(spans, "digest", "left").withColumn("_r", result).select(
-        *[c for c in base.columns if c not in ("digest", "packed")], "_r.*")
+    copy = F.coalesce(F.col("doc_id") > F.col("_document"), F.lit(False))
+    some = F.when(F.col("doc_id").isNotNull(), F.col("_spans"))
+    result = F.pandas_udf(cut, "n_words bigint, n_removed bigint, kept string")("_packed", copy, some["begin"], some["end"])
+    return base.join(spans, "_digest", "left").withColumn("_r", result).select(
+        *[c for c in base.columns if c not in ("_digest", "_packed")], "_r.*")

@@ -261,7 +261,7 @@ def repeated_stretches(documents: DataFrame, length: int = 200, crowd: int = CRO
     )
 
 
-def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def cut_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Every document, without its text, with ``n_bytes``, ``kept`` (the remaining bytes) and ``spans``.
 
     ``spans`` holds begin and end of each removed run.
@@ -270,9 +270,9 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     all of them. A character may lose some of its bytes. Repeated rows stay;
     columns named like the added ones are replaced.
     """
-    spans = repeated_stretches(documents.select("text"), length)
+    spans = repeated_stretches(documents.select("text"), length, crowd).withColumnRenamed("digest", "_digest")
     packed = documents.drop("n_bytes", "kept", "spans").withColumns({
-        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)), "digest": F.md5("text"), "packed": packed_text("text"),
+        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)), "_digest": F.md5("text"), "_packed": packed_text("text"),
     }).drop("text")
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -286,5 +286,5 @@ def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                 kept.append(whole)
             yield pd.Series(kept)
 
-    return packed.join(spans, "digest", "left").withColumn(
-        "kept", F.pandas_udf(cut, "binary")("packed", "spans.begin", "spans.end")).drop("digest", "packed")
+    return packed.join(spans, "_digest", "left").withColumn(
+        "kept", F.pandas_udf(cut, "binary")("_packed", "spans.begin", "spans.end")).drop("_digest", "_packed")

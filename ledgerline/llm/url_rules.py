@@ -87,7 +87,7 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
 def predicted(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct ``tokens``, the ``label`` of its most confident matching rule, if any matches.
 
-    Ties go to higher support, then more tokens, then the smaller label.
+    Ties go to higher support, then more tokens, then ``allow``.
     """
     index = rules.select(F.col("tokens")[0].alias("t"), F.col("tokens").alias("need"), "label", "confidence",
                          "support")
@@ -97,7 +97,7 @@ def predicted(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
         token_sets.select("tokens", F.explode("tokens").alias("t"))
         .join(index, "t")
         .where(F.size(F.array_except("need", "tokens")) == 0)
-        .groupBy("tokens").agg(best.alias("mined"))
+        .groupBy("tokens").agg(best.alias("_mined"))
     )
 
 
@@ -126,6 +126,6 @@ def filter_urls(
     found = predicted(open_sets, mined).withColumnRenamed("tokens", "_tokens")
     return (
         judged.join(found, "_tokens", "left")
-        .withColumn("verdict", F.coalesce("verdict", "mined", F.lit(default)))
-        .drop("_tokens", "mined")
+        .withColumn("verdict", F.coalesce("verdict", "_mined", F.lit(default)))
+        .drop("_tokens", "_mined")
     )
