@@ -34,6 +34,7 @@ class Settings(NamedTuple):
     store_ratio: float = 1.05
     copies: int = 3
     probe_ratio: float = 1.25
+    least: int = 16
     beam: float = 0.6
     block: int = 8_192
 
@@ -135,6 +136,7 @@ def nearest_neighbours(
                         points = np.hstack([points * (longest / np.linalg.norm(points, axis=1))[:, None], np.zeros((len(part), 1))])
                         found, far = graph.search(points, int(lists * settings.beam) + 8)
                         take = far <= settings.probe_ratio * far[:, :1] + 1e-9
+                        take[:, : settings.least] = True
                     else:
                         found, far = graph.search(lifted(points), 24)
                         take = far <= settings.store_ratio * far[:, :1] + 1e-9
@@ -168,7 +170,7 @@ def nearest_neighbours(
 
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if q.empty or v.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
+            return pd.DataFrame(columns=["query_id", "ids", "scores"], dtype=object)
         v = v.sort_values("vec_id")
         ids, matrix = v.vec_id.to_numpy(), _matrix(v.vector)
         found, scores = [], []
