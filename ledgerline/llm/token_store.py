@@ -14,6 +14,7 @@ Reading one document touches its row group and decompresses one short frame.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,10 @@ from tokenizers import Tokenizer
 STORED = "doc_id bigint, part int, position bigint, n_tokens bigint, dictionary string, frame binary"
 #: Texts encoded at a time, which bounds a task's memory.
 ENCODE_CHARS = 1_000_000
-
-
-CACHED_WORDS = 500_000
+#: Characters of words whose ids a task remembers before it starts afresh.
+CACHED_CHARS = 8_000_000
+#: Letters, then ASCII punctuation other than the apostrophe, which can start an ending such as ``'s``.
+LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class _Encoder:
@@ -44,18 +46,39 @@ class _Encoder:
         self.end = np.array([end_id], "<u4").tobytes()
         self.by_word = by_word
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.chars = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words; letters and the punctuation after them are looked up apart."""
+        cut = []
+        for word in words:
+            found = LETTERS_FIRST.fullmatch(word)
+            if found is None or not found[1].isalpha():
+                cut.append((word, ""))
+            else:
+                cut.append((found[1].lower() if found[1].isascii() else found[1], found[2]))
+        new = {part for pair in cut for part in pair if part not in self.parts}
+        # Lower-case ASCII letters need no normalising or splitting, so the model can take them as they are.
+        plain = [p for p in new if p.isascii() and p.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self.parts.update((p, np.array([t.id for t in tokenize(p)], "<u4").tobytes()) for p in plain)
+        other = list(new.difference(plain))
+        self.parts.update(zip(other, self._ids(other), strict=True))
+        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in zip(words, cut, strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list({w for words in split for w in words if w not in self.words})
-        self.words.update(zip(new, self._ids(new), strict=True))
+        if self.chars > CACHED_CHARS:
+            self.words, self.parts, self.chars = {}, {"": b""}, 0
+        new = list(set().union(*split).difference(self.words))
+        self.chars += sum(map(len, new))
+        self._learn(new)
         known = self.words.__getitem__
         return [b"".join(map(known, words)) + self.end for words in split]
 
@@ -91,7 +114,8 @@ def write_tokens(
     A NULL or empty text holds ``end_id`` alone. Repeated rows are all kept;
     rows with equal ``doc_id`` are ordered by their text's hash, and a NULL
     ``doc_id`` comes first. Other columns are not stored. ``by_word`` is faster
-    and right only for tokenizers that drop white space and never join words.
+    and right only for tokenizers that drop white space, ignore case and never
+    join letters with what surrounds them.
     """
     spark = documents.sparkSession
     content = train_dictionary(documents, _Encoder(tokenizer_json, end_id, by_word), dictionary_sample, dictionary_bytes)
