@@ -13,8 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.corpus import stored
 from ledgerline.llm.hashing import RollingHash
 
+#: Most grams that are counted where they lie; the others are each at most about one row in so many.
+FREQUENT = 1000
+
 
 class Anchors(NamedTuple):
     """``at``: positions; ``gram``: hashes; ``low`` and ``high``: fewest and most symbols that the anchor's own
@@ -59,14 +63,30 @@ def find_anchors(symbols: np.ndarray, sizes: np.ndarray, window: int, gram: int)
     return Anchors(at, grams[at].view("int64"), at - begin[last], at - begin[first], owner[first])
 
 
+def frequent_grams(places: DataFrame) -> DataFrame:
+    """The at most ``FREQUENT`` grams with the most rows in a sample.
+
+    They are counted in another way than the rest, with the same result, so the sample decides only the speed.
+    """
+    counts = places.sample(0.02, seed=1).groupBy("gram").count().where("count >= 50")
+    return counts.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram")
+
+
 def repeated_anchors(anchors: DataFrame, key: str) -> DataFrame:
     """Of rows with ``key`` and arrays ``at`` and ``gram``: for each key, the ``at`` whose gram is found elsewhere too.
 
-    ``crowd`` says of each how many positions share the gram.
+    ``crowd`` says of each how many positions share the gram. Positions of
+    rare grams meet in one task to be counted; those of frequent grams stay
+    where they are, and only their counts travel.
     """
+    places = anchors.select(key, F.explode(F.arrays_zip("at", "gram")).alias("a")).select(key, "a.at", "a.gram")
+    frequent = F.broadcast(stored(frequent_grams(places)))
+    counts = places.join(frequent, "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("crowd"))
+    often = places.join(F.broadcast(counts), "gram")
+    seldom = places.join(frequent, "gram", "left_anti").withColumn("crowd", F.count("*").over(Window.partitionBy("gram")))
+    crowd = F.least("crowd", F.lit((1 << 31) - 1)).cast("int").alias("crowd")
     return (
-        anchors.select(key, F.explode(F.arrays_zip("at", "gram")).alias("a")).select(key, "a.at", "a.gram")
-        .withColumn("crowd", F.count("*").over(Window.partitionBy("gram"))).where("crowd > 1")
-        .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", F.col("crowd").cast("int").alias("crowd")))).alias("a"))
+        seldom.unionByName(often).where("crowd > 1")
+        .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", crowd))).alias("a"))
         .select(key, F.col("a.at").alias("at"), F.col("a.crowd").alias("crowd"))
     )

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language, queries, toxicity
+from ledgerline.llm.anchors import repeated_anchors
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from ledgerline.llm.nearest import nearest_neighbours
@@ -71,6 +72,14 @@ def test_repeated_bytes_equal_brute_force(documents, nothing, crowd):
     assert cut_repeats(nothing, length).count() == 0
 
 
+def test_frequent_and_rare_grams_are_counted_alike(spark):
+    # Gram 0 is at every key, so it is counted where it lies; others occur once or twice.
+    rows = [(k, [0, 7], [0, k // 2 + 1 if k < 10 else k + 100]) for k in range(20_000)]
+    found = repeated_anchors(spark.createDataFrame(rows, "id bigint, at array<int>, gram array<bigint>"), "id")
+    got = {r.id: (r["at"], r.crowd) for r in found.collect()}
+    assert got == {k: ([0, 7], [20_000, 2]) if k < 10 else ([0], [20_000]) for k in range(20_000)}
+
+
 def test_merged_runs_are_in_order_with_shared_prefixes():
     rng = random.Random(1)
     strings = [bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(200)]
