@@ -1,6 +1,7 @@
 """Run one named job from the command line.
 
     python -m ledgerline JOB ROOT [--output PATH] [--cores N]
+    python -m ledgerline daily_load_sales CSV_ROOT --csv [--date YYYYMMDD]
 
 The session is sized from the drop's size (see ``ledgerline.config``). The
 job's result is written as Parquet to ``--output``, or shown when no output
@@ -41,13 +42,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding one <table>.parquet per table")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--cores", type=int, default=8, help="cores the cluster gives this job")
+    parser.add_argument("--csv", action="store_true", help="for daily loads: root holds dated CSV snapshots")
+    parser.add_argument("--date", help="with --csv: the snapshot to load (YYYYMMDD); the newest if not given")
     args = parser.parse_args(argv)
+    if args.csv and not args.job.startswith("daily_load_") or args.date and not args.csv:
+        parser.error("--csv goes with a daily load, and --date with --csv")
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
     for key, value in session_conf(_input_bytes(spark, args.root), args.cores).items():
         if not key.startswith("spark.cleaner."):
             spark.conf.set(key, value)
-    result = getattr(jobs, args.job)(spark, args.root)
+    if args.csv:
+        result = jobs.load_csv_snapshot(spark, args.root, args.job.removeprefix("daily_load_"), args.date)
+    else:
+        result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -29,8 +29,8 @@ def title_case(c: Column | str) -> Column:
     A word is a maximal run of letters and digits in any script; its first
     character is upper-cased (kept as it is when its upper case is several
     letters, as for ß, so cleaning stays idempotent) and the rest
-    lower-cased. Every other character
-    stays as it is, so ``o'brien-lee`` becomes ``O'Brien-Lee``. Spark's own
+    lower-cased, but for İ, whose lower case would split the word the next
+    time. Every other character stays as it is, so ``o'brien-lee`` becomes ``O'Brien-Lee``. Spark's own
     ``initcap`` only splits on white space, which is why this exists.
     NULL stays NULL and an empty string stays empty.
     """
@@ -42,11 +42,14 @@ def title_case(c: Column | str) -> Column:
         up = F.upper(p.substr(1, 1))
         return F.when(F.length(up) == 1, up).otherwise(p.substr(1, 1))
 
+    def lower_rest(rest: Column) -> Column:
+        return F.array_join(F.transform(F.split(rest, "İ"), F.lower), "İ")
+
     capped = F.transform(
         parts,
         lambda p: F.when(
             p.rlike(_STARTS_ALNUM),
-            F.concat(first_upper(p), F.lower(p.substr(2, 1 << 30))),
+            F.concat(first_upper(p), lower_rest(p.substr(2, 1 << 30))),
         ).otherwise(p),
     )
     return F.array_join(capped, "")

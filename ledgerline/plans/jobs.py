@@ -455,6 +455,14 @@ def inventory_turnover_by_warehouse(spark: SparkSession, root: str) -> DataFrame
     return kpis.inventory_turnover_by(star.raw("factsales"), star.inventory, "warehouse")
 
 
+def inventory_turnover_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per region of the warehouses that hold the stock and ship the invoice lines."""
+    star = _star(spark, root)
+    region = star.warehouses.groupBy("warehousekey").agg(F.min("regionkey").alias("regionkey"))
+    located = [df.drop("regionkey").join(region, "warehousekey", "left") for df in (star.raw("factsales"), star.inventory)]
+    return kpis.inventory_turnover_by(*located, "region")
+
+
 def otif_by_customer_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly on-time-in-full rate of order lines per stored customer key."""
     return kpis.otif_by(read_drop_table(spark, root, "factorders"), "month", "customer")
@@ -673,6 +681,11 @@ def daily_load_finance(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "finance", _loaded_root(spark))
 
 
+def load_csv_snapshot(spark: SparkSession, csv_root: str, domain: str, run_date: str | None = None) -> DataFrame:
+    """Like the daily loads, from the CSV snapshot of ``run_date`` (``YYYYMMDD``) or else the newest one."""
+    return loads.load_domain(spark, CsvDrop(spark, csv_root, run_date), domain, _loaded_root(spark))
+
+
 def clean_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned, deduplicated dimensions and count what changed."""
     specs = [

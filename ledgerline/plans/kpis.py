@@ -224,15 +224,16 @@ def sales_target_achievement(
 
 
 def inventory_turnover_by(lines: DataFrame, inventory: DataFrame, by: str = "product") -> DataFrame:
-    """Monthly turnover per product or warehouse: invoice COGS over the mean of per-date stock totals.
+    """Monthly turnover per product, warehouse or region: invoice COGS over the mean of per-date stock totals.
 
     Stock is totalled per key and snapshot date first (over the other
     dimension), then averaged over the month's snapshot dates. COGS comes
     from invoice lines of the same key and month, 0 when there are none.
     """
-    keys = {"product": ("productkey", "product_id"), "warehouse": ("warehousekey", "warehouse_id")}
+    keys = {"product": ("productkey", "product_id"), "warehouse": ("warehousekey", "warehouse_id"),
+            "region": ("regionkey", "region_id")}
     if by not in keys:
-        raise ValueError(f"unknown turnover dimension {by!r}; expected product or warehouse")
+        raise ValueError(f"unknown turnover dimension {by!r}; expected product, warehouse or region")
     key, name = keys[by]
     per_date = inventory.groupBy(key, "datekey").agg(F.sum("inventoryvalue").alias("_total"))
     stock = per_date.groupBy(month_start("datekey").alias("month"), F.col(key).alias(name)).agg(

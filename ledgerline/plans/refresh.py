@@ -73,6 +73,18 @@ STAGING_TESTS: tuple = (
     ("stg_finance_pl", "relationships", ("region_id",), ("stg_region", "region_id")),
     ("stg_finance_pl", "relationships", ("date_id",), ("stg_date", "date_id")),
     ("stg_finance_pl", "accepted_values", ("currency",), ("EUR",)),
+    ("stg_finance_bs", "not_null", ("finance_bs_id", "date_id", "gl_account_id", "region_id", "balance_amount", "currency"), None),
+    ("stg_finance_bs", "unique", ("finance_bs_id",), None),
+    ("stg_finance_bs", "relationships", ("gl_account_id",), ("stg_gl_account", "gl_account_id")),
+    ("stg_finance_bs", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("stg_finance_bs", "relationships", ("date_id",), ("stg_date", "date_id")),
+    ("stg_finance_bs", "accepted_values", ("currency",), ("EUR",)),
+    ("stg_finance_cf", "not_null", ("finance_cf_id", "date_id", "gl_account_id", "region_id", "cash_flow_amount", "currency"), None),
+    ("stg_finance_cf", "unique", ("finance_cf_id",), None),
+    ("stg_finance_cf", "relationships", ("gl_account_id",), ("stg_gl_account", "gl_account_id")),
+    ("stg_finance_cf", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("stg_finance_cf", "relationships", ("date_id",), ("stg_date", "date_id")),
+    ("stg_finance_cf", "accepted_values", ("currency",), ("EUR",)),
 )
 
 MART_TESTS: tuple = (
@@ -93,6 +105,21 @@ MART_TESTS: tuple = (
     ("inventory_stock_age", "unique_combination", ("period_month", "warehouse_id", "product_id"), None),
     ("inventory_turnover", "not_null", ("period_month",), None),
     ("inventory_turnover", "unique_combination", ("period_month", "country_name", "region_name"), None),
+    ("finance_pl_by_period", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("finance_margin_summary", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("finance_cost_breakdown", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("sales_daily_revenue", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("sales_customer_kpis", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("sales_product_performance", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("ops_fulfillment_rate", "relationships", ("region_id",), ("stg_region", "region_id")),
+    ("sales_customer_kpis", "relationships", ("customer_id",), ("stg_customer", "customer_id")),
+    ("sales_product_performance", "relationships", ("product_id",), ("stg_product", "product_id")),
+    ("inventory_stock_age", "relationships", ("warehouse_id",), ("stg_warehouse", "warehouse_id")),
+    ("inventory_stock_age", "relationships", ("product_id",), ("stg_product", "product_id")),
+    ("sales_daily_revenue", "not_null", ("region_id",), None),
+    ("sales_customer_kpis", "not_null", ("customer_id", "region_id"), None),
+    ("sales_product_performance", "not_null", ("region_id", "product_id"), None),
+    ("ops_fulfillment_rate", "not_null", ("region_id",), None),
     ("ml_train_sales_monthly", "not_null", ("ds", "region_id", "y_shipped_qty_1m"), None),
     ("ml_train_inventory_monthly", "not_null", ("ds", "y_avg_inventory_value_1m"), None),
     ("ml_train_profit_monthly", "not_null", ("ds", "region_id", "y_operating_profit_1m"), None),
@@ -190,7 +217,7 @@ def staging_tables(star: Star) -> dict[str, DataFrame]:
     """Every staging model of a star, by name."""
     names = ("stg_date", "stg_region", "stg_customer", "stg_product", "stg_warehouse", "stg_sales_rep",
              "stg_gl_account", "stg_sales", "stg_orders", "stg_sales_target", "stg_inventory",
-             "stg_production", "stg_finance_pl")
+             "stg_production", "stg_finance_pl", "stg_finance_bs", "stg_finance_cf")
     return {n: getattr(star, n) for n in names}
 
 

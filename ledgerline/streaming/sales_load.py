@@ -7,9 +7,9 @@ overwrite: if a batch is replayed after a failure it replaces its own
 earlier attempt, so no line is lost or loaded twice. Lines are appended as
 they arrive, whatever their dates; late lines need no special handling.
 
-Every line gets a ``salesid`` fixed at load time: the batch id in the high
-bits, then the task's partition and the row's position in it. A replayed
-batch reads the same files the same way and so gets the same ids.
+Every line gets a ``salesid`` fixed at load time: ids continue after those of
+the batches before, which a small table beside the data remembers. A finished
+batch is never written again, so its ids never change.
 """
 
 from __future__ import annotations
@@ -19,21 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.schemas import drop_schema
+from ledgerline.sources.warehouse import read_if_present
 
-# Id layout: batch id << 42 | partition << 28 | row position (< 2^28 rows per task).
-_BATCH_SHIFT = 42
-_PART_SHIFT = 28
-_POS_MASK = (1 << _PART_SHIFT) - 1
+FINISHED = "batch bigint, next_id bigint"
 
 
-def _with_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    pos = F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))
-    sid = (
-        F.shiftleft(F.lit(batch_id).cast("bigint"), _BATCH_SHIFT)
-        + F.shiftleft(F.spark_partition_id().cast("bigint"), _PART_SHIFT)
-        + pos
-    )
-    return batch.select(sid.alias("salesid"), *batch.columns)
+def write_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
+    """Write one batch with new ids, unless an earlier attempt finished it."""
+    spark, root = batch.sparkSession, target_dir.rstrip("/")
+    finished = read_if_present(spark, f"{root}/_finished_batches", FINISHED)
+    known = finished.agg(F.max("next_id").alias("next_id"), F.count_if(F.col("batch") == batch_id).alias("done")).first() if finished else None
+    if known and known["done"]:
+        return
+    first = known["next_id"] if known else 0
+    # Ids grow by 2**33 per task, which leaves room for a thousand million tasks over all batches.
+    path = f"{root}/batch={batch_id}"
+    batch.select((F.lit(first).cast("bigint") + F.monotonically_increasing_id()).alias("salesid"), *batch.columns).write.mode(
+        "overwrite").parquet(path)
+    last = spark.read.schema("salesid bigint").parquet(path).agg(F.max("salesid")).first()[0]
+    row = (batch_id, first if last is None else last + 1)
+    spark.createDataFrame([row], FINISHED).coalesce(1).write.mode("append").parquet(f"{root}/_finished_batches")
 
 
 def start_sales_load(
@@ -49,11 +54,8 @@ def start_sales_load(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source_dir)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _with_ids(batch, batch_id).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
-
     return (
-        lines.writeStream.foreachBatch(write_batch)
+        lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from builders import D, DEFAULT_DIMS, star, table
 from ledgerline.plans import jobs, kpis
 from ledgerline.sources.schemas import TABLES
@@ -71,3 +73,12 @@ def test_clean_dimensions_counts_changes_and_is_idempotent(spark):
         rows.write.parquet(f"{again}/{t}.parquet")
     second = {r.table_name: r for r in jobs.clean_dimensions(spark, again).collect()}
     assert all(r.rows_changed == 0 and r.rows_before == r.rows_after for r in second.values())
+
+
+def test_turnover_by_region_follows_the_warehouse(spark, sf0001):
+    by_region = jobs.inventory_turnover_by_region(spark, sf0001)
+    by_warehouse = jobs.inventory_turnover_by_warehouse(spark, sf0001)
+    assert by_region.columns == ["month", "region_id", "avg_inventory_value", "cogs_amount", "turnover"]
+    total = [df.agg(F.sum("cogs_amount")).first()[0] for df in (by_region, by_warehouse)]
+    # A region also counts lines of its warehouses that held no stock in the month.
+    assert total[0] >= total[1] > 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import D, star, table
+from ledgerline.functions.text import title_case
 from ledgerline.operators import cleaning, derive, quality
 from ledgerline.plans import enrich, features, forecast, marts, views
 
@@ -191,3 +192,8 @@ def test_sales_line_measures_round_each_step(spark):
     assert (out[0].discountamount, out[0].netsales, out[0].cogs, out[0].grossmargin) == (
         D("1.50"), D("28.49"), D("14.81"), D("13.68"))
     assert out[1].netsales == D("-28.49")
+
+
+def test_dotted_capital_i_survives_a_second_cleaning(spark):
+    once = spark.createDataFrame([("XİY İZMİR ab",)], "s string").select(title_case("s").alias("s"))
+    assert once.first().s == once.select(title_case("s")).first()[0] == "Xİy İzmİr Ab"

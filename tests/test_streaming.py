@@ -6,7 +6,7 @@ import uuid
 
 from builders import D, table
 from ledgerline.sources.warehouse import checkpoint_root
-from ledgerline.streaming.sales_load import loaded_sales, start_sales_load
+from ledgerline.streaming.sales_load import loaded_sales, start_sales_load, write_batch
 from ledgerline.streaming.service_levels import current_service_levels, service_counts, start_service_levels
 
 
@@ -37,6 +37,19 @@ def test_sales_stream_loads_each_line_once(spark):
     assert expected.exceptAll(out.drop("salesid")).count() == 0
 
 
+def test_ids_stay_distinct_and_a_finished_batch_unchanged(spark):
+    _, target, _ = _workspace(spark)
+    # Made-up lines, spread over many tasks.
+    lines = table(spark, "factsales", [_line(i, 20240105) for i in range(300)])
+    write_batch(lines.repartition(100), 0, target)
+    write_batch(lines.limit(0), 1, target)
+    write_batch(lines.repartition(7), 2, target)
+    before = {(r.salesid, r.invoicenumber) for r in loaded_sales(spark, target).collect()}
+    assert len({i for i, _ in before}) == 600
+    write_batch(lines.repartition(3), 0, target)
+    assert {(r.salesid, r.invoicenumber) for r in loaded_sales(spark, target).collect()} == before
+
+
 def _order(day, region, on_time, in_full, shipped="5"):
     return {"ordernumber": "O", "orderlineno": 1, "orderdatekey": day, "customerkey": 1, "productkey": 1,
             "regionkey": region, "orderedqty": D("5"), "shippedqty": D(shipped) if shipped else None,
