@@ -120,6 +120,15 @@ MART_TESTS: tuple = (
     ("sales_customer_kpis", "not_null", ("customer_id", "region_id"), None),
     ("sales_product_performance", "not_null", ("region_id", "product_id"), None),
     ("ops_fulfillment_rate", "not_null", ("region_id",), None),
+    ("sales_daily_revenue", "not_null", ("year", "month"), None),
+    ("sales_customer_kpis", "not_null", ("year", "month"), None),
+    ("sales_product_performance", "not_null", ("year", "month"), None),
+    ("inventory_stock_age", "not_null", ("year", "month"), None),
+    ("inventory_turnover", "not_null", ("year", "month"), None),
+    ("ops_fulfillment_rate", "not_null", ("year", "month", "warehouse_code"), None),
+    ("finance_pl_by_period", "not_null", ("year", "month"), None),
+    ("finance_cost_breakdown", "not_null", ("year", "month", "cost_category"), None),
+    ("ml_train_inventory_monthly", "not_null", ("country_name", "region_name"), None),
     ("ml_train_sales_monthly", "not_null", ("ds", "region_id", "y_shipped_qty_1m"), None),
     ("ml_train_inventory_monthly", "not_null", ("ds", "y_avg_inventory_value_1m"), None),
     ("ml_train_profit_monthly", "not_null", ("ds", "region_id", "y_operating_profit_1m"), None),
