@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import stored
 from ledgerline.llm.hashing import RollingHash
 
 #: Most grams that are counted where they lie; the others are each at most about one row in so many.
@@ -63,13 +62,14 @@ def find_anchors(symbols: np.ndarray, sizes: np.ndarray, window: int, gram: int)
     return Anchors(at, grams[at].view("int64"), at - begin[last], at - begin[first], owner[first])
 
 
-def frequent_grams(places: DataFrame) -> DataFrame:
-    """The at most ``FREQUENT`` grams with the most rows in a sample.
+def frequent_grams(places: DataFrame) -> dict[int, int]:
+    """Exact counts of the at most ``FREQUENT`` grams with the most rows in a sample.
 
     They are counted in another way than the rest, with the same result, so the sample decides only the speed.
     """
-    counts = places.sample(0.02, seed=1).groupBy("gram").count().where("count >= 50")
-    return counts.orderBy(F.desc("count"), "gram").limit(FREQUENT).select("gram")
+    sampled = places.sample(0.02, seed=1).groupBy("gram").count().where("count >= 50")
+    grams = [r.gram for r in sampled.orderBy(F.desc("count"), "gram").limit(FREQUENT).collect()]
+    return {r.gram: r["count"] for r in places.where(F.col("gram").isin(grams)).groupBy("gram").count().collect()} if grams else {}
 
 
 def repeated_anchors(anchors: DataFrame, key: str) -> DataFrame:
@@ -77,16 +77,19 @@ def repeated_anchors(anchors: DataFrame, key: str) -> DataFrame:
 
     ``crowd`` says of each how many positions share the gram. Positions of
     rare grams meet in one task to be counted; those of frequent grams stay
-    where they are, and only their counts travel.
+    where they are and look up their count in a small table.
     """
     places = anchors.select(key, F.explode(F.arrays_zip("at", "gram")).alias("a")).select(key, "a.at", "a.gram")
-    frequent = F.broadcast(stored(frequent_grams(places)))
-    counts = places.join(frequent, "gram", "left_semi").groupBy("gram").agg(F.count("*").alias("crowd"))
-    often = places.join(F.broadcast(counts), "gram")
-    seldom = places.join(frequent, "gram", "left_anti").withColumn("crowd", F.count("*").over(Window.partitionBy("gram")))
+    counts = frequent_grams(places)
+    gram = F.col("gram")
+    counted = places.where(~gram.isin(list(counts))) if counts else places
+    counted = counted.withColumn("crowd", F.count("*").over(Window.partitionBy("gram")))
+    if counts:
+        table = F.map_from_arrays(F.lit(list(counts)).cast("array<bigint>"), F.lit(list(counts.values())).cast("array<bigint>"))
+        counted = counted.unionByName(places.where(gram.isin(list(counts))).withColumn("crowd", table[gram]))
     crowd = F.least("crowd", F.lit((1 << 31) - 1)).cast("int").alias("crowd")
     return (
-        seldom.unionByName(often).where("crowd > 1")
+        counted.where("crowd > 1")
         .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", crowd))).alias("a"))
         .select(key, F.col("a.at").alias("at"), F.col("a.crowd").alias("crowd"))
     )
