@@ -106,6 +106,17 @@ class SuffixAutomaton:
         return found
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Compressed integers, their bytes grouped by place value so that small numbers take little room."""
+    return zstandard.compress(np.ascontiguousarray(values).view("uint8").reshape(len(values), -1).T.tobytes(), 3)
+
+
+def unpacked_numbers(data: bytes, dtype: str) -> np.ndarray:
+    """The integers of ``packed_numbers``."""
+    planes = np.frombuffer(zstandard.decompress(data), "uint8").reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _contexts(window: int, targets: int, crowd_limit: int):
     """Turns texts with their repeated anchors into the words around each anchor, packed by target task."""
     def entries(text: bytes, key: int, document: int, at: np.ndarray, crowd: np.ndarray) -> Iterator[tuple]:
@@ -130,13 +141,19 @@ def _contexts(window: int, targets: int, crowd_limit: int):
             distinct: dict[bytes, int] = {}
             number = [distinct.setdefault(e[2], len(distinct)) for e in part]
             grams = dict(zip(number, (e[1] for e in part), strict=True))
-            # Words repeat within a run, so their hashes are stored once and referred to by number.
-            vocabulary, places = np.unique(np.frombuffer(b"".join(distinct), "int64"), return_inverse=True)
+            # Words repeat within a run, so their hashes are stored once and referred to by number, frequent ones first.
+            vocabulary, places, uses = np.unique(np.frombuffer(b"".join(distinct), "int64"), return_inverse=True, return_counts=True)
+            order = np.argsort(-uses, kind="stable")
+            rank = np.empty(len(order), "uint32")
+            rank[order] = np.arange(len(order))
+            owners = dict((e[4], e[3]) for e in part)
+            place = {key: i for i, key in enumerate(owners)}
             rows.append({
-                "target": part[0][0], "vocabulary": vocabulary.tobytes(), "wide": len(vocabulary) > 1 << 16,
-                "words": places.astype("uint32" if len(vocabulary) > 1 << 16 else "uint16").tobytes(), "sizes": np.array([len(c) // 8 for c in distinct], "uint16").tobytes(),
+                "target": part[0][0], "vocabulary": vocabulary[order].tobytes(), "words": packed_numbers(rank[places]),
+                "sizes": packed_numbers(np.array([len(c) // 8 for c in distinct], "uint32")),
                 "grams": np.array([grams[i] for i in range(len(distinct))], "int64").tobytes(),
-                "meta": np.array([(i, *e[3:]) for i, e in zip(number, part, strict=True)], "int64").tobytes()})
+                "owners": packed_numbers(np.array([*owners, *owners.values()], "int64")),
+                "members": packed_numbers(np.array([*number, *(place[e[4]] for e in part), *(e[5] for e in part)], "uint32"))})
             begin = end
         return pd.DataFrame(rows)
 
@@ -162,14 +179,13 @@ def _matched(window: int, shard_words: int):
         members = []
         for batch in batches:
             for row in batch.itertuples():
-                cuts = np.cumsum(np.frombuffer(row.sizes, "uint16").astype("int64") * 8).tolist()
-                places = np.frombuffer(row.words, "uint32" if row.wide else "uint16")
-                words = np.frombuffer(row.vocabulary, "int64")[places].tobytes()
+                cuts = np.cumsum(unpacked_numbers(row.sizes, "uint32").astype("int64") * 8).tolist()
+                words = np.frombuffer(row.vocabulary, "int64")[unpacked_numbers(row.words, "uint32")].tobytes()
                 own = [number.setdefault((gram, words[a:b]), len(number))
                        for gram, a, b in zip(np.frombuffer(row.grams, "int64").tolist(), [0, *cuts], cuts, strict=False)]
-                meta = np.frombuffer(row.meta, "int64").reshape(-1, 4).copy()
-                meta[:, 0] = np.array(own)[meta[:, 0]]
-                members.append(meta)
+                keys, documents = unpacked_numbers(row.owners, "int64").reshape(2, -1)
+                context, owner, begin = unpacked_numbers(row.members, "uint32").reshape(3, -1).astype("int64")
+                members.append(np.stack([np.array(own)[context], documents[owner], keys[owner], begin], 1))
         if not members:
             return
         member = np.concatenate(members)
@@ -236,7 +252,7 @@ def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, sh
     joined = packed.join(chosen, "digest").select("id", "document", "packed", "at", "crowd")
     width = partitions(documents.sparkSession)
     contexts = joined.mapInPandas(_contexts(window, width, crowd),
-                                  "target int, vocabulary binary, wide boolean, words binary, sizes binary, grams binary, meta binary")
+                                  "target int, vocabulary binary, words binary, sizes binary, grams binary, owners binary, members binary")
     stretches = contexts.repartition(width, "target").mapInPandas(_matched(window, shard_words), "id bigint, begin int, end int")
     spans = stretches.groupBy("id").agg(united_spans(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     return distinct.select("id", "digest", "document").join(spans, "id", "left").drop("id")
