@@ -4,15 +4,14 @@ Cleaning rewrites spelling column by column; deduplication keeps the lowest
 key per natural key. Both are idempotent, so rerunning the nightly cleaning
 changes nothing.
 
-Deduplication uses an aggregate (``min`` key per natural key) and a join
-back on the key rather than a ranking window: partial aggregation combines
-map-side, so a natural key repeated by a large share of the rows still
-costs one small row per partition before the shuffle.
+Deduplication ranks the rows of each natural key and keeps the first. Spark
+cuts each task's rows to its own first ones before the shuffle, so a natural
+key repeated by a large share of the rows costs little.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import title_case, upper_trim
@@ -62,22 +61,9 @@ def clean_gl_account(dimglaccount: DataFrame) -> DataFrame:
 
 
 def _keep_lowest_key(df: DataFrame, key: str, natural: list[Column], required: Column) -> DataFrame:
-    """Keep the lowest ``key`` per natural key; rows where ``required`` is NULL are kept.
-
-    The natural-key expressions are computed once, aggregated to their lowest
-    key and joined back; a NULL natural key never matches another row.
-    """
-    names = [f"_nk{i}" for i in range(len(natural))]
-    keyed = df.select(F.col(key), *[c.alias(n) for c, n in zip(natural, names)], required.alias("_req"))
-    keep = (
-        keyed.where(F.col("_req").isNotNull())
-        .groupBy(*names)
-        .agg(F.min(key).alias(key))
-        .select(key)
-    )
-    loose = keyed.where(F.col("_req").isNull()).select(key)
-    kept_keys = keep.unionByName(loose)
-    return df.join(kept_keys, on=key, how="left_semi")
+    """Keep the lowest ``key`` per natural key; rows where ``required`` is NULL match nothing and are kept."""
+    same = Window.partitionBy(*natural, F.when(required.isNull(), F.col(key))).orderBy(F.col(key).asc_nulls_last())
+    return df.withColumn("_place", F.rank().over(same)).where("_place = 1").drop("_place")
 
 
 def dedup_customer(clean: DataFrame) -> DataFrame:

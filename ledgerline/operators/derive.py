@@ -175,7 +175,7 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_by: Sequence[str], s
     """
     rest = [c for c in df.columns if c not in order_by and c != id_col]
     order = [F.col(c).asc_nulls_last() for c in (*order_by, *rest)]
-    numbered = global_row_number(df.drop(id_col) if id_col in df.columns else df, order, id_col, start)
+    numbered = global_row_number(df.drop(id_col), order, id_col, start)
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from ledgerline.sources import schemas
+from ledgerline.sources.warehouse import cut_lineage
 
 
 def _stack(df_one_row: DataFrame, labels: Sequence[tuple], names: Sequence[str], value: str) -> DataFrame:
@@ -52,15 +53,6 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str], tab
     )
 
 
-def missing_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Non-NULL child values without a parent key: ``(missing_key, row_count)``."""
-    keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_key")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-    parents = parent.select(F.col(key).alias("_pk"))
-    return keys.join(parents, keys["missing_key"] == parents["_pk"], "left_anti")
-
-
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child values with no parent, per value: ``(column_name, missing_key, row_count)``."""
     return check_relationships_of(child, [(column, parent, key)])
@@ -199,7 +191,7 @@ def check_foreign_keys(children: Mapping[str, DataFrame], parents: Mapping[str,
     table; a relationship whose child table is absent is skipped. Each child
     table is scanned once: its foreign-key columns are unpivoted and counted
     per distinct key, and all relationships meet the parents' keys in one
-    anti-join, so only distinct keys are shuffled.
+    join, so only distinct keys are shuffled.
     """
     rels = [r for r in schemas.FOREIGN_KEYS if r[0] in children]
     by_child: dict[str, list[tuple]] = {}
@@ -227,7 +219,9 @@ def check_foreign_keys(children: Mapping[str, DataFrame], parents: Mapping[str,
         p = parents[name].select(F.lit(name).alias("parent_table"), F.col(key).cast("bigint").alias("key"))
         parent_keys = p if parent_keys is None else parent_keys.unionByName(p)
     orphans = (
-        keyed.join(parent_keys, ["parent_table", "key"], "left_anti")
+        # Spark would push an anti-join below the union and repeat it, with all parents, for every child.
+        keyed.join(parent_keys.withColumn("_known", F.lit(True)), ["parent_table", "key"], "left")
+        .where(F.col("_known").isNull())
         .groupBy("child_table", "child_column")
         .agg(F.sum("rows").alias("_orphans"))
     )
@@ -248,8 +242,8 @@ def flag_violations(
 ) -> DataFrame:
     """Add ``_violation``: the row breaks a declared rule or points to a missing parent.
 
-    Orphan keys are found on distinct keys first; only that small set is
-    joined back to the rows.
+    Orphan keys of all relationships are found first, in one pass over the
+    rows. Only columns that have some are then joined to them.
     """
     flags = [pred for _, _, pred in _rule_terms(df, table)]
     out = df
@@ -258,14 +252,15 @@ def flag_violations(
         dups = out.groupBy(F.col(key).alias("_dk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         out = out.join(dups.select("_dk", F.lit(True).alias("_dup")), out[key] == F.col("_dk"), "left").drop("_dk")
         flags.append(F.col("_dup").isNotNull())
-    for i, (child, col, parent, key) in enumerate(schemas.FOREIGN_KEYS):
-        if child != table or parent not in parents:
-            continue
-        orphan = missing_keys(df, col, parents[parent], key).select(
-            F.col("missing_key").alias(f"_ok{i}"), F.lit(True).alias(f"_orphan{i}")
-        )
-        out = out.join(orphan, out[col] == F.col(f"_ok{i}"), "left").drop(f"_ok{i}")
-        flags.append(F.col(f"_orphan{i}").isNotNull())
+    rels = [(col, parents[parent], key) for child, col, parent, key in schemas.FOREIGN_KEYS
+            if child == table and parent in parents]
+    orphans = cut_lineage(check_relationships_of(df, rels)) if rels else None
+    for row in orphans.select("column_name").distinct().collect() if rels else []:
+        col = row["column_name"]
+        own = orphans.where(F.col("column_name") == col).select(
+            F.col("missing_key").alias("_missing"), F.lit(True).alias(f"_orphan_{col}"))
+        out = out.join(own, out[col] == F.col("_missing"), "left").drop("_missing")
+        flags.append(F.col(f"_orphan_{col}").isNotNull())
     violation = F.lit(False)
     for f in flags:
         violation = violation | F.coalesce(f, F.lit(False))

@@ -267,19 +267,18 @@ PROFIT_MARGIN = ForecastSpec(
 )
 
 
-def _sales_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
+def _sales_features(spark: SparkSession, root: str) -> DataFrame:
     daily = sales_daily_revenue(spark, root)
-    return features.ml_train_sales_monthly(daily, keep_unlabelled)
+    return features.ml_train_sales_monthly(daily)
 
 
-def _inventory_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
-    return features.ml_train_inventory_monthly(inventory_turnover(spark, root), keep_unlabelled)
+def _inventory_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.ml_train_inventory_monthly(inventory_turnover(spark, root))
 
 
-def _profit_features(spark: SparkSession, root: str, keep_unlabelled: bool = False) -> DataFrame:
+def _profit_features(spark: SparkSession, root: str) -> DataFrame:
     return features.ml_train_profit_monthly(
         finance_pl_by_period(spark, root), sales_daily_revenue(spark, root), inventory_turnover(spark, root),
-        keep_unlabelled,
     )
 
 
@@ -336,36 +335,32 @@ def train_profit_margin_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.train_forecast(ml_train_profit_monthly(spark, root), PROFIT_MARGIN, None)
 
 
-def _train(spark: SparkSession, rows: DataFrame, spec: forecast.ForecastSpec) -> str:
-    """Train a model and return its run id, so that later steps use this very model."""
-    run_id = f"{spec.run_name}-{uuid.uuid4().hex}"
-    forecast.train_forecast(rows, spec, forecast.ModelRegistry(spark), run_id=run_id)
-    return run_id
-
-
 def _exports(spark: SparkSession) -> str:
     return table_location(spark, "exports")
 
 
+def _train_and_score(spark: SparkSession, spec: ForecastSpec, features_of, *marts_read: DataFrame) -> DataFrame:
+    """Publish the feature table of the given marts, train on it and score every complete month with that very model."""
+    registry, run_id = forecast.ModelRegistry(spark), f"{spec.run_name}-{uuid.uuid4().hex}"
+    rows = publish_table(features_of(*marts_read), features_of.__name__)
+    forecast.train_forecast(rows, spec, registry, run_id=run_id)
+    every_month = features_of(*marts_read, keep_unlabelled=True)
+    return forecast.score_forecast(every_month, spec, registry, export_root=_exports(spark), run_id=run_id)
+
+
 def score_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Train on these tables, then score every feature-complete month with that model."""
-    run_id = _train(spark, ml_train_sales_monthly(spark, root), SALES)
-    feats = _sales_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, SALES, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
+    return _train_and_score(spark, SALES, features.ml_train_sales_monthly, sales_daily_revenue(spark, root))
 
 
 def score_inventory_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Train on these tables, then score every feature-complete month with that model."""
-    run_id = _train(spark, ml_train_inventory_monthly(spark, root), INVENTORY)
-    feats = _inventory_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, INVENTORY, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
+    return _train_and_score(spark, INVENTORY, features.ml_train_inventory_monthly, inventory_turnover(spark, root))
 
 
 def score_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Train on these tables, then score every feature-complete month with that model."""
-    run_id = _train(spark, ml_train_profit_monthly(spark, root), PROFIT)
-    feats = _profit_features(spark, root, keep_unlabelled=True)
-    return forecast.score_forecast(feats, PROFIT, forecast.ModelRegistry(spark), export_root=_exports(spark), run_id=run_id)
+    return _train_and_score(spark, PROFIT, features.ml_train_profit_monthly, finance_pl_by_period(spark, root), sales_daily_revenue(spark, root), inventory_turnover(spark, root))
 
 
 def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Daily loads: one domain of a drop, validated and then replaced together.
 
 Each domain (sales, operations, finance) is read with declared schemas,
-cleaned and deduplicated where the model requires it, conformed to
-declared types and given reproducible surrogate ids. Every output row is
-then checked against the declared constraints and foreign keys. Only when
-no table of the domain has a violation are all of them written, as a new
+cleaned and deduplicated where the model requires it, and conformed to
+declared types. Every row is then checked against the declared constraints
+and foreign keys. Only when no table of the domain has a violation do facts
+get reproducible surrogate ids and are all tables written, as a new
 version that takes effect at once; otherwise, and when a load stops midway,
 the previous tables stay. Ids depend only on the
 data, so a rerun after a stop writes identical tables.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_dimension
 from ledgerline.operators import cleaning
-from ledgerline.operators.derive import conform_schema, load_fact
+from ledgerline.operators.derive import assign_surrogate_keys, conform_schema
 from ledgerline.operators.quality import flag_violations
 from ledgerline.sources.schemas import FACT_IDS, FACT_ORDER, FOREIGN_KEYS, loaded_schema
 from ledgerline.sources.warehouse import current_version, new_version, point_to
@@ -47,11 +47,10 @@ _CLEAN = {
 
 
 def prepare_table(source: Mapping[str, DataFrame], table: str) -> DataFrame:
-    """A drop table as it will be stored: cleaned, conformed and keyed."""
-    raw = source[table]
+    """A drop table as it will be stored, cleaned and conformed; a fact still lacks its new ids."""
+    out = conform_schema(source[table], table)
     if table in FACT_IDS:
-        return load_fact(raw, table)
-    out = conform_schema(raw, table)
+        return out.drop(FACT_IDS[table])
     return _CLEAN[table](out) if table in _CLEAN else out
 
 
@@ -88,7 +87,8 @@ def load_domain(
     for t in tables:
         flagged = flag_violations(out[t], t, parents)
         s = flagged.agg(F.count(F.lit(1)).alias("rows_out"), F.count_if("_violation").alias("violations")).first()
-        stats.append((t, source[t].count(), s["rows_out"], s["violations"]))
+        # Facts keep all their rows, so only dimensions are counted apart.
+        stats.append((t, s["rows_out"] if t in FACT_IDS else source[t].count(), s["rows_out"], s["violations"]))
     written = all(v == 0 for _, _, _, v in stats)
     if written:
         # Readers follow the domain's pointer, which moves once all tables are complete.
@@ -99,7 +99,8 @@ def load_domain(
             if t in FACT_IDS:
                 # Rows come out of the id assignment range-sorted by date, so
                 # each task writes few files per month and no extra shuffle runs.
-                out[t].withColumn(PERIOD, period_of(t)).write.partitionBy(PERIOD).parquet(path)
+                numbered = assign_surrogate_keys(out[t], FACT_IDS[t], FACT_ORDER[t])
+                numbered.withColumn(PERIOD, period_of(t)).write.partitionBy(PERIOD).parquet(path)
             else:
                 out[t].write.parquet(path)
         point_to(spark, root, version)
