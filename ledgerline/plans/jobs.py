@@ -619,6 +619,12 @@ MARTS = {
 }
 
 
+ENRICHED = (
+    enrich.int_sales_order_lines, enrich.int_orders_lines, enrich.int_inventory_snapshot, enrich.int_production_lines,
+    enrich.int_sales_target, enrich.int_finance_pl_lines, enrich.int_finance_bs_lines, enrich.int_finance_cf_lines,
+)
+
+
 def build_models(star: Star) -> dict[str, DataFrame]:
     """Build and publish every mart and feature table of a star; returns the stored tables."""
     built = {name: publish_table(build(star), name) for name, build in MARTS.items()}
@@ -638,7 +644,13 @@ def build_models(star: Star) -> dict[str, DataFrame]:
 
 
 def transform_and_test_star(star: Star) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Build every mart and feature table of a star, then run and publish every declared test."""
+    """Build every model of a star, then run and publish every declared test.
+
+    Staging models and enriched lines become temporary views, marts and feature tables are stored.
+    """
+    enriched = {build.__name__: build(star) for build in ENRICHED}
+    for name, lines in (refresh.staging_tables(star) | enriched).items():
+        lines.createOrReplaceTempView(name)
     built = build_models(star)
     return built, publish_table(refresh.quality_report(star, built), "quality_report")
 
@@ -650,7 +662,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transform_and_test(spark: SparkSession, root: str) -> DataFrame:
-    """Build every staging view, mart and feature table, then run every declared test."""
+    """Build every staging view, enriched view, mart and feature table, then run every declared test."""
     return transform_and_test_star(_star(spark, root))[1]
 
 

@@ -26,37 +26,24 @@ M38 = "decimal(38,2)"
 def gross_margin_by(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly gross margin % by region, by product and by customer segment, in one result.
 
-    The region and product groupings share one scan: each line is emitted
-    once per grouping and partially aggregated before the shuffle. The
-    segment grouping sums lines per month and customer first, so the join
-    to the (growing) customer dimension sees one row per customer and month.
+    One scan emits each line once per grouping, partially aggregated before
+    the shuffle. Customers get their segment afterwards, so the join to the
+    (growing) customer dimension sees one row per customer and month.
     """
-    costed = lines.where(F.col("cogs").isNotNull())
-    keyed = costed.select(
-        month_start("datekey").alias("month"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("region").alias("dimension"), F.col("regionkey").alias("k")),
-                F.struct(F.lit("product").alias("dimension"), F.col("productkey").alias("k")),
-            )
-        ).alias("g"),
-        "netsales",
-        "cogs",
-    )
-    direct = keyed.groupBy(
-        "month", F.col("g.dimension").alias("dimension"), F.col("g.k").cast("string").alias("dim_value")
-    ).agg(F.sum("netsales").alias("revenue"), F.sum("cogs").alias("cogs"))
-    by_customer = costed.groupBy(month_start("datekey").alias("month"), F.col("customerkey").alias("k")).agg(
-        F.sum("netsales").alias("revenue"), F.sum("cogs").alias("cogs")
+    keys = {"region": "regionkey", "product": "productkey", "segment": "customerkey"}
+    groupings = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(k).cast("bigint").alias("k")) for d, k in keys.items()])
+    sums = (
+        lines.where(F.col("cogs").isNotNull())
+        .select(month_start("datekey").alias("month"), F.explode(groupings).alias("g"), "netsales", "cogs")
+        .groupBy("month", "g.dimension", "g.k").agg(F.sum("netsales").alias("revenue"), F.sum("cogs").alias("cogs"))
     )
-    seg = customers.select(F.col("customerkey").alias("_ck"), "customersegment")
-    segments = (
-        by_customer.join(seg, by_customer["k"] == seg["_ck"], "left")
-        .groupBy("month", F.col("customersegment").alias("dim_value"))
+    segments = customers.select(F.lit("segment").alias("dimension"), F.col("customerkey").cast("bigint").alias("k"), "customersegment")
+    value = F.when(F.col("dimension") == "segment", F.col("customersegment")).otherwise(F.col("k").cast("string"))
+    out = (
+        sums.join(segments, ["dimension", "k"], "left")
+        .groupBy("month", "dimension", value.alias("dim_value"))
         .agg(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
-        .select("month", F.lit("segment").alias("dimension"), "dim_value", "revenue", "cogs")
     )
-    out = direct.unionByName(segments)
     return out.select(
         "month", "dimension", "dim_value",
         F.col("revenue").cast(M28).alias("revenue"),

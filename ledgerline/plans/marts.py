@@ -13,7 +13,10 @@ NULL in both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_from_key, month_key, month_start
@@ -67,30 +70,26 @@ def finance_margin_summary(pl_lines: DataFrame) -> DataFrame:
 
 
 def finance_cost_breakdown(pl_lines: DataFrame) -> DataFrame:
-    """Monthly Cogs and Opex by subcategory with each cost's share of the month's revenue."""
-    lines = pl_lines.withColumn("period_month", month_start("date_id"))
-    costs = (
-        lines.where(F.col("category").isin("Cogs", "Opex"))
-        .groupBy(*_PL_MONTH_KEYS, F.col("category").alias("cost_category"),
-                 F.col("subcategory").alias("cost_subcategory"))
-        .agg(F.sum("amount").cast(M28).alias("cost_amount"))
-    )
-    rev_keys = ["period_month", "region_id", "country_name", "region_name", "city_name"]
-    revenue = (
-        lines.where(F.col("category") == "Revenue")
-        .groupBy(*rev_keys)
-        .agg(F.sum("amount").cast(M28).alias("revenue_amount"))
-        .select(*[F.col(k).alias(f"_r_{k}") for k in rev_keys], "revenue_amount")
+    """Monthly Cogs and Opex by subcategory with each cost's share of the month's revenue.
+
+    Postings are summed once; revenue then comes from the few sums of each
+    region and month. Sums without a full region name have no revenue.
+    """
+    sums = (
+        pl_lines.withColumn("period_month", month_start("date_id"))
+        .where(F.col("category").isin("Revenue", "Cogs", "Opex"))
+        .groupBy(*_PL_MONTH_KEYS, F.col("category").alias("cost_category"), F.col("subcategory").alias("cost_subcategory"))
+        .agg(F.sum("amount").alias("_amount"))
     )
-    cond = [costs[k] == revenue[f"_r_{k}"] for k in rev_keys]
-    joined = costs.join(revenue, cond, "left")
-    return joined.select(
-        *_PL_MONTH_KEYS,
-        "cost_category",
-        "cost_subcategory",
-        "cost_amount",
-        "revenue_amount",
-        ratio("cost_amount", "revenue_amount").alias("cost_pct_of_revenue"),
+    place = ["period_month", "region_id", "country_name", "region_name", "city_name"]
+    revenue = F.sum(F.when(F.col("cost_category") == "Revenue", F.col("_amount"))).over(Window.partitionBy(*place))
+    known = reduce(and_, [F.col(c).isNotNull() for c in place])
+    return (
+        sums.withColumn("revenue_amount", F.when(known, revenue).cast(M28))
+        .where(F.col("cost_category") != "Revenue")
+        .withColumn("cost_amount", F.col("_amount").cast(M28))
+        .select(*_PL_MONTH_KEYS, "cost_category", "cost_subcategory", "cost_amount", "revenue_amount",
+                ratio("cost_amount", "revenue_amount").alias("cost_pct_of_revenue"))
     )
 
 

@@ -33,9 +33,9 @@ def test_top_n_is_cut_before_the_shuffle(spark, sf001):
 
 
 @pytest.mark.parametrize("name,scans", [
-    ("gross_margin_by", {"factsales": 2}),
+    ("gross_margin_by", {"factsales": 1}),
     ("check_foreign_keys", {"factsales": 1, "factorders": 1, "factinventory": 1, "factproduction": 1,
-                            "factsalestarget": 1}),
+                            "factsalestarget": 1, "dimcustomer": 2}),
     ("check_table_constraints", {"factsales": 1, "factorders": 1, "factinventory": 1, "factproduction": 1}),
 ])
 def test_facts_are_scanned_as_designed(spark, sf001, name, scans):
