@@ -19,8 +19,8 @@ from ledgerline.llm.near_duplicates import one_of_each_group
 from ledgerline.llm.pieces import decode_pieces, encode_pieces
 from ledgerline.llm.suffix_dedup import cut_repeats
 
-#: A text is rejected if its most likely language is less likely than this over all its words.
-LEAST_LANGUAGE_SCORE = 0.4
+#: A text is rejected if its words' most likely languages are less likely than this on average.
+LEAST_CERTAINTY = 0.4
 REPEATED_BYTES = 200
 
 
@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Keep texts in a language that the labelled documents teach; fill in a missing ``lang``."""
     model = language.fit(docs, F.lit(True))
     found = language.identify(docs, model)
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

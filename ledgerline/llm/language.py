@@ -151,20 +151,23 @@ def _train(weights, transition, vocabulary, index, lengths, truth, steps) -> Non
 
 
 def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the mean probability of that language over all words of the text.
-
-    A text that is NULL or has no letter gets ``und`` with score 0, and so
-    does every text if the model knows no language. Existing columns of these
-    names are replaced.
+    """Add ``lang_pred``, ``score`` and ``certainty``.
+
+    ``score`` is the mean probability of ``lang_pred`` over all words of the
+    text. ``certainty`` is the mean of each word's largest probability, so it
+    is also high for a text that clearly switches between languages. A text
+    that is NULL or has no letter gets ``und`` with 0 for both, and so does
+    every text if the model knows no language. Existing columns of these names
+    are replaced.
     """
     languages = np.array(model.languages, object)
 
-    def label(texts: list[str | None], cache: dict[str, np.ndarray]) -> tuple[list[str], list[float]]:
+    def label(texts: list[str | None], cache: dict[str, np.ndarray]) -> list[tuple[str, float, float]]:
         chains = [lines_of(t) if t else [] for t in texts]
         words = [w for doc in chains for line in doc for w in line]
-        names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        found = [(UNKNOWN, 0.0, 0.0)] * len(texts)
         if not words or not len(languages):
-            return names, scores
+            return found
         new = list({w for w in words if w not in cache})
         if len(cache) + len(new) > CACHED_WORDS:
             cache.clear()
@@ -176,25 +179,27 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
         belief, _ = posteriors(table, lengths, model.transition)
         sizes = np.array([sum(map(len, doc)) for doc in chains])
         has = np.nonzero(sizes)[0]
-        mean = np.add.reduceat(belief, (np.cumsum(sizes) - sizes)[has]) / sizes[has, None]
-        for i, best, row in zip(has, mean.argmax(1), mean, strict=True):
-            names[i], scores[i] = languages[best], float(min(1.0, row[best]))
-        return names, scores
+        starts = (np.cumsum(sizes) - sizes)[has]
+        mean = np.add.reduceat(belief, starts) / sizes[has, None]
+        sure = np.add.reduceat(belief.max(1), starts) / sizes[has]
+        for i, best, row, certainty in zip(has, mean.argmax(1), mean, sure, strict=True):
+            found[i] = languages[best], float(min(1.0, row[best])), float(min(1.0, certainty))
+        return found
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         cache: dict[str, np.ndarray] = {}
         for texts in batches:
-            names, scores, part, size = [], [], [], 0
+            found, part, size = [], [], 0
             for t in [*texts, None]:
                 part.append(t)
                 size += len(t or "") // 6
                 if size >= CHUNK_WORDS:
-                    a, b = label(part, cache)
-                    names, scores, part, size = names + a, scores + b, [], 0
-            a, b = label(part, cache) if part else ([], [])
-            yield pd.DataFrame({"lang_pred": (names + a)[: len(texts)], "score": (scores + b)[: len(texts)]})
+                    found += label(part, cache)
+                    part, size = [], 0
+            found += label(part, cache)
+            yield pd.DataFrame(found[: len(texts)], columns=["lang_pred", "score", "certainty"])
 
     # So marked, a later filter on the result doesn't make Spark label every text twice.
-    found = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()(text)
+    found = F.pandas_udf(run, "lang_pred string, score double, certainty double").asNondeterministic()(text)
     return documents.withColumn("_found", found).withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+        {name: F.col(f"_found.{name}") for name in ("lang_pred", "score", "certainty")}).drop("_found")

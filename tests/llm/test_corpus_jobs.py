@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import language, queries, toxicity
 from ledgerline.llm.anchors import repeated_anchors
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
@@ -216,6 +217,23 @@ def test_models_do_well_on_held_out_documents(spark, data_dir, documents, nothin
     assert toxicity.score_toxicity(documents, flat).where("score between 0 and 0.5").count() == documents.count()
 
 
+def _sentences(syllables: str, count: int, size: int = 40) -> list[str]:
+    """Made-up texts in an invented language that has only these syllables."""
+    rng = random.Random(syllables)
+    return [" ".join("".join(rng.choices(syllables.split(), k=3)) for _ in range(size)) for _ in range(count)]
+
+
+def test_texts_that_switch_between_languages_are_kept(spark):
+    tongues = {"aa": "ka lo mi", "bb": "shu vre zy", "cc": "ent orf ugg"}
+    rows = [(t, lang) for lang, syllables in tongues.items() for t in _sentences(syllables, 20)]
+    mixed = "\n".join(_sentences(syllables, 21)[-1] for syllables in tongues.values())
+    rows += [(mixed, None), ("ψφ ξθ δω " * 20, None), ("12 34", None)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(61))
+
+
 def test_urls_follow_curated_rules_first(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/", "http://example.com/de/x?y", "http://b.org/fr/#t", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("rule", F.lit("old"))
