@@ -26,6 +26,8 @@ CACHED_WORDS = 300_000
 #: Words labelled together, which bounds a task's memory.
 CHUNK_WORDS = 500_000
 CHAIN_WORDS = 128
+#: A text longer than all its excerpts is learned from by these.
+EXCERPTS, EXCERPT_CHARS = 20, 1_000
 #: Training lines are joined in pairs of different languages this often, so that switches are learned.
 SWITCHED = 0.3
 
@@ -91,16 +93,38 @@ def lines_of(text: str) -> list[list[str]]:
     return chains
 
 
-def fit(documents: DataFrame, usable: Column, sample: int = 600, steps: int = 40) -> Model:
-    """Learn from at most ``sample`` documents with text and ``lang``, the first by a hash of ``doc_id``.
+def excerpts(text: Column) -> Column:
+    """The text, or ``EXCERPTS`` stretches spread evenly over it if they are shorter; each is a line of its own."""
+    step = (F.length(text) - EXCERPT_CHARS) / (EXCERPTS - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)),
+                        lambda i: text.substr((i * step).cast("int") + 1, F.lit(EXCERPT_CHARS)))
+    return F.when(F.length(text) <= EXCERPTS * EXCERPT_CHARS, text).otherwise(F.array_join(parts, "\n"))
+
+
+def draw(documents: DataFrame, usable: Column, each: int) -> pd.DataFrame:
+    """``each`` different texts of every ``lang``, the first by a hash of the text, or all if there are fewer.
+
+    Only texts with a letter count. Long ones are represented by ``excerpts``.
+    """
+    labelled = documents.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("place"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("place").alias("size")).collect()
+    # About twice as many as needed come from the low end of the hashes, so that the first are surely among them.
+    ends = {r.lang: int(2**64 * 2 * each / r.size) - 2**63 for r in sizes if r.size > 2 * each}
+    end = F.lit(2**63 - 1)
+    if ends:
+        end = F.coalesce(F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])[F.col("lang")], end)
+    near = labelled.where(F.col("place") <= end).groupBy("lang", "place").agg(F.first(excerpts(F.col("text"))).alias("text"))
+    return near.toPandas().sort_values(["place", "lang"]).groupby("lang").head(each)
+
+
+def fit(documents: DataFrame, usable: Column, each: int = 150, steps: int = 40) -> Model:
+    """Learn every ``lang`` from at most ``each`` of its texts, see ``draw``.
 
     ``usable`` says which rows may be learned from. Words carry the language
     of their document. Without usable rows the model knows no language.
     """
-    rows = (
-        documents.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") < 100_000))
-        .select("doc_id", "lang", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
-    )
+    rows = draw(documents, usable, each)
     languages = tuple(sorted(rows.lang.unique()))
     if not languages:
         return Model((), np.zeros((1 << BITS, 0), "float32"), np.zeros((0, 0)))

@@ -234,6 +234,19 @@ def test_texts_that_switch_between_languages_are_kept(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(61))
 
 
+def test_rare_languages_and_long_texts_are_learned(spark):
+    common, rare, long = (_sentences(s, 2_000 if s[0] == "k" else 3) for s in ("ka lo mi", "shu vre zy", "ent orf ugg"))
+    rows = [*((t, "aa") for t in common), (rare[0], "bb"), ("12 " * 40_000 + f"{long[0]} " * 400, "cc")]
+    rows += [(rare[0], "bb")] * 5 + [(None, "dd"), ("12", "dd"), ("", "dd")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string")
+    drawn = language.draw(docs, F.lit(True), 150)
+    assert drawn.lang.value_counts().to_dict() == {"aa": 150, "bb": 1, "cc": 1}
+    assert drawn.text.str.len().max() <= 20_019
+    texts = spark.createDataFrame([(common[1],), (rare[1],), (long[1],)], "text string")
+    found = language.identify(texts, language.fit(docs, F.lit(True))).collect()
+    assert [r.lang_pred for r in found] == ["aa", "bb", "cc"]
+
+
 def test_urls_follow_curated_rules_first(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/", "http://example.com/de/x?y", "http://b.org/fr/#t", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("rule", F.lit("old"))
