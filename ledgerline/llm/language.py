@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: A run of letters. Longer runs, as in scripts without spaces, are cut into several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 BITS = 17
 UNKNOWN = "und"
 CACHED_WORDS = 300_000
@@ -42,7 +43,7 @@ class Model(NamedTuple):
 
 def features(word: str) -> list[int]:
     """Hashed features: affixes of up to 3 letters, inner pairs and triples, and the whole word."""
-    w = f"<{word[:40]}>"
+    w = f"<{word}>"
     grams = [w[:3], w[:4], f"{w[-3:]}$", f"{w[-4:]}$", f"={w}", w[:2], f"{w[-2:]}$"]
     grams += [w[i : i + 2] for i in range(1, len(w) - 2)] + [w[i : i + 3] for i in range(1, len(w) - 3)]
     return [zlib.crc32(g.encode()) >> (32 - BITS) for g in grams]
@@ -85,7 +86,7 @@ def posteriors(scores: np.ndarray, lengths: np.ndarray, transition: np.ndarray)
 
 
 def lines_of(text: str) -> list[list[str]]:
-    """Lower-cased words (runs of letters) by line; a longer line continues in another chain after ``CHAIN_WORDS``."""
+    """Lower-cased words by line; a longer line continues in another chain after ``CHAIN_WORDS``."""
     chains = []
     for line in text.lower().split("\n"):
         words = WORD.findall(line)

@@ -239,12 +239,21 @@ def test_rare_languages_and_long_texts_are_learned(spark):
     rows = [*((t, "aa") for t in common), (rare[0], "bb"), ("12 " * 40_000 + f"{long[0]} " * 400, "cc")]
     rows += [(rare[0], "bb")] * 5 + [(None, "dd"), ("12", "dd"), ("", "dd")]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string")
-    drawn = language.draw(docs, F.lit(True), 150)
-    assert drawn.lang.value_counts().to_dict() == {"aa": 150, "bb": 1, "cc": 1}
-    assert drawn.text.str.len().max() <= 20_019
     texts = spark.createDataFrame([(common[1],), (rare[1],), (long[1],)], "text string")
     found = language.identify(texts, language.fit(docs, F.lit(True))).collect()
     assert [r.lang_pred for r in found] == ["aa", "bb", "cc"]
+    drawn = language.draw(docs, F.lit(True), 150)
+    assert drawn.lang.value_counts().to_dict() == {"aa": 150, "bb": 1, "cc": 1}
+    assert drawn.text.str.len().max() <= 20_019
+
+
+def test_runs_of_letters_are_judged_as_a_whole(spark):
+    plain, other = _sentences("ka lo mi", 30), _sentences("shu vre zy", 30)
+    rows = [(i, t, "aa" if i < 30 else "bb") for i, t in enumerate(plain + other)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), F.lit(True))
+    run = (plain[0][:60] + " ".join(other)).replace(" ", "")
+    assert "".join(w for line in language.lines_of(run) for w in line) == run
+    assert language.identify(spark.createDataFrame([(run,)], "text string"), model).first().lang_pred == "bb"
 
 
 def test_urls_follow_curated_rules_first(spark):
