@@ -26,6 +26,11 @@ def _words(lowered: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
+def _folded(text: Column) -> Column:
+    """Lower case with one form of sigma, as the form that Java chooses depends on what surrounds the word."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Distinct (``window`` text, ``n`` words, ``item``) of a table with ``item_id`` and ``text``."""
     words = benchmark.select(F.col("item_id").cast("string").alias("item"), _words(ascii_lower(F.col("text"))).alias("w"))
@@ -68,12 +73,12 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, size: int = 1
     total = sum(lengths.values())
     spans = sorted({(n + 1) // 2 for n in lengths})
     # Full lower-casing finds at least what lower-casing A to Z finds, and is faster; hits are compared exactly below.
-    scan = documents.where(F.col("text").isNotNull()).select("doc_id", "text", _words(F.lower("text")).alias("w"))
+    scan = documents.where(F.col("text").isNotNull()).select("doc_id", "text", _words(_folded(F.col("text"))).alias("w"))
     empty = F.array().cast("array<struct<b:int,h:bigint>>")
     keyed = lambda b: F.transform(_blocks(F.col("w"), b), lambda h: F.struct(F.lit(b).alias("b"), h.alias("h")))
     blocks = F.concat(empty, *[keyed(b) for b in spans])
 
-    known = windows.select(((F.col("n") + 1) / 2).cast("int").alias("b"), "n", F.split(F.lower("window"), " ").alias("w"))
+    known = windows.select(((F.col("n") + 1) / 2).cast("int").alias("b"), "n", F.split(_folded(F.col("window")), " ").alias("w"))
     empty_hash = F.array().cast("array<bigint>")
     every = lambda b: F.transform(F.sequence(F.lit(0), F.col("n") - b),
                                   lambda i: F.xxhash64(*[F.get(F.col("w"), i + k) for k in range(b)]))

@@ -143,6 +143,12 @@ def test_contamination_finds_planted_passages_only(spark, documents, nothing):
     assert find_contamination(documents, benchmark.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_contamination_finds_words_that_end_in_sigma(spark):
+    texts = spark.createDataFrame([(1, "ΛΟΓΟΣ.ΕΝΑΣ.ΜΕΓΑΣ")], "doc_id bigint, text string")
+    found = find_contamination(texts, texts.withColumnRenamed("doc_id", "item_id")).first()
+    assert (found.n_words, found.hits, found["items"]) == (3, [0, 1, 2], ["1"])
+
+
 def test_pieces_round_trip_and_best_score(documents, nothing):
     with open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
