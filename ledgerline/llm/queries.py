@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language, toxicity as toxic_texts
+from ledgerline.llm.centroids import cluster_vectors
 from ledgerline.llm.corpus import read_table, training_rows
+from ledgerline.llm.credentials import find_credentials
 from ledgerline.llm.decontamination import find_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.nearest import nearest_neighbours
+from ledgerline.llm.phrases import collocations
 from ledgerline.llm.pieces import decode_pieces, encode_pieces
 from ledgerline.llm.substring_dedup import cut_earlier_passages
 from ledgerline.llm.suffix_dedup import cut_repeats
@@ -109,3 +112,22 @@ def repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the 13-word passages that earlier documents hold."""
     cut = cut_earlier_passages(read_table(spark, root, "documents").select("doc_id", "text"), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-component vector after three rounds over 16 centroids."""
+    return cluster_vectors(read_table(spark, root, "embeddings"), clusters=16, rounds=3, dims=64, scale=64, seed="1")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words attract each other most."""
+    return collocations(read_table(spark, root, "documents"), longest=3, least=10, absorbed=50, top=2000)
+
+
+def credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many clear secrets of each kind it holds and where all its credentials are."""
+    found = find_credentials(read_table(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.begin.cast("string"), s.end.cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("clear", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed("clear"), 256).alias("base_sha256"), listed("spans").alias("spans"))
