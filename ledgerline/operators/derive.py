@@ -138,7 +138,12 @@ def coerce_nullable_key(c: Column | str) -> Column:
 
 
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
-    """Cast a drop table to its declared types.
+    """A drop table in its declared types, see ``conformed_columns``."""
+    return df.select(*conformed_columns(df, table))
+
+
+def conformed_columns(df: DataFrame, table: str) -> list[Column]:
+    """The columns of a drop table cast to their declared types.
 
     Decimal columns are rounded half away from zero to their declared scale;
     a value too large for its type fails the job. Columns the drop omits
@@ -164,7 +169,13 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
             cols.append(F.round(src, field.dataType.scale).cast(field.dataType).alias(field.name))
         else:
             cols.append(src.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def row_order(df: DataFrame, id_col: str, order_by: Sequence[str]) -> list[Column]:
+    """The order in which rows get their ids: by ``order_by``, then every other column in table order, NULLs last."""
+    rest = [c for c in df.columns if c not in order_by and c != id_col]
+    return [F.col(c).asc_nulls_last() for c in (*order_by, *rest)]
 
 
 def assign_surrogate_keys(df: DataFrame, id_col: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
@@ -173,9 +184,7 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_by: Sequence[str], s
     The numbering is reproducible: the same rows always get the same ids,
     and rows equal in every column get consecutive ids. The id comes first.
     """
-    rest = [c for c in df.columns if c not in order_by and c != id_col]
-    order = [F.col(c).asc_nulls_last() for c in (*order_by, *rest)]
-    numbered = global_row_number(df.drop(id_col), order, id_col, start)
+    numbered = global_row_number(df.drop(id_col), row_order(df, id_col, order_by), id_col, start)
     return numbered.select(id_col, *[c for c in df.columns if c != id_col])
 
 

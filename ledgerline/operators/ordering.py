@@ -6,6 +6,9 @@ which splits even a hot key across tasks, each partition's count is taken,
 and the small table of per-partition offsets is broadcast back. The sorted
 rows are checkpointed first so the counts and the numbering see the very
 same partitioning, even if an executor is lost and work is recomputed.
+
+A table that is written anyway needs no checkpoint: its rows are stored with
+their positions, and the offsets turn these into numbers when it is read.
 """
 
 from __future__ import annotations
@@ -22,13 +25,31 @@ _POS = "_pos"
 _LOW_BITS = (1 << 33) - 1
 
 
-def _sorted_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    ranked = (
+def sorted_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted over all tasks, each with its task's number and its position there."""
+    return (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
-    return cut_lineage(ranked)
+
+
+def _sorted_with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return cut_lineage(sorted_with_position(df, order))
+
+
+def rows_before_each_part(written: DataFrame) -> list[int]:
+    """How many rows come before each task's, of rows stored with their positions; reads only these."""
+    sizes = {r[_PID]: r.n for r in written.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = [0]
+    for part in range(max(sizes, default=0)):
+        before.append(before[-1] + sizes.get(part, 0))
+    return before
+
+
+def number_of_stored_row(before: Sequence[int], start: int = 1) -> Column:
+    """The number 1..n of a row stored with its position, given ``rows_before_each_part``."""
+    return F.get(F.expr(f"array({', '.join(f'{n}L' for n in before)})"), F.col(_PID)) + F.col(_POS) + F.lit(start)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
+from ledgerline.functions.dates import date_from_key
 from ledgerline.sources import schemas
 from ledgerline.sources.warehouse import cut_lineage
 
@@ -235,34 +236,53 @@ def check_foreign_keys(children: Mapping[str, DataFrame], parents: Mapping[str,
     )
 
 
-def flag_violations(
-    df: DataFrame,
-    table: str,
-    parents: Mapping[str, DataFrame],
-) -> DataFrame:
-    """Add ``_violation``: the row breaks a declared rule or points to a missing parent.
+def orphan_keys(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Keys of a table that no parent has, per column; reads only its key columns."""
+    rels = [(col, parents[parent], key) for child, col, parent, key in schemas.FOREIGN_KEYS
+            if child == table and parent in parents and parent != "calendar"]
+    return cut_lineage(check_relationships_of(df, rels)) if rels else None
+
+
+def _with_fault_terms(df: DataFrame, table: str, orphans: DataFrame | None) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """The rows with what their tests need, and (column, test) for every declared rule and relationship.
 
-    Orphan keys of all relationships are found first, in one pass over the
-    rows. Only columns that have some are then joined to them.
+    A date key needs no parent table: any real calendar day will do. Other
+    relationships need a join only where ``orphans`` has keys of that column.
     """
-    flags = [pred for _, _, pred in _rule_terms(df, table)]
-    out = df
+    terms = [(c, test) for c, _, test in _rule_terms(df, table)]
+    terms += [(c, F.col(c).isNotNull() & date_from_key(c).isNull()) for child, c, parent, _ in schemas.FOREIGN_KEYS
+              if child == table and parent == "calendar"]
     if table in schemas.PRIMARY_KEYS:
         key = schemas.PRIMARY_KEYS[table]
-        dups = out.groupBy(F.col(key).alias("_dk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        out = out.join(dups.select("_dk", F.lit(True).alias("_dup")), out[key] == F.col("_dk"), "left").drop("_dk")
-        flags.append(F.col("_dup").isNotNull())
-    rels = [(col, parents[parent], key) for child, col, parent, key in schemas.FOREIGN_KEYS
-            if child == table and parent in parents]
-    orphans = cut_lineage(check_relationships_of(df, rels)) if rels else None
-    for row in orphans.select("column_name").distinct().collect() if rels else []:
+        dups = df.groupBy(F.col(key).alias("_dk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        df = df.join(dups.select("_dk", F.lit(True).alias("_fault_dup")), df[key] == F.col("_dk"), "left").drop("_dk")
+        terms.append((key, F.col("_fault_dup").isNotNull()))
+    for row in orphans.select("column_name").distinct().collect() if orphans is not None else []:
         col = row["column_name"]
         own = orphans.where(F.col("column_name") == col).select(
-            F.col("missing_key").alias("_missing"), F.lit(True).alias(f"_orphan_{col}"))
-        out = out.join(own, out[col] == F.col("_missing"), "left").drop("_missing")
-        flags.append(F.col(f"_orphan_{col}").isNotNull())
+            F.col("missing_key").alias("_missing"), F.lit(True).alias(f"_fault_{col}"))
+        df = df.join(own, df[col] == F.col("_missing"), "left").drop("_missing")
+        terms.append((col, F.col(f"_fault_{col}").isNotNull()))
+    return df, terms
+
+
+def flag_faults(df: DataFrame, table: str, orphans: DataFrame | None) -> DataFrame:
+    """Add ``_violation``: whether the row breaks a declared rule or has a key of ``orphans``."""
+    out, terms = _with_fault_terms(df, table, orphans)
     violation = F.lit(False)
-    for f in flags:
-        violation = violation | F.coalesce(f, F.lit(False))
-    helper = [c for c in out.columns if c.startswith("_orphan") or c == "_dup"]
-    return out.withColumn("_violation", violation).drop(*helper)
+    for _, test in terms:
+        violation = violation | F.coalesce(test, F.lit(False))
+    return out.withColumn("_violation", violation).drop(*[c for c in out.columns if c.startswith("_fault_")])
+
+
+def name_faults(df: DataFrame, table: str, orphans: DataFrame | None) -> DataFrame:
+    """Add ``_reasons``: the columns at fault, each once in alphabetical order, joined by commas; '' for a good row."""
+    out, terms = _with_fault_terms(df, table, orphans)
+    found = F.array_compact(F.array(*[F.when(test, F.lit(c)) for c, test in terms]))
+    reasons = F.array_join(F.array_sort(F.array_distinct(found)), ",")
+    return out.withColumn("_reasons", reasons).drop(*[c for c in out.columns if c.startswith("_fault_")])
+
+
+def flag_violations(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``_violation``: the row breaks a declared rule or points to a missing parent."""
+    return flag_faults(df, table, orphan_keys(df, table, parents))

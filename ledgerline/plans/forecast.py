@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.ordering import global_row_number
-from ledgerline.sources.warehouse import append_table, publish_table, read_if_present, table_location
+from ledgerline.sources.records import append_record, record_table
+from ledgerline.sources.warehouse import publish_table, table_location
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 LABEL_PREFIX = "y_"
@@ -188,13 +189,13 @@ class ModelRegistry:
         return LinearModel(r["target"], list(r["features"]), list(r["coefficients"]), r["intercept"])
 
     def append_run(self, **fields) -> None:
-        row = tuple(fields.get(f.name) for f in T.StructType.fromDDL(_RUN_DDL).fields)
-        append_table(self.spark.createDataFrame([row], T.StructType.fromDDL(_RUN_DDL)).coalesce(1), f"{self.name}/runs")
+        append_record(self.spark, self._runs_log(), fields | {"start_time": fields["start_time"].isoformat()})
+
+    def _runs_log(self) -> str:
+        return table_location(self.spark, f"{self.name}/runs")
 
     def runs(self) -> DataFrame:
-        schema = T.StructType.fromDDL(_RUN_DDL)
-        found = read_if_present(self.spark, table_location(self.spark, f"{self.name}/runs"), schema)
-        return self.spark.createDataFrame([], schema) if found is None else found
+        return record_table(self.spark, self._runs_log(), _RUN_DDL)
 
     def latest_run(self, model_name: str, kind: str = "train"):
         """The newest run of that name by start time; an error if there is none."""

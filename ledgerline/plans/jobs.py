@@ -21,7 +21,7 @@ from ledgerline.plans.forecast import ForecastSpec
 from ledgerline.plans.star import Star
 from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
 from ledgerline.sources.jdbc import jdbc_sink, jdbc_source
-from ledgerline.sources.schemas import TABLES, drop_schema
+from ledgerline.sources.schemas import STATEMENTS, TABLES, drop_schema
 from ledgerline.sources.tables import Drop, read_drop_table
 from ledgerline.sources.warehouse import publish_table, table_location
 
@@ -380,9 +380,26 @@ def gross_margin_by(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operating_cash_flow_ratio(spark: SparkSession, root: str) -> DataFrame:
-    """Quarterly operating cash flow over short-term liabilities by region, from ledger postings."""
+    """Quarterly operating cash flow over short-term liabilities by region."""
     star = _star(spark, root)
-    return kpis.operating_cash_flow_ratio(star.ledger, star.accounts, star.dimdate)
+    return kpis.operating_cash_flow_ratio(star.fact("factfinancecf"), star.fact("factfinancebs"), star.accounts)
+
+
+def cash_tied_up(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cash tied up in receivables and stock, by region."""
+    star = _star(spark, root)
+    return kpis.cash_tied_up(star.fact("factfinancebs"), star.accounts, star.inventory, star.warehouses)
+
+
+def revenue_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year revenue growth per quarter and region by cause: volume, list price, discount or product range."""
+    return kpis.revenue_growth_bridge(read_drop_table(spark, root, "factsales"))
+
+
+def ledger_invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and cost of goods by region in invoices and ledger, with their differences."""
+    star = _star(spark, root)
+    return kpis.ledger_invoice_reconciliation(star.raw("factsales"), star.ledger, star.accounts)
 
 
 def top_customer_revenue_share(spark: SparkSession, root: str) -> DataFrame:
@@ -558,8 +575,12 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Tables of the daily drop proper; the two statement tables come with it and are audited when loaded.
+DAILY = tuple(t for t in TABLES if t not in STATEMENTS)
+
+
 def _drop_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_drop_table(spark, root, t) for t in TABLES}
+    return {t: read_drop_table(spark, root, t) for t in DAILY}
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -596,7 +617,7 @@ def _parents(star: Star) -> dict[str, DataFrame]:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Orphan rows for every fact-to-dimension and dimension-to-region relationship."""
     star = _star(spark, root)
-    children = {t: star.raw(t) for t in TABLES if t != "factfinancepl"}
+    children = {t: star.raw(t) for t in DAILY if t != "factfinancepl"}
     children["factfinancepl"] = star.ledger
     return quality.check_foreign_keys(children, _parents(star))
 
@@ -685,7 +706,13 @@ def daily_load_operations(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_load_finance(spark: SparkSession, root: str) -> DataFrame:
     """Validate the finance domain of the drop and, when it passes, replace its loaded tables."""
-    return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "finance", _loaded_root(spark))
+    return loads.load_domain(spark, Drop(spark, root, omit_missing=True), "finance", _loaded_root(spark),
+                             tables=("dimglaccount", "factfinancepl"))
+
+
+def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load all good rows of the drop, set the others aside and count both by reason."""
+    return loads.load_with_quarantine(spark, Drop(spark, root, omit_missing=True), _loaded_root(spark))
 
 
 def load_csv_snapshot(spark: SparkSession, csv_root: str, domain: str, run_date: str | None = None) -> DataFrame:
@@ -721,7 +748,7 @@ def export_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Export every table as a CSV drop for 2025-12-31 under the warehouse."""
     target = table_location(spark, "exports/daily_drop")
     rows = []
-    for t in TABLES:
+    for t in DAILY:
         df = read_drop_table(spark, root, t)
         rel = export_csv_snapshot(df, target, t, "20251231")
         rows.append((t, rel, df.count()))
@@ -762,11 +789,11 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     drop = Drop(spark, root)
     loaded = loads.LoadedTables(spark, _loaded_root(spark))
     tables: dict[str, DataFrame] = {}
-    for domain, job in (("sales", daily_load_sales), ("operations", daily_load_operations),
-                        ("finance", daily_load_finance)):
+    for domain in loads.DOMAINS:
         kept = all(loaded.exists(t) for t in loads.DOMAINS[domain])
         fallback = "rejected; previous tables kept" if kept else "rejected; models built from the drop"
-        written = record(f"daily_load_{domain}", job(spark, root), "written", fallback)
+        result = loads.load_domain(spark, Drop(spark, root, omit_missing=True), domain, loaded.root)
+        written = record(f"daily_load_{domain}", result, "written", fallback)
         for t in loads.DOMAINS[domain]:
             tables[t] = loaded[t] if written or kept else drop[t]
     for t in TABLES:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_start, week_start, date_from_key
@@ -20,6 +20,7 @@ from ledgerline.operators.ordering import ranked_running_total
 from ledgerline.sources.warehouse import cut_lineage
 
 M28 = "decimal(28,2)"
+M29 = "decimal(29,2)"
 M38 = "decimal(38,2)"
 
 
@@ -297,39 +298,133 @@ def production_efficiency(production: DataFrame) -> DataFrame:
     )
 
 
-def operating_cash_flow_ratio(ledger: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
+def operating_cash_flow_ratio(cash_flows: DataFrame, balances: DataFrame, accounts: DataFrame) -> DataFrame:
     """Quarterly operating cash flow over short-term liabilities, by region.
 
-    Operating cash flow is the quarter's sum of postings to cash-flow
+    Operating cash flow is the quarter's sum of cash-flow postings to
     accounts of category Operating. Short-term liabilities are the absolute
-    balance of Liabilities postings on the quarter's last date with such a
-    posting. Postings without a region form their own group. The ledger is
-    scanned once: postings are summed per day and kind, then per quarter.
+    balance of postings to Liabilities accounts of subcategory Current on the
+    quarter's last date with such a posting. Postings without a region form
+    their own group, and a quarter may have only one of the two. Quarters
+    follow from the date keys; postings without a valid date are left out.
     """
-    acc = accounts.select(F.col("glaccountkey").alias("_gk"), "statementtype", "category")
-    cal = calendar.select(F.col("datekey").alias("_dk"), "year", "quarter")
-    posts = ledger.join(acc, ledger["glaccountkey"] == acc["_gk"]).join(cal, ledger["datekey"] == cal["_dk"])
-    is_ocf = (F.col("statementtype") == "CF") & (F.col("category") == "Operating")
-    is_liab = (F.col("statementtype") == "BS") & (F.col("category") == "Liabilities")
-    per_day = (
-        posts.where(is_ocf | is_liab)
-        .groupBy("year", "quarter", "regionkey", "datekey")
-        .agg(F.sum(F.when(is_ocf, F.col("amount"))).alias("_ocf"),
-             F.sum(F.when(is_liab, F.col("amount"))).alias("_liab"))
+    day = date_from_key("datekey")
+    when = [F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.col("regionkey").alias("region_id")]
+
+    def postings(facts: DataFrame, kept: Column) -> DataFrame:
+        wanted = accounts.where(kept).select("glaccountkey")
+        return facts.join(wanted, "glaccountkey", "left_semi").where(day.isNotNull())
+
+    flows = postings(cash_flows, F.col("category") == "Operating").groupBy(*when).agg(
+        F.sum("cashflowamount").cast(M28).alias("operating_cash_flow"))
+    owed = (
+        postings(balances, (F.col("category") == "Liabilities") & (F.lower(F.trim("subcategory")) == "current"))
+        .groupBy(*when, "datekey").agg(F.sum("balanceamount").alias("balance"))
+        .groupBy("year", "quarter", "region_id")
+        .agg(F.abs(F.max_by("balance", "datekey")).cast(M28).alias("short_term_liabilities"), F.max("datekey").alias("balance_datekey"))
     )
-    liab_date = F.when(F.col("_liab").isNotNull(), F.col("datekey"))
-    quarters = per_day.groupBy("year", "quarter", F.col("regionkey").alias("region_id")).agg(
-        F.sum("_ocf").cast(M28).alias("operating_cash_flow"),
-        F.max_by("_liab", liab_date).alias("_last"),
-        F.max(liab_date).alias("balance_datekey"),
+    return _both_sides(flows, owed, ["year", "quarter", "region_id"]).select(
+        "year", "quarter", "region_id", "operating_cash_flow", "short_term_liabilities", "balance_datekey",
+        ratio("operating_cash_flow", "short_term_liabilities").alias("operating_cash_flow_ratio"),
     )
-    liabilities = F.abs(F.col("_last")).cast(M28)
-    return quarters.select(
-        "year", "quarter", "region_id", "operating_cash_flow",
-        liabilities.alias("short_term_liabilities"),
-        "balance_datekey",
-        ratio("operating_cash_flow", liabilities).alias("operating_cash_flow_ratio"),
+
+
+def _both_sides(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of two tables with one row per key side by side; NULL keys match, and a missing side is NULL."""
+    own = lambda df: [c for c in df.columns if c not in keys]
+    padded = a.unionByName(b, allowMissingColumns=True)
+    return padded.groupBy(*keys).agg(*[F.max(c).alias(c) for c in (*own(a), *own(b))])
+
+
+def cash_tied_up(balances: DataFrame, accounts: DataFrame, inventory: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Cash tied up in receivables and stock at the end of each month, by region.
+
+    Receivables are a region's balance on its latest date in the month with
+    postings to an account named Receivables. Stock is valued at the latest
+    count in the month of each product and warehouse, in the warehouse's
+    region. Nothing is carried over from earlier months.
+    """
+    month = month_start("datekey").alias("month")
+    named = accounts.where(F.lower(F.trim("glaccountname")) == "receivables").select("glaccountkey")
+    receivables = (
+        balances.join(named, "glaccountkey", "left_semi")
+        .groupBy(month, F.col("regionkey").alias("region_id"), "datekey").agg(F.sum("balanceamount").alias("balance"))
+        .groupBy("month", "region_id").agg(F.max_by("balance", "datekey").alias("receivables"))
+    )
+    region = warehouses.groupBy("warehousekey").agg(F.min("regionkey").alias("region_id"))
+    stock = (
+        inventory.groupBy(month, "productkey", "warehousekey", "datekey").agg(F.sum("inventoryvalue").alias("value"))
+        .groupBy("month", "productkey", "warehousekey").agg(F.max_by("value", "datekey").alias("value"))
+        .groupBy("month", "warehousekey").agg(F.sum("value").alias("value"))
+        .join(region, "warehousekey", "left").groupBy("month", "region_id").agg(F.sum("value").alias("inventory_value"))
+    )
+    both = _both_sides(receivables, stock, ["month", "region_id"])
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(M28)
+    return both.select("month", "region_id", amount("receivables").alias("receivables"), amount("inventory_value").alias("inventory_value"),
+                       (amount("receivables") + amount("inventory_value")).cast(M29).alias("tied_up"))
+
+
+def ledger_invoice_reconciliation(lines: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly revenue and cost of goods in invoices and ledger, by region, with what the ledger has more.
+
+    A region or month that only one side knows is kept, with 0 for the other.
+    """
+    month = month_start("datekey").alias("month")
+    invoices = lines.groupBy(month, F.col("regionkey").alias("region_id")).agg(
+        F.sum("netsales").alias("invoice_revenue"), F.sum("cogs").alias("invoice_cogs"))
+    kinds = accounts.where(F.col("category").isin("Revenue", "Cogs")).select("glaccountkey", "category")
+    of = lambda kind: F.sum(F.when(F.col("category") == kind, F.col("amount")))
+    posted = ledger.join(kinds, "glaccountkey").groupBy(month, F.col("regionkey").alias("region_id")).agg(
+        of("Revenue").alias("ledger_revenue"), F.abs(of("Cogs")).alias("ledger_cogs"))
+    both = _both_sides(invoices, posted, ["month", "region_id"])
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(M28)
+    columns = []
+    for kind in ("revenue", "cogs"):
+        own, other = amount(f"invoice_{kind}"), amount(f"ledger_{kind}")
+        columns += [own.alias(f"invoice_{kind}"), other.alias(f"ledger_{kind}"), (other - own).cast(M29).alias(f"{kind}_difference")]
+    return both.select("month", "region_id", *columns)
+
+
+def revenue_growth_bridge(lines: DataFrame) -> DataFrame:
+    """Year-on-year revenue growth per quarter and region, split into volume, list price, discount and product range.
+
+    Each product's change is explained by its quantity at last year's revenue
+    a piece, then by its mean list price, then by what discounts took off.
+    Products without lines in both quarters, or without last year's quantity
+    or list value, make up the range effect. The four effects add up to the growth.
+    """
+    quarter = F.trunc(date_from_key("datekey"), "quarter")
+    sums = (
+        lines.where(F.col("netsales").isNotNull() & F.col("listprice").isNotNull())
+        .groupBy(quarter.alias("quarter"), F.col("regionkey").alias("region_id"), "productkey")
+        .agg(F.sum("quantity").alias("q"), F.sum((F.col("listprice") * F.col("quantity")).cast("decimal(38,6)")).alias("l"), F.sum("netsales").alias("n"))
+        .where(F.col("quarter").isNotNull())
+    )
+    # Every sum serves its own quarter and, as last year's, the one a year later.
+    own, none = F.struct("q", "l", "n"), F.lit(None).cast("struct<q:decimal(28,2),l:decimal(38,6),n:decimal(28,2)>")
+    seen = F.explode(F.array(
+        F.struct(F.col("quarter"), own.alias("now"), none.alias("then")),
+        F.struct(F.add_months("quarter", 12).alias("quarter"), none.alias("now"), own.alias("then")),
+    ))
+    pairs = sums.select("region_id", "productkey", seen.alias("s")).select("region_id", "productkey", "s.*").groupBy(
+        "quarter", "region_id", "productkey").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+
+    double = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("double")
+    Q, L, N, q, l, n = (double(f"{side}.{c}") for side in ("now", "then") for c in "qln")
+    compared = F.col("now").isNotNull() & F.col("then").isNotNull() & (q != 0) & (l != 0)
+    growth, worth = Q / F.nullif(q, F.lit(0.0)), n / F.nullif(l, F.lit(0.0))
+    total = lambda effect, where=compared: F.coalesce(F.sum(F.when(where, effect)), F.lit(0.0))
+    revenue = lambda side: F.coalesce(F.sum(f"{side}.n"), F.lit(0)).cast(M28)
+    bridge = pairs.groupBy("quarter", "region_id").agg(
+        revenue("then").alias("prior_revenue"), revenue("now").alias("revenue"),
+        total(n * (growth - 1)).alias("volume_effect"), total((L - l * growth) * worth).alias("price_effect"),
+        total(N - L * worth).alias("discount_effect"), total(N - n, ~compared).alias("range_effect"),
+        F.max(F.when(F.col("now").isNotNull(), F.col("quarter"))).alias("_sold"),
     )
+    # One row per quarter and region is left here, few enough for one task.
+    everywhere = Window.partitionBy(F.lit(0))
+    first, last = F.add_months(F.min("_sold").over(everywhere), 12), F.max("_sold").over(everywhere)
+    return bridge.withColumn("_inside", F.col("quarter").between(first, last)).where("_inside").drop("_sold", "_inside")
 
 
 def forecast_vs_actual(predictions: DataFrame, monthly: DataFrame) -> DataFrame:

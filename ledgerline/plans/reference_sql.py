@@ -779,6 +779,60 @@ def enriched_sql() -> dict[str, tuple[str, str]]:
     }
 
 
+CASH_TIED_UP = """
+WITH posts AS (
+  SELECT date_trunc('month', strptime(CAST(b.datekey AS VARCHAR), '%Y%m%d'))::DATE AS month, b.datekey,
+         CAST(TRY_CAST(trim(b.regionkey) AS DOUBLE) AS BIGINT) AS region_id, b.balanceamount
+  FROM factfinancebs b JOIN dimglaccount a USING (glaccountkey) WHERE lower(trim(a.glaccountname)) = 'receivables'),
+latest AS (SELECT *, max(datekey) OVER (PARTITION BY month, region_id) AS last FROM posts),
+receivables AS (SELECT month, region_id, sum(balanceamount) AS amount FROM latest WHERE datekey = last GROUP BY ALL),
+counts AS (
+  SELECT date_trunc('month', strptime(CAST(datekey AS VARCHAR), '%Y%m%d'))::DATE AS month, datekey, productkey, warehousekey,
+         CAST(round(CAST(inventoryvalue AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount FROM factinventory),
+newest AS (SELECT *, max(datekey) OVER (PARTITION BY month, productkey, warehousekey) AS last FROM counts),
+stock AS (
+  SELECT month, w.regionkey AS region_id, sum(amount) AS amount
+  FROM newest LEFT JOIN dimwarehouse w USING (warehousekey) WHERE datekey = last GROUP BY ALL)
+SELECT month, region_id, sum(r) AS receivables, sum(s) AS inventory_value, sum(r) + sum(s) AS tied_up
+FROM (SELECT month, region_id, amount AS r, 0 AS s FROM receivables UNION ALL SELECT month, region_id, 0, coalesce(amount, 0) FROM stock)
+GROUP BY ALL"""
+
+LEDGER_INVOICE_RECONCILIATION = """
+WITH invoices AS (
+  SELECT date_trunc('month', strptime(CAST(datekey AS VARCHAR), '%Y%m%d'))::DATE AS month, regionkey AS region_id,
+         sum(netsales) AS ir, sum(cogs) AS ic FROM factsales GROUP BY ALL),
+ledger AS (
+  SELECT date_trunc('month', strptime(CAST(datekey AS VARCHAR), '%Y%m%d'))::DATE AS month,
+         CAST(TRY_CAST(trim(regionkey) AS DOUBLE) AS BIGINT) AS region_id,
+         sum(amount) FILTER (lower(trim(category)) = 'revenue') AS lr, abs(sum(amount) FILTER (lower(trim(category)) = 'cogs')) AS lc
+  FROM factfinancepl JOIN dimglaccount USING (glaccountkey)
+  WHERE lower(trim(category)) IN ('revenue', 'cogs') GROUP BY ALL),
+sides AS (SELECT month, region_id, ir, 0 AS lr, ic, 0 AS lc FROM invoices UNION ALL SELECT month, region_id, 0, lr, 0, lc FROM ledger),
+sums AS (SELECT month, region_id, coalesce(sum(ir), 0) AS ir, coalesce(sum(lr), 0) AS lr, coalesce(sum(ic), 0) AS ic, coalesce(sum(lc), 0) AS lc
+         FROM sides GROUP BY ALL)
+SELECT month, region_id, ir AS invoice_revenue, lr AS ledger_revenue, lr - ir AS revenue_difference,
+       ic AS invoice_cogs, lc AS ledger_cogs, lc - ic AS cogs_difference FROM sums"""
+
+REVENUE_GROWTH_BRIDGE = """
+WITH sums AS (
+  SELECT date_trunc('quarter', strptime(CAST(datekey AS VARCHAR), '%Y%m%d'))::DATE AS quarter, regionkey AS region_id, productkey,
+         CAST(sum(quantity) AS DOUBLE) AS q, CAST(sum(listprice * quantity) AS DOUBLE) AS l, CAST(sum(netsales) AS DOUBLE) AS n
+  FROM factsales WHERE netsales IS NOT NULL AND listprice IS NOT NULL GROUP BY ALL),
+before AS (SELECT (quarter + INTERVAL 1 YEAR)::DATE AS quarter, region_id, productkey, q, l, n FROM sums),
+pairs AS (
+  SELECT coalesce(a.quarter, b.quarter) AS quarter, coalesce(a.region_id, b.region_id) AS region_id,
+         a.q AS q1, a.l AS l1, coalesce(a.n, 0) AS n1, b.q AS q0, b.l AS l0, coalesce(b.n, 0) AS n0,
+         coalesce(a.n IS NOT NULL AND b.n IS NOT NULL AND b.q <> 0 AND b.l <> 0, FALSE) AS compared
+  FROM sums a FULL JOIN before b
+  ON a.quarter = b.quarter AND a.region_id IS NOT DISTINCT FROM b.region_id AND a.productkey = b.productkey)
+SELECT quarter, region_id, sum(n0) AS prior_revenue, sum(n1) AS revenue,
+       coalesce(sum(n0 * (q1 / q0 - 1)) FILTER (compared), 0) AS volume_effect,
+       coalesce(sum((l1 - l0 * q1 / q0) * n0 / l0) FILTER (compared), 0) AS price_effect,
+       coalesce(sum(n1 - l1 * n0 / l0) FILTER (compared), 0) AS discount_effect,
+       coalesce(sum(n1 - n0) FILTER (NOT compared), 0) AS range_effect
+FROM pairs WHERE quarter BETWEEN (SELECT min(quarter) FROM before) AND (SELECT max(quarter) FROM sums) GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name, for every job whose result plain SQL states exactly."""
     return {
@@ -840,4 +894,7 @@ def reference_sql() -> dict[str, str]:
         "discount_margin_impact_by_customer": DISCOUNT_MARGIN_IMPACT_BY_CUSTOMER,
         "top_customer_revenue_share_by_region": TOP_CUSTOMER_REVENUE_SHARE_BY_REGION,
         "executive_kpis": EXECUTIVE_KPIS,
+        "cash_tied_up": CASH_TIED_UP,
+        "ledger_invoice_reconciliation": LEDGER_INVOICE_RECONCILIATION,
+        "revenue_growth_bridge": REVENUE_GROWTH_BRIDGE,
     }

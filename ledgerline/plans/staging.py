@@ -221,28 +221,28 @@ def stg_production(factproduction: DataFrame) -> DataFrame:
     )
 
 
-def _stg_ledger(postings: DataFrame, id_name: str, amount_name: str) -> DataFrame:
+def _stg_ledger(postings: DataFrame, own_id: str, id_name: str, amount: str, amount_name: str) -> DataFrame:
     """Ledger postings with an integer region; postings without a region are dropped."""
     return postings.where(F.col("regionkey").isNotNull()).select(
-        _row_id(postings, "financeplid").alias(id_name),
+        _row_id(postings, own_id).alias(id_name),
         F.col("datekey").alias("date_id"),
         F.col("glaccountkey").alias("gl_account_id"),
         F.col("regionkey").alias("region_id"),
-        F.col("amount").alias(amount_name),
+        F.col(amount).alias(amount_name),
         F.col("currency"),
     )
 
 
 def stg_finance_pl(factfinancepl: DataFrame) -> DataFrame:
-    """Conformed ledger postings (region keys already repaired), regional ones only."""
-    return _stg_ledger(factfinancepl, "finance_pl_id", "amount")
+    """Conformed profit-and-loss postings (region keys already repaired), regional ones only."""
+    return _stg_ledger(factfinancepl, "financeplid", "finance_pl_id", "amount", "amount")
 
 
-def stg_finance_bs(postings: DataFrame) -> DataFrame:
-    """Balance-sheet postings (rows of accounts with statement type BS), regional ones only."""
-    return _stg_ledger(postings, "finance_bs_id", "balance_amount")
+def stg_finance_bs(factfinancebs: DataFrame) -> DataFrame:
+    """Conformed balance-sheet postings, regional ones only."""
+    return _stg_ledger(factfinancebs, "financebsid", "finance_bs_id", "balanceamount", "balance_amount")
 
 
-def stg_finance_cf(postings: DataFrame) -> DataFrame:
-    """Cash-flow postings (rows of accounts with statement type CF), regional ones only."""
-    return _stg_ledger(postings, "finance_cf_id", "cash_flow_amount")
+def stg_finance_cf(factfinancecf: DataFrame) -> DataFrame:
+    """Conformed cash-flow postings, regional ones only."""
+    return _stg_ledger(factfinancecf, "financecfid", "finance_cf_id", "cashflowamount", "cash_flow_amount")

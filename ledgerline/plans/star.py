@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import CALENDAR_END, CALENDAR_START, calendar_dimension
 from ledgerline.operators import cleaning
@@ -89,11 +88,6 @@ class Star:
         """Every ledger posting with its region key repaired to an integer."""
         return self.fact("factfinancepl")
 
-    def ledger_of(self, statement: str) -> DataFrame:
-        """Postings to accounts of one statement type (PL, BS or CF) after cleaning."""
-        acc = self.accounts.where(F.col("statementtype") == statement).select("glaccountkey")
-        return self.ledger.join(acc, "glaccountkey", "left_semi")
-
     # Staging ---------------------------------------------------------------
 
     @cached_property
@@ -150,8 +144,8 @@ class Star:
 
     @cached_property
     def stg_finance_bs(self) -> DataFrame:
-        return staging.stg_finance_bs(self.ledger_of("BS"))
+        return staging.stg_finance_bs(self.fact("factfinancebs"))
 
     @cached_property
     def stg_finance_cf(self) -> DataFrame:
-        return staging.stg_finance_cf(self.ledger_of("CF"))
+        return staging.stg_finance_cf(self.fact("factfinancecf"))

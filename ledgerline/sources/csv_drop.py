@@ -14,9 +14,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.records import file_system
 from ledgerline.sources.schemas import DIMENSIONS, drop_schema
 
 _DATE = re.compile(r"^\d{8}$")
+PART_ROWS = 1_000_000
 # Header row, doubled quotes inside quoted fields, and blanks kept as data
 # (Spark's writer trims them unless told otherwise).
 CSV_OPTIONS = {
@@ -28,12 +30,6 @@ CSV_OPTIONS = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def select_daily_snapshot(spark: SparkSession, root: str, run_date: str | None = None) -> str:
     """Folder of the daily snapshot to load.
 
@@ -42,14 +38,14 @@ def select_daily_snapshot(spark: SparkSession, root: str, run_date: str | None =
     or when there is no candidate.
     """
     daily = f"{root.rstrip('/')}/daily"
-    fs, path = _fs(spark, daily)
+    fs, path = file_system(spark, daily)
     if not fs.exists(path):
         raise FileNotFoundError(f"no daily folder under {root}")
     if run_date is not None:
         if not _DATE.match(run_date):
             raise ValueError(f"run date must be 8 digits YYYYMMDD, got {run_date!r}")
         chosen = f"{daily}/{run_date}"
-        if not fs.exists(_fs(spark, chosen)[1]):
+        if not fs.exists(file_system(spark, chosen)[1]):
             raise FileNotFoundError(f"no snapshot folder {chosen}")
         return chosen
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
@@ -88,10 +84,12 @@ def export_csv_snapshot(df: DataFrame, root: str, table: str, run_date: str) ->
 
     Dimensions go to the root, facts under ``daily/<run_date>``. The output
     is a folder of parts with a header each, readable by ``read_csv_table``.
+    Text may hold line breaks, so a reader can't split a file; parts of at
+    most ``PART_ROWS`` rows keep large tables readable in parallel.
     """
     if not _DATE.match(run_date):
         raise ValueError(f"run date must be 8 digits YYYYMMDD, got {run_date!r}")
     rel = f"{table}.csv" if table in DIMENSIONS else f"daily/{run_date}/{table}.csv"
     cols = [F.col(f.name) for f in drop_schema(table).fields]
-    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/{rel}")
+    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=PART_ROWS).csv(f"{root.rstrip('/')}/{rel}")
     return rel

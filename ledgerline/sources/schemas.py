@@ -27,8 +27,12 @@ FACTS = (
     "factproduction",
     "factsalestarget",
     "factfinancepl",
+    "factfinancebs",
+    "factfinancecf",
 )
 TABLES = DIMENSIONS + FACTS
+#: Facts behind the balance sheet and the cash-flow statement.
+STATEMENTS = ("factfinancebs", "factfinancecf")
 
 _DROP_DDL = {
     "dimregion": "regionkey bigint, countrycode string, countryname string, regionname string, cityname string",
@@ -57,6 +61,8 @@ _DROP_DDL = {
     "factsalestarget": "datekey int, regionkey bigint, salesrepkey bigint, productkey bigint, "
     "targetrevenue decimal(18,2), targetquantity decimal(18,2)",
     "factfinancepl": "datekey int, glaccountkey bigint, regionkey string, amount decimal(18,2), currency string",
+    "factfinancebs": "datekey int, glaccountkey bigint, regionkey string, balanceamount decimal(18,2), currency string",
+    "factfinancecf": "datekey int, glaccountkey bigint, regionkey string, cashflowamount decimal(18,2), currency string",
 }
 
 # Surrogate id column of each fact and the declared types after the load.
@@ -67,6 +73,8 @@ FACT_IDS = {
     "factproduction": "productionid",
     "factsalestarget": "salestargetid",
     "factfinancepl": "financeplid",
+    "factfinancebs": "financebsid",
+    "factfinancecf": "financecfid",
 }
 
 _LOADED_OVERRIDES = {
@@ -74,6 +82,8 @@ _LOADED_OVERRIDES = {
     "inboundqty decimal(18,2), outboundqty decimal(18,2), closingqty decimal(18,2), "
     "inventoryvalue decimal(18,2), averageagedays decimal(10,2), provisionamount decimal(18,2)",
     "factfinancepl": "datekey int, glaccountkey bigint, regionkey bigint, amount decimal(18,2), currency string",
+    "factfinancebs": "datekey int, glaccountkey bigint, regionkey bigint, balanceamount decimal(18,2), currency string",
+    "factfinancecf": "datekey int, glaccountkey bigint, regionkey bigint, cashflowamount decimal(18,2), currency string",
 }
 
 # Natural keys of the fact drops, used to number rows reproducibly.
@@ -84,6 +94,8 @@ FACT_ORDER = {
     "factproduction": ("datekey", "productkey", "warehousekey"),
     "factsalestarget": ("datekey", "regionkey", "salesrepkey", "productkey"),
     "factfinancepl": ("datekey", "glaccountkey", "regionkey"),
+    "factfinancebs": ("datekey", "glaccountkey", "regionkey"),
+    "factfinancecf": ("datekey", "glaccountkey", "regionkey"),
 }
 
 # Defaults the declared tables give to omitted columns.
@@ -120,6 +132,8 @@ NOT_NULL = {
     "factproduction": ("datekey", "productkey"),
     "factsalestarget": ("datekey",),
     "factfinancepl": ("datekey", "glaccountkey", "amount"),
+    "factfinancebs": ("datekey", "glaccountkey", "balanceamount"),
+    "factfinancecf": ("datekey", "glaccountkey", "cashflowamount"),
 }
 
 # Maximum text length in characters; text columns not listed allow 100.
@@ -192,6 +206,12 @@ FOREIGN_KEYS = (
     ("factfinancepl", "glaccountkey", "dimglaccount", "glaccountkey"),
     ("factfinancepl", "regionkey", "dimregion", "regionkey"),
     ("factfinancepl", "datekey", "calendar", "datekey"),
+    ("factfinancebs", "glaccountkey", "dimglaccount", "glaccountkey"),
+    ("factfinancebs", "regionkey", "dimregion", "regionkey"),
+    ("factfinancebs", "datekey", "calendar", "datekey"),
+    ("factfinancecf", "glaccountkey", "dimglaccount", "glaccountkey"),
+    ("factfinancecf", "regionkey", "dimregion", "regionkey"),
+    ("factfinancecf", "datekey", "calendar", "datekey"),
     ("dimcustomer", "regionkey", "dimregion", "regionkey"),
     ("dimwarehouse", "regionkey", "dimregion", "regionkey"),
     ("dimsalesrep", "regionkey", "dimregion", "regionkey"),

@@ -10,12 +10,9 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-VERSIONS = "version string, published bigint"
+from ledgerline.sources.records import append_record, file_system, records_newest_first
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -48,51 +45,74 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Versions that this process wrote, with their time: the only ones it ever deletes.
+_own_versions: dict[str, float] = {}
+#: Seconds for which results read from a replaced version stay valid.
+KEEP_SECONDS = 86_400
+
+
 def new_version(root: str) -> str:
     """A folder under ``root`` that no other run writes to."""
-    return f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
+    _own_versions[path] = time.time()
+    return path
 
 
-def point_to(spark: SparkSession, root: str, version: str) -> None:
-    """Make a completely written version the current one under ``root``.
+def point_to(spark: SparkSession, root: str, tables: dict[str, dict]) -> None:
+    """Make completely written tables the current ones under ``root``, all at once.
 
-    One row is appended to a small table of versions. Readers therefore see
-    the old version or the new one, and results that still read an older
-    version keep their files.
+    ``tables`` maps each name to its ``path`` and whatever else readers need.
+    Tables it doesn't name keep their current version.
     """
-    row = spark.createDataFrame([(version, time.time_ns())], VERSIONS)
-    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_versions_of_table")
+    append_record(spark, f"{root.rstrip('/')}/_commits", tables)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The version that ``root`` points to, or None if nothing was published there."""
-    versions = read_if_present(spark, f"{root.rstrip('/')}/_versions_of_table", VERSIONS)
-    newest = versions.orderBy(F.desc("published"), F.desc("version")).first() if versions is not None else None
-    return newest["version"] if newest else None
+def current_version(spark: SparkSession, root: str, table: str = "") -> dict | None:
+    """What ``point_to`` last said about a table under ``root``, or None if it never named it."""
+    for tables in records_newest_first(spark, f"{root.rstrip('/')}/_commits"):
+        if table in tables:
+            return tables[table]
+    return None
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
-    """A Parquet table, or None if its path doesn't exist; other errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def discard_version(spark: SparkSession, version: str) -> None:
+    """Delete a version that this process wrote; others are left alone."""
+    if _own_versions.pop(version, None) is not None:
+        fs, path = file_system(spark, version)
+        fs.delete(path, True)
+
+
+def discard_old_versions(spark: SparkSession, root: str, keep_seconds: float = KEEP_SECONDS) -> list[str]:
+    """Delete replaced versions under ``root`` that this process wrote over ``keep_seconds`` ago; returns them.
+
+    A version stays as long as it is the current one of any table.
+    """
+    root, limit = root.rstrip("/"), time.time() - keep_seconds
+    old = [v for v, written in _own_versions.items() if v.rsplit("/", 1)[0] == root and written <= limit]
+    if old:
+        current: dict[str, str] = {}
+        for tables in records_newest_first(spark, f"{root}/_commits"):
+            current = {name: entry["path"] for name, entry in tables.items()} | current
+        old = [v for v in old if not any(path == v or path.startswith(f"{v}/") for path in current.values())]
+    for version in old:
+        discard_version(spark, version)
+    return old
 
 
 def publish_table(df: DataFrame, name: str, as_view: bool = True) -> DataFrame:
     """Write a new version of a named table, make it current and return it as read back.
 
-    Earlier versions stay, so results read from them remain valid and several
-    runs can publish the same table at once. The table is also exposed as a
-    temporary view for SQL users. Reading it back cuts the lineage.
+    Several runs can publish the same table at once. Results read from an
+    earlier version stay valid for a day at least; after that, the process
+    that wrote it may delete it. The table is also exposed as a temporary
+    view for SQL users. Reading it back cuts the lineage.
     """
     spark = df.sparkSession
     root = table_location(spark, name)
     path = new_version(root)
     df.write.parquet(path)
-    point_to(spark, root, path)
+    point_to(spark, root, {"": {"path": path}})
+    discard_old_versions(spark, root)
     out = spark.read.schema(df.schema).parquet(path)
     if as_view:
         out.createOrReplaceTempView(name)
@@ -101,15 +121,10 @@ def publish_table(df: DataFrame, name: str, as_view: bool = True) -> DataFrame:
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The current version of a table published earlier, by name."""
-    path = current_version(spark, table_location(spark, name))
-    if path is None:
+    current = current_version(spark, table_location(spark, name))
+    if current is None:
         raise LookupError(f"no table {name!r} has been published")
-    return spark.read.parquet(path)
-
-
-def append_table(df: DataFrame, name: str) -> None:
-    """Append rows to a named warehouse table."""
-    df.write.mode("append").parquet(table_location(df.sparkSession, name))
+    return spark.read.parquet(current["path"])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

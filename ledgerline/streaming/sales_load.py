@@ -19,26 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.schemas import drop_schema
-from ledgerline.sources.warehouse import read_if_present
-
-FINISHED = "batch bigint, next_id bigint"
+from ledgerline.sources.records import append_record, records_newest_first
 
 
 def write_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
     """Write one batch with new ids, unless an earlier attempt finished it."""
     spark, root = batch.sparkSession, target_dir.rstrip("/")
-    finished = read_if_present(spark, f"{root}/_finished_batches", FINISHED)
-    known = finished.agg(F.max("next_id").alias("next_id"), F.count_if(F.col("batch") == batch_id).alias("done")).first() if finished else None
-    if known and known["done"]:
+    log = f"{root}/_finished_batches"
+    last = next(records_newest_first(spark, log), {"batch": -1, "next_id": 0})
+    if last["batch"] >= batch_id:
         return
-    first = known["next_id"] if known else 0
+    first = last["next_id"]
     # Ids grow by 2**33 per task, which leaves room for a thousand million tasks over all batches.
     path = f"{root}/batch={batch_id}"
     batch.select((F.lit(first).cast("bigint") + F.monotonically_increasing_id()).alias("salesid"), *batch.columns).write.mode(
         "overwrite").parquet(path)
-    last = spark.read.schema("salesid bigint").parquet(path).agg(F.max("salesid")).first()[0]
-    row = (batch_id, first if last is None else last + 1)
-    spark.createDataFrame([row], FINISHED).coalesce(1).write.mode("append").parquet(f"{root}/_finished_batches")
+    highest = spark.read.schema("salesid bigint").parquet(path).agg(F.max("salesid")).first()[0]
+    append_record(spark, log, {"batch": batch_id, "next_id": first if highest is None else highest + 1})
 
 
 def start_sales_load(

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from builders import D, DEFAULT_DIMS, star, table
-from ledgerline.plans import jobs, kpis
+from ledgerline.plans import enrich, jobs, kpis
 from ledgerline.sources.schemas import TABLES
 from ledgerline.sources.warehouse import read_table, table_location
 
@@ -21,23 +21,57 @@ ACCOUNTS = DEFAULT_DIMS["dimglaccount"] + [
 ]
 
 
-def _post(date, account, region, amount):
-    return {"datekey": date, "glaccountkey": account, "regionkey": region, "amount": D(amount)}
+def _post(date, account, region, amount, column="balanceamount"):
+    return {"datekey": date, "glaccountkey": account, "regionkey": region, column: D(amount)}
 
 
 def test_cash_flow_ratio_uses_last_liabilities_balance_of_the_quarter(spark):
-    s = star(spark, dimglaccount=ACCOUNTS, factfinancepl=[
-        _post(20240115, 14, "1.0", "60"), _post(20240301, 14, "1", "40"),
-        _post(20240131, 12, "1", "-50"), _post(20240331, 12, "1", "-30"), _post(20240331, 12, "1", "-50"),
-        _post(20240201, 14, "", "10"), _post(20240201, 12, None, "-20"),
-    ])
+    flow = lambda *row: _post(*row, column="cashflowamount")
+    s = star(spark, dimglaccount=ACCOUNTS, factfinancecf=[
+        flow(20240115, 14, "1.0", "60"), flow(20240301, 14, "1", "40"), flow(20240201, 14, "", "10"), flow(99991231, 14, "1", "7"),
+    ], factfinancebs=[
+        _post(20240131, 12, "1", "-50"), _post(20240331, 12, "1", "-30"), _post(20240331, 12, "1", "-50"), _post(20240201, 12, None, "-20"),
+    ], factfinancepl=[_post(20240115, 14, "1", "999", "amount"), _post(20240331, 12, "1", "-999", "amount")])
     rows = {(r.year, r.quarter, r.region_id): r for r in
-            kpis.operating_cash_flow_ratio(s.ledger, s.accounts, s.dimdate).collect()}
+            kpis.operating_cash_flow_ratio(s.fact("factfinancecf"), s.fact("factfinancebs"), s.accounts).collect()}
     q1 = rows[(2024, 1, 1)]
     assert (q1.operating_cash_flow, q1.short_term_liabilities, q1.operating_cash_flow_ratio) == (
         D("100.00"), D("80.00"), 1.25)
     assert q1.balance_datekey == 20240331
     assert rows[(2024, 1, None)].operating_cash_flow_ratio == 0.5
+    assert rows[(9999, 4, 1)].short_term_liabilities is None and len(rows) == 3
+
+
+def test_statement_lines_come_from_their_own_tables(spark):
+    s = star(spark, dimglaccount=ACCOUNTS, factfinancebs=[_post(20240101, 12, "1.0", "-5"), _post(20240101, 12, "-", "-6")],
+             factfinancecf=[_post(20240102, 14, "2", "8", "cashflowamount")], factfinancepl=[_post(20240101, 12, "1", "1", "amount")])
+    balance, flow = enrich.int_finance_bs_lines(s).collect(), enrich.int_finance_cf_lines(s).collect()
+    assert [(r.region_id, r.balance_amount, r.category, r.city_name) for r in balance] == [(1, D("-5.00"), "Liabilities", "One")]
+    assert [(r.region_id, r.cash_flow_amount, r.category, r.month) for r in flow] == [(2, D("8.00"), "Operating", 1)]
+
+
+def test_cash_is_tied_up_at_the_latest_dates_of_a_month(spark):
+    accounts = [*ACCOUNTS, {**ACCOUNTS[0], "glaccountkey": 11, "glaccountname": " RECEIVABLES "}]
+    stock = lambda day, product, value, warehouse=1: {"datekey": day, "productkey": product, "warehousekey": warehouse, "inventoryvalue": value}
+    s = star(spark, dimglaccount=accounts, factfinancebs=[
+        _post(20240101, 11, "1", "70"), _post(20240115, 11, "1", "30"), _post(20240115, 11, "1.0", "30"), _post(20240120, 12, "1", "9"),
+        _post(20240301, 11, "", "4"),
+    ], factinventory=[stock(20240115, 1, 5.0), stock(20240131, 1, 7.005), stock(20240115, 2, 2.0), stock(20240131, 1, 1.0, 9)])
+    rows = kpis.cash_tied_up(s.fact("factfinancebs"), s.accounts, s.inventory, s.warehouses).collect()
+    assert {(r.month.month, r.region_id, r.receivables, r.inventory_value, r.tied_up) for r in rows} == {
+        (1, 1, D("60.00"), D("9.01"), D("69.01")), (1, None, D("0.00"), D("1.00"), D("1.00")), (3, None, D("4.00"), D("0.00"), D("4.00"))}
+
+
+def test_growth_splits_into_volume_price_discount_and_range(spark):
+    line = lambda day, product, quantity, price, net: {
+        "datekey": day, "productkey": product, "regionkey": 1, "quantity": D(quantity), "listprice": D(price), "netsales": D(net)}
+    lines = table(spark, "factsales", [
+        line(20230105, 1, "10", "2", "20"), line(20240105, 1, "20", "3", "45"),  # twice the pieces, dearer, a quarter off
+        line(20230105, 2, "1", "5", "5"), line(20240205, 3, "1", "8", "8"),  # one product goes, one comes
+        line(20230405, 1, "0", "2", "0"), line(20240405, 1, "1", "2", "2"),  # nothing to compare with
+    ])
+    rows = {r.quarter.month: tuple(r)[2:] for r in kpis.revenue_growth_bridge(lines).collect()}
+    assert rows == {1: (D("25.00"), D("53.00"), 20.0, 20.0, -15.0, 3.0), 4: (D("0.00"), D("2.00"), 0.0, 0.0, 0.0, 2.0)}
 
 
 def test_forecast_is_compared_with_the_next_month(spark):

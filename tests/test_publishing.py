@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,8 +12,9 @@ from builders import D, star
 from ledgerline.functions.dates import date_from_key
 from ledgerline.operators.derive import coerce_nullable_key
 from ledgerline.plans import jobs, loads, views
+from ledgerline.plans.forecast import ModelRegistry
 from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
-from ledgerline.sources.warehouse import publish_table, read_table, table_location
+from ledgerline.sources.warehouse import discard_old_versions, publish_table, read_table, table_location
 
 
 def test_results_of_an_earlier_version_stay_readable(spark):
@@ -21,6 +24,36 @@ def test_results_of_an_earlier_version_stay_readable(spark):
     assert (first.count(), second.count(), read_table(spark, name).count()) == (3, 5, 5)
 
 
+def test_jobs_publish_one_table_and_record_runs_at_once(spark):
+    name, registry = f"tests/busy-{uuid.uuid4().hex[:8]}", ModelRegistry(spark, f"tests/ml-{uuid.uuid4().hex[:8]}")
+    start = dt.datetime(2025, 1, 1, 2, 3, 4, 567_891, tzinfo=dt.timezone.utc)
+
+    def job(i: int) -> int:
+        registry.append_run(run_id=f"r{i}", model_name="m", kind="train", start_time=start + dt.timedelta(seconds=i), features=["a", "b"], mae=i / 3)
+        return publish_table(spark.range(i), name, as_view=False).count()
+
+    with ThreadPoolExecutor(20) as pool:
+        assert list(pool.map(job, range(1, 21))) == list(range(1, 21))
+    assert 1 <= read_table(spark, name).count() <= 20
+    runs = {r.run_id: r for r in registry.runs().collect()}
+    assert len(runs) == 20 and (runs["r7"].mae, runs["r7"].features, runs["r7"].target) == (7 / 3, ["a", "b"], None)
+    assert runs["r1"].start_time.microsecond == 567_891
+    assert registry.latest_run("m").run_id == "r20"
+
+
+def test_replaced_versions_expire_but_never_the_current_one(spark):
+    name = f"tests/old-{uuid.uuid4().hex[:8]}"
+    root = table_location(spark, name)
+    foreign = f"{root}/version-of-another-run"
+    spark.range(9).write.parquet(foreign)
+    for n in (3, 4, 5):
+        publish_table(spark.range(n), name, as_view=False)
+    assert discard_old_versions(spark, root, keep_seconds=3600) == []
+    assert len(discard_old_versions(spark, root, keep_seconds=0)) == 2
+    assert discard_old_versions(spark, root, keep_seconds=0) == []
+    assert (read_table(spark, name).count(), spark.read.parquet(foreign).count()) == (5, 9)
+
+
 def test_two_drops_publish_the_same_mart(spark, sf0001, sf001):
     small, large = jobs.finance_margin_summary(spark, sf0001), jobs.finance_margin_summary(spark, sf001)
     assert small.count() > 0 and large.count() > 0

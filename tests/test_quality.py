@@ -12,8 +12,7 @@ from ledgerline.sources import schemas
 
 def test_foreign_keys_match_one_anti_join_per_relationship(spark, sf001):
     s = jobs._star(spark, sf001)
-    children = {t: s.raw(t) for t in schemas.TABLES if t != "factfinancepl"}
-    children["factfinancepl"] = s.ledger
+    children = {t: s.fact(t) if t in schemas.FACTS else s.raw(t) for t in schemas.TABLES}
     parents = jobs._parents(s)
     want = {}
     for child, col, parent, key in schemas.FOREIGN_KEYS:
@@ -21,7 +20,7 @@ def test_foreign_keys_match_one_anti_join_per_relationship(spark, sf001):
         p = parents[parent].select(F.col(key).alias("_k"))
         want[(child, col)] = c.join(p, c[col] == p["_k"], "left_anti").count()
     got = {(r.child_table, r.child_column): r.orphan_rows for r in quality.check_foreign_keys(children, parents).collect()}
-    assert got == want and len(got) == 27
+    assert got == want and len(got) == 33
 
 
 def test_planted_faults_are_found(spark):
