@@ -1,11 +1,10 @@
 """Next-month forecasts: feature selection, time split, least squares, scoring.
 
 The regression is ordinary least squares with an intercept and no penalty.
-Rows never leave the executors: Spark aggregates the means, spreads and
-centred, scaled cross-products of the training rows (one pass each), and
-only that small p x p system reaches the driver, where it is solved for the
-minimum-norm coefficients. Predictions are a plain column expression, so
-scoring is a projection that runs in whole-stage code.
+Rows never leave the executors: every task reduces its share to a small triangle
+by QR decomposition, and only merged triangles reach the driver, where they are
+solved for the minimum-norm coefficients. Predictions are a plain column
+expression, so scoring is a projection that runs in whole-stage code.
 
 Fitted models and run summaries are kept under the warehouse: a model per
 run id (ordered feature list, coefficients, intercept) and an append-only
@@ -17,10 +16,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ from ledgerline.sources.warehouse import publish_table, table_location
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 LABEL_PREFIX = "y_"
-# Eigenvalues of the standardised cross-product matrix below this share of
-# the largest are treated as exact collinearity.
+# Singular values of the standardised features below this share of the largest
+# are treated as exact collinearity.
 RCOND = 1e-12
 
 
@@ -100,46 +101,42 @@ class LinearModel:
         return expr
 
 
+def _triangles(rows: DataFrame, columns: list[str], centre: np.ndarray, scale: np.ndarray) -> DataFrame:
+    """Reduce each task's rows to at most one row per column, the triangle of their QR decomposition.
+
+    A triangle has the same least-squares solution as the rows it stands for.
+    """
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros((0, len(columns)))
+        for batch in batches:
+            held = np.linalg.qr(np.vstack([held, (batch.to_numpy("float64") - centre) / scale]), mode="r")
+        yield pd.DataFrame(held, columns=columns)
+
+    return rows.mapInPandas(reduce, ", ".join(f"`{c}` double" for c in columns))
+
+
 def fit_least_squares(train: DataFrame, features: list[str], target: str, rcond: float = RCOND) -> LinearModel:
-    """Minimum-norm least squares with an intercept, from aggregated statistics.
+    """Minimum-norm least squares with an intercept, by distributed QR decomposition.
 
-    Fails unless the training rows outnumber the features.
+    Unlike sums of cross-products, triangles keep the accuracy of the rows, so
+    nearly collinear features are told apart. Fails unless the training rows
+    outnumber the features.
     """
     p = len(features)
-    cols = [*features, target]
-    x = {c: F.col(c).cast("double") for c in cols}
-    first = train.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)],
-        *[F.stddev_pop(x[c]).alias(f"s{i}") for i, c in enumerate(cols)],
-    ).first()
-    n = first["n"]
-    if n <= p:
-        raise ValueError(f"cannot fit {target}: {n} training rows do not outnumber {p} features")
-    mean = np.array([first[f"m{i}"] for i in range(p + 1)], dtype=float)
-    spread = np.array([first[f"s{i}"] or 0.0 for i in range(p + 1)], dtype=float)
-    scale = np.where(spread > 0, spread, 1.0)
-    z = [(x[c] - F.lit(float(mean[i]))) / F.lit(float(scale[i])) for i, c in enumerate(cols)]
-    y = x[target] - F.lit(float(mean[p]))
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    second = train.agg(
-        *[F.sum(z[i] * z[j]).alias(f"g{i}_{j}") for i, j in pairs],
-        *[F.sum(z[i] * y).alias(f"b{i}") for i in range(p)],
-    ).first()
-    gram = np.zeros((p, p))
-    for i, j in pairs:
-        gram[i, j] = gram[j, i] = second[f"g{i}_{j}"]
-    rhs = np.array([second[f"b{i}"] for i in range(p)], dtype=float)
-    live = spread[:p] > 0
-    beta = np.zeros(p)
-    if live.any():
-        g = gram[np.ix_(live, live)]
-        w, v = np.linalg.eigh(g)
-        keep = w > rcond * max(w.max(), 0.0)
-        beta_live = v[:, keep] @ ((v[:, keep].T @ rhs[live]) / w[keep])
-        beta[live] = beta_live / scale[:p][live]
-    intercept = float(mean[p] - beta @ mean[:p])
-    return LinearModel(target, list(features), [float(b) for b in beta], intercept)
+    names = [f"c{i}" for i in range(p + 1)]
+    rows = train.select(*[F.col(c).cast("double").alias(n) for c, n in zip([*features, target], names, strict=True)])
+    first = rows.agg(F.count(F.lit(1)).alias("n"), *[f(n).alias(f"{k}{n}") for n in names for k, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    if first["n"] <= p:
+        raise ValueError(f"cannot fit {target}: {first['n']} training rows do not outnumber {p} features")
+    mean = np.array([first[f"m{n}"] for n in names])
+    scale = np.array([first[f"s{n}"] or 1.0 for n in names])
+    none, one = np.zeros(p + 1), np.ones(p + 1)
+    # Merged once more on Spark, so the driver gets a few triangles however many tasks there are.
+    few = _triangles(_triangles(rows, names, mean, scale).repartition(8), names, none, one).toPandas()
+    triangle = few.to_numpy("float64")
+    solved = np.linalg.lstsq(triangle[:, :p], triangle[:, p], rcond=rcond)[0]
+    beta = solved * scale[p] / scale[:p]
+    return LinearModel(target, list(features), [float(b) for b in beta], float(mean[p] - beta @ mean[:p]))
 
 
 def forecast_errors(pred: DataFrame, actual: str = "y_true", predicted: str = "y_pred") -> DataFrame:

@@ -34,6 +34,19 @@ def test_predictions_match_numpy(spark, collinear):
     assert np.allclose(got, _numpy_predictions(data), rtol=1e-7, atol=1e-6)
 
 
+def test_nearly_equal_features_are_told_apart(spark):
+    rnd = np.random.default_rng(5)
+    x1, x3 = rnd.normal(100, 20, 400), rnd.normal(0, 1, 400)
+    x2 = x1 * (1 + 1e-7 * rnd.normal(0, 1, 400))
+    y = 2.0 + 0.5 * x1 + 4e5 * (x2 - x1) + x3
+    data = np.column_stack([x1, x2, x3, y])
+    df = spark.createDataFrame(data.tolist(), "x1 double, x2 double, x3 double, y double").repartition(7)
+    model = forecast.fit_least_squares(df, ["x1", "x2", "x3"], "y")
+    got = df.select("x1", "x2", "x3", "y", model.predict()).toPandas().to_numpy()
+    assert np.abs(got[:, 4] - _numpy_predictions(got[:, :4])).max() < 1e-5
+    assert np.abs(got[:, 4] - got[:, 3]).max() < 1e-5
+
+
 def test_too_few_rows_fail_clearly(spark):
     df, _ = _frame(spark, n=3)
     with pytest.raises(ValueError, match="do not outnumber"):
