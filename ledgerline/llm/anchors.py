@@ -33,7 +33,7 @@ class Anchors(NamedTuple):
 def find_anchors(symbols: np.ndarray, sizes: np.ndarray, window: int, gram: int) -> Anchors:
     """Anchors of all windows inside the sequences that ``symbols`` holds one after the other.
 
-    Positions count from the start of all symbols, of which there may be up to 2**28.
+    Positions count from the start of all symbols, of which there may be up to 2**31, more than a text can have.
     """
     ends = np.cumsum(sizes)
     if len(symbols) < window:
@@ -41,7 +41,7 @@ def find_anchors(symbols: np.ndarray, sizes: np.ndarray, window: int, gram: int)
     starts = np.arange(len(symbols) - gram + 1)
     grams = RollingHash(symbols).of(starts, starts + gram)
     # The position in the low bits makes the leftmost of equal grams the smallest.
-    low_bits = np.uint64((1 << 28) - 1)
+    low_bits = np.uint64((1 << 31) - 1)
     least, span, width = (grams & ~low_bits) | starts.astype("uint64"), 1, window - gram + 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])

@@ -19,8 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Numerals such as ½ or Ⅷ, which regular expressions take for letters; there are none after these code points.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
 #: A run of letters. Longer runs, as in scripts without spaces, are cut into several words.
-WORD = re.compile(r"[^\W\d_]{1,40}")
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
 BITS = 17
 UNKNOWN = "und"
 CACHED_WORDS = 300_000

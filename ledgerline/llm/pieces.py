@@ -27,7 +27,22 @@ MARK = "▁"
 WORDS = re.compile(" *[^ ]+| +")
 #: A character without a piece costs this much more than the worst piece.
 FALLBACK_PENALTY = 10.0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+
+
+def piece_texts(pieces: SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each piece id stands for; control pieces have none."""
+    texts = []
+    for i in range(pieces.get_piece_size()):
+        piece = pieces.id_to_piece(i)
+        silent = pieces.is_control(i) or pieces.is_unknown(i)
+        texts.append(bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else b"" if silent else piece.replace(MARK, " ").encode())
+    return texts
+
+
+def decoded(texts: list[bytes], ids: np.ndarray) -> str:
+    """The text that was encoded into these ids."""
+    return b"".join([texts[i] for i in ids])[1:].decode()
 
 
 class PieceCoder:
@@ -37,21 +52,17 @@ class PieceCoder:
         pieces = SentencePieceProcessor(model_proto=model)
         self.automaton = ahocorasick.Automaton()
         self.byte_ids: dict[int, int] = {}
-        self.texts: list[bytes] = []
+        self.texts = piece_texts(pieces)
         worst, singles = 0.0, set()
         for i in range(pieces.get_piece_size()):
             piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.texts.append(bytes([int(piece[3:5], 16)]))
-            elif pieces.is_control(i) or pieces.is_unknown(i):
-                self.texts.append(b"")
-            else:
+            elif not (pieces.is_control(i) or pieces.is_unknown(i)):
                 text, score = piece.replace(MARK, " "), pieces.get_score(i)
                 if " " in text.lstrip(" "):
                     raise ValueError(f"piece {piece!r} spans two words")
                 self.automaton.add_word(text, (len(text), score, i))
-                self.texts.append(text.encode())
                 worst = min(worst, score)
                 if len(text) == 1:
                     singles.add(text)
@@ -112,7 +123,7 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` turned into these ids."""
-        return b"".join([self.texts[i] for i in ids])[1:].decode()
+        return decoded(self.texts, ids)
 
 
 def encode_pieces(documents: DataFrame, model: bytes, text: str = "text", pieces: str = "pieces") -> DataFrame:
@@ -130,8 +141,23 @@ def encode_pieces(documents: DataFrame, model: bytes, text: str = "text", pieces
 def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces", text: str = "text") -> DataFrame:
     """Add the text that an array of piece ids stands for; NULL ids have a NULL text."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(model)
+        texts = piece_texts(SentencePieceProcessor(model_proto=model))
         for ids in batches:
-            yield pd.Series([None if i is None else coder.decode(i) for i in ids], dtype=object)
+            yield pd.Series([None if i is None else decoded(texts, i) for i in ids], dtype=object)
 
     return encoded.withColumn(text, F.pandas_udf(run, "string")(pieces))
+
+
+def encode_and_decode(documents: DataFrame, model: bytes, text: str = "text", pieces: str = "pieces", back: str = "decoded") -> DataFrame:
+    """Add the piece ids and the text decoded from them, both in one pass over the texts.
+
+    A NULL text has neither. Existing columns of these names are replaced.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = PieceCoder(model)
+        for texts in batches:
+            ids = [None if t is None else coder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "back": pd.Series([None if i is None else coder.decode(i) for i in ids], dtype=object)})
+
+    both = documents.withColumn("_both", F.pandas_udf(run, "ids array<int>, back string")(text))
+    return both.withColumns({pieces: F.col("_both.ids"), back: F.col("_both.back")}).drop("_both")

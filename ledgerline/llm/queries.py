@@ -16,7 +16,7 @@ from ledgerline.llm.decontamination import find_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.nearest import nearest_neighbours
 from ledgerline.llm.phrases import collocations
-from ledgerline.llm.pieces import decode_pieces, encode_pieces
+from ledgerline.llm.pieces import encode_and_decode
 from ledgerline.llm.substring_dedup import cut_earlier_passages
 from ledgerline.llm.suffix_dedup import cut_repeats
 from ledgerline.llm.token_store import read_tokens, write_tokens
@@ -89,8 +89,7 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(documents, model), model, text="decoded")
-    return decoded.select(
+    return encode_and_decode(documents, model).select(
         "doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 

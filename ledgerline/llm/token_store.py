@@ -8,7 +8,7 @@ A store is a folder with two Parquet tables:
   the Zstandard-compressed array of little-endian unsigned 32-bit ids.
 * ``dictionary``: ``hash`` and ``content`` of the shared dictionary.
 
-Reading one document touches its row group and decompresses one short frame.
+``read_document`` skips all row groups but its own and decompresses one short frame.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from unicodedata import combining
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from tokenizers import Tokenizer
 STORED = "doc_id bigint, part int, position bigint, n_tokens bigint, dictionary string, frame binary"
 #: Texts encoded at a time, which bounds a task's memory.
 ENCODE_CHARS = 1_000_000
-#: Characters of words whose ids a task remembers before it starts afresh.
-CACHED_CHARS = 8_000_000
+#: Words whose ids a task remembers before it starts afresh, and the longest of them in characters.
+CACHED_WORDS, CACHED_LENGTH = 150_000, 64
 #: Letters, then ASCII punctuation other than the apostrophe, which can start an ending such as ``'s``.
 LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -47,7 +48,6 @@ class _Encoder:
         self.by_word = by_word
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
-        self.chars = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,7 +57,8 @@ class _Encoder:
         cut = []
         for word in words:
             found = LETTERS_FIRST.fullmatch(word)
-            if found is None or not found[1].isalpha():
+            # A letter such as İ becomes two in lower case, and the second one joins the punctuation after it.
+            if found is None or not found[1].isalpha() or any(map(combining, found[1].lower())):
                 cut.append((word, ""))
             else:
                 cut.append((found[1].lower() if found[1].isascii() else found[1], found[2]))
@@ -74,13 +75,17 @@ class _Encoder:
         if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if self.chars > CACHED_CHARS:
-            self.words, self.parts, self.chars = {}, {"": b""}, 0
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.parts = {}, {"": b""}
         new = list(set().union(*split).difference(self.words))
-        self.chars += sum(map(len, new))
         self._learn(new)
         known = self.words.__getitem__
-        return [b"".join(map(known, words)) + self.end for words in split]
+        ids = [b"".join(map(known, words)) + self.end for words in split]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                self.words.pop(word)
+                self.parts = {"": b""}
+        return ids
 
 
 def _groups(texts: pd.Series) -> Iterator[slice]:
@@ -143,6 +148,13 @@ def write_tokens(
         f"{path}/dictionary")
 
 
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of one document, without reading others; several arrays if its id was given to several rows, none if to no row."""
+    rows = spark.read.schema(STORED).parquet(f"{path}/documents").where(F.col("doc_id") == doc_id).orderBy("part", "position").collect()
+    shared = {r.hash: zstandard.ZstdCompressionDict(bytes(r.content)) for r in spark.read.parquet(f"{path}/dictionary").collect()}
+    return [np.frombuffer(zstandard.ZstdDecompressor(dict_data=shared[r.dictionary]).decompress(bytes(r.frame)), "<u4") for r in rows]
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian uint32 bytes)."""
     known = {r.hash: bytes(r.content) for r in spark.read.parquet(f"{path}/dictionary").collect()}

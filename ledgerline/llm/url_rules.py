@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import ascii_lower, partitions
+from ledgerline.llm.corpus import ascii_lower, partitions, stored
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$"
 LABEL = "label="
@@ -47,12 +47,12 @@ def curated_rule(rules: Sequence[HostRule], field: str) -> Column:
 
 
 def url_tokens(url: str = "url") -> Column:
-    """Distinct tokens: ``h:`` host labels, ``p:`` path segments without digits, ``q:`` query keys."""
+    """Distinct tokens: ``h:`` host labels, ``p:`` path segments, ``q:`` query keys."""
     query = F.regexp_extract(F.col(url), URL_PARTS, 3)
     keys = F.regexp_extract_all(query, F.lit(r"[?&]([^=&#]+)"), F.lit(1))
     tag = lambda mark, items: F.transform(items, lambda x: F.concat(F.lit(mark), x))
     hosts = F.split(F.col("host"), r"[.:@-]")
-    segments = F.filter(F.split(F.col("path"), "/"), lambda x: ~x.rlike("[0-9]"))
+    segments = F.split(F.col("path"), "/")
     tokens = F.flatten(F.array(tag("h:", hosts), tag("p:", segments), tag("q:", keys)))
     return F.array_distinct(F.filter(tokens, lambda x: x.isNotNull() & (F.length(x) > 2)))
 
@@ -115,13 +115,15 @@ def filter_urls(
     unusable one gets ``default``. Columns named like the added ones are
     replaced; repeated rows stay.
     """
-    # Token sets repeat a lot, so rules are matched once per distinct set.
     judged = with_host_and_path(pages).withColumns(
         {"rule": curated_rule(rules, "rule"), "verdict": curated_rule(rules, "verdict"), "_tokens": url_tokens()}
     )
     labelled = judged.where(F.col("rule").isNotNull()).select(F.col("_tokens").alias("tokens"),
                                                               F.col("verdict").alias("label"))
-    mined = mine_rules(labelled, min_support, min_confidence)
+    mined = stored(mine_rules(labelled, min_support, min_confidence))
+    # The support limit bounds how many tokens can be in rules. Sets of these alone repeat a lot, so each is matched once.
+    known = [r.t for r in mined.select(F.explode("tokens").alias("t")).distinct().collect()]
+    judged = judged.withColumn("_tokens", F.array_sort(F.array_intersect("_tokens", F.array(*map(F.lit, known)).cast("array<string>"))))
     open_sets = judged.where(F.col("rule").isNull()).select(F.col("_tokens").alias("tokens")).distinct()
     found = predicted(open_sets, mined).withColumnRenamed("tokens", "_tokens")
     return (

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerline.llm import language, queries, toxicity
@@ -19,10 +20,10 @@ from ledgerline.llm.anchors import repeated_anchors
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from ledgerline.llm.nearest import nearest_neighbours
-from ledgerline.llm.pieces import FALLBACK_PENALTY, PieceCoder, decode_pieces, encode_pieces
+from ledgerline.llm.pieces import FALLBACK_PENALTY, PieceCoder, decode_pieces, encode_and_decode, encode_pieces
 from ledgerline.llm.substring_dedup import cut_earlier_passages
 from ledgerline.llm.suffix_dedup import cut_repeats, front_coded, merge_runs, read_run
-from ledgerline.llm.token_store import read_tokens, write_tokens
+from ledgerline.llm.token_store import _Encoder, read_document, read_tokens, write_tokens
 from ledgerline.llm.url_rules import filter_urls
 from ledgerline.sources.warehouse import table_location
 
@@ -155,6 +156,8 @@ def test_pieces_round_trip_and_best_score(documents, nothing):
     both = decode_pieces(encode_pieces(documents, model), model, text="decoded")
     assert both.where(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
     assert encode_pieces(nothing, model).count() == 0
+    once = encode_and_decode(documents, model)
+    assert Counter(map(str, once.select(*both.columns).collect())) == Counter(map(str, both.collect()))
     coder = PieceCoder(model)
     for text in ("a  b", "▁mark", "tab\tand\nline", "😀", " lead", "x" * 3000):
         assert coder.decode(coder.encode(text)) == text
@@ -173,8 +176,6 @@ def test_pieces_round_trip_and_best_score(documents, nothing):
 
 
 def test_token_store_holds_every_document_in_order(spark, documents, nothing):
-    from tokenizers import Tokenizer
-
     path = queries.tokenizer_file("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         content = file.read()
@@ -186,10 +187,23 @@ def test_token_store_holds_every_document_in_order(spark, documents, nothing):
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in rows) == expected
     assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows[:-1]]).tolist()
     assert [r.doc_id or 0 for r in rows] == sorted(r.doc_id or 0 for r in rows)
+    assert [a.tolist() for a in read_document(spark, target, 14)] == [list(t) for i, t in expected if i == 14]
+    assert len(read_document(spark, target, 10)) == 3 and read_document(spark, target, 999) == []
     write_tokens(nothing, content, f"{target}-empty", end_id=2)
     assert read_tokens(spark, f"{target}-empty").count() == 0
 
 
+def test_words_are_encoded_like_whole_texts():
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        by_word = _Encoder(file.read(), end_id=2, by_word=True)
+    texts = ["İ.", "Aİ, b", "É! é's", "word." * 30, "x" * 100 + " x", "don't (stop) 3.5%"]
+    for _ in range(2):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in by_word(texts)]
+        assert got == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_neighbours_reach_recall_of_nine_tenths(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 16)).astype("float32")
@@ -258,6 +272,7 @@ def test_runs_of_letters_are_judged_as_a_whole(spark):
     rows = [(i, t, "aa" if i < 30 else "bb") for i, t in enumerate(plain + other)]
     model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), F.lit(True))
     run = (plain[0][:60] + " ".join(other)).replace(" ", "")
+    assert language.lines_of("½ ² Ⅷ 12 _") == []
     assert "".join(w for line in language.lines_of(run) for w in line) == run
     assert language.identify(spark.createDataFrame([(run,)], "text string"), model).first().lang_pred == "bb"
 
@@ -270,3 +285,12 @@ def test_urls_follow_curated_rules_first(spark):
                    3: ("b.org", "/fr/", "org/fr/"), 4: ("", "", None), 5: ("", "", None), 6: ("net", "", None)}
     assert filter_urls(pages.limit(0), queries.URL_RULES).count() == 0
     assert zlib.crc32(b"5") % 5 == spark.sql("select crc32(cast('5' as binary)) % 5").first()[0]
+
+
+def test_rules_mined_from_judged_urls_decide_others(spark):
+    urls = [f"http://s{i}.net/mp3/{i}" for i in range(30)] + [f"http://s{i}.org/fr/v2/{i}" for i in range(30)]
+    urls += ["http://new.example/mp3/7", "http://new.example/v2/7", "http://new.example/other/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in filter_urls(pages, queries.URL_RULES, default="unknown").collect()}
+    assert got[0] == ("net/", "block") and got[30] == ("org/fr/", "allow")
+    assert [got[i] for i in (60, 61, 62)] == [(None, "block"), (None, "allow"), (None, "unknown")]
