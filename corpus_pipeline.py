@@ -16,7 +16,7 @@ from ledgerline.llm import language
 from ledgerline.llm.corpus import read_table, stored, valid_text
 from ledgerline.llm.decontamination import remove_contamination
 from ledgerline.llm.near_duplicates import one_of_each_group
-from ledgerline.llm.pieces import decode_pieces, encode_pieces
+from ledgerline.llm.pieces import encode_and_decode
 from ledgerline.llm.suffix_dedup import cut_repeats
 
 #: A text is rejected if its words' most likely languages are less likely than this on average.
@@ -53,7 +53,7 @@ def as_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode every text and check that its piece ids decode to the same text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "lang", "source", "text"), model), model, text="decoded")
+    decoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), model)
     return decoded.select("doc_id", "lang", "source", "pieces", F.size("pieces").alias("n_pieces"),
                           F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
