@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import calendar_dimension as calendar_dimension_between
 from ledgerline.functions.dates import date_from_key
 from ledgerline.operators import approx, cleaning, derive, quality
-from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, refresh, views
+from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, monthly, monthly_quality, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
 from ledgerline.plans.star import Star
 from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
@@ -682,6 +682,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return refresh.quality_report(star, build_models(star))
 
 
+def monthly_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts of all declared staging tests; facts are tested only in months that changed since the last report."""
+    tables = refresh.staging_tables(_star(spark, root))
+    return monthly_quality.monthly_report(refresh.STAGING_TESTS, tables, table_location(spark, "quality/months"))
+
+
 def transform_and_test(spark: SparkSession, root: str) -> DataFrame:
     """Build every staging view, enriched view, mart and feature table, then run every declared test."""
     return transform_and_test_star(_star(spark, root))[1]
@@ -822,6 +828,17 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(steps, "step string, rows bigint, status string")
 
 
+def refresh_daily_revenue(before: DataFrame, after: DataFrame, regions: DataFrame, root: str) -> DataFrame:
+    """Bring the daily service levels stored under ``root`` from one drop of order lines to the next.
+
+    Only months with changed lines are built again; returns what changed in each.
+    """
+    def build(orders: DataFrame) -> DataFrame:
+        return MARTS["sales_daily_revenue"](Star(after.sparkSession, {"factorders": orders, "dimregion": regions}))
+
+    return monthly.refresh_changed_months(before, after, "orderdatekey", build, "date_id", root)
+
+
 # Remaining staging models --------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
@@ -135,8 +135,8 @@ MART_TESTS: tuple = (
 )
 
 
-def _row_level(table: str, df: DataFrame, tests: list[tuple]) -> DataFrame | None:
-    """Not-null and accepted-values tests of one table, counted in one aggregate over one scan."""
+def row_tests(tests: list[tuple]) -> list[tuple[str, str, Column]]:
+    """Test, column and the condition under which a row fails, of all not-null and accepted-values tests."""
     terms = []
     for test, cols, arg in tests:
         for c in cols:
@@ -144,6 +144,12 @@ def _row_level(table: str, df: DataFrame, tests: list[tuple]) -> DataFrame | Non
                 terms.append((test, c, F.col(c).isNull()))
             elif test == "accepted_values":
                 terms.append((test, c, F.col(c).isNotNull() & ~F.col(c).cast("string").isin(list(arg))))
+    return terms
+
+
+def _row_level(table: str, df: DataFrame, tests: list[tuple]) -> DataFrame | None:
+    """Not-null and accepted-values tests of one table, counted in one aggregate over one scan."""
+    terms = row_tests(tests)
     if not terms:
         return None
     counts = df.agg(*[F.count_if(pred).alias(f"_c{i}") for i, (_, _, pred) in enumerate(terms)])
