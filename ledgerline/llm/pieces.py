@@ -17,8 +17,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 #: The word mark of piece files. Texts keep plain spaces, so a mark in a text is an ordinary character.
@@ -28,6 +30,8 @@ WORDS = re.compile(" *[^ ]+| +")
 #: A character without a piece costs this much more than the worst piece.
 FALLBACK_PENALTY = 10.0
 CACHED_WORDS = 100_000
+#: Texts whose results a task holds at a time.
+SLICE_ROWS = 256
 
 
 def piece_texts(pieces: SentencePieceProcessor) -> list[bytes]:
@@ -153,11 +157,18 @@ def encode_and_decode(documents: DataFrame, model: bytes, text: str = "text", pi
 
     A NULL text has neither. Existing columns of these names are replaced.
     """
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = PieceCoder(model)
-        for texts in batches:
-            ids = [None if t is None else coder.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "back": pd.Series([None if i is None else coder.decode(i) for i in ids], dtype=object)})
+    base = documents.drop(pieces, back)
 
-    both = documents.withColumn("_both", F.pandas_udf(run, "ids array<int>, back string")(text))
-    return both.withColumns({pieces: F.col("_both.ids"), back: F.col("_both.back")}).drop("_both")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = PieceCoder(model)
+        for batch in batches:
+            # Small slices go out at once, so a task never holds the results of a whole batch.
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(begin, SLICE_ROWS)
+                ids = [None if t is None else coder.encode(t) for t in part.column(text).to_pylist()]
+                texts = [None if i is None else coder.decode(i) for i in ids]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names, pieces, back])
+
+    schema = StructType([*base.schema.fields, StructField(pieces, ArrayType(IntegerType())), StructField(back, StringType())])
+    return base.mapInArrow(run, schema)
