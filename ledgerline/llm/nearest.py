@@ -2,8 +2,8 @@
 
 Centroids come from repeated halving of a bounded sample, so lists are equally
 full. A vector near a border is stored in several lists. A query walks an
-in-memory neighbour graph over the centroids and reads every list whose
-distance is within a ratio of the nearest one. Lists larger than a block are
+in-memory neighbour graph over the centroids until none is left whose
+distance is within a ratio of the nearest one, and reads the lists within it. Lists larger than a block are
 cut into blocks, so no task meets an unbounded list.
 
 Inner product becomes distance by adding one coordinate that gives all
@@ -20,22 +20,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.corpus import stored
+
 
 class Settings(NamedTuple):
     """``sample``: most vectors the centroids are fitted on. ``list_factor``: lists per square root of the rows.
 
     ``store_ratio`` and ``copies``: a vector is stored in up to ``copies`` lists not farther than this ratio of the
-    nearest. ``probe_ratio``: a query reads every list that the graph search finds within this ratio. ``beam``: the
-    share of centroids that search keeps in view. ``block``: most vectors or queries of a list in one group.
+    nearest. ``probe_ratio``: a query reads every list that the graph search finds within this ratio, and the ``least``
+    nearest ones. ``block``: most vectors or queries of a list in one group.
     """
 
     sample: int = 20_000
     list_factor: float = 0.5
-    store_ratio: float = 1.05
+    store_ratio: float = 1.01
     copies: int = 3
-    probe_ratio: float = 1.25
+    probe_ratio: float = 1.12
     least: int = 16
-    beam: float = 0.6
     block: int = 8_192
 
 
@@ -50,21 +51,28 @@ class CentroidGraph:
         order = np.argsort(squares[:, None] + squares - 2 * centroids @ centroids.T, axis=1, kind="stable")
         self.links = np.hstack([order[:, 1 : near + 1], rng.integers(0, n, (n, far))])
 
-    def search(self, points: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each point, lists visited in order of distance: their numbers and distances, ``keep`` columns."""
-        n, q = len(self.centroids), len(points)
-        keep = min(keep, n)
-        rows = np.arange(q)
-        seen = np.full((q, n), np.inf)
-        done = np.zeros((q, n), bool)
-        nearest = np.zeros(q, int)
-        for _ in range(keep):
+    def search(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each point, the lists met in order of distance, and their distances (infinite: not met).
+
+        The nearest list met is followed to its neighbours until all that are
+        left are farther than ``ratio`` times the nearest one.
+        """
+        seen = np.full((len(points), len(self.centroids)), np.inf)
+        ahead = seen.copy()
+        active, nearest = np.arange(len(points)), np.zeros(len(points), int)
+        while len(active):
             ids = np.hstack([nearest[:, None], self.links[nearest]])
-            gap = self.centroids[ids] - points[:, None, :]
-            seen[rows[:, None], ids] = np.sqrt(np.einsum("qld,qld->ql", gap, gap))
-            done[rows, nearest] = True
-            nearest = np.where(done, np.inf, seen).argmin(1)
-        order = np.argsort(seen, axis=1, kind="stable")[:, :keep]
+            rows = active[:, None]
+            gap = self.centroids[ids] - points[rows]
+            far = np.sqrt(np.einsum("qld,qld->ql", gap, gap))
+            new = np.isinf(seen[rows, ids])
+            ahead[rows, ids] = np.where(new, far, ahead[rows, ids])
+            seen[rows, ids] = far
+            ahead[active, nearest] = np.inf
+            nearest = ahead[active].argmin(1)
+            following = ahead[active, nearest] <= ratio * seen[active].min(1) + 1e-9
+            active, nearest = active[following], nearest[following]
+        order = np.argsort(seen, axis=1, kind="stable")
         return order, np.take_along_axis(seen, order, 1)
 
 
@@ -134,11 +142,11 @@ def nearest_neighbours(
                     points = _matrix(part.vector)
                     if as_query:
                         points = np.hstack([points * (longest / np.linalg.norm(points, axis=1))[:, None], np.zeros((len(part), 1))])
-                        found, far = graph.search(points, int(lists * settings.beam) + 8)
+                        found, far = graph.search(points, settings.probe_ratio)
                         take = far <= settings.probe_ratio * far[:, :1] + 1e-9
                         take[:, : settings.least] = True
                     else:
-                        found, far = graph.search(lifted(points), 24)
+                        found, far = graph.search(lifted(points), settings.store_ratio)
                         take = far <= settings.store_ratio * far[:, :1] + 1e-9
                         take[:, settings.copies :] = False
                     row, column = np.nonzero(take & np.isfinite(far))
@@ -150,8 +158,8 @@ def nearest_neighbours(
     if typed is table:
         schema = schema.replace("array<float>", "array<double>")
         typed = table.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
-    index = typed.mapInPandas(assign(False), schema)
-    asked = typed.where(F.expr("true") & queries).mapInPandas(assign(True), schema)
+    index = stored(typed.mapInPandas(assign(False), schema))
+    asked = stored(typed.where(queries).mapInPandas(assign(True), schema))
 
     # Blocks per list, as one small row per list, cut large lists and crowds of queries alike.
     def blocks(df: DataFrame) -> np.ndarray:
@@ -173,18 +181,29 @@ def nearest_neighbours(
             return pd.DataFrame(columns=["query_id", "ids", "scores"], dtype=object)
         v = v.sort_values("vec_id")
         ids, matrix = v.vec_id.to_numpy(), _matrix(v.vector)
+        longest_here = np.linalg.norm(matrix, axis=1).max()
         found, scores = [], []
-        for own, point in zip(q.vec_id, _matrix(q.vector), strict=True):
-            score = np.where(ids == own, -np.inf, (matrix * point).sum(1))
-            order = np.argsort(-score, kind="stable")[:k]
-            order = order[np.isfinite(score[order])]
-            found.append(ids[order])
-            scores.append(score[order])
+        for at in range(0, len(q), 256):
+            part = q.iloc[at : at + 256]
+            points = _matrix(part.vector)
+            rough = points @ matrix.T
+            rough[part.vec_id.to_numpy()[:, None] == ids] = -np.inf
+            # A matrix product rounds differently from row to row, so all that may be among the best are scored again.
+            slack = 4 * dims * np.finfo(float).eps * longest_here * np.linalg.norm(points, axis=1)
+            least = np.partition(rough, -k, axis=1)[:, -k] - slack if len(ids) > k else np.full(len(part), -np.inf)
+            for point, row, bound in zip(points, rough, least, strict=True):
+                near = np.nonzero((row >= bound) & (row > -np.inf))[0]
+                score = (matrix[near] * point).sum(1)
+                order = np.argsort(-score, kind="stable")[:k]
+                found.append(ids[near[order]])
+                scores.append(score[order])
         return pd.DataFrame({"query_id": q.vec_id.to_numpy(), "ids": found, "scores": scores})
 
     partial = left.cogroup(right).applyInPandas(best, "query_id bigint, ids array<bigint>, scores array<double>")
     pairs = F.zip_with("ids", "scores", lambda i, s: F.struct((-s).alias("s"), i.alias("i")))
-    top = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k)
+    # A vector is found at most once in each list that stores it, so these hold the k best.
+    first = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, k * settings.copies)
+    top = F.slice(F.array_distinct(first), 1, k)
     return (
         partial.groupBy("query_id").agg(top.alias("top"))
         .select("query_id", F.posexplode("top").alias("at", "hit"))

@@ -223,6 +223,23 @@ def test_neighbours_reach_recall_of_nine_tenths(spark):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_neighbours_of_a_small_table_equal_brute_force(spark):
+    """With no more lists than a query always reads, ranks, scores and ties are exact."""
+    rng = np.random.default_rng(5)
+    distinct = rng.normal(size=(150, 6)) * rng.uniform(0.2, 3, (150, 1))
+    vectors = np.vstack([distinct, distinct[:40], np.repeat(distinct[:1], 60, 0)])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(900, None), (905, [0.0] * 6), (910, [float("nan")] * 6), (None, [1.0] * 6), (915, [1.0, None] * 3), (920, [1.0])]
+    table = spark.createDataFrame([*rows, rows[3], *odd], "vec_id bigint, embedding array<double>").repartition(3)
+    expected = {}
+    for i in range(0, len(vectors), 5):
+        scores = (vectors * vectors[i]).sum(1)
+        order = sorted((j for j in range(len(vectors)) if j != i), key=lambda j: (-scores[j], j))[:12]
+        expected |= {(i, n + 1): (j, scores[j]) for n, j in enumerate(order)}
+    found = nearest_neighbours(table, F.col("vec_id") % 5 == 0, k=12).collect()
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found} == expected
+
+
 def test_models_do_well_on_held_out_documents(spark, data_dir, documents, nothing):
     root = f"{data_dir}/sf0.01"
     truth = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
