@@ -10,7 +10,8 @@ that follow. Runs go to tasks by anchor, and each task merges its runs with a
 loser tree that remembers how much of each suffix agrees with the last winner
 and never compares those bytes again. The merged order with its shared prefix
 lengths, and hashes of the bytes before each anchor, show which windows around
-an anchor occur twice.
+an anchor occur twice. Surroundings that are equal within a task settle each
+other there: their bytes are marked at once, and only one of them is sent.
 """
 
 from __future__ import annotations
@@ -132,8 +133,22 @@ def repeated_windows(shared: np.ndarray, before: np.ndarray, low: np.ndarray, hi
     return fewest, most
 
 
+def joined_stretches(found: np.ndarray) -> np.ndarray:
+    """Rows of id, begin and end, in order, with those of one id joined where they overlap or touch."""
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    # Places of different ids are set far apart, so that one running maximum serves all.
+    apart = np.cumsum(np.diff(found[:, 0], prepend=found[:1, 0]) != 0) << 32
+    reach = np.maximum.accumulate(found[:, 2] + apart)
+    first = np.nonzero(np.append(True, found[1:, 1] + apart[1:] > reach[:-1]))[0] if len(found) else np.empty(0, int)
+    last = np.append(first[1:], len(found))[: len(first)] - 1
+    return np.column_stack([found[first, 0], found[first, 1], (reach - apart)[last]])
+
+
 def _runs(length: int, targets: int, crowd_limit: int):
-    """Turns texts with their repeated anchors into front-coded runs, one for each target task."""
+    """Turns texts with their repeated anchors into front-coded runs, one for each target task.
+
+    A row without a run carries the stretches that were settled here.
+    """
     gram = gram_length(length)
     reach = length - gram
 
@@ -165,24 +180,28 @@ def _runs(length: int, targets: int, crowd_limit: int):
 
     def coded(found: list[tuple]) -> list[dict]:
         found.sort()
-        rows, begin = [], 0
+        rows, settled, begin = [], [], 0
         while begin < len(found):
-            end, kept, more = begin, [], []
+            end, kept, twice = begin, [], []
             while end < len(found) and found[end][0] == found[begin][0]:
                 # Equal surroundings within a run settle each other; one of them stands for all in the merge.
                 if kept and found[end][1:5] == kept[-1][1:5]:
-                    more.append((len(kept) - 1, found[end]))
+                    twice[-1] = True
+                    low, high, key, a = found[end][3:]
+                    settled.append((key, a - high, a - low + length))
                 else:
                     kept.append(found[end])
+                    twice.append(False)
                 end += 1
-            twice = np.zeros(len(kept), bool)
-            twice[[i for i, _ in more]] = True
             shared, sizes, rests = front_coded([e[1] for e in kept])
-            meta = np.array([e[3:] for e in kept + [e for _, e in more]], "int64")
+            meta = np.array([e[3:] for e in kept], "int64")
             rows.append({"target": found[begin][0], "shared": shared, "sizes": sizes, "rests": rests,
-                         "before": b"".join(e[2].ljust(reach, b"\0") for e in kept), "twice": twice.tobytes(),
+                         "before": b"".join(e[2].ljust(reach, b"\0") for e in kept), "twice": np.array(twice).tobytes(),
                          "meta": meta.tobytes()})
             begin = end
+        if settled:
+            rows.append({"target": settled[0][0] % targets, "shared": b"", "sizes": b"", "rests": b"", "before": b"", "twice": b"",
+                         "meta": joined_stretches(np.array(settled, "int64")).tobytes()})
         return rows
 
     return run
@@ -193,30 +212,32 @@ def _merged(length: int):
     reach = length - gram_length(length)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = [row for batch in batches for row in batch.itertuples()]
-        if not runs:
-            return
+        runs, stretches = [], [np.empty((0, 3), "int64")]
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.twice:
+                    runs.append(row)
+                else:
+                    stretches.append(np.frombuffer(row.meta, "int64").reshape(-1, 3))
+        if runs:
+            stretches.append(compared(runs))
+        spans = joined_stretches(np.concatenate(stretches))
+        yield pd.DataFrame({"id": spans[:, 0], "begin": spans[:, 1], "end": spans[:, 2]})
+
+    def compared(runs: list) -> np.ndarray:
         counts = np.array([len(r.twice) for r in runs])
-        offsets = np.cumsum(counts) - counts
         source, shared = np.array(list(merge_runs([read_run(r.shared, r.sizes, r.rests) for r in runs])), "int64").T
         # The n-th suffix that a run yields is its n-th row.
         order = np.empty(len(source), "int64")
         by_run = np.argsort(source, kind="stable")
         order[by_run] = np.arange(len(source))
         before = np.frombuffer(b"".join(r.before for r in runs), "uint8").reshape(-1, reach)
-        meta = [np.frombuffer(r.meta, "int64").reshape(-1, 4) for r in runs]
-        own = np.concatenate([m[:n] for m, n in zip(meta, counts, strict=True)])
+        own = np.frombuffer(b"".join(r.meta for r in runs), "int64").reshape(-1, 4)[order]
         twice = np.frombuffer(b"".join(r.twice for r in runs), bool)
-        assert len(source) == offsets[-1] + counts[-1]
-        fewest, most = repeated_windows(shared, before[order], own[order, 0], own[order, 1], twice[order], length)
-        found = own[order][most >= 0]
-        settled = np.concatenate([m[n:] for m, n in zip(meta, counts, strict=True)])
-        at = np.concatenate([found[:, 3], settled[:, 3]])
-        yield pd.DataFrame({
-            "id": np.concatenate([found[:, 2], settled[:, 2]]),
-            "begin": at - np.concatenate([most[most >= 0], settled[:, 1]]),
-            "end": at - np.concatenate([fewest[most >= 0], settled[:, 0]]) + length,
-        })
+        assert len(source) == counts.sum()
+        fewest, most = repeated_windows(shared, before[order], own[:, 0], own[:, 1], twice[order], length)
+        hit = most >= 0
+        return np.column_stack([own[hit, 2], own[hit, 3] - most[hit], own[hit, 3] - fewest[hit] + length])
 
     return run
 

@@ -22,7 +22,7 @@ from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_gr
 from ledgerline.llm.nearest import nearest_neighbours
 from ledgerline.llm.pieces import FALLBACK_PENALTY, PieceCoder, decode_pieces, encode_and_decode, encode_pieces
 from ledgerline.llm.substring_dedup import cut_earlier_passages
-from ledgerline.llm.suffix_dedup import cut_repeats, front_coded, merge_runs, read_run
+from ledgerline.llm.suffix_dedup import cut_repeats, front_coded, joined_stretches, merge_runs, read_run
 from ledgerline.llm.token_store import _Encoder, read_document, read_tokens, write_tokens
 from ledgerline.llm.url_rules import filter_urls
 from ledgerline.sources.warehouse import table_location
@@ -60,6 +60,17 @@ def _covered(size: int, starts: list[int], window: int) -> list[bool]:
     return [any(s <= i < s + window for s in starts) for i in range(size)]
 
 
+def test_stretches_of_one_text_are_joined():
+    rng = np.random.default_rng(2)
+    begins = rng.integers(0, 200, 80)
+    found = np.column_stack([rng.integers(0, 5, 80), begins, begins + rng.integers(1, 9, 80)])
+    covered = {(i, at) for i, b, e in found.tolist() for at in range(b, e)}
+    joined = joined_stretches(found).tolist()
+    assert {(i, at) for i, b, e in joined for at in range(b, e)} == covered
+    assert all(a[0] < b[0] or a[2] < b[1] for a, b in zip(joined, joined[1:], strict=False))
+    assert joined_stretches(found[:0]).shape == (0, 3)
+
+
 @pytest.mark.parametrize("crowd", [50_000, 1])
 def test_repeated_bytes_equal_brute_force(documents, nothing, crowd):
     length = 40
