@@ -90,8 +90,8 @@ def ranked_running_total(
         F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")
     )
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    # Each partition holds a contiguous range of groups, so this table has at
-    # most partitions + groups rows.
+    # Each partition holds a contiguous range of groups, so this table has at most partitions + groups rows. With
+    # many groups that may be too much to broadcast, so Spark chooses the join by its size.
     offsets = part_groups.select(
         F.col(_PID).alias("_opid"),
         *[F.col(g).alias(f"_g_{g}") for g in group],
@@ -102,7 +102,7 @@ def ranked_running_total(
     local = Window.partitionBy(_PID, *group).orderBy(_POS)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
-        ranked.join(F.broadcast(offsets), cond)
+        ranked.join(offsets, cond)
         .withColumn(rank_name, (F.col("_off_n") + F.row_number().over(local)).cast("int"))
         .withColumn(
             running_name,

@@ -396,6 +396,16 @@ def revenue_growth_bridge(spark: SparkSession, root: str) -> DataFrame:
     return kpis.revenue_growth_bridge(read_drop_table(spark, root, "factsales"))
 
 
+def operating_margin_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the company's operating margin on the same quarter last year, by region: gross profit or expenses."""
+    return kpis.operating_margin_bridge(MARTS["finance_pl_by_period"](_star(spark, root)))
+
+
+def allocate_stock_to_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stock promised to each open order line, earliest promised date first, and what it lacks."""
+    return kpis.allocate_stock_to_open_orders(read_drop_table(spark, root, "factorders"), _star(spark, root).inventory)
+
+
 def ledger_invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue and cost of goods by region in invoices and ledger, with their differences."""
     star = _star(spark, root)

@@ -427,6 +427,64 @@ def revenue_growth_bridge(lines: DataFrame) -> DataFrame:
     return bridge.withColumn("_inside", F.col("quarter").between(first, last)).where("_inside").drop("_sold", "_inside")
 
 
+def operating_margin_bridge(monthly: DataFrame) -> DataFrame:
+    """What moved the company's operating margin against the same quarter last year, by region.
+
+    Takes the monthly profit and loss by region. Each region's gross profit
+    and operating expense count as shares of the company's revenue, then and
+    now; the changes of all shares add up to the change of the margin.
+    """
+    amount = lambda c, name: F.sum(c).cast("double").alias(name)
+    sums = (
+        monthly.groupBy(F.trunc("period_month", "quarter").alias("quarter"), "region_id")
+        .agg(amount("revenue_amount", "revenue"), amount("gross_profit_amount", "gross"), amount("opex_amount", "expense"))
+        .where(F.col("quarter").isNotNull())
+    )
+    # Every sum serves its own quarter and, as last year's, the one a year later.
+    measures = ("revenue", "gross", "expense")
+    zero = [F.lit(0.0).alias(f"prior_{c}") for c in measures]
+    now = sums.select("quarter", "region_id", *measures, *zero, F.col("quarter").alias("_posted"))
+    then = sums.select(F.add_months("quarter", 12).alias("quarter"), "region_id", *[F.lit(0.0).alias(c) for c in measures],
+                       *[F.col(c).alias(f"prior_{c}") for c in measures], F.lit(None).cast("date").alias("_posted"))
+    both = [*measures, *[f"prior_{c}" for c in measures]]
+    regions = now.unionByName(then).groupBy("quarter", "region_id").agg(*[F.sum(c).alias(c) for c in both], F.max("_posted").alias("_posted"))
+    # One row per quarter and region is left here, few enough for one task.
+    company, everywhere = Window.partitionBy("quarter"), Window.partitionBy(F.lit(0))
+    first, last = F.add_months(F.min("_posted").over(everywhere), 12), F.max("_posted").over(everywhere)
+    totals = regions.withColumns({f"_{c}": F.sum(c).over(company) for c in both} | {"_inside": F.col("quarter").between(first, last)})
+    effect = lambda c: ratio(c, "_revenue") - ratio(f"prior_{c}", "_prior_revenue")
+    return totals.where("_inside").select(
+        "quarter", "region_id", effect("gross").alias("gross_profit_effect"), effect("expense").alias("expense_effect"),
+        ratio(F.col("_gross") + F.col("_expense"), "_revenue").alias("operating_margin"),
+        ratio(F.col("_prior_gross") + F.col("_prior_expense"), "_prior_revenue").alias("prior_margin"),
+    )
+
+
+def allocate_stock_to_open_orders(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Promise each product's stock to its open order lines, earliest promised date first.
+
+    A line is open while it has neither a ship date nor a shipped quantity.
+    Stock is the latest count of each warehouse, all warehouses together. The
+    last line served may get a part. Lines of one product are ranked over all
+    tasks, so a product that most orders ask for is no bottleneck.
+    """
+    stock = (
+        inventory.groupBy("productkey", "warehousekey", "datekey").agg(F.coalesce(F.sum("closingqty"), F.lit(0)).alias("qty"))
+        .groupBy("productkey", "warehousekey").agg(F.max_by("qty", "datekey").alias("qty"))
+        .groupBy("productkey").agg(F.sum("qty").alias("_stock"))
+    )
+    wanted = F.greatest(F.coalesce("orderedqty", F.lit(0)), F.lit(0)).cast(M28)
+    lines = orders.where(F.col("actualshipdate").isNull() & F.col("shippedqty").isNull()).select(
+        "ordernumber", "orderlineno", "orderdatekey", "productkey", "promiseddeliverydate", "orderedqty", wanted.alias("_wanted"))
+    order = [F.col("promiseddeliverydate").asc_nulls_last(), *[F.col(c).asc() for c in ("orderdatekey", "ordernumber", "orderlineno", "orderedqty")]]
+    served = ranked_running_total(lines, ["productkey"], order, "_wanted", "_rank", "_through").join(stock, "productkey", "left")
+    left = F.coalesce("_stock", F.lit(0)) - (F.col("_through") - F.col("_wanted"))
+    allocated = F.greatest(F.least(left, "_wanted"), F.lit(0)).cast("decimal(18,2)")
+    return served.select(
+        "ordernumber", "orderlineno", "orderdatekey", "productkey", "promiseddeliverydate", "orderedqty",
+        allocated.alias("allocated_qty"), (F.col("orderedqty") - allocated).cast("decimal(19,2)").alias("short_qty"))
+
+
 def forecast_vs_actual(predictions: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each region's forecast against the actual volume of the month it forecasts.
 

@@ -833,6 +833,48 @@ SELECT quarter, region_id, sum(n0) AS prior_revenue, sum(n1) AS revenue,
 FROM pairs WHERE quarter BETWEEN (SELECT min(quarter) FROM before) AND (SELECT max(quarter) FROM sums) GROUP BY ALL"""
 
 
+OPERATING_MARGIN_BRIDGE = f"""
+WITH monthly AS ({FINANCE_PL_BY_PERIOD}),
+sums AS (
+  SELECT CAST(date_trunc('quarter', period_month) AS DATE) AS quarter, region_id,
+         CAST(sum(revenue_amount) AS DOUBLE) AS r, CAST(sum(gross_profit_amount) AS DOUBLE) AS g, CAST(sum(opex_amount) AS DOUBLE) AS e
+  FROM monthly WHERE period_month IS NOT NULL GROUP BY ALL),
+keys AS (
+  SELECT quarter, region_id FROM sums
+  UNION SELECT CAST(quarter + INTERVAL 1 YEAR AS DATE), region_id FROM sums),
+company AS (SELECT quarter, sum(r) AS r, sum(g + e) AS p FROM sums GROUP BY quarter)
+SELECT k.quarter, k.region_id,
+       coalesce(a.g, 0) / nullif(ca.r, 0) - coalesce(b.g, 0) / nullif(cb.r, 0) AS gross_profit_effect,
+       coalesce(a.e, 0) / nullif(ca.r, 0) - coalesce(b.e, 0) / nullif(cb.r, 0) AS expense_effect,
+       ca.p / nullif(ca.r, 0) AS operating_margin, cb.p / nullif(cb.r, 0) AS prior_margin
+FROM keys k
+LEFT JOIN sums a ON a.quarter = k.quarter AND a.region_id IS NOT DISTINCT FROM k.region_id
+LEFT JOIN sums b ON b.quarter + INTERVAL 1 YEAR = k.quarter AND b.region_id IS NOT DISTINCT FROM k.region_id
+LEFT JOIN company ca ON ca.quarter = k.quarter
+LEFT JOIN company cb ON cb.quarter + INTERVAL 1 YEAR = k.quarter
+WHERE k.quarter BETWEEN (SELECT min(quarter) + INTERVAL 1 YEAR FROM sums) AND (SELECT max(quarter) FROM sums)
+"""
+
+ALLOCATE_STOCK_TO_OPEN_ORDERS = f"""
+WITH counts AS ({CONFORM_SCHEMA}),
+latest AS (
+  SELECT productkey, closingqty FROM counts
+  QUALIFY datekey = max(datekey) OVER (PARTITION BY productkey, warehousekey)),
+stock AS (SELECT productkey, greatest(coalesce(sum(closingqty), 0), 0) AS stock FROM latest GROUP BY productkey),
+lines AS (
+  SELECT *, greatest(orderedqty, 0) AS wanted,
+         sum(greatest(orderedqty, 0)) OVER (
+           PARTITION BY productkey
+           ORDER BY promiseddeliverydate NULLS LAST, orderdatekey, ordernumber, orderlineno, orderedqty
+           ROWS UNBOUNDED PRECEDING) AS through
+  FROM factorders WHERE actualshipdate IS NULL AND shippedqty IS NULL)
+SELECT ordernumber, orderlineno, orderdatekey, l.productkey, promiseddeliverydate, orderedqty,
+       CAST(greatest(least(coalesce(stock, 0) - (through - wanted), wanted), 0) AS DECIMAL(18,2)) AS allocated_qty,
+       CAST(orderedqty - greatest(least(coalesce(stock, 0) - (through - wanted), wanted), 0) AS DECIMAL(19,2)) AS short_qty
+FROM lines l LEFT JOIN stock s ON s.productkey = l.productkey
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name, for every job whose result plain SQL states exactly."""
     return {
@@ -897,4 +939,6 @@ def reference_sql() -> dict[str, str]:
         "cash_tied_up": CASH_TIED_UP,
         "ledger_invoice_reconciliation": LEDGER_INVOICE_RECONCILIATION,
         "revenue_growth_bridge": REVENUE_GROWTH_BRIDGE,
+        "operating_margin_bridge": OPERATING_MARGIN_BRIDGE,
+        "allocate_stock_to_open_orders": ALLOCATE_STOCK_TO_OPEN_ORDERS,
     }

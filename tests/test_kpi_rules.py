@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import D, DEFAULT_DIMS, star, table
@@ -74,6 +75,37 @@ def test_growth_splits_into_volume_price_discount_and_range(spark):
     assert rows == {1: (D("25.00"), D("53.00"), 20.0, 20.0, -15.0, 3.0), 4: (D("0.00"), D("2.00"), 0.0, 0.0, 0.0, 2.0)}
 
 
+def test_margin_change_is_split_by_region_and_cause(spark):
+    month = lambda year, region, revenue, gross, opex: (dt.date(year, 2, 1), region, D(revenue), D(gross), D(opex))
+    monthly = spark.createDataFrame(
+        [month(2022, 1, "100", "40", "-10"), month(2023, 1, "150", "90", "-40"), month(2023, 2, "50", "10", "0"),
+         month(2025, 1, "0", "5", "0")],
+        "period_month date, region_id bigint, revenue_amount decimal(28,2), gross_profit_amount decimal(28,2), opex_amount decimal(28,2)")
+    rows = {(r.quarter.year, r.region_id): tuple(r)[2:] for r in kpis.operating_margin_bridge(monthly).collect()}
+    assert rows.pop((2023, 1)) == pytest.approx((0.05, -0.1, 0.3, 0.3))
+    assert rows.pop((2023, 2)) == pytest.approx((0.05, 0.0, 0.3, 0.3))
+    # No postings in 2024 and no revenue in 2025 leave nothing to divide by.
+    assert rows == {(2024, 1): (None, None, None, 0.3), (2024, 2): (None, None, None, 0.3), (2025, 1): (None,) * 4}
+
+
+def test_stock_goes_to_the_earliest_promise_first(spark):
+    def line(number, product, promised, quantity, **more):
+        return {"ordernumber": number, "orderlineno": 1, "orderdatekey": 20240101, "productkey": product, "customerkey": 1,
+                "promiseddeliverydate": promised and dt.date(2024, 1, promised), "orderedqty": D(quantity), **more}
+
+    count = lambda day, product, warehouse, quantity: {
+        "datekey": day, "productkey": product, "warehousekey": warehouse, "closingqty": quantity}
+    orders = table(spark, "factorders", [
+        line("C", 1, None, "5"), line("B", 1, 9, "6"), line("A", 1, 9, "4"), line("A", 1, 9, "4"), line("D", 1, 3, "-2"),
+        line("E", 1, 1, "50", shippedqty=D("0")), line("F", 2, 1, "1"), line("G", 3, 1, "1")])
+    s = star(spark, factinventory=[
+        count(20240101, 1, 1, 90.0), count(20240102, 1, 1, 7.0), count(20240102, 1, 1, None), count(20240101, 1, 2, 3.5), count(20240101, 3, 1, -4.0)])
+    rows = kpis.allocate_stock_to_open_orders(orders, s.inventory).collect()
+    assert sorted((r.ordernumber, r.allocated_qty, r.short_qty) for r in rows) == [
+        ("A", D("4.00"), D("0.00")), ("A", D("4.00"), D("0.00")), ("B", D("2.50"), D("3.50")), ("C", D("0.00"), D("5.00")),
+        ("D", D("0.00"), D("-2.00")), ("F", D("0.00"), D("1.00")), ("G", D("0.00"), D("1.00"))]
+
+
 def test_forecast_is_compared_with_the_next_month(spark):
     preds = spark.createDataFrame(
         [(dt.date(2024, 1, 1), 1, 110.0), (dt.date(2024, 2, 1), 1, 90.0), (dt.date(2024, 1, 1), None, 5.0)],
