@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.corpus import stored
+
 STORED = "doc_id bigint, part int, position bigint, n_tokens bigint, dictionary string, frame binary"
 #: Texts encoded at a time, which bounds a task's memory.
 ENCODE_CHARS = 1_000_000
-#: Words whose ids a task remembers before it starts afresh, and the longest of them in characters.
+#: Words whose ids a task remembers before it keeps only those of the texts at hand, and the longest of them in characters.
 CACHED_WORDS, CACHED_LENGTH = 150_000, 64
 #: Letters, then ASCII punctuation other than the apostrophe, which can start an ending such as ``'s``.
 LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
@@ -75,9 +77,13 @@ class _Encoder:
         if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
+        present = set().union(*split)
+        new = list(present.difference(self.words))
         if len(self.words) > CACHED_WORDS:
-            self.words, self.parts = {}, {"": b""}
-        new = list(set().union(*split).difference(self.words))
+            # Words that are here again are likely to be frequent ones.
+            self.words = {word: self.words[word] for word in present.intersection(self.words)}
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = {"": b""}
         self._learn(new)
         known = self.words.__getitem__
         ids = [b"".join(map(known, words)) + self.end for words in split]
@@ -130,20 +136,24 @@ def write_tokens(
         encoder = _Encoder(tokenizer_json, end_id, by_word)
         shared = zstandard.ZstdCompressionDict(content)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
-        part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             for chunk in _groups(batch.text):
                 arrays = encoder(batch.text.iloc[chunk].tolist())
-                counts = np.array([len(a) // 4 for a in arrays], "int64")
-                before = position + np.cumsum(counts) - counts
-                position += int(counts.sum())
-                yield pd.DataFrame({
-                    "doc_id": batch.doc_id.iloc[chunk].to_numpy(), "part": part, "position": before, "n_tokens": counts,
-                    "dictionary": name, "frame": [compressor.compress(a) for a in arrays],
-                })
-
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts.orderBy("doc_id", F.xxhash64("text")).mapInPandas(encode, STORED).write.parquet(f"{path}/documents")
+                yield batch[["doc_id", "hash"]].iloc[chunk].assign(
+                    n_tokens=[len(a) // 4 for a in arrays], frame=[compressor.compress(a) for a in arrays])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, position = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            after = position + batch.n_tokens.cumsum()
+            yield batch.drop(columns="hash").assign(part=part, position=after - batch.n_tokens, dictionary=name)
+            position = int(after.iloc[-1]) if len(after) else position
+
+    # Frames are much smaller than texts, so these are encoded where they are read and only frames are sorted.
+    text = F.coalesce("text", F.lit(""))
+    frames = stored(documents.select("doc_id", F.xxhash64(text).alias("hash"), text.alias("text")).mapInPandas(
+        encode, "doc_id bigint, hash bigint, n_tokens bigint, frame binary"))
+    frames.orderBy("doc_id", "hash").mapInPandas(place, STORED).write.parquet(f"{path}/documents")
     spark.createDataFrame([(name, bytearray(content))], "hash string, content binary").coalesce(1).write.parquet(
         f"{path}/dictionary")
 
