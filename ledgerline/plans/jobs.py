@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import calendar_dimension as calendar_dimension_between
 from ledgerline.functions.dates import date_from_key
 from ledgerline.operators import approx, cleaning, derive, quality
-from ledgerline.plans import enrich, features, forecast, kpis, loads, marts, monthly, monthly_quality, refresh, views
+from ledgerline.plans import backtest, enrich, features, forecast, kpis, loads, marts, monthly, monthly_quality, refresh, views
 from ledgerline.plans.forecast import ForecastSpec
 from ledgerline.plans.star import Star
 from ledgerline.sources.csv_drop import CsvDrop, export_csv_snapshot
@@ -363,6 +363,13 @@ def score_profit_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _train_and_score(spark, PROFIT, features.ml_train_profit_monthly, finance_pl_by_period(spark, root), sales_daily_revenue(spark, root), inventory_turnover(spark, root))
 
 
+def compare_sales_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly errors of the regression, refitted every month, and of two simple forecasts; the best one is promoted."""
+    every_month = features.ml_train_sales_monthly(sales_daily_revenue(spark, root), keep_unlabelled=True)
+    simple = {"last_month": "shipped_qty", "three_month_mean": "shipped_qty_roll_mean_3"}
+    return backtest.compare_forecasts(every_month, SALES, simple, forecast.ModelRegistry(spark), "ml_backtest_sales_1m")
+
+
 def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Each region's scored forecast against the actual shipped quantity of the month it forecasts."""
     preds = score_sales_forecast(spark, root)
