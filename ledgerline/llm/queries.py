@@ -57,7 +57,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
-    write_tokens(read_table(spark, root, "documents"), tokenizer, path, end_id=2, by_word=True)
+    write_tokens(read_table(spark, root, "documents"), tokenizer, path, end_id=2, by_piece=True)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -14,9 +14,12 @@ A store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import struct
 from collections.abc import Iterator
-from unicodedata import combining
+from functools import cache
+from unicodedata import category, normalize, ucd_3_2_0
 
 import numpy as np
 import pandas as pd
@@ -31,67 +34,85 @@ from ledgerline.llm.corpus import stored
 STORED = "doc_id bigint, part int, position bigint, n_tokens bigint, dictionary string, frame binary"
 #: Texts encoded at a time, which bounds a task's memory.
 ENCODE_CHARS = 1_000_000
-#: Words whose ids a task remembers before it keeps only those of the texts at hand, and the longest of them in characters.
-CACHED_WORDS, CACHED_LENGTH = 150_000, 64
-#: Letters, then ASCII punctuation other than the apostrophe, which can start an ending such as ``'s``.
-LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+#: Pieces whose ids a task remembers before it starts afresh, and the longest of them in characters.
+CACHED_PIECES, CACHED_LENGTH = 250_000, 64
+
+
+@cache
+def _plain_characters() -> dict[str, str]:
+    """Regex ranges of letters (``L``), numbers (``N``) and others (``-``) that mean the same alone and in any text.
+
+    Left out are characters that join their neighbours or change with them,
+    and those that some Unicode version doesn't know or classes differently.
+    """
+    classes: dict[str, list[list[str]]] = {"L": [], "N": [], "-": []}
+    for code in range(32, 0x10000):
+        char = chr(code)
+        kind, lower = category(char)[0], char.lower()
+        steady = len(lower) == 1 and all(c == normalize("NFC", c) and ucd_3_2_0.category(c)[0] == kind for c in (char, lower))
+        # Sigmas change at the end of words; Hangul's single sounds join.
+        if steady and kind not in "CM" and lower not in "σς" and not 0x1100 <= code < 0x1200:
+            ranges = classes.get(kind, classes["-"])
+            if ranges and ord(ranges[-1][1]) == code - 1:
+                ranges[-1][1] = char
+            else:
+                ranges.append([char, char])
+    return {kind: "".join("-".join(map(re.escape, ends)) for ends in ranges) for kind, ranges in classes.items()}
+
+
+class _Pieces(dict):
+    """Little-endian ids of the pieces into which a tokenizer cuts texts, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii():  # the model takes these as they are
+            ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = found
+        return found
 
 
 class _Encoder:
     """Little-endian ids of texts, each followed by ``end_id``.
 
-    With ``by_word``, what lies between spaces or line ends is encoded on its
-    own and remembered, as words repeat much more often than texts.
+    With ``by_piece``, texts are cut by the tokenizer's own splitting rule and
+    the ids of pieces are remembered, as pieces repeat much more often than
+    texts. Texts with characters that depend on their neighbours, or with the
+    tokenizer's added tokens, are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
+    def __init__(self, tokenizer_json: str, end_id: int, by_piece: bool):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.by_word = by_word
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
+        self.by_piece = by_piece
+        if by_piece:
+            rules = json.loads(tokenizer_json)
+            split = next(r for r in rules["pre_tokenizer"]["pretokenizers"] if r["type"] == "Split")
+            plain = _plain_characters()
+            self.cut = re.compile(split["pattern"]["Regex"].replace(r"\p{L}", plain["L"]).replace(r"\p{N}", plain["N"])).findall
+            self.plain = re.compile(f"[\t\n\r{''.join(plain.values())}]*").fullmatch
+            self.added = [t["content"] for t in rules["added_tokens"]]
+            self.pieces = _Pieces(self.tokenizer)
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; letters and the punctuation after them are looked up apart."""
-        cut = []
-        for word in words:
-            found = LETTERS_FIRST.fullmatch(word)
-            # A letter such as İ becomes two in lower case, and the second one joins the punctuation after it.
-            if found is None or not found[1].isalpha() or any(map(combining, found[1].lower())):
-                cut.append((word, ""))
-            else:
-                cut.append((found[1].lower() if found[1].isascii() else found[1], found[2]))
-        new = {part for pair in cut for part in pair if part not in self.parts}
-        # Lower-case ASCII letters need no normalising or splitting, so the model can take them as they are.
-        plain = [p for p in new if p.isascii() and p.isalpha()]
-        tokenize = self.tokenizer.model.tokenize
-        self.parts.update((p, np.array([t.id for t in tokenize(p)], "<u4").tobytes()) for p in plain)
-        other = list(new.difference(plain))
-        self.parts.update(zip(other, self._ids(other), strict=True))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in zip(words, cut, strict=True))
-
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return [ids + self.end for ids in self._ids(texts)]
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        present = set().union(*split)
-        new = list(present.difference(self.words))
-        if len(self.words) > CACHED_WORDS:
-            # Words that are here again are likely to be frequent ones.
-            self.words = {word: self.words[word] for word in present.intersection(self.words)}
-        if len(self.parts) > CACHED_WORDS:
-            self.parts = {"": b""}
-        self._learn(new)
-        known = self.words.__getitem__
-        ids = [b"".join(map(known, words)) + self.end for words in split]
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                self.words.pop(word)
-                self.parts = {"": b""}
-        return ids
+        if not self.by_piece:
+            return [ids + self.end for ids in self._whole(texts)]
+        ids = [
+            b"".join(map(self.pieces.__getitem__, self.cut(t.lower()))) if self.plain(t) and not any(a in t for a in self.added) else None
+            for t in texts
+        ]
+        whole = iter(self._whole([t for t, i in zip(texts, ids, strict=True) if i is None]))
+        return [(next(whole) if i is None else i) + self.end for i in ids]
 
 
 def _groups(texts: pd.Series) -> Iterator[slice]:
@@ -118,22 +139,22 @@ def train_dictionary(documents: DataFrame, encoder: _Encoder, sample: int, size:
 
 def write_tokens(
     documents: DataFrame, tokenizer_json: str, path: str, end_id: int, dictionary_sample: int = 1000,
-    dictionary_bytes: int = 65_536, by_word: bool = False,
+    dictionary_bytes: int = 65_536, by_piece: bool = False,
 ) -> None:
     """Encode every text, append ``end_id`` and write a store at ``path``, which must not exist yet.
 
     A NULL or empty text holds ``end_id`` alone. Repeated rows are all kept;
     rows with equal ``doc_id`` are ordered by their text's hash, and a NULL
-    ``doc_id`` comes first. Other columns are not stored. ``by_word`` is faster
-    and right only for tokenizers that drop white space, ignore case and never
-    join letters with what surrounds them.
+    ``doc_id`` comes first. Other columns are not stored. ``by_piece`` is faster
+    and right only for tokenizers that put texts into lower case and NFC and
+    cut them by one ``Split`` rule.
     """
     spark = documents.sparkSession
-    content = train_dictionary(documents, _Encoder(tokenizer_json, end_id, by_word), dictionary_sample, dictionary_bytes)
+    content = train_dictionary(documents, _Encoder(tokenizer_json, end_id, by_piece), dictionary_sample, dictionary_bytes)
     name = hashlib.sha256(content).hexdigest()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(tokenizer_json, end_id, by_word)
+        encoder = _Encoder(tokenizer_json, end_id, by_piece)
         shared = zstandard.ZstdCompressionDict(content)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         for batch in batches:

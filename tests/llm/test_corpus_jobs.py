@@ -191,7 +191,7 @@ def test_token_store_holds_every_document_in_order(spark, documents, nothing):
     with open(path, encoding="utf-8") as file:
         content = file.read()
     target = table_location(spark, f"tests/tokens-{random.getrandbits(40):x}")
-    write_tokens(documents, content, target, end_id=2, by_word=True)
+    write_tokens(documents, content, target, end_id=2, by_piece=True)
     rows = read_tokens(spark, target).orderBy("start").collect()
     whole = Tokenizer.from_file(path)
     expected = Counter((i, tuple(whole.encode(t or "", add_special_tokens=False).ids) + (2,)) for i, t in _texts())
@@ -204,14 +204,18 @@ def test_token_store_holds_every_document_in_order(spark, documents, nothing):
     assert read_tokens(spark, f"{target}-empty").count() == 0
 
 
-def test_words_are_encoded_like_whole_texts():
+def test_pieces_are_encoded_like_whole_texts():
     path = queries.tokenizer_file("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
-        by_word = _Encoder(file.read(), end_id=2, by_word=True)
-    texts = ["İ.", "Aİ, b", "É! é's", "word." * 30, "x" * 100 + " x", "don't (stop) 3.5%"]
+        by_piece = _Encoder(file.read(), end_id=2, by_piece=True)
+    texts = ["İ.", "Aİ, b", "É! é's", "word." * 30, "x" * 100 + " x", "don't (stop) 3.5%", "ΟΔΟΣ.", "e\u0301", "<|endoftext|> a", "½²Ⅷ\xa0한국어 मानक"]
+    characters = [chr(c) for c in range(1, 0x11000) if not 0xD800 <= c < 0xE000]
+    texts += [f"a{c}B '{c}" for c in characters]
+    random.Random(3).shuffle(characters)
+    texts += ["".join(characters[i:i + 3]) for i in range(0, len(characters), 3)]
     for _ in range(2):
-        got = [np.frombuffer(ids, "<u4").tolist() for ids in by_word(texts)]
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in by_piece(texts)]
         assert got == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
