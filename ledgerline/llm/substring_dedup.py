@@ -108,12 +108,14 @@ class SuffixAutomaton:
 
 def packed_numbers(values: np.ndarray) -> bytes:
     """Compressed integers, their bytes grouped by place value so that small numbers take little room."""
-    return zstandard.compress(np.ascontiguousarray(values).view("uint8").reshape(len(values), -1).T.tobytes(), 3)
+    return zstandard.compress(np.ascontiguousarray(values).view("uint8").reshape(len(values), values.itemsize).T.tobytes(), 3)
 
 
 def unpacked_numbers(data: bytes, dtype: str) -> np.ndarray:
     """The integers of ``packed_numbers``."""
-    planes = np.frombuffer(zstandard.decompress(data), "uint8").reshape(np.dtype(dtype).itemsize, -1)
+    size = np.dtype(dtype).itemsize
+    values = np.frombuffer(zstandard.decompress(data), "uint8")
+    planes = values.reshape(size, len(values) // size)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
@@ -241,11 +243,17 @@ def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, sh
                 found = find_anchors(words, sizes, window, GRAM)
                 cut = np.searchsorted(found.owner, np.arange(1, len(group)))
                 base = np.repeat(np.cumsum(sizes) - sizes, np.diff(np.concatenate([[0], cut, [len(found.at)]])))
-                yield batch.iloc[first : first + len(group)][["document", "digest"]].assign(
-                    at=np.split((found.at - base).astype("int32"), cut), gram=np.split(found.gram, cut))
+                # Anchors lie close together, so the steps between them take much less room than their places.
+                steps = [packed_numbers(np.diff(at, prepend=0).astype("uint32")) for at in np.split(found.at - base, cut)]
+                yield batch.iloc[first : first + len(group)][["document", "digest"]].assign(steps=steps, gram=np.split(found.gram, cut))
 
-    found = texts.mapInPandas(anchors, "document bigint, digest string, at array<int>, gram array<bigint>")
-    distinct = stored(found.groupBy("digest").agg(F.min("document").alias("document"), F.first("at").alias("at"), F.first("gram").alias("gram"))
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([np.cumsum(unpacked_numbers(steps, "uint32"), dtype="int32") for steps in batch], dtype=object)
+
+    found = texts.mapInPandas(anchors, "document bigint, digest string, steps binary, gram array<bigint>")
+    one = found.groupBy("digest").agg(F.min("document").alias("document"), F.first("steps").alias("steps"), F.first("gram").alias("gram"))
+    distinct = stored(one.select("digest", "document", F.pandas_udf(places, "array<int>")("steps").alias("at"), "gram")
                       .withColumn("id", F.monotonically_increasing_id()))
     chosen = repeated_anchors(distinct, "id").join(distinct.select("id", "digest", "document"), "id")
     packed = texts.select("digest", packed_text("text").alias("packed")).dropDuplicates(["digest"])
