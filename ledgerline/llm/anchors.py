@@ -79,7 +79,8 @@ def repeated_anchors(anchors: DataFrame, key: str) -> DataFrame:
     rare grams meet in one task to be counted; those of frequent grams stay
     where they are and look up their count in a small table.
     """
-    places = anchors.select(key, F.explode(F.arrays_zip("at", "gram")).alias("a")).select(key, "a.at", "a.gram")
+    # With the place last, its leading zeros and the next row's equal key lie side by side and compress as one.
+    places = anchors.select(key, F.explode(F.arrays_zip("at", "gram")).alias("a")).select(key, "a.gram", "a.at")
     counts = frequent_grams(places)
     gram = F.col("gram")
     counted = places.where(~gram.isin(list(counts))) if counts else places
