@@ -18,6 +18,9 @@ from ledgerline.functions.dates import date_from_key
 from ledgerline.sources import schemas
 from ledgerline.sources.warehouse import cut_lineage
 
+#: So many keys take some tens of megabytes and can be sent to every task.
+FEW_KEYS = 500_000
+
 
 def _stack(df_one_row: DataFrame, labels: Sequence[tuple], names: Sequence[str], value: str) -> DataFrame:
     """Turn one row of counts ``_c0.._cN`` into N rows of ``(*labels[i], count)``."""
@@ -248,6 +251,8 @@ def _with_fault_terms(df: DataFrame, table: str, orphans: DataFrame | None) -> t
 
     A date key needs no parent table: any real calendar day will do. Other
     relationships need a join only where ``orphans`` has keys of that column.
+    Spark expects as many orphans as the table has keys and would shuffle all
+    rows once per column. So orphans are counted, and few ones broadcast.
     """
     terms = [(c, test) for c, _, test in _rule_terms(df, table)]
     terms += [(c, F.col(c).isNotNull() & date_from_key(c).isNull()) for child, c, parent, _ in schemas.FOREIGN_KEYS
@@ -257,10 +262,12 @@ def _with_fault_terms(df: DataFrame, table: str, orphans: DataFrame | None) -> t
         dups = df.groupBy(F.col(key).alias("_dk")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         df = df.join(dups.select("_dk", F.lit(True).alias("_fault_dup")), df[key] == F.col("_dk"), "left").drop("_dk")
         terms.append((key, F.col("_fault_dup").isNotNull()))
-    for row in orphans.select("column_name").distinct().collect() if orphans is not None else []:
+    for row in orphans.groupBy("column_name").count().collect() if orphans is not None else []:
         col = row["column_name"]
         own = orphans.where(F.col("column_name") == col).select(
             F.col("missing_key").alias("_missing"), F.lit(True).alias(f"_fault_{col}"))
+        if row["count"] <= FEW_KEYS:
+            own = F.broadcast(own)
         df = df.join(own, df[col] == F.col("_missing"), "left").drop("_missing")
         terms.append((col, F.col(f"_fault_{col}").isNotNull()))
     return df, terms

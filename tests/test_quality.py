@@ -91,3 +91,17 @@ def test_fused_quality_report_matches_one_query_per_test(spark, sf001):
                 dup = df.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
                 want[(table, test, c)] = dup.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     assert got == want
+
+
+def test_rows_stay_in_place_to_meet_few_orphans(spark):
+    sales = table(spark, "factsales", [{"datekey": 20240105, "customerkey": k, "productkey": 1, "invoicenumber": "I", "invoicelineno": 1,
+                                        "quantity": D("1")} for k in (1, 2, 2)])
+    orphans = quality.orphan_keys(sales, "factsales", {"dimcustomer": table(spark, "dimcustomer", [{"customerkey": 1}])})
+    # Without this threshold Spark broadcasts nothing by its own estimate, as with a large table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        named = quality.name_faults(sales, "factsales", orphans)
+        assert "Exchange hashpartitioning" not in named._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r._reasons for r in named.collect()) == ["", "customerkey", "customerkey"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
