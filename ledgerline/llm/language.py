@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
 #: A run of letters. Longer runs, as in scripts without spaces, are cut into several words.
 WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
+#: The same where there are no such numerals, and many times faster, as no letter is compared with them.
+PLAIN_WORD = re.compile(r"[^\W\d_]{1,40}")
 BITS = 17
 UNKNOWN = "und"
 CACHED_WORDS = 300_000
@@ -91,7 +93,9 @@ def lines_of(text: str) -> list[list[str]]:
     """Lower-cased words by line; a longer line continues in another chain after ``CHAIN_WORDS``."""
     chains = []
     for line in text.lower().split("\n"):
-        words = WORD.findall(line)
+        words = PLAIN_WORD.findall(line)
+        if words and not "".join(words).isalpha():
+            words = WORD.findall(line)
         chains += [words[i : i + CHAIN_WORDS] for i in range(0, len(words), CHAIN_WORDS)]
     return chains
 

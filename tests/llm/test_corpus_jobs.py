@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import timeit
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -309,6 +310,17 @@ def test_runs_of_letters_are_judged_as_a_whole(spark):
     assert language.identify(spark.createDataFrame([(run,)], "text string"), model).first().lang_pred == "bb"
 
 
+def test_words_are_found_about_as_fast_as_letters():
+    text = "\n".join(_sentences("ka lo mi ψφ", 200))
+    letters = re.compile(r"[^\W\d_]+")
+    assert language.lines_of(f"{text}½a") == [letters.findall(line) for line in f"{text} a".split("\n")]
+
+    def seconds(find) -> float:
+        return min(timeit.repeat(lambda: find(text), number=1, repeat=5))
+
+    assert seconds(language.lines_of) < 6 * seconds(letters.findall)
+
+
 def test_urls_follow_curated_rules_first(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/", "http://example.com/de/x?y", "http://b.org/fr/#t", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("rule", F.lit("old"))
