@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.corpus import stored
+from ledgerline.llm.corpus import packed_text, stored
 from ledgerline.llm.hashing import RollingHash, text_groups, word_hashes
 
 #: Candidates that a document may expect before its prefix grows by one shingle; the growth is logarithmic.
@@ -48,10 +49,17 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
 
 def _sets(documents: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
-    """Adds ``n``, ``same`` (equal for equal sets) and ``shingles``: all, or a prefix in hash order."""
+    """Adds ``n``, ``same`` (equal for equal sets) and ``shingles``: all, or a prefix in hash order.
+
+    ``text`` may be packed, see ``packed_text``.
+    """
+    packed = dict(documents.dtypes)["text"] == "binary"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for first, group in text_groups(batch.text):
+            texts = [unpack.decompress(t).decode() for t in batch.text] if packed else batch.text
+            for first, group in text_groups(texts):
                 sets = shingle_sets(group, width)
                 sizes = np.array([len(s) for s in sets])
                 cuts = sizes if whole else _missing(sizes, percent) + np.maximum(1, _missing(sizes, percent) // 2)
@@ -99,9 +107,11 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
         .withColumn("others", others).where("others > 1")
         .groupBy("id").agg(F.count("*").alias("found"), F.first("need").alias("need")).where("found >= need")
     )
-    chosen = sets.join(hopeful, "id", "left_semi").select("id", "doc_id", "digest")
-    texts = source.withColumnRenamed("doc_id", "_id").join(chosen, "digest").where(F.col("_id").eqNullSafe(F.col("doc_id")))
-    whole = stored(_sets(texts.select("id", "text").dropDuplicates(["id"]), width, percent, whole=True).drop("same"))
+    # One key names text and document, also if this has no id. Repeated rows meet where the join deals them out, so texts move once.
+    row = F.concat_ws("/", "digest", F.col("doc_id").cast("string")).alias("row")
+    chosen = sets.join(hopeful, "id", "left_semi").select("id", row)
+    texts = source.select(row, packed_text("text").alias("text")).join(chosen, "row").dropDuplicates(["row"])
+    whole = stored(_sets(texts.select("id", "text"), width, percent, whole=True).drop("same"))
 
     links = _similar_pairs(whole, percent)
     component = connected_components(links).withColumnRenamed("node", "id")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerline.llm import language, queries, toxicity
+from ledgerline.llm import language, near_duplicates, queries, toxicity
 from ledgerline.llm.anchors import repeated_anchors
+from ledgerline.llm.corpus import stored
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from ledgerline.llm.nearest import nearest_neighbours
@@ -321,6 +322,26 @@ def test_words_are_found_about_as_fast_as_letters():
     assert seconds(language.lines_of) < 6 * seconds(letters.findall)
 
 
+def test_texts_move_once_to_be_compared_whole(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(near_duplicates, "stored", kept)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = _sentences("ka lo mi", 3)
+        docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id bigint, text string")
+        groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 3, 80).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert groups == {0: 0, 1: 1, 2: 2, 3: 0}
+    whole = plans[2].split("MapInPandas")[1].split("Join")[0]
+    assert "Aggregate" in whole and "Exchange" not in whole
+
+
 def test_urls_follow_curated_rules_first(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/", "http://example.com/de/x?y", "http://b.org/fr/#t", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("rule", F.lit("old"))
