@@ -49,7 +49,7 @@ def partitions(spark: SparkSession) -> int:
 def packed_text(text: str) -> Column:
     """A text's UTF-8 bytes, compressed so that a shuffle moves less; NULL counts as empty."""
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compressor = zstandard.ZstdCompressor(level=3)
+        compressor = zstandard.ZstdCompressor(level=5)
         for texts in batches:
             yield pd.Series([compressor.compress((t or "").encode()) for t in texts])
 

@@ -234,7 +234,7 @@ def _search(contexts: list[tuple[int, int, bytes]], smallest: np.ndarray, holder
 def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Per distinct text: ``digest``, its smallest ``document``, and ``spans`` of words that smaller documents hold."""
     texts = documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint").alias("document"), "text", F.md5("text").alias("digest"))
+        F.col("doc_id").cast("bigint").alias("document"), "text", F.unhex(F.md5("text")).alias("digest"))
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -251,7 +251,7 @@ def earlier_spans(documents: DataFrame, window: int = 13, crowd: int = CROWD, sh
         for batch in batches:
             yield pd.Series([np.cumsum(unpacked_numbers(steps, "uint32"), dtype="int32") for steps in batch], dtype=object)
 
-    found = texts.mapInPandas(anchors, "document bigint, digest string, steps binary, gram array<bigint>")
+    found = texts.mapInPandas(anchors, "document bigint, digest binary, steps binary, gram array<bigint>")
     one = found.groupBy("digest").agg(F.min("document").alias("document"), F.first("steps").alias("steps"), F.first("gram").alias("gram"))
     distinct = stored(one.select("digest", "document", F.pandas_udf(places, "array<int>")("steps").alias("at"), "gram")
                       .withColumn("id", F.monotonically_increasing_id()))
@@ -277,7 +277,7 @@ def cut_earlier_passages(documents: DataFrame, window: int = 13, crowd: int = CR
     """
     spans = earlier_spans(documents.select("doc_id", "text"), window, crowd).withColumnsRenamed(
         {"digest": "_digest", "document": "_document", "spans": "_spans"})
-    base = documents.drop("n_words", "n_removed", "kept").withColumns({"_digest": F.md5("text"), "_packed": packed_text("text")}).drop("text")
+    base = documents.drop("n_words", "n_removed", "kept").withColumns({"_digest": F.unhex(F.md5("text")), "_packed": packed_text("text")}).drop("text")
 
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()

@@ -23,7 +23,7 @@ from ledgerline.llm.decontamination import find_contamination, remove_contaminat
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from ledgerline.llm.nearest import nearest_neighbours
 from ledgerline.llm.pieces import FALLBACK_PENALTY, PieceCoder, decode_pieces, encode_and_decode, encode_pieces
-from ledgerline.llm.substring_dedup import cut_earlier_passages
+from ledgerline.llm.substring_dedup import cut_earlier_passages, earlier_spans
 from ledgerline.llm.suffix_dedup import cut_repeats, front_coded, joined_stretches, merge_runs, read_run
 from ledgerline.llm.token_store import _Encoder, read_document, read_tokens, write_tokens
 from ledgerline.llm.url_rules import filter_urls
@@ -342,6 +342,10 @@ def test_texts_move_once_to_be_compared_whole(spark, monkeypatch):
     assert "Aggregate" in whole and "Exchange" not in whole
 
 
+def test_texts_are_told_apart_by_sixteen_bytes(documents):
+    assert {len(r.digest) for r in earlier_spans(documents.select("doc_id", "text")).collect()} == {16}
+
+
 def test_urls_follow_curated_rules_first(spark):
     urls = ["https://A.Example.NET/en/1", "http://x.net/", "http://example.com/de/x?y", "http://b.org/fr/#t", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("rule", F.lit("old"))
