@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-#: Texts are hashed in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 2_000_000
+#: Texts are hashed in groups of about this many bytes, which bounds a task's memory: it takes about a hundred times as much.
+GROUP_BYTES = 250_000
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -45,7 +45,7 @@ class RollingHash:
         return mixed((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts])
 
 
-def text_groups(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def text_groups(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 in groups of bounded size, each with the position of its first text."""
     first, group, size = 0, [], 0
     for i, text in enumerate(texts):

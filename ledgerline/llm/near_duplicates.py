@@ -58,7 +58,7 @@ def _sets(documents: DataFrame, width: int, percent: int, whole: bool) -> DataFr
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            texts = [unpack.decompress(t).decode() for t in batch.text] if packed else batch.text
+            texts = (unpack.decompress(t).decode() for t in batch.text) if packed else batch.text
             for first, group in text_groups(texts):
                 sets = shingle_sets(group, width)
                 sizes = np.array([len(s) for s in sets])

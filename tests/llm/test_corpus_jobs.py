@@ -6,6 +6,7 @@ import os
 import random
 import re
 import timeit
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -17,10 +18,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerline.llm import language, near_duplicates, queries, toxicity
-from ledgerline.llm.anchors import repeated_anchors
+from ledgerline.llm.anchors import find_anchors, repeated_anchors
 from ledgerline.llm.corpus import stored
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from ledgerline.llm.hashing import text_groups
 from ledgerline.llm.nearest import nearest_neighbours
 from ledgerline.llm.pieces import FALLBACK_PENALTY, PieceCoder, decode_pieces, encode_and_decode, encode_pieces
 from ledgerline.llm.substring_dedup import cut_earlier_passages, earlier_spans
@@ -363,3 +365,16 @@ def test_rules_mined_from_judged_urls_decide_others(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in filter_urls(pages, queries.URL_RULES, default="unknown").collect()}
     assert got[0] == ("net/", "block") and got[30] == ("org/fr/", "allow")
     assert [got[i] for i in (60, 61, 62)] == [(None, "block"), (None, "allow"), (None, "unknown")]
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    # Made-up texts of 4 MB in all.
+    texts = [" ".join(map(str, range(i, i + 300))) for i in range(0, 600_000, 300)]
+    tracemalloc.start()
+    try:
+        for _, group in text_groups(texts):
+            near_duplicates.shingle_sets(group, 5)
+            find_anchors(np.frombuffer(b"".join(group), "uint8"), np.array([len(t) for t in group]), 200, 80)
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
