@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.warehouse import checkpoint_root
 
+#: Bits of the table behind ``maybe_among``. It lets one in ten strangers through at about 3.5 million keys.
+FILTER_BITS = 1 << 25
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,6 +48,26 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def maybe_among(rows: DataFrame, name: str, keys: DataFrame, key: str) -> DataFrame:
+    """Adds ``_listed``: true where ``name`` has a value that ``key`` has in ``keys``, and in few other rows.
+
+    Rows without it have no match in ``keys``, so they need no shuffle to a
+    join. The table behind it has a bounded size, which any task can hold.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    # Spark builds bitmaps of 2**15 bits.
+    bit = (1 << 15) - 1
+    bitmaps = keys.select(place(key).alias("place")).groupBy(F.shiftright("place", 15).alias("_part")).agg(
+        F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(bit))).alias("_bits"))
+    at = F.col("_place").bitwiseAND(F.lit(bit)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("_place", place(name)).withColumn("_part", F.shiftright("_place", 15))
+    return placed.join(F.broadcast(bitmaps), "_part", "left").withColumn(
+        "_listed", F.coalesce(F.getbit(byte, at.bitwiseAND(F.lit(7))) == 1, F.lit(False))).drop("_part", "_place", "_bits")
+
+
 def packed_text(text: str) -> Column:
     """A text's UTF-8 bytes, compressed so that a shuffle moves less; NULL counts as empty."""
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -71,8 +93,7 @@ def united_spans(spans: Column) -> Column:
 
 def valid_text(content: str) -> Column:
     """Bytes as text, without what is left of characters that were cut."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([t.decode(errors="ignore") for t in texts], dtype=object)
+    def decode(texts: pd.Series) -> pd.Series:
+        return pd.Series([t.decode(errors="ignore") for t in texts], dtype=object)
 
     return F.pandas_udf(decode, "string")(content)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.anchors import find_anchors, repeated_anchors
-from ledgerline.llm.corpus import packed_text, partitions, stored, united_spans
+from ledgerline.llm.corpus import maybe_among, packed_text, partitions, stored, united_spans
 from ledgerline.llm.hashing import RollingHash, text_groups
 
 #: Anchors shared by more positions than this are divided further, by the whole windows around them.
@@ -265,8 +265,9 @@ def repeated_stretches(documents: DataFrame, length: int = 200, crowd: int = CRO
     # Equal texts are compared once; that they are equal settles all their bytes.
     distinct = stored(found.groupBy("digest").agg(F.count("*").alias("copies"), F.first("at").alias("at"), F.first("gram").alias("gram"))
                       .withColumn("id", F.monotonically_increasing_id()))
-    chosen = repeated_anchors(distinct, "id").join(distinct.select("id", "digest"), "id")
-    packed = texts.select("digest", packed_text("text").alias("packed"))
+    chosen = stored(repeated_anchors(distinct, "id").join(distinct.select("id", "digest"), "id"))
+    # Most texts share no anchor with any other and need not move.
+    packed = maybe_among(texts, "digest", chosen, "digest").where("_listed").select("digest", packed_text("text").alias("packed"))
     joined = packed.dropDuplicates(["digest"]).join(chosen, "digest").select("id", "packed", "at", "crowd")
     width = partitions(documents.sparkSession)
     runs = joined.mapInPandas(_runs(length, width, crowd),
@@ -291,21 +292,25 @@ def cut_repeats(documents: DataFrame, length: int = 200, crowd: int = CROWD) ->
     all of them. A character may lose some of its bytes. Repeated rows stay;
     columns named like the added ones are replaced.
     """
-    spans = repeated_stretches(documents.select("text"), length, crowd).withColumnRenamed("digest", "_digest")
-    packed = documents.drop("n_bytes", "kept", "spans").withColumns({
-        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)), "_digest": F.md5("text"), "_packed": packed_text("text"),
-    }).drop("text")
-
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    spans = stored(repeated_stretches(documents.select("text"), length, crowd).withColumnRenamed("digest", "_digest"))
+    rows = maybe_among(documents.drop("n_bytes", "kept", "spans").withColumns({
+        "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)), "_digest": F.md5("text")}), "_digest", spans, "_digest")
+    # Only texts that may lose something move to meet their spans; the others stay where they are.
+    packed = rows.where("_listed").withColumn("_packed", packed_text("text")).drop("text")
+    whole = rows.where("not _listed").withColumns({
+        "spans": F.lit(None).cast(spans.schema["spans"].dataType), "kept": F.coalesce("text", F.lit("")).cast("binary")})
+
+    # Not on iterators: Spark then runs it in the same Python worker as what a caller does with its result.
+    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
         unpack = zstandard.ZstdDecompressor()
-        for texts, begins, ends in batches:
-            kept = []
-            for text, begin, end in zip(texts, begins, ends, strict=True):
-                whole = unpack.decompress(text)
-                if begin is not None and len(begin):
-                    whole = b"".join(whole[a:b] for a, b in zip([0, *end], [*begin, len(whole)], strict=True))
-                kept.append(whole)
-            yield pd.Series(kept)
-
-    return packed.join(spans, "_digest", "left").withColumn(
-        "kept", F.pandas_udf(cut, "binary")("_packed", "spans.begin", "spans.end")).drop("_digest", "_packed")
+        kept = []
+        for text, begin, end in zip(texts, begins, ends, strict=True):
+            whole = unpack.decompress(text)
+            if begin is not None and len(begin):
+                whole = b"".join(whole[a:b] for a, b in zip([0, *end], [*begin, len(whole)], strict=True))
+            kept.append(whole)
+        return pd.Series(kept)
+
+    shortened = packed.join(spans, "_digest", "left").withColumn(
+        "kept", F.pandas_udf(cut, "binary")("_packed", "spans.begin", "spans.end"))
+    return shortened.drop("_digest", "_packed", "_listed").unionByName(whole.drop("_digest", "text", "_listed"))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerline.llm import language, near_duplicates, queries, toxicity
 from ledgerline.llm.anchors import find_anchors, repeated_anchors
-from ledgerline.llm.corpus import stored
+from ledgerline.llm.corpus import maybe_among, stored
 from ledgerline.llm.decontamination import find_contamination, remove_contamination
 from ledgerline.llm.hashing import text_groups
 from ledgerline.llm.near_duplicates import near_duplicate_groups, one_of_each_group
@@ -89,6 +89,36 @@ def test_repeated_bytes_equal_brute_force(documents, nothing, crowd):
     assert cut_repeats(nothing, length).count() == 0
 
 
+def test_texts_without_repeats_stay_where_they_are(spark):
+    # Made-up texts: every tenth ends in the same passage, the others share nothing.
+    texts = [(i, " ".join(f"{i}.{k}" for k in range(60)) + " the same passage" * 10 * (i % 10 == 0)) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string").repartitionByRange(4, "doc_id")
+    before = {r.doc_id: r.part for r in documents.select("doc_id", F.spark_partition_id().alias("part")).collect()}
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        after = cut_repeats(documents, 100).select("doc_id", "spans", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted(r.doc_id for r in after if r.spans) == list(range(0, 400, 10))
+    sources = {}
+    for r in after:
+        if not r.spans:
+            sources.setdefault(r.part, set()).add(before[r.doc_id])
+    assert len(sources) == 4 and all(len(s) == 1 for s in sources.values())
+
+
+def test_the_filter_for_joins_misses_no_key(spark):
+    keys = spark.range(0, 30_000, 3).select(F.md5(F.col("id").cast("string")).alias("key"))
+    rows = spark.range(30_000).select("id", F.md5(F.col("id").cast("string")).alias("name"))
+    passed = {r.id for r in maybe_among(rows, "name", keys, "key").where("_listed").collect()}
+    assert passed >= set(range(0, 30_000, 3)) and len(passed) < 10_100
+    assert maybe_among(rows, "name", keys.limit(0), "key").where("not _listed").count() == 30_000
+
+
 def test_frequent_and_rare_grams_are_counted_alike(spark):
     # Gram 0 is at every key, so it is counted where it lies; others occur once or twice.
     rows = [(k, [0, 7], [0, k // 2 + 1 if k < 10 else k + 100]) for k in range(20_000)]
