@@ -8,6 +8,10 @@ regions, not by lines). In update mode each micro-batch emits only the
 days that changed; they are written as that batch's change set, with
 overwrite so a replayed batch replaces itself. The current table is the
 newest version of every day across change sets.
+
+Every micro-batch writes a state file and an output file per partition of
+the state. Their number is therefore set for the state's size, not taken
+from the session, where it usually follows the volume of lines.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from ledgerline.sources.schemas import drop_schema
 
 KEYS = ["orderdatekey", "regionkey"]
 MEASURES = ["order_count", "shipped_qty", "on_time_orders", "in_full_orders", "otif_orders"]
+#: Partitions of the state: plenty for millions of days x regions.
+STATE_PARTITIONS = 12
 
 
 def service_counts(orders: DataFrame) -> DataFrame:
@@ -40,8 +46,12 @@ def start_service_levels(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Start aggregating every order file present in ``source_dir``; stops when caught up."""
+    """Start aggregating every order file present in ``source_dir``; stops when caught up.
+
+    A checkpoint keeps the number of state partitions it began with.
+    """
     reader = spark.readStream.schema(drop_schema("factorders"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -50,13 +60,20 @@ def start_service_levels(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch={batch_id}")
 
-    return (
+    query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    # A starting query copies the session's settings, so the session gets its own back at once.
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, state_partitions)
+    try:
+        return query.start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def current_service_levels(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from builders import D, table
 from ledgerline.sources.warehouse import checkpoint_root
 from ledgerline.streaming.sales_load import loaded_sales, start_sales_load, write_batch
-from ledgerline.streaming.service_levels import current_service_levels, service_counts, start_service_levels
+from ledgerline.streaming.service_levels import STATE_PARTITIONS, current_service_levels, service_counts, start_service_levels
 
 
 def _workspace(spark):
@@ -69,3 +70,22 @@ def test_service_levels_update_old_days(spark):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     day1 = streamed.where("orderdatekey = 20240101").first()
     assert (day1.order_count, day1.shipped_qty, day1.on_time_orders, day1.otif_orders) == (2, D("5.00"), 1, 1)
+
+
+def test_state_files_do_not_follow_the_sessions_partitions(spark):
+    source, target, ckpt = _workspace(spark)
+    # Made-up lines of more days and regions than there are partitions.
+    lines = table(spark, "factorders", [_order(20240101 + i % 28, i % 9, True, i % 2 == 0) for i in range(400)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for _ in range(2):
+            lines.write.mode("append").parquet(source)
+            start_service_levels(spark, source, target, ckpt).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = f"{ckpt}/state/0".removeprefix("file:")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == STATE_PARTITIONS
+    streamed, batch = current_service_levels(spark, target), service_counts(lines.unionAll(lines))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
